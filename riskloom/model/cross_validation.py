@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from math import ceil
 from statistics import fmean, pstdev
 
 import pyarrow as pa
@@ -15,44 +18,72 @@ from riskloom.model import boosting
 from riskloom.model.boosting import ROUND
 from riskloom.model.early_stopping import AucTrace
 from riskloom.model.settings import BoostingSettings
-from riskloom.model.vectors import pack, with_vector
+from riskloom.model.vectors import VECTOR, VectorTable, fold_column
 from riskloom.operators.auc import roc_auc
-from riskloom.operators.folds import FOLD, assign_folds
-from riskloom.operators.reshape import aggregate, named, stack
-from riskloom.operators.wide import feature_names
+from riskloom.operators.folds import FOLD
+from riskloom.operators.reshape import aggregate, stack
 from riskloom.runtime import storage
 from riskloom.runtime.parallel import map_in_parallel
-from riskloom.runtime.workspace import materialize, scratch_scope
+from riskloom.runtime.workspace import scratch_scope
 from riskloom.schema import LABEL, USER
 
 # Held-out users are scored for this many rounds per job, which bounds the job's rows and its plan.
 _ROUNDS_PER_JOB = 25
 
+# A training partition holds at least about this many feature values.
+_VALUES_PER_PARTITION = 16_000_000
+
 _MANIFEST = "models.json"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled users as packed features with their fold, stored once for all the fits that read them."""
+    """Users with their vector, their label and their fold; the last two are null for users to be scored."""
 
     users: DataFrame
     features: Sequence[str]
     settings: BoostingSettings
 
     @classmethod
-    def of(cls, table: DataFrame, settings: BoostingSettings, features: Sequence[str] | None = None) -> TrainingSet:
-        """Split a wide table of labelled users; by default all its features are used."""
-        features = list(feature_names(table) if features is None else features)
-        folded = assign_folds(pack(table, features), {FOLD: settings.seed}, settings.folds)
-        return cls(with_vector(materialize(folded, "training_set", partition_by=[FOLD])), features, settings)
+    def of(cls, table: VectorTable, settings: BoostingSettings, features: Sequence[str] | None = None) -> TrainingSet:
+        """Take the folds of the settings' seed and, by default, all features."""
+        features = list(table.packed.features if features is None else features)
+        users = table.vectors(features).withColumnRenamed(fold_column(settings.seed), FOLD)
+        return cls(users.select(USER, LABEL, FOLD, VECTOR), features, settings)
+
+    @cached_property
+    def labelled_users(self) -> int:
+        """The number of users in all folds."""
+        return self.users.where(f"{FOLD} IS NOT NULL").count()
+
+    @contextmanager
+    def cached(self) -> Iterator[TrainingSet]:
+        """The labelled users, kept decoded while in use: every fit and every evaluation reads them again."""
+        users = self.users.where(f"{FOLD} IS NOT NULL").drop(USER).persist()
+        try:
+            yield replace(self, users=users)
+        finally:
+            users.unpersist()
 
     def held_out(self, fold: int) -> DataFrame:
         """The users of one fold."""
-        return self.users.where(f"{FOLD} = {fold}")
+        return self._gathered(f"{FOLD} = {fold}")
 
     def without(self, fold: int) -> DataFrame:
         """The users of all other folds."""
-        return self.users.where(f"{FOLD} != {fold}")
+        return self._gathered(f"{FOLD} != {fold}")
+
+    def unlabelled(self) -> DataFrame:
+        """The users who are in no fold."""
+        return self.users.where(f"{FOLD} IS NULL")
+
+    def _gathered(self, condition: str) -> DataFrame:
+        """Some users, in no more partitions than the data's size warrants.
+
+        For every tree level, MLlib shuffles one histogram per partition and node, however few rows it has.
+        """
+        partitions = ceil(self.labelled_users * len(self.features) / _VALUES_PER_PARTITION)
+        return self.users.where(condition).coalesce(max(partitions, 1))
 
 
 @dataclass(frozen=True)
@@ -76,11 +107,14 @@ class FoldModels:
         traces = {fold: AucTrace(settings.round_budget, settings.patience) for fold in settings.fold_numbers}
         grown: dict[int, GBTClassificationModel] = {}
         trees = settings.patience
-        while open_folds := [fold for fold, trace in traces.items() if not trace.is_finished]:
-            trees = min(2 * trees, settings.round_budget)
-            attempt = _fit_folds(training, open_folds, trees)
-            grown |= attempt
-            traces |= _trace_held_out(training, attempt, trees)
+        with training.cached() as labelled:
+            if labelled.labelled_users < settings.folds:
+                raise ValueError(f"{labelled.labelled_users} labelled users are too few for {settings.folds} folds")
+            while open_folds := [fold for fold, trace in traces.items() if not trace.is_finished]:
+                trees = min(2 * trees, settings.round_budget)
+                attempt = _fit_folds(labelled, open_folds, trees)
+                grown |= attempt
+                traces |= _trace_held_out(labelled, attempt, trees)
         best = {fold: boosting.first_trees(spark, grown[fold], t.best_round) for fold, t in traces.items()}
         return cls(spark, best, traces, training.features, settings)
 
@@ -89,17 +123,12 @@ class FoldModels:
         scored = (boosting.with_probability(training.held_out(f), m, "prob") for f, m in self.models.items())
         return stack(scored).select(USER, LABEL, FOLD, "prob")
 
-    def score(self, table: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
-        """Each user's ``prob_1``, ``prob_2``, ... from the fold models, and ``prob``, their mean.
-
-        ``extras`` are further result columns, as SQL over the wide table.
-        """
-        extras = extras or {}
-        users = with_vector(pack(table.selectExpr("*", *named(extras)), self.features, keep=list(extras)))
+    def score(self, users: DataFrame) -> DataFrame:
+        """Replace each user's vector by ``prob_1``, ``prob_2``, ... from the folds, and ``prob``, their mean."""
         members = [f"prob_{fold}" for fold in self.models]
         for name, model in zip(members, self.models.values(), strict=True):
             users = boosting.with_probability(users, model, name)
-        return users.selectExpr(USER, *extras, *members, f"({' + '.join(members)}) / {len(members)} AS prob")
+        return users.drop(VECTOR).selectExpr("*", f"({' + '.join(members)}) / {len(members)} AS prob")
 
     @property
     def mean_auc(self) -> float | None:
@@ -124,7 +153,7 @@ class FoldModels:
         sizes = aggregate(training.users, [FOLD], {"users": "count(1)", "positives": f"count_if({LABEL} = 1)"})
         return results.join(sizes, FOLD, "left").selectExpr(
             FOLD,
-            f"{training.users.count()}L AS labelled_users",
+            f"{training.labelled_users}L AS labelled_users",
             "coalesce(users, 0) AS held_out_users",
             "coalesce(positives, 0) AS held_out_positives",
             *results.columns[1:],
@@ -178,11 +207,6 @@ class FoldModels:
         settings = BoostingSettings(**manifest["settings"])
         return cls(spark, dict(zip(traces, models, strict=True)), traces, manifest["features"], settings)
 
-    @staticmethod
-    def are_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a complete set of models lies under ``folder``."""
-        return storage.has_manifest(spark, storage.child(folder, _MANIFEST))
-
     def _local_table(self, rows: Sequence[tuple], types: Mapping[str, pa.DataType]) -> DataFrame:
         records = [dict(zip(types, row, strict=True)) for row in rows]
         return self.spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types)))

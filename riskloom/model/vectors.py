@@ -1,46 +1,83 @@
-"""Pack a wide table into the vectors that MLlib's trees take."""
+"""Turn packed features into the vectors that MLlib's trees take, and store them with their folds."""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from riskloom.operators.wide import by_position
+from riskloom.operators.folds import assign_folds
+from riskloom.operators.packed import VALUES, PackedFeatures
+from riskloom.operators.reshape import join_blocks, with_expressions
+from riskloom.runtime import storage
 from riskloom.schema import LABEL, USER
-from riskloom.sources.tables import InputError
 
-VALUES = "feature_values"
 VECTOR = "features"
 
 # MLlib rejects nulls. They become a value below all others, so that one split can set them apart.
 _LARGEST = "1E38"
 _MISSING = "-2E38"
 
+# The last bits of a floating-point aggregate depend on the order of summation. They are rounded away, so that
+# no tree learns to split on them and a user's score does not depend on how the data was partitioned.
+_STEADY_VALUES = f"""CAST(transform({VALUES}, v -> CASE
+    WHEN v IS NULL THEN {_MISSING} WHEN v = 0D THEN 0D
+    ELSE greatest(least(rint(v * 1E9) / 1E9, {_LARGEST}), -{_LARGEST})
+END) AS ARRAY<FLOAT>)"""
+
+_TABLE = "vectors"
+_MANIFEST = "vectors.json"
+
+
+def to_vectors(packed: PackedFeatures, features: Sequence[str]) -> DataFrame:
+    """The rows with a vector of the given features, in that order, in place of their packed values."""
+    return VectorTable(_steadied(packed)).vectors(features)
+
+
+def fold_column(seed: int) -> str:
+    """The column that holds the folds drawn with ``seed``."""
+    return f"fold_{seed}"
+
+
+@dataclass(frozen=True)
+class VectorTable:
+    """Features that are ready for MLlib: floats without nulls."""
+
+    packed: PackedFeatures
 
-def pack(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The user, the label if there is one, the columns in ``keep``, and the features as one array of floats.
+    @classmethod
+    def write(
+        cls, packed: PackedFeatures, labels: DataFrame, seeds: Sequence[int], folds: int, folder: str
+    ) -> VectorTable:
+        """Store all users once, for all the fits that will read them, with one fold column per seed.
 
-    The last bits of a floating-point aggregate depend on the order of summation. They are rounded away, so
-    that no tree learns to split on them and a user's score does not depend on how the data was partitioned.
-    """
-    plain, slots = by_position(table)
-    missing = [feature for feature in features if feature not in slots]
-    if missing:
-        raise InputError(f"the feature table lacks the required columns: {', '.join(missing)}")
-    integers = {field.name for field in plain.schema if isinstance(field.dataType, IntegralType)}
+        Folds are drawn from the narrow ``labels``, so the features are computed a single time.
+        """
+        drawn = assign_folds(labels.select(USER, LABEL), {fold_column(seed): seed for seed in seeds}, folds)
+        rows = join_blocks(_steadied(packed).rows, drawn.drop(LABEL))
+        stored = storage.write_table(rows, folder, _TABLE, partition_by=[fold_column(seeds[0])])
+        manifest = {"features": list(packed.features), "schema": stored.schema.jsonValue()}
+        storage.write_manifest(stored.sparkSession, storage.child(folder, _MANIFEST), manifest)
+        return cls(PackedFeatures(stored, packed.features))
 
-    def value(slot: str) -> str:
-        if slot in integers:
-            return f"coalesce(float({slot}), {_MISSING}F)"
-        steady = f"rint(double({slot}) * 1E9) / 1E9"
-        return f"if({slot} IS NULL, {_MISSING}F, float(greatest(least({steady}, {_LARGEST}), -{_LARGEST})))"
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorTable:
+        """Open the table that was written under ``folder``."""
+        manifest = storage.read_manifest(spark, storage.child(folder, _MANIFEST))
+        rows = spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(storage.child(folder, _TABLE))
+        return cls(PackedFeatures(rows, manifest["features"]))
 
-    keys = [column for column in (USER, LABEL) if column in plain.columns]
-    kept = [f"{slots[column]} AS {column}" for column in keep]
-    return plain.selectExpr(*keys, *kept, f"array({', '.join(value(slots[f]) for f in features)}) AS {VALUES}")
+    def vectors(self, features: Sequence[str]) -> DataFrame:
+        """The rows with a vector of the given features, in that order."""
+        if list(features) == list(self.packed.features):
+            return self.packed.rows.withColumn(VECTOR, array_to_vector(VALUES)).drop(VALUES)
+        slicer = VectorSlicer(inputCol=VALUES, outputCol=VECTOR, indices=self.packed.positions(features))
+        return slicer.transform(self.packed.rows.withColumn(VALUES, array_to_vector(VALUES))).drop(VALUES)
 
 
-def with_vector(packed: DataFrame) -> DataFrame:
-    """Turn the packed values into an MLlib vector."""
-    return packed.withColumn(VECTOR, array_to_vector(VALUES)).drop(VALUES)
+def _steadied(packed: PackedFeatures) -> PackedFeatures:
+    return PackedFeatures(with_expressions(packed.rows, {VALUES: _STEADY_VALUES}), packed.features)

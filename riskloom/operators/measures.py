@@ -1,8 +1,8 @@
 """Compute any mix of per-user statistics in one aggregation.
 
-A feature is declared as a :class:`Measure`. However many there are, :func:`measure_users` shuffles the log
-once. Medians and distinct counts need all of a user's values, so for hot users they are computed from
-counts per value instead, with the same exact result.
+Features are declared as measures. However many there are, the log is shuffled once. Medians and distinct
+counts need all of a user's values, so for hot users they are computed from counts per value instead, with
+the same exact result.
 """
 
 from collections.abc import Sequence
@@ -10,43 +10,44 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.ranking import running_totals
+from riskloom.operators.breakdown import Breakdown, break_down_hot_users
+from riskloom.operators.packed import VALUES, PackedFeatures
 from riskloom.operators.reshape import aggregate, join_blocks, melt
 from riskloom.operators.skew import Job, for_each_user
 from riskloom.operators.wide import column_names
+from riskloom.runtime.workspace import materialize
 from riskloom.schema import USER
 
 
 @dataclass(frozen=True)
-class Aggregate:
-    """A feature computed by SQL aggregates whose state has a fixed size."""
-
+class _SingleFeature:
     name: str
-    sql: str
 
+    @property
+    def features(self) -> list[str]:
+        """The names of the features that the measure yields."""
+        return [self.name]
 
-@dataclass(frozen=True)
-class Median:
-    """The exact median of a column's non-null values in the rows that satisfy ``where``."""
+    def columns(self, result: str) -> list[str]:
+        """SQL for each feature, given the column that holds the measure's value."""
+        return [result]
 
-    name: str
-    column: str
-    where: str = "true"
+    def doubles(self, result: str) -> str:
+        """SQL for all features as one array of doubles."""
+        return f"array(double({result}))"
 
-    @property
-    def sql(self) -> str:
-        """The aggregate for users who fit a task; on short lists it is much cheaper than ``median``."""
-        value = f"if({self.where}, {self.column}, NULL)"
-        ordered, count = f"sort_array(collect_list({value}))", f"count({value})"
-        lower, upper = f"get({ordered}, int(({count} - 1) div 2))", f"get({ordered}, int({count} div 2))"
-        return f"(double({lower}) + {upper}) / 2"
+
+@dataclass(frozen=True)
+class Aggregate(_SingleFeature):
+    """A feature computed by SQL aggregates whose state has a bounded size."""
+
+    sql: str
 
 
 @dataclass(frozen=True)
-class DistinctCount:
+class DistinctCount(_SingleFeature):
     """The exact number of a column's distinct non-null values."""
 
-    name: str
     column: str
 
     @property
@@ -55,22 +56,25 @@ class DistinctCount:
         return f"bigint(size(collect_set({self.column})))"
 
 
-Measure = Aggregate | Median | DistinctCount
+Measure = Aggregate | DistinctCount | Breakdown
 
 
 def measure_users(log: DataFrame, measures: Sequence[Measure], prepare: Job = lambda rows: rows) -> DataFrame:
-    """One row per user in the log, with one column per measure.
+    """One row per user in the log, with one column per feature.
 
     ``prepare`` cleans the rows first. It runs after they are partitioned by user, so removing repeats there
     costs no shuffle of its own.
     """
-    slots = {f"_m{position}": measure for position, measure in enumerate(measures)}
-    measured = for_each_user(
-        log,
-        lambda rows: aggregate(prepare(rows), [USER], {slot: m.sql for slot, m in slots.items()}),
-        lambda rows: _measure_hot_users(prepare(rows), slots),
-    )
-    return measured.toDF(USER, *column_names(measure.name for measure in measures))
+    measured, slots = _measure(log, measures, prepare)
+    columns = [sql for slot, measure in slots.items() for sql in measure.columns(slot)]
+    return measured.selectExpr(USER, *columns).toDF(USER, *column_names(_features(measures)))
+
+
+def measure_packed(log: DataFrame, measures: Sequence[Measure], prepare: Job) -> PackedFeatures:
+    """:func:`measure_users` with the features packed into one array."""
+    measured, slots = _measure(log, measures, prepare)
+    values = ", ".join(measure.doubles(slot) for slot, measure in slots.items())
+    return PackedFeatures(measured.selectExpr(USER, f"concat({values}) AS {VALUES}"), _features(measures))
 
 
 def combine_per_user(log: DataFrame, aggregates: Sequence[Aggregate]) -> DataFrame:
@@ -78,43 +82,46 @@ def combine_per_user(log: DataFrame, aggregates: Sequence[Aggregate]) -> DataFra
     return aggregate(log, [USER], {measure.name: measure.sql for measure in aggregates})
 
 
-def pick(measures: Sequence[Measure], *names: str) -> list[Measure]:
-    """The measures with these names, in this order."""
-    by_name = {measure.name: measure for measure in measures}
+def pick(measures: Sequence[Measure], *names: str) -> list[Aggregate]:
+    """The aggregates with these names, in this order."""
+    by_name = {measure.name: measure for measure in measures if isinstance(measure, Aggregate)}
     return [by_name[name] for name in names]
 
 
+def _features(measures: Sequence[Measure]) -> list[str]:
+    return [feature for measure in measures for feature in measure.features]
+
+
+def _measure(log: DataFrame, measures: Sequence[Measure], prepare: Job) -> tuple[DataFrame, dict[str, Measure]]:
+    slots = {f"_m{position}": measure for position, measure in enumerate(measures)}
+    measured = for_each_user(
+        log,
+        lambda rows: aggregate(prepare(rows), [USER], {slot: m.sql for slot, m in slots.items()}),
+        lambda rows: _measure_hot_users(prepare(rows), slots),
+    )
+    return measured, slots
+
+
 def _measure_hot_users(rows: DataFrame, slots: dict[str, Measure]) -> DataFrame:
     aggregates = {slot: m.sql for slot, m in slots.items() if isinstance(m, Aggregate)}
     distinct = {slot: m.column for slot, m in slots.items() if isinstance(m, DistinctCount)}
-    medians: dict[str, dict[str, str]] = {}
-    for slot, measure in slots.items():
-        if isinstance(measure, Median):
-            medians.setdefault(measure.column, {})[slot] = measure.where
-
-    blocks = [_medians_from_counts(rows, column, conditions) for column, conditions in medians.items()]
+    breakdowns = {slot: m for slot, m in slots.items() if isinstance(m, Breakdown)}
+    has_medians = any("med" in breakdown.statistics for breakdown in breakdowns.values())
+    if sum(map(bool, (aggregates, distinct, breakdowns, has_medians))) > 1:
+        rows = materialize(rows, "hot_rows")
+
+    blocks = []
+    if breakdowns:
+        blocks.append(break_down_hot_users(rows, breakdowns))
     if distinct:
-        blocks.append(_distinct_counts_from_values(rows, distinct))
-    if aggregates:
+        blocks.append(_count_distinct_values(rows, distinct))
+    if aggregates or not blocks:
         blocks.append(aggregate(rows, [USER], aggregates))
     return join_blocks(*blocks).selectExpr(USER, *slots)
 
 
-def _distinct_counts_from_values(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+def _count_distinct_values(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Spread each user's values over the cluster by value, then count what is left of them."""
     values = melt(rows, [USER], {slot: f"string({c})" for slot, c in columns.items()}, "slot", "value")
     counts = {slot: f"count_if(slot = '{slot}' AND value IS NOT NULL)" for slot in columns}
     return aggregate(values.distinct(), [USER], counts)
-
-
-def _medians_from_counts(rows: DataFrame, column: str, conditions: dict[str, str]) -> DataFrame:
-    """Count rows per value, then average the one or two values whose run covers a middle position."""
-    counts = aggregate(rows, [USER, column], {s: f"count(if({w}, {column}, NULL))" for s, w in conditions.items()})
-    runs = running_totals(counts, [USER], [column], list(conditions))
-
-    def median(slot: str) -> str:
-        starts_in_time = f"{slot}_before <= {slot}_total div 2"
-        lasts_long_enough = f"{slot}_before + {slot} > ({slot}_total - 1) div 2"
-        return f"avg(if({slot} > 0 AND {starts_in_time} AND {lasts_long_enough}, double({column}), NULL))"
-
-    return aggregate(runs, [USER], {slot: median(slot) for slot in conditions})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from riskloom import recipe
 from riskloom.functions.categories import filled
 from riskloom.functions.quoting import literal
+from riskloom.operators.breakdown import Breakdown, break_down
 from riskloom.operators.logs import SECONDS
 from riskloom.operators.measures import Aggregate
 from riskloom.operators.reshape import melt
@@ -19,15 +20,6 @@ from riskloom.schema import AMOUNT, CATEGORY_COLUMNS, USER
 
 Categories = Mapping[str, Sequence[str]]
 
-# Cell name: the aggregate function and the column that it reads. Empty cells are 0.
-AMOUNT_CELLS = {
-    "amount_count": ("count", AMOUNT),
-    "amount_sum": ("sum", AMOUNT),
-    "amount_max": ("max", AMOUNT),
-    "amount_min": ("min", AMOUNT),
-}
-LAST_TIME_CELLS = {"timestamp_max": ("max", SECONDS)}
-
 
 def fit_categories(transactions: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> Categories:
     """The sorted values of each column, "missing" included, found in one scan.
@@ -48,22 +40,25 @@ def fit_categories(transactions: DataFrame, columns: Sequence[str] = CATEGORY_CO
 
 @dataclass(frozen=True)
 class Pivot:
-    """A set of cells for each known value of some category columns."""
+    """Statistics of ``source`` for each known value of some category columns. Empty cells are 0.
+
+    ``cells`` gives the name of each statistic's cell.
+    """
 
     categories: Categories
-    cells: Mapping[str, tuple[str, str]]
-
-    def measures(self) -> list[Aggregate]:
-        """One conditional aggregate per value and cell, to run alongside any other measures."""
-        return [
-            Aggregate(
-                _feature(column, value, cell),
-                f"coalesce({function}(if({column} = {literal(value)}, {source}, NULL)), 0)",
-            )
+    source: str
+    cells: Mapping[str, str]
+
+    def measures(self) -> list[Breakdown]:
+        """The features, to be computed alongside any other measures."""
+        slices = {
+            _prefix(column, value): f"{column} = {literal(value)}"
             for column, values in self.categories.items()
             for value in values
-            for cell, (function, source) in self.cells.items()
-        ]
+        }
+        return break_down(
+            self.source, slices, list(self.cells), lambda prefix, name: prefix + self.cells[name], zero_if_empty=True
+        )
 
     def unseen_measures(self) -> list[Aggregate]:
         """Per column, how many rows hold a value that has no cells."""
@@ -77,12 +72,13 @@ class Pivot:
         """A measured block as one row per user, column and value, with ``unseen_rows`` if it has those."""
         plain, slots = by_position(block)
         unseen = {c: slots[_unseen_feature(c)] for c in self.categories if _unseen_feature(c) in slots}
-        numbers = [*self.cells, "unseen_rows"] if unseen else list(self.cells)
+        cells = list(self.cells.values())
+        numbers = [*cells, "unseen_rows"] if unseen else cells
         rows = []
         for column, values in self.categories.items():
             for value in values:
                 fields = [literal(column), literal(value)]
-                fields += [slots[_feature(column, value, cell)] for cell in self.cells]
+                fields += [slots[_prefix(column, value) + cell] for cell in cells]
                 rows.append([*fields, unseen[column]] if unseen else fields)
         if not rows:
             plain, rows = plain.where("false"), [["''", "''", *["0L"] * len(numbers)]]
@@ -94,16 +90,17 @@ class Pivot:
 
 def amount_pivot(categories: Categories) -> Pivot:
     """Count, sum, maximum and minimum of the amounts under each value."""
-    return Pivot(categories, AMOUNT_CELLS)
+    cells = {"cnt": "amount_count", "sum": "amount_sum", "max": "amount_max", "min": "amount_min"}
+    return Pivot(categories, AMOUNT, cells)
 
 
 def last_time_pivot(categories: Categories, columns: Sequence[str] = recipe.LAST_TIME_COLUMNS) -> Pivot:
     """The elapsed seconds of the latest transaction under each value of ``columns``."""
-    return Pivot({column: categories[column] for column in columns}, LAST_TIME_CELLS)
+    return Pivot({column: categories[column] for column in columns}, SECONDS, {"max": "timestamp_max"})
 
 
-def _feature(column: str, value: str, cell: str) -> str:
-    return f"user_{column}_{value}_{cell}"
+def _prefix(column: str, value: str) -> str:
+    return f"user_{column}_{value}_"
 
 
 def _unseen_feature(column: str) -> str:

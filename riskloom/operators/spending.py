@@ -1,11 +1,12 @@
 """Per-user features of the transaction log, declared as measures over its cleaned rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from riskloom import recipe
 from riskloom.functions.quoting import literal
+from riskloom.operators.breakdown import Breakdown, break_down
 from riskloom.operators.logs import DAY, DAYS_PER_WEEK, HOUR, SECONDS, WEEKDAY
-from riskloom.operators.measures import Aggregate, DistinctCount, Measure, Median
+from riskloom.operators.measures import Aggregate, DistinctCount, Measure
 from riskloom.schema import ADDRESS_COLUMNS, AMOUNT, CATEGORY_COLUMNS
 
 # The rank of an estimated median is off by at most one part in this many.
@@ -27,7 +28,7 @@ def amount_statistics() -> list[Measure]:
         Aggregate("user_amount_max", f"max({AMOUNT})"),
         Aggregate("user_amount_mean", f"try_divide(sum({AMOUNT}), {n})"),
         Aggregate("user_amount_std", f"sqrt(var_samp({AMOUNT}))"),
-        Median("user_amount_median", AMOUNT),
+        *break_down(AMOUNT, {"all": "true"}, ["med"], lambda *_: "user_amount_median"),
         Aggregate("user_amount_skew", skew),
         Aggregate("user_amount_var", f"var_samp({AMOUNT})"),
         Aggregate("user_amount_sum", f"coalesce(sum({AMOUNT}), 0)"),
@@ -50,26 +51,15 @@ def weekdays() -> dict[str, str]:
     return {f"{day}w": f"{WEEKDAY} = {day}" for day in range(DAYS_PER_WEEK)}
 
 
-def slice_statistics(slices: Mapping[str, str]) -> list[Measure]:
-    """Seven amount statistics for each slice, which is a name suffix and a SQL condition.
+def slice_statistics(
+    slices: Mapping[str, str], statistics: Sequence[str] = ("mean", "std", "max", "min", "sum", "med", "cnt")
+) -> list[Breakdown]:
+    """Amount statistics for each slice, which is a name suffix and a SQL condition.
 
-    A user with no transaction in a slice has null in all seven. One whose amounts there are all null has a
+    A user with no transaction in a slice has null in all of them. One whose amounts there are all null has a
     count and a sum of 0, which lets a model tell the two apart.
     """
-    measures: list[Measure] = []
-    for suffix, condition in slices.items():
-        amount = f"if({condition}, {AMOUNT}, NULL)"
-        is_active = f"bool_or({condition})"
-        measures += [
-            Aggregate(f"user_amount_mean_{suffix}", f"try_divide(sum({amount}), count({amount}))"),
-            Aggregate(f"user_amount_std_{suffix}", f"stddev_samp({amount})"),
-            Aggregate(f"user_amount_max_{suffix}", f"max({amount})"),
-            Aggregate(f"user_amount_min_{suffix}", f"min({amount})"),
-            Aggregate(f"user_amount_sum_{suffix}", f"if({is_active}, coalesce(sum({amount}), 0), NULL)"),
-            Median(f"user_amount_med_{suffix}", AMOUNT, condition),
-            Aggregate(f"user_amount_cnt_{suffix}", f"if({is_active}, count({amount}), NULL)"),
-        ]
-    return measures
+    return break_down(AMOUNT, slices, statistics, lambda suffix, name: f"user_amount_{name}_{suffix}")
 
 
 def estimated_medians(slices: Mapping[str, str]) -> list[Aggregate]:

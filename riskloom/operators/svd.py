@@ -26,7 +26,8 @@ cloudpickle.register_pickle_by_value(qr_factors)
 # A matrix is named by its weighting and its log column.
 Matrix = tuple[str, str]
 
-_CELLS_PER_BLOCK = 200_000
+_CELLS_PER_BLOCK = 250_000
+_FEWEST_CELLS_PER_TASK = 50_000
 _FACTORS_PER_MERGE = 24
 
 # Singular values below this share of the largest are rounding noise, and so beyond the rank. The sparse
@@ -77,11 +78,14 @@ def _by_qr_factors(
     counts: DataFrame, vocabularies: Mapping[str, pa.Table], weightings: Sequence[str], size: int
 ) -> dict[Matrix, Decomposition]:
     """Factor blocks of users, and merge the factors in a tree. A user adds at most one cell per token."""
+    spark = counts.sparkSession
     most_cells = max(tokens["doc_freq"].to_numpy().sum() for tokens in vocabularies.values())
-    blocks = ceil(most_cells / _CELLS_PER_BLOCK)
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(most_cells / _FEWEST_CELLS_PER_TASK))
+    blocks = tasks * ceil(most_cells / tasks / _CELLS_PER_BLOCK)
     cells = counts.where(F.col("column_name").isin(*vocabularies) & F.isnotnull("token"))
     factors = (
-        with_expressions(cells, {"block": f"pmod(xxhash64({USER}), {blocks})"})
+        with_expressions(cells, {"block": f"int(pmod(xxhash64({USER}), {blocks}))"})
+        .repartitionById(tasks, "block")
         .groupBy("block", "column_name")
         .applyInArrow(lambda block: qr_factors.factor_block(block, vocabularies, weightings), FACTOR_SCHEMA)
     )

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.cross_validation import FoldModels, TrainingSet
 from riskloom.model.settings import DEFAULT_SETTINGS, BoostingSettings
+from riskloom.model.vectors import VectorTable, to_vectors
+from riskloom.operators.reshape import with_expressions
 from riskloom.plans.cohort import Cohort
 from riskloom.plans.features import FeatureFit, build_features
 from riskloom.runtime import storage
 from riskloom.runtime.parallel import in_parallel
-from riskloom.runtime.workspace import materialize, scratch_scope
+from riskloom.runtime.workspace import scratch_folder, scratch_scope
 from riskloom.schema import USER
 from riskloom.sources.tables import Inputs
 
@@ -36,9 +38,13 @@ class RiskModel:
 
     def score(self, users: Cohort) -> DataFrame:
         """Each user's ``prob``, and whether they have rows in each log. Users never affect one another."""
-        table, _ = build_features(users, self.fit)
-        presence = {"has_operations": "op_count IS NOT NULL", "has_transactions": "user_amount_cnt IS NOT NULL"}
-        return self.models.score(table, presence).select(USER, *presence, "prob")
+        packed, _ = build_features(users, self.fit)
+        presence = {
+            "has_operations": f"{packed.value('op_count')} IS NOT NULL",
+            "has_transactions": f"{packed.value('user_amount_cnt')} IS NOT NULL",
+        }
+        flagged = replace(packed, rows=with_expressions(packed.rows, presence))
+        return self.models.score(to_vectors(flagged, self.models.features)).select(USER, *presence, "prob")
 
 
 def train(
@@ -49,13 +55,18 @@ def train(
     Each training writes a folder of its own and switches to it last, so that scoring never sees the features
     of one training with the models of another.
     """
-    users = Cohort.training(Inputs(spark, input_dir))
+    inputs = Inputs(spark, input_dir)
     version = f"model-{uuid.uuid4().hex}"
     folder = storage.child(model_dir, version)
     with scratch_scope(spark):
-        table, fit = build_features(users)
-        stored, _ = in_parallel(spark, lambda: materialize(table, "features"), lambda: fit.save(spark, folder))
-        models = FoldModels.fit(TrainingSet.of(stored, settings))
+        packed, fit = build_features(Cohort.training(inputs))
+        labels = inputs.table("train_label")
+        vectors, _ = in_parallel(
+            spark,
+            lambda: VectorTable.write(packed, labels, [settings.seed], settings.folds, scratch_folder(spark)),
+            lambda: fit.save(spark, folder),
+        )
+        models = FoldModels.fit(TrainingSet.of(vectors, settings))
         models.save(folder)
     storage.write_manifest(spark, storage.child(model_dir, _POINTER), {"version": version})
     return models

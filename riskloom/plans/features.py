@@ -1,13 +1,14 @@
 """Build the wide feature table: one all-numeric row per user, from the profile and both logs.
 
-The table is three or four blocks, each with one row per user, joined once. The blocks are independent, so
-their fits run side by side. Given a :class:`FeatureFit`, the same code builds the same columns for new users
+The table is a handful of blocks, each with one row per user, joined once. The blocks are independent, so
+they are built side by side. Given a :class:`FeatureFit`, the same code builds the same columns for new users
 without learning anything.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, NumericType
@@ -19,7 +20,8 @@ from riskloom.operators.activity import daily_activity
 from riskloom.operators.dictionaries import Dictionaries, free_text_sentinels, nominal_sentinels
 from riskloom.operators.embeddings import Embeddings
 from riskloom.operators.logs import clean_transactions
-from riskloom.operators.measures import Measure, measure_users
+from riskloom.operators.measures import Measure, measure_packed
+from riskloom.operators.packed import PackedFeatures
 from riskloom.operators.reshape import join_blocks, named, stack
 from riskloom.operators.target_encoding import TargetMeans, cross_fit, encoded_name, profile_categories
 from riskloom.operators.tokens import TokenCounts, count_tokens
@@ -31,10 +33,11 @@ from riskloom.runtime.workspace import materialize, scratch_scope
 from riskloom.schema import LABEL, TEST, TRAIN, UNUSED_PROFILE_COLUMNS, USER
 from riskloom.sources.tables import Inputs, require_columns
 
+Fitted = TypeVar("Fitted")
+
 TARGET_ENCODINGS = tuple(map(encoded_name, profile_categories()))
 
 _CATEGORIES_FILE = "pivot_categories.json"
-_MODEL_INPUT = "model_input"
 
 
 @dataclass(frozen=True)
@@ -112,20 +115,20 @@ def transaction_measures(categories: pivots.Categories) -> list[Measure]:
 
 def transaction_block(
     transactions: DataFrame, categories: pivots.Categories | None = None
-) -> tuple[DataFrame, pivots.Categories]:
+) -> tuple[PackedFeatures, pivots.Categories]:
     """Several hundred features per user from one shuffle of the stacked transaction logs."""
     categories = categories or pivots.fit_categories(transactions)
-    return measure_users(transactions, transaction_measures(categories), clean_transactions), categories
+    return measure_packed(transactions, transaction_measures(categories), clean_transactions), categories
 
 
-def operation_block(operations: DataFrame, embeddings: Embeddings | None = None) -> tuple[DataFrame, Embeddings]:
-    """Daily activity and four embeddings per user. The embeddings share one count of the tokens."""
+def embedding_block(operations: DataFrame, embeddings: Embeddings | None = None) -> tuple[DataFrame, Embeddings]:
+    """Four embeddings per user, which share one count of the tokens."""
     if embeddings is None:
         stored = TokenCounts.of(operations)
         counts, embeddings = stored.rows, Embeddings.fit(stored)
     else:
         counts = count_tokens(operations)
-    return join_blocks(daily_activity(operations), embeddings.embed(counts).drop("unseen_tokens")), embeddings
+    return embeddings.embed(counts).drop("unseen_tokens"), embeddings
 
 
 def target_block(users: DataFrame, means: TargetMeans | None = None) -> tuple[DataFrame, TargetMeans]:
@@ -139,30 +142,41 @@ def target_block(users: DataFrame, means: TargetMeans | None = None) -> tuple[Da
 
 def build_features(
     users: Cohort, fit: FeatureFit | None = None, target_encodings: bool = True
-) -> tuple[DataFrame, FeatureFit]:
-    """The wide table of a cohort, and the fit that it was built with; it is learned here unless given.
+) -> tuple[PackedFeatures, FeatureFit]:
+    """All features of a cohort, and the fit that they were built with; it is learned here unless given.
 
     A user without rows in a log has null for all of that log's features, counts included.
     """
     fit = fit or FeatureFit()
-    steps = [
-        lambda: profile_block(users.profiles, fit.dictionaries),
-        lambda: transaction_block(users.transactions, fit.categories),
-        lambda: operation_block(users.operations, fit.embeddings),
-    ]
+    steps = {
+        "profile": lambda: _stored(*profile_block(users.profiles, fit.dictionaries)),
+        "spending": lambda: _stored(*transaction_block(users.transactions, fit.categories)),
+        "activity": lambda: _stored(daily_activity(users.operations), None),
+        "habits": lambda: _stored(*embedding_block(users.operations, fit.embeddings)),
+    }
     if target_encodings:
-        steps.append(lambda: target_block(users.profiles, fit.target_means))
-    blocks, parts = zip(*in_parallel(users.profiles.sparkSession, *steps), strict=True)
-    table = join_blocks(*blocks).selectExpr("*", *named(profiles.ratios(recipe.ACTIVITY_RATIOS)))
-    return table, FeatureFit(*parts)
+        steps["risk_rates"] = lambda: _stored(*target_block(users.profiles, fit.target_means))
+    (profile, *others), parts = zip(*in_parallel(users.profiles.sparkSession, *steps.values()), strict=True)
+    fitted = dict(zip(steps, parts, strict=True))
+
+    joined = profile.attach(*others)
+    sides = {name: tuple(map(joined.value, pair)) for name, pair in recipe.ACTIVITY_RATIOS.items()}
+    learned = FeatureFit(fitted["profile"], fitted["spending"], fitted["habits"], fitted.get("risk_rates"))
+    return joined.extend(profiles.ratios(sides)), learned
+
+
+def _stored(block: DataFrame | PackedFeatures, fitted: Fitted) -> tuple[PackedFeatures, Fitted]:
+    """Pack a block and compute it now, so that the join of all blocks starts from a short lineage."""
+    packed = block if isinstance(block, PackedFeatures) else PackedFeatures.of(block)
+    return PackedFeatures(materialize(packed.rows, "block"), packed.features), fitted
 
 
 def write_feature_table(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the table ``features``: every feature that needs no label, for train and test users."""
     everyone = Cohort.everyone(Inputs(spark, input_dir))
     with scratch_scope(spark):
-        table, _ = build_features(everyone, target_encodings=False)
-        return storage.write_table(table.drop(LABEL), output_dir, "features")
+        packed, _ = build_features(everyone, target_encodings=False)
+        return storage.write_table(packed.to_table().drop(LABEL), output_dir, "features")
 
 
 @dataclass(frozen=True)
@@ -180,19 +194,9 @@ class ModelInput:
         """
         everyone = Cohort.everyone(Inputs(spark, input_dir))
         with scratch_scope(spark):
-            table, _ = build_features(everyone)
-            marked = table.selectExpr("*", f"if({LABEL} IS NULL, '{TEST}', '{TRAIN}') AS split")
-            return cls._split(storage.write_table(marked, output_dir, _MODEL_INPUT, partition_by=["split"]))
-
-    @classmethod
-    def resume(cls, spark: SparkSession, input_dir: str, output_dir: str) -> ModelInput:
-        """Open the tables if a write under ``output_dir`` has finished, and write them otherwise."""
-        if _MODEL_INPUT in storage.complete_tables(spark, output_dir):
-            return cls._split(spark.read.parquet(storage.child(output_dir, _MODEL_INPUT)))
-        return cls.write(spark, input_dir, output_dir)
-
-    @classmethod
-    def _split(cls, table: DataFrame) -> ModelInput:
+            packed, _ = build_features(everyone)
+            marked = packed.to_table().selectExpr("*", f"if({LABEL} IS NULL, '{TEST}', '{TRAIN}') AS split")
+            table = storage.write_table(marked, output_dir, "model_input", partition_by=["split"])
         return cls(table.where(f"split = '{TRAIN}'").drop("split"), table.where(f"split = '{TEST}'").drop("split", LABEL))
 
     def describe_users(self) -> DataFrame:

@@ -21,9 +21,9 @@ def feature_block_join(spark: SparkSession, data_dir: str) -> DataFrame:
     users = stack([labels.select(USER, LABEL), test_users.select(USER).join(labels, USER, "left_anti")])
     measures = [
         *pick(spending.amount_statistics(), "user_amount_sum", "user_amount_cnt", "user_amount_std"),
-        *pick(spending.slice_statistics(spending.after_days()), "user_amount_sum_15d", "user_amount_cnt_15d"),
+        *spending.slice_statistics(spending.after_days([15]), ["sum", "cnt"]),
     ]
-    amounts = combine_per_user(logs.clean_transactions(cohort.transaction_log(inputs)), measures)
+    amounts = measure_users(cohort.transaction_log(inputs), measures, logs.clean_transactions)
     return join_blocks(users, amounts, activity.operation_counts(cohort.operation_log(inputs)))
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import activity
 from riskloom.operators.embeddings import Embeddings
 from riskloom.operators.qr_factors import COUNTS, TFIDF
-from riskloom.operators.reshape import stack
+from riskloom.operators.reshape import join_blocks, stack
 from riskloom.operators.sequences import event_sequences
 from riskloom.operators.tokens import TokenCounts, count_tokens
 from riskloom.plans import cohort
-from riskloom.plans.features import operation_block
+from riskloom.plans.features import embedding_block
 from riskloom.runtime.parallel import in_parallel
 from riskloom.runtime.storage import write_table
 from riskloom.runtime.workspace import new_folder
@@ -79,7 +79,9 @@ def embed_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operation_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all 43 features of the operation log: daily activity and four embeddings."""
-    block, _ = operation_block(_log(spark, data_dir))
+    log = _log(spark, data_dir)
+    embedded, _ = embedding_block(log)
+    block = join_blocks(activity.daily_activity(log), embedded)
     return write_table(block, new_folder(spark, "block"), "operation_features")
 
 

@@ -68,12 +68,3 @@ def read_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
         raise FileNotFoundError(f"{path} was not written to its end") from error
     finally:
         stream.close()
-
-
-def has_manifest(spark: SparkSession, path: str) -> bool:
-    """Whether a complete manifest is there."""
-    try:
-        read_manifest(spark, path)
-    except FileNotFoundError:
-        return False
-    return True

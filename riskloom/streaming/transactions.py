@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import logs, pivots, spending
+from riskloom.operators import logs, spending
 from riskloom.operators.measures import combine_per_user, pick
 from riskloom.operators.reshape import aggregate, melt
 from riskloom.runtime import storage
@@ -48,8 +48,9 @@ def start_category_features(spark: SparkSession, input_dir: str, output_dir: str
     cleaned = clean_transaction_stream(spark, input_dir, pace)
     uses = melt(cleaned, [USER, AMOUNT, logs.SECONDS], {c: c for c in CATEGORY_COLUMNS}, "column_name", "category")
     cells = {
-        cell: f"coalesce({function}({source}), 0)"
-        for cell, (function, source) in (pivots.AMOUNT_CELLS | pivots.LAST_TIME_CELLS).items()
+        "amount_count": f"count({AMOUNT})",
+        **{f"amount_{name}": f"coalesce({name}({AMOUNT}), 0)" for name in ("sum", "max", "min")},
+        "timestamp_max": f"coalesce(max({logs.SECONDS}), 0)",
     }
     keys = [USER, "column_name", "category"]
     return keep_current(aggregate(uses, keys, cells), keys, output_dir, pace)

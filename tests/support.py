@@ -95,3 +95,11 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float | None
     if not positives.size or not negatives.size:
         return None
     return float(((positives > negatives) + 0.5 * (positives == negatives)).mean())
+
+
+def forget_last_commit(output_dir: Path) -> None:
+    """Leave a stream's checkpoint as a crash would, after the last batch's output and before its commit."""
+    commits = output_dir / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
