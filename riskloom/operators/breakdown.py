@@ -125,7 +125,7 @@ def break_down_hot_users(rows: DataFrame, breakdowns: Mapping[str, Breakdown]) -
     described = aggregate(stack(members.values()), cell, _FROM_ROWS)
     ordered = [members[key] for key, breakdown in breakdowns.items() if "med" in breakdown.statistics]
     if ordered:
-        described = described.join(_medians(stack(ordered), cell), cell)
+        described = described.join(_medians(stack(ordered), cell), cell, "left")
 
     def value(key: str, breakdown: Breakdown) -> str:
         entry = f"if(breakdown = '{key}', struct(slice, struct({', '.join(breakdown.statistics)})), NULL)"
