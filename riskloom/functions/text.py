@@ -38,4 +38,4 @@ def csv_fields(line: str) -> str:
 
 def null_if_spelled(text: str, spellings: Sequence[str] = NULL_SPELLINGS) -> str:
     """Null if the text is one of ``spellings``, else the text."""
-    return f"if({text} IN ({', '.join(map(literal, spellings))}), NULL, {text})"
+    return f"if(array_contains(array({', '.join(map(literal, spellings))}), {text}), NULL, {text})"

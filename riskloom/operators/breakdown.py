@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.operators.ranking import running_totals
-from riskloom.operators.reshape import aggregate, stack
+from riskloom.operators.reshape import aggregate, stack, with_expressions
 from riskloom.schema import USER
 
 _SLICES_PER_MASK = 63
@@ -54,24 +54,25 @@ class Breakdown:
     @property
     def mask(self) -> str:
         """SQL for the slices that a row is in, one bit each."""
-        return " + ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(self.conditions))
+        return " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(self.conditions))
 
     @property
     def slices(self) -> str:
         """SQL for the array of the slices' bit numbers."""
         return f"sequence(0, {len(self.conditions) - 1})"
 
-    @property
-    def sql(self) -> str:
-        """The aggregate for users who fit a task."""
-        entries = f"collect_list(if({self.column} IS NULL, NULL, struct({self.column} AS v, {self.mask} AS m)))"
+    def aggregate_over(self, mask: str) -> str:
+        """SQL for the value, for users who fit a task, given the column that holds :attr:`mask`."""
+        entries = f"collect_list(if({self.column} IS NULL, NULL, struct({self.column} AS v, {mask} AS m)))"
         values = f"filter({entries}, entry -> bit_get(entry.m, slice) = 1Y).v"
         if "med" in self.statistics:
             values = f"sort_array({values})"
-        sliced = f"transform({self.slices}, slice -> if(bit_get(bit_or({self.mask}), slice) = 1Y, {values}, NULL))"
+        sliced = f"transform({self.slices}, slice -> if(bit_get(bit_or({mask}), slice) = 1Y, {values}, NULL))"
         described = ", ".join(f"{_FROM_ARRAY[statistic]} AS {statistic}" for statistic in self.statistics)
-        zero = "coalesce(get(x, 0) * 0L, 0L)"
-        return f"transform({sliced}, x -> reduce(x, {zero}, (s, v) -> s + v, total -> struct({described})))"
+        if not any("total" in _FROM_ARRAY[statistic] for statistic in self.statistics):
+            return f"transform({sliced}, x -> if(x IS NULL, NULL, struct({described})))"
+        typed_zero = "coalesce(get(x, 0) * 0L, 0L)"
+        return f"transform({sliced}, x -> reduce(x, {typed_zero}, (s, v) -> s + v, total -> struct({described})))"
 
     def columns(self, result: str) -> list[str]:
         """SQL for each feature, given the column that holds the value."""
@@ -118,8 +119,18 @@ def break_down(
     ]
 
 
+def mask_column(key: str) -> str:
+    """The name under which :func:`with_masks` adds a breakdown's mask."""
+    return f"{key}_mask"
+
+
+def with_masks(rows: DataFrame, breakdowns: Mapping[str, Breakdown]) -> DataFrame:
+    """Add each breakdown's mask. In a projection of its own it is compiled; inside ``collect_list`` it is not."""
+    return with_expressions(rows, {mask_column(key): breakdown.mask for key, breakdown in breakdowns.items()})
+
+
 def break_down_hot_users(rows: DataFrame, breakdowns: Mapping[str, Breakdown]) -> DataFrame:
-    """The value of each breakdown per user, under its key, without gathering any user's rows in one place."""
+    """The value of each breakdown per user, from rows with masks, without gathering any user's rows."""
     cell = [USER, "breakdown", "slice"]
     members = {key: _members(rows, key, breakdown) for key, breakdown in breakdowns.items()}
     described = aggregate(stack(members.values()), cell, _FROM_ROWS)
@@ -136,7 +147,7 @@ def break_down_hot_users(rows: DataFrame, breakdowns: Mapping[str, Breakdown]) -
 
 def _members(rows: DataFrame, key: str, breakdown: Breakdown) -> DataFrame:
     """One row per row and slice that it is in."""
-    masked = rows.selectExpr(USER, f"{breakdown.column} AS value", f"{breakdown.mask} AS mask")
+    masked = rows.selectExpr(USER, f"{breakdown.column} AS value", f"{mask_column(key)} AS mask")
     exploded = masked.selectExpr("*", f"'{key}' AS breakdown", f"explode({breakdown.slices}) AS slice")
     return exploded.where("bit_get(mask, slice) = 1")
 

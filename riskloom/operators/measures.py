@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.breakdown import Breakdown, break_down_hot_users
+from riskloom.operators.breakdown import Breakdown, break_down_hot_users, mask_column, with_masks
 from riskloom.operators.packed import VALUES, PackedFeatures
 from riskloom.operators.reshape import aggregate, join_blocks, melt
 from riskloom.operators.skew import Job, for_each_user
@@ -94,10 +94,12 @@ def _features(measures: Sequence[Measure]) -> list[str]:
 
 def _measure(log: DataFrame, measures: Sequence[Measure], prepare: Job) -> tuple[DataFrame, dict[str, Measure]]:
     slots = {f"_m{position}": measure for position, measure in enumerate(measures)}
+    breakdowns = {slot: m for slot, m in slots.items() if isinstance(m, Breakdown)}
+    at_once = {s: m.aggregate_over(mask_column(s)) if s in breakdowns else m.sql for s, m in slots.items()}
     measured = for_each_user(
         log,
-        lambda rows: aggregate(prepare(rows), [USER], {slot: m.sql for slot, m in slots.items()}),
-        lambda rows: _measure_hot_users(prepare(rows), slots),
+        lambda rows: aggregate(with_masks(prepare(rows), breakdowns), [USER], at_once),
+        lambda rows: _measure_hot_users(with_masks(prepare(rows), breakdowns), slots),
     )
     return measured, slots
 

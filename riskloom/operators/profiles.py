@@ -1,6 +1,6 @@
 """Build the population from labels and profiles, and derive the features that need no fitting."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from riskloom import recipe
 from riskloom.functions import numbers
-from riskloom.functions.categories import cross_key, filled, ordinal
+from riskloom.functions.categories import cross_key, ordinal
 from riskloom.functions.quoting import identifier, literal
 from riskloom.operators.reshape import stack, with_expressions
 from riskloom.schema import LABEL, ORDINAL_COLUMNS, USER
@@ -32,11 +32,6 @@ def build_population(labels: DataFrame, train_profiles: DataFrame, test_profiles
     return stack([labelled, test_profiles.join(labels, USER, "left_anti")])
 
 
-def fill_profiles(profiles: DataFrame, columns: Sequence[str] = recipe.FILLED_PROFILE_COLUMNS) -> DataFrame:
-    """Replace null by the profile sentinel."""
-    return with_expressions(profiles, {c: filled(c, recipe.MISSING_PROFILE_VALUE) for c in columns})
-
-
 def decoded(column: str) -> str:
     """SQL for the band number of an ordinal profile column."""
     return ordinal(column, missing_band=column in recipe.ORDINALS_WITH_MISSING_BAND)

@@ -47,13 +47,24 @@ def factor_block(
 
 def merge_factors(factors: pa.Table) -> pa.Table:
     """The single factor of the given ones, which share their column, weighting and block."""
-    column, weighting, block = (factors[name][0].as_py() for name in ("column_name", "weighting", "block"))
-    return pa.Table.from_pylist([_record(column, weighting, block, combined(factors.to_pylist()))])
+    return _in_place_of(factors, _triangle([matrix_of(record) for record in factors.to_pylist()]))
+
+
+def leading_components(factors: pa.Table, size: int) -> pa.Table:
+    """From all factors of a matrix, its first right singular vectors as rows, each times its singular value."""
+    whole = _triangle([matrix_of(record) for record in factors.to_pylist()])
+    _, values, vectors = np.linalg.svd(whole, full_matrices=False)
+    return _in_place_of(factors, values[:size, None] * vectors[:size])
 
 
-def combined(records: Sequence[Mapping]) -> np.ndarray:
-    """The triangular factor of all the rows that the stored factors stand for."""
-    return _triangle([np.frombuffer(record["factor"]).reshape(-1, record["width"]) for record in records])
+def matrix_of(record: Mapping) -> np.ndarray:
+    """The matrix that a row of :data:`FACTOR_SCHEMA` holds."""
+    return np.frombuffer(record["factor"]).reshape(-1, record["width"])
+
+
+def _in_place_of(factors: pa.Table, matrix: np.ndarray) -> pa.Table:
+    column, weighting, block = (factors[name][0].as_py() for name in ("column_name", "weighting", "block"))
+    return pa.Table.from_pylist([_record(column, weighting, block, matrix)])
 
 
 def _triangle(parts: Sequence[np.ndarray]) -> np.ndarray:

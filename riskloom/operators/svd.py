@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.mllib.linalg import SparseVector, VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions.quoting import literal
@@ -91,21 +91,21 @@ def _by_qr_factors(
     )
     while blocks > _FACTORS_PER_MERGE:
         blocks = ceil(blocks / _FACTORS_PER_MERGE)
-        factors = (
-            with_expressions(factors, {"block": f"block div {_FACTORS_PER_MERGE}"})
-            .groupBy("block", "column_name", "weighting")
-            .applyInArrow(qr_factors.merge_factors, FACTOR_SCHEMA)
-        )
+        factors = _neighbours(factors).applyInArrow(qr_factors.merge_factors, FACTOR_SCHEMA)
+    leading = _neighbours(factors).applyInArrow(lambda last: qr_factors.leading_components(last, size), FACTOR_SCHEMA)
+    return {(row.weighting, row.column_name): _unscaled(qr_factors.matrix_of(row), size) for row in leading.collect()}
 
-    remaining: dict[Matrix, list] = {}
-    for record in factors.collect():
-        remaining.setdefault((record.weighting, record.column_name), []).append(record)
-    return {matrix: _from_factor(qr_factors.combined(records), size) for matrix, records in remaining.items()}
 
+def _neighbours(factors: DataFrame) -> GroupedData:
+    """Group the factors that are merged next."""
+    renumbered = with_expressions(factors, {"block": f"block div {_FACTORS_PER_MERGE}"})
+    return renumbered.groupBy("block", "column_name", "weighting")
 
-def _from_factor(factor: np.ndarray, size: int) -> Decomposition:
-    _, values, vectors = np.linalg.svd(factor, full_matrices=False)
-    return Decomposition.standardized(values[values > values[0] * _DENSE_NOISE], vectors.T, size)
+
+def _unscaled(components: np.ndarray, size: int) -> Decomposition:
+    values = np.linalg.norm(components, axis=1)
+    within_rank = values > values[0] * _DENSE_NOISE
+    return Decomposition.standardized(values[within_rank], components[within_rank].T / values[within_rank], size)
 
 
 def _by_lanczos(

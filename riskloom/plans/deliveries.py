@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from riskloom import schema
 from riskloom.operators import logs, spending
 from riskloom.operators.measures import combine_per_user, pick
-from riskloom.operators.reshape import aggregate, stack
+from riskloom.operators.reshape import aggregate, stack, with_expressions
 from riskloom.runtime import storage
 from riskloom.runtime.parallel import in_parallel
 from riskloom.runtime.workspace import materialize, scratch_scope
@@ -33,8 +33,8 @@ def ingest(lines: DataFrame, output_dir: str) -> IngestedLines:
     """
     spark = lines.sparkSession
     with scratch_scope(spark):
-        checked = parse_lines(lines)
-        parsed = materialize(checked.selectExpr("* EXCEPT (line)", f"if(status = '{ACCEPTED}', NULL, line) AS line"), "lines")
+        text_if_rejected = {"line": f"if(status = '{ACCEPTED}', NULL, line)"}
+        parsed = materialize(with_expressions(parse_lines(lines), text_if_rejected), "lines")
         tables = in_parallel(
             spark,
             lambda: _append_new_lines(accepted(parsed), storage.child(output_dir, "transactions")),

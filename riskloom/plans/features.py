@@ -197,7 +197,8 @@ class ModelInput:
             packed, _ = build_features(everyone)
             marked = packed.to_table().selectExpr("*", f"if({LABEL} IS NULL, '{TEST}', '{TRAIN}') AS split")
             table = storage.write_table(marked, output_dir, "model_input", partition_by=["split"])
-        return cls(table.where(f"split = '{TRAIN}'").drop("split"), table.where(f"split = '{TEST}'").drop("split", LABEL))
+        train, test = (table.where(f"split = '{split}'").drop("split") for split in (TRAIN, TEST))
+        return cls(train, test.drop(LABEL))
 
     def describe_users(self) -> DataFrame:
         """Per user, the split, the label, how many features there are and are null, and the encodings."""

@@ -10,14 +10,14 @@ from riskloom.operators.reshape import join_blocks, named, stack
 from riskloom.plans import cohort
 from riskloom.plans.features import ModelInput, write_feature_table
 from riskloom.runtime.workspace import new_folder
-from riskloom.schema import LABEL, NUMERIC_COLUMNS, USER
+from riskloom.schema import AMOUNT, LABEL, LOG_TABLES, NUMERIC_COLUMNS, USER
 from riskloom.sources.tables import Inputs
 
 
 def feature_block_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user: how much they spend, how erratically, how much after day 15, and how active they are."""
     inputs = Inputs(spark, data_dir)
-    labels, test_users, *_ = inputs.tables("train_label", "test_base", "train_op", "test_op", "train_trans", "test_trans")
+    labels, test_users, *_ = inputs.tables("train_label", "test_base", *LOG_TABLES)
     users = stack([labels.select(USER, LABEL), test_users.select(USER).join(labels, USER, "left_anti")])
     measures = [
         *pick(spending.amount_statistics(), "user_amount_sum", "user_amount_cnt", "user_amount_std"),
@@ -31,7 +31,8 @@ def activity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's six ratios that relate spending, operations and profile counters."""
     users = cohort.Cohort.everyone(Inputs(spark, data_dir))
     totals = pick(spending.amount_statistics(), "user_amount_sum", "user_amount_cnt")
-    amounts = measure_users(users.transactions, [*totals, *spending.distinct_counts([logs.DAY])], logs.clean_transactions)
+    active_days = spending.distinct_counts([logs.DAY])
+    amounts = measure_users(users.transactions, [*totals, *active_days], logs.clean_transactions)
     table = join_blocks(users.profiles, amounts, activity.operation_counts(users.operations))
     return table.selectExpr(USER, *named(profiles.ratios(recipe.ACTIVITY_RATIOS)))
 
@@ -71,5 +72,6 @@ def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     labels, *_ = inputs.tables("train_label", "train_trans", "test_trans")
     scores = ("user_amount_sum", "user_amount_mean", "user_amount_max")
-    paid = logs.drop_repeats(cohort.transaction_log(inputs).where("amount IS NOT NULL"))
-    return auc.estimate_auc(combine_per_user(paid, pick(spending.amount_statistics(), *scores)).join(labels, USER), scores)
+    paid = logs.drop_repeats(cohort.transaction_log(inputs).where(f"{AMOUNT} IS NOT NULL"))
+    per_user = combine_per_user(paid, pick(spending.amount_statistics(), *scores))
+    return auc.estimate_auc(per_user.join(labels, USER), scores)

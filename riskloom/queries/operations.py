@@ -13,10 +13,9 @@ from riskloom.plans.features import embedding_block
 from riskloom.runtime.parallel import in_parallel
 from riskloom.runtime.storage import write_table
 from riskloom.runtime.workspace import new_folder
+from riskloom.schema import LOG_TABLES
 from riskloom.sources.tables import Inputs
 
-_LOG_TABLES = ("train_op", "test_op", "train_trans", "test_trans")
-
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's operations in total, on their busiest day and per active day."""
@@ -26,13 +25,13 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_set_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five sizes that compare the addresses, and the networks, that each user operates and pays from."""
     inputs = Inputs(spark, data_dir)
-    inputs.tables(*_LOG_TABLES)
+    inputs.tables(*LOG_TABLES)
     return activity.set_overlap(cohort.operation_log(inputs), cohort.transaction_log(inputs))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated numbers of addresses and networks that each user has across all four logs."""
-    return activity.estimate_distinct(stack(Inputs(spark, data_dir).tables(*_LOG_TABLES)))
+    return activity.estimate_distinct(stack(Inputs(spark, data_dir).tables(*LOG_TABLES)))
 
 
 def event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,8 +107,10 @@ SCHEMAS = {
     "trans_lines": DELIVERED_LINES,
 }
 
+LOG_TABLES = ("train_op", "test_op", "train_trans", "test_trans")
+
 # The seven tables that a full run reads.
-RUN_TABLES = ("train_label", "train_base", "test_base", "train_op", "test_op", "train_trans", "test_trans")
+RUN_TABLES = ("train_label", "train_base", "test_base", *LOG_TABLES)
 
 # Declared columns that no feature needs, by kind of table; a delivery may leave them out.
 _OPTIONAL_COLUMNS = {

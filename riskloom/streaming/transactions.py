@@ -39,8 +39,8 @@ def start_cleaning(spark: SparkSession, input_dir: str, output_dir: str, pace: P
 def start_amount_statistics(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamJob:
     """Keep each user's running spending statistics current, by the same definitions as the batch features."""
     measures = [*spending.amount_statistics(), *spending.null_statistics(), spending.last_time()]
-    statistics = combine_per_user(clean_transaction_stream(spark, input_dir, pace), pick(measures, *_RUNNING_STATISTICS))
-    return keep_current(statistics, [USER], output_dir, pace)
+    cleaned = clean_transaction_stream(spark, input_dir, pace)
+    return keep_current(combine_per_user(cleaned, pick(measures, *_RUNNING_STATISTICS)), [USER], output_dir, pace)
 
 
 def start_category_features(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamJob:

@@ -19,7 +19,7 @@ CODES = [f"{thing}_{action}" for thing in ("card", "bill", "loan") for action in
 ODD_CODES = ["Card-Bind.v2/x", "-1", "", None, "NaN", "RÉESSAI", "扫码 支付", "a,bb,bb", " card_open ", "x²½"]
 CATEGORIES = ["ab", "AB", "-999", None, "", "a.b `c` ${d} 'e\\", recipe.WATCHED_TYPE]
 AMOUNTS = [None, 0, -40, 5, 5, 7, 120, 999, 6_000_000_000]
-REMARKS = [None, None, None, "", "NA", " a,b ", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#🎉"]
+REMARKS = [None, None, "", "NA", " a,b ", 'say "hi"', '"', "back\\slash\\", "a\nb", "a\r\nb", "a\rb", "#🎉\0", "\t"]
 ADDRESSES = [None, "", "i1", "I1", "i2", "i3", "i4"]
 ODD_TIMES = [
     "0 days 00:00:00",

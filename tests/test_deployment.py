@@ -51,7 +51,8 @@ def test_a_score_depends_on_neither_other_users_nor_column_order_nor_route(
     spark, model_dir, new_users, batch_scores, tmp_path
 ):
     some = new_users["test_base"]["user_id"].to_pylist()[::4]
-    tables = {name: t.filter(pc.field("user_id").isin(some)).select(t.column_names[::-1]) for name, t in new_users.items()}
+    is_chosen = pc.field("user_id").isin(some)
+    tables = {name: table.filter(is_chosen).select(table.column_names[::-1]) for name, table in new_users.items()}
     scores = deployment.score(spark, model_dir, write_inputs(tmp_path / "in", tables), tmp_path / "out")
     assert by_user(scores) == {user: row for user, row in by_user(batch_scores).items() if user in some}
 
@@ -62,7 +63,7 @@ def test_a_column_that_the_model_was_trained_on_is_required(spark, model_dir, ne
         deployment.score(spark, model_dir, write_inputs(tmp_path / "in", tables), tmp_path / "out")
 
 
-def test_streamed_scores_catch_up_with_batch_scores_across_restarts(spark, model_dir, new_users, batch_scores, tmp_path):
+def test_streamed_scores_match_batch_scores_across_restarts(spark, model_dir, new_users, batch_scores, tmp_path):
     model, input_dir, output_dir = deployment.RiskModel.load(spark, model_dir), tmp_path / "in", tmp_path / "out"
     operations, transactions = new_users["test_op"], new_users["test_trans"]
     write_inputs(input_dir, {"test_base": new_users["test_base"]})

@@ -14,7 +14,8 @@ from tests.support import by_user, input_table, run_sql, write_inputs
 from tests.test_embeddings import assert_embedded
 
 WIDE_PARTS = [
-    f"SELECT * EXCLUDE (label, service3_level, signup_channel, device_model) FROM ({preparation_sql.ENCODED_POPULATION})",
+    f"""SELECT * EXCLUDE (label, service3_level, signup_channel, device_model)
+    FROM ({preparation_sql.ENCODED_POPULATION})""",
     profiles_sql.FREE_TEXT_CODES,
     profiles_sql.GROUP_SIZES,
     profiles_sql.PROFILE_QUOTIENTS,

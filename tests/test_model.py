@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.model import boosting, cross_validation
+from riskloom.model import boosting, cross_validation, reports
 from riskloom.model.cross_validation import FoldModels, TrainingSet
 from riskloom.model.early_stopping import AucTrace
 from riskloom.model.settings import BoostingSettings
@@ -56,8 +56,8 @@ def models(training):
 
 def test_the_planted_signal_is_found(models):
     assert models.mean_auc > 0.8
-    assert [row.feature for row in models.top_features(2).collect()] == ["strong", "gappy"]
-    importances = models.importances().toPandas()
+    assert [row.feature for row in reports.top_features(models, 2).collect()] == ["strong", "gappy"]
+    importances = reports.importances(models).toPandas()
     assert importances.groupby("fold").importance.sum().tolist() == pytest.approx([1, 1, 1])
     assert importances.query("feature == 'dead'").importance.tolist() == [0, 0, 0]
     np.testing.assert_allclose(importances.groupby("feature").importance.transform("mean"), importances.mean_importance)
@@ -71,7 +71,7 @@ def test_each_model_ends_at_its_best_round(models, training):
     scores = models.score_out_of_fold(training).toPandas()
     assert len(scores) == scores.user_id.nunique() == 900
     assert max(len(trace.aucs) for trace in models.traces.values()) > 2 * SETTINGS.patience
-    for row in models.fold_report(training).collect():
+    for row in reports.fold_results(models, training).collect():
         held_out, trace = scores[scores.fold == row.fold], models.traces[row.fold]
         assert row.auc == pytest.approx(pairwise_auc(held_out.label, held_out.prob)) == max(trace.aucs)
         assert row[1:4] == (900, len(held_out), held_out.label.sum())
@@ -81,7 +81,7 @@ def test_each_model_ends_at_its_best_round(models, training):
 
 def test_the_trace_is_the_auc_of_the_model_cut_at_each_round(spark, models, training):
     fold = max(models.traces, key=lambda number: models.traces[number].best_round)
-    report = models.trace_report().where(f"fold = {fold}").sort("boost_round").toPandas()
+    report = reports.auc_by_round(models).where(f"fold = {fold}").sort("boost_round").toPandas()
     assert report.best_auc.tolist() == report.auc.cummax().tolist()
     assert report.boost_round[report.is_best].tolist() == [report.auc.idxmax() + 1]
     for trees in range(1, models.traces[fold].best_round + 1):
@@ -95,7 +95,7 @@ def test_saved_models_score_as_before(spark, models, training, tmp_path):
     loaded = FoldModels.load(spark, tmp_path)
     assert (loaded.features, loaded.settings, loaded.traces) == (models.features, SETTINGS, models.traces)
     assert_same_rows(loaded.score(training.unlabelled()), models.score(training.unlabelled()))
-    assert_same_rows(loaded.importances(), models.importances())
+    assert_same_rows(reports.importances(loaded), reports.importances(models))
 
 
 def test_features_are_matched_by_name_and_freed_of_rounding_noise(spark):

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.model import reports
 from riskloom.model.cross_validation import FoldModels
 from riskloom.model.settings import QUICK_SETTINGS
 from riskloom.plans import publishing, risk_run
@@ -19,8 +20,8 @@ LEAST_AUC = 0.65
 
 
 def read_csv(folder):
-    parts = sorted(folder.glob("*.csv"))
-    return pd.concat(pd.read_csv(part, float_precision="round_trip", keep_default_na=False) for part in parts)
+    parts = [pd.read_csv(file, float_precision="round_trip", keep_default_na=False) for file in folder.glob("*.csv")]
+    return pd.concat(part for part in parts if len(part))
 
 
 def fold_aucs(scores, column="prob"):
@@ -65,7 +66,7 @@ def test_published_scores_carry_the_auc_and_the_date(finished, tmp_path):
 
 
 def test_published_importances_are_the_top_of_the_ranking(finished, tmp_path):
-    means = finished.models.importances().toPandas().groupby("feature").mean_importance.first()
+    means = reports.importances(finished.models).toPandas().groupby("feature").mean_importance.first()
     expected = sorted(means.items(), key=lambda item: (-item[1], item[0]))[:457]
     assert len(means) > 457 and expected[0][1] > 0
     published = publishing.publish_importances(finished.models, tmp_path).collect()
