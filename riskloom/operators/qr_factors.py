@@ -1,9 +1,9 @@
-"""The NumPy steps of a tall-and-skinny QR decomposition, run inside Spark tasks.
+"""The NumPy steps of a tall-and-skinny decomposition, run inside Spark tasks.
 
-A block of users is reduced to the triangular factor R of its rows. Stacking factors and factoring again
-gives the R of all their rows, which has the same singular values and right singular vectors as the whole
-matrix (Demmel, Grigori, Hoemmen and Langou, 2012). Unlike a Gram matrix, this does not square the condition
-number, so one user with enormous counts does not drown the smaller components.
+A block of users is reduced to a factor: a few rows that have the same singular values and right singular
+vectors as the block. Stacking factors and taking the R of their QR decomposition gives the factor of all their
+rows (Demmel, Grigori, Hoemmen and Langou, 2012). Unlike adding up Gram matrices, this does not let one user with
+enormous counts drown the smaller components in rounding error.
 
 The module imports nothing from the package and is shipped by value, so executors need no installed copy.
 """
@@ -12,74 +12,77 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 TFIDF = "tfidf"
 COUNTS = "countvec"
 
-FACTOR_SCHEMA = "column_name string, weighting string, block long, width long, factor binary"
+FACTOR_SCHEMA = "matrix long, weighting string, block long, width long, factor binary"
 
 # Users are made dense this many at a time.
-_SLAB_USERS = 2048
-
-
-def factor_block(
-    cells: pa.Table, vocabularies: Mapping[str, pa.Table], weightings: Sequence[str]
-) -> pa.Table:
-    """One factor per weighting, from the cells of one column and block of whole users."""
-    column, block = cells["column_name"][0].as_py(), cells["block"][0].as_py()
-    vocabulary = vocabularies[column]
-    idf = vocabulary["idf"].to_numpy()
-    users = cells["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    tokens = pc.index_in(cells["token"], vocabulary["token"].combine_chunks()).to_numpy()
-    counts = cells["token_count"].to_numpy()
-
-    factors = {weighting: np.empty((0, len(idf))) for weighting in weightings}
-    slabs, rows = np.divmod(users, _SLAB_USERS)
+_SLAB_USERS = 8192
+
+# Eigenvalues of a Gram matrix below this share of the largest are rounding noise.
+_GRAM_NOISE = 1e-13
+
+
+def factor_block(cells: pa.Table, idfs: Sequence[np.ndarray], weightings: Sequence[str]) -> pa.Table:
+    """One factor per weighting, from the cells (``row``, ``position``, ``count``) of one matrix and block."""
+    matrix, block = cells["matrix"][0].as_py(), cells["block"][0].as_py()
+    idf, positions, counts = idfs[matrix], cells["position"].to_numpy(), cells["count"].to_numpy()
+    slabs, rows = np.divmod(cells["row"].combine_chunks().dictionary_encode().indices.to_numpy(), _SLAB_USERS)
+
+    parts: dict[str, list[np.ndarray]] = {weighting: [] for weighting in weightings}
     for slab in range(slabs.max() + 1):
         inside = slabs == slab
         dense = np.zeros((rows[inside].max() + 1, len(idf)))
-        dense[rows[inside], tokens[inside]] = counts[inside]
-        for weighting, factor in factors.items():
-            factors[weighting] = _triangle([factor, _unit_rows(dense * idf) if weighting == TFIDF else dense])
-    return pa.Table.from_pylist([_record(column, w, block, factor) for w, factor in factors.items()])
+        dense[rows[inside], positions[inside]] = counts[inside]
+        for weighting in weightings:
+            parts[weighting].append(_condensed(_unit_rows(dense * idf) if weighting == TFIDF else dense))
+    return pa.Table.from_pylist([_record(matrix, w, block, _triangle(parts[w])) for w in weightings])
 
 
 def merge_factors(factors: pa.Table) -> pa.Table:
-    """The single factor of the given ones, which share their column, weighting and block."""
-    return _in_place_of(factors, _triangle([matrix_of(record) for record in factors.to_pylist()]))
+    """The single factor of the given ones, which share their matrix, weighting and block."""
+    return _in_place_of(factors, _triangle([factor_of(record) for record in factors.to_pylist()]))
 
 
 def leading_components(factors: pa.Table, size: int) -> pa.Table:
     """From all factors of a matrix, its first right singular vectors as rows, each times its singular value."""
-    whole = _triangle([matrix_of(record) for record in factors.to_pylist()])
+    whole = _triangle([factor_of(record) for record in factors.to_pylist()])
     _, values, vectors = np.linalg.svd(whole, full_matrices=False)
     return _in_place_of(factors, values[:size, None] * vectors[:size])
 
 
-def matrix_of(record: Mapping) -> np.ndarray:
-    """The matrix that a row of :data:`FACTOR_SCHEMA` holds."""
+def factor_of(record: Mapping) -> np.ndarray:
+    """The numbers that a row of :data:`FACTOR_SCHEMA` holds."""
     return np.frombuffer(record["factor"]).reshape(-1, record["width"])
 
 
-def _in_place_of(factors: pa.Table, matrix: np.ndarray) -> pa.Table:
-    column, weighting, block = (factors[name][0].as_py() for name in ("column_name", "weighting", "block"))
-    return pa.Table.from_pylist([_record(column, weighting, block, matrix)])
+def _condensed(rows: np.ndarray) -> np.ndarray:
+    """The longest rows as they are, and the rest through their Gram matrix, which is far cheaper than QR."""
+    width = rows.shape[1]
+    if len(rows) <= 2 * width:
+        return rows
+    by_length = np.argpartition(np.einsum("ij,ij->i", rows, rows), -width)
+    longest, others = rows[by_length[-width:]], rows[by_length[:-width]]
+    squares, directions = np.linalg.eigh(others.T @ others)
+    is_signal = squares > squares[-1] * _GRAM_NOISE
+    return np.vstack([longest, np.sqrt(squares[is_signal, None]) * directions.T[is_signal]])
 
 
 def _triangle(parts: Sequence[np.ndarray]) -> np.ndarray:
     return np.linalg.qr(np.vstack(parts), mode="r")
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _in_place_of(factors: pa.Table, factor: np.ndarray) -> pa.Table:
+    matrix, weighting, block = (factors[name][0].as_py() for name in ("matrix", "weighting", "block"))
+    return pa.Table.from_pylist([_record(matrix, weighting, block, factor)])
 
 
-def _record(column: str, weighting: str, block: int, factor: np.ndarray) -> dict:
-    return {
-        "column_name": column,
-        "weighting": weighting,
-        "block": block,
-        "width": factor.shape[1],
-        "factor": factor.tobytes(),
-    }
+def _record(matrix: int, weighting: str, block: int, factor: np.ndarray) -> dict:
+    width = factor.shape[1]
+    return {"matrix": matrix, "weighting": weighting, "block": block, "width": width, "factor": factor.tobytes()}

@@ -12,10 +12,10 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskloom.functions.quoting import literal
 from riskloom.operators import qr_factors
 from riskloom.operators.qr_factors import FACTOR_SCHEMA, TFIDF
 from riskloom.operators.reshape import aggregate, with_expressions
+from riskloom.operators.tokens import TERM
 from riskloom.runtime import limits
 from riskloom.runtime.measured import MeasuredTable
 from riskloom.runtime.parallel import map_in_parallel
@@ -82,24 +82,37 @@ def _by_qr_factors(
     most_cells = max(tokens["doc_freq"].to_numpy().sum() for tokens in vocabularies.values())
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(most_cells / _FEWEST_CELLS_PER_TASK))
     blocks = tasks * ceil(most_cells / tasks / _CELLS_PER_BLOCK)
-    cells = counts.where(F.col("column_name").isin(*vocabularies) & F.isnotnull("token"))
+    columns, idfs = list(vocabularies), [tokens["idf"].to_numpy() for tokens in vocabularies.values()]
+    cells = _numbered_cells(counts, vocabularies).selectExpr(
+        f"int(pmod(xxhash64({USER}), {blocks})) AS block", "matrix", f"{USER} AS row", "position", "token_count AS count"
+    )
     factors = (
-        with_expressions(cells, {"block": f"int(pmod(xxhash64({USER}), {blocks}))"})
-        .repartitionById(tasks, "block")
-        .groupBy("block", "column_name")
-        .applyInArrow(lambda block: qr_factors.factor_block(block, vocabularies, weightings), FACTOR_SCHEMA)
+        cells.repartitionById(tasks, "block")
+        .groupBy("block", "matrix")
+        .applyInArrow(lambda block: qr_factors.factor_block(block, idfs, weightings), FACTOR_SCHEMA)
     )
     while blocks > _FACTORS_PER_MERGE:
         blocks = ceil(blocks / _FACTORS_PER_MERGE)
         factors = _neighbours(factors).applyInArrow(qr_factors.merge_factors, FACTOR_SCHEMA)
     leading = _neighbours(factors).applyInArrow(lambda last: qr_factors.leading_components(last, size), FACTOR_SCHEMA)
-    return {(row.weighting, row.column_name): _unscaled(qr_factors.matrix_of(row), size) for row in leading.collect()}
+    return {(r.weighting, columns[r.matrix]): _unscaled(qr_factors.factor_of(r), size) for r in leading.collect()}
+
+
+def _numbered_cells(counts: DataFrame, vocabularies: Mapping[str, pa.Table]) -> DataFrame:
+    """The counts of these columns with the ``idf``, the column's number and the token's ``position`` in it."""
+    terms = pa.concat_tables(
+        tokens.append_column("matrix", [np.full(len(tokens), number, "int32")]).append_column(
+            "position", [np.arange(len(tokens), dtype="int32")]
+        )
+        for number, tokens in enumerate(vocabularies.values())
+    )
+    return counts.join(MeasuredTable.from_arrow(counts.sparkSession, terms).join_side(), TERM)
 
 
 def _neighbours(factors: DataFrame) -> GroupedData:
     """Group the factors that are merged next."""
     renumbered = with_expressions(factors, {"block": f"block div {_FACTORS_PER_MERGE}"})
-    return renumbered.groupBy("block", "column_name", "weighting")
+    return renumbered.groupBy("block", "matrix", "weighting")
 
 
 def _unscaled(components: np.ndarray, size: int) -> Decomposition:
@@ -113,10 +126,8 @@ def _by_lanczos(
 ) -> Decomposition:
     """Hand MLlib one sparse vector per user; it multiplies them on the cluster, once per iteration."""
     weighting, column = matrix
-    vocabulary, width = vocabularies[column], len(vocabularies[column])
-    indexed = vocabulary.select(["token", "idf"]).append_column("position", pa.array(np.arange(width)))
-    terms = MeasuredTable.from_arrow(counts.sparkSession, indexed).join_side()
-    cells = counts.where(f"column_name = {literal(column)}").join(terms, "token")
+    width = len(vocabularies[column])
+    cells = _numbered_cells(counts, {column: vocabularies[column]})
 
     weight = "token_count * idf" if weighting == TFIDF else "double(token_count)"
     length = f"sqrt(sum(pow({weight}, 2)))" if weighting == TFIDF else "1"

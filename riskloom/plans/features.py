@@ -22,7 +22,7 @@ from riskloom.operators.embeddings import Embeddings
 from riskloom.operators.logs import clean_transactions
 from riskloom.operators.measures import Measure, measure_packed
 from riskloom.operators.packed import PackedFeatures
-from riskloom.operators.reshape import join_blocks, named, stack
+from riskloom.operators.reshape import named, stack
 from riskloom.operators.target_encoding import TargetMeans, cross_fit, encoded_name, profile_categories
 from riskloom.operators.tokens import TokenCounts, count_tokens
 from riskloom.operators.wide import as_doubles, by_position, describe_features

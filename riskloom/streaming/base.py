@@ -65,11 +65,13 @@ def read_stream(spark: SparkSession, input_dir: str, table: str, pace: Pace) ->
     return spark.readStream.schema(schema.SCHEMAS[table]).option("maxBytesPerTrigger", pace.max_bytes).parquet(pattern)
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
+def first_occurrences(stream: DataFrame, by_digest: bool = False) -> DataFrame:
     """Each distinct row once, however far apart its copies arrive.
 
     A streaming ``dropDuplicates`` sends all copies of a row to one task without combining them first. So each
     input task drops its own repeats beforehand, which keeps a flood of identical rows off that task.
+
+    With ``by_digest``, the state holds each row's SHA-256 and not the row, which for wide rows is far smaller.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +89,11 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
         if piece:
             yield from distinct(piece)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if not by_digest:
+        return thinned.dropDuplicates()
+    digested = thinned.selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS _digest")
+    return digested.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:

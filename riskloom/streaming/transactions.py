@@ -23,7 +23,7 @@ _RUNNING_STATISTICS = (
 
 def clean_transaction_stream(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
     """Both logs as one stream: train repeats dropped, categories filled and time columns added."""
-    train = first_occurrences(read_stream(spark, input_dir, "train_trans", pace))
+    train = first_occurrences(read_stream(spark, input_dir, "train_trans", pace), by_digest=True)
     stacked = logs.stack_sources({TRAIN: train, TEST: read_stream(spark, input_dir, "test_trans", pace)})
     return logs.fill_and_time(stacked.select(logs.SOURCE, *train.columns))
 
