@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.settings import BoostingSettings
 from riskloom.plans import cohort, deliveries, deployment, preparation, publishing, quality, risk_run
-from riskloom.plans.features import ModelInput
+from riskloom.plans.feature_tables import ModelInput
+from riskloom.schema import InputError
 from riskloom.sources.csv_files import CsvLayout
-from riskloom.sources.tables import InputError, Inputs
+from riskloom.sources.tables import Inputs
 from riskloom.streaming import activity, scoring, transactions
 from riskloom.streaming.base import Pace
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.settings import BoostingSettings
 from riskloom.model.vectors import VECTOR
+from riskloom.runtime import workspace
 from riskloom.schema import LABEL
 
 ROUND = "boost_round"
@@ -15,6 +16,7 @@ ROUND = "boost_round"
 
 def fit_model(users: DataFrame, settings: BoostingSettings, trees: int, seed: int) -> GBTClassificationModel:
     """Fit ``trees`` trees with logistic loss on users that have a label and a vector."""
+    workspace.enable_checkpoints(users.sparkSession)
     return GBTClassifier(
         featuresCol=VECTOR,
         labelCol=LABEL,
@@ -38,8 +40,8 @@ def first_trees(spark: SparkSession, model: GBTClassificationModel, trees: int)
 
 
 def with_probability(users: DataFrame, model: GBTClassificationModel, name: str) -> DataFrame:
-    """Add the model's chance of label 1 as ``name``."""
-    scored = model.transform(users)
+    """Add the model's chance of label 1 as ``name``. It works on a copy, so threads may share a model."""
+    scored = model.copy().transform(users)
     return scored.select(*users.columns, vector_to_array("probability")[1].alias(name))
 
 

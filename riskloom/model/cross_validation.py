@@ -100,7 +100,7 @@ class FoldModels:
         """Fit the folds at the same time, each until its held-out AUC stops improving.
 
         MLlib can neither watch AUC nor continue a fit. So a fold whose AUC was still rising is fitted again
-        with twice the trees; the earlier attempts together cost less than the last one.
+        with twice the trees; the earlier attempts together cost about as much as the last one.
         """
         spark, settings = training.users.sparkSession, training.settings
         traces = {fold: AucTrace(settings.round_budget, settings.patience) for fold in settings.fold_numbers}

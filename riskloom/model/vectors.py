@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.packed import VALUES, PackedFeatures
-from riskloom.operators.reshape import join_blocks, with_expressions
+from riskloom.operators.reshape import join_blocks
 from riskloom.runtime import storage
 from riskloom.schema import LABEL, USER
 
@@ -35,7 +35,7 @@ _MANIFEST = "vectors.json"
 
 def to_vectors(packed: PackedFeatures, features: Sequence[str]) -> DataFrame:
     """The rows with a vector of the given features, in that order, in place of their packed values."""
-    return VectorTable(_steadied(packed)).vectors(features)
+    return VectorTable(packed.with_values(_STEADY_VALUES)).vectors(features)
 
 
 def fold_column(seed: int) -> str:
@@ -58,7 +58,7 @@ class VectorTable:
         Folds are drawn from the narrow ``labels``, so the features are computed a single time.
         """
         drawn = assign_folds(labels.select(USER, LABEL), {fold_column(seed): seed for seed in seeds}, folds)
-        rows = join_blocks(_steadied(packed).rows, drawn.drop(LABEL))
+        rows = join_blocks(packed.with_values(_STEADY_VALUES).rows, drawn.drop(LABEL))
         stored = storage.write_table(rows, folder, _TABLE, partition_by=[fold_column(seeds[0])])
         manifest = {"features": list(packed.features), "schema": stored.schema.jsonValue()}
         storage.write_manifest(stored.sparkSession, storage.child(folder, _MANIFEST), manifest)
@@ -77,7 +77,3 @@ class VectorTable:
             return self.packed.rows.withColumn(VECTOR, array_to_vector(VALUES)).drop(VALUES)
         slicer = VectorSlicer(inputCol=VALUES, outputCol=VECTOR, indices=self.packed.positions(features))
         return slicer.transform(self.packed.rows.withColumn(VALUES, array_to_vector(VALUES))).drop(VALUES)
-
-
-def _steadied(packed: PackedFeatures) -> PackedFeatures:
-    return PackedFeatures(with_expressions(packed.rows, {VALUES: _STEADY_VALUES}), packed.features)

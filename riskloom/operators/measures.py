@@ -53,7 +53,7 @@ class DistinctCount(_SingleFeature):
     @property
     def sql(self) -> str:
         """The aggregate for users who fit a task; ``count(DISTINCT)`` would copy each row per column."""
-        return f"bigint(size(collect_set({self.column})))"
+        return f"bigint(size(array_distinct(collect_list({self.column}))))"
 
 
 Measure = Aggregate | DistinctCount | Breakdown
@@ -110,7 +110,7 @@ def _measure_hot_users(rows: DataFrame, slots: dict[str, Measure]) -> DataFrame:
     breakdowns = {slot: m for slot, m in slots.items() if isinstance(m, Breakdown)}
     has_medians = any("med" in breakdown.statistics for breakdown in breakdowns.values())
     if sum(map(bool, (aggregates, distinct, breakdowns, has_medians))) > 1:
-        rows = materialize(rows, "hot_rows")
+        rows = _store_needed_columns(rows, slots)
 
     blocks = []
     if breakdowns:
@@ -122,6 +122,13 @@ def _measure_hot_users(rows: DataFrame, slots: dict[str, Measure]) -> DataFrame:
     return join_blocks(*blocks).selectExpr(USER, *slots)
 
 
+def _store_needed_columns(rows: DataFrame, slots: dict[str, Measure]) -> DataFrame:
+    """Clean the rows once for several aggregations, leaving out the columns that no measure mentions."""
+    mentions = " ".join(m.sql if isinstance(m, Aggregate) else f"{m.column} {mask_column(s)}" for s, m in slots.items())
+    unused = [column for column in rows.columns if column != USER and column.lower() not in mentions.lower()]
+    return materialize(rows.drop(*unused), "hot_rows")
+
+
 def _count_distinct_values(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Spread each user's values over the cluster by value, then count what is left of them."""
     values = melt(rows, [USER], {slot: f"string({c})" for slot, c in columns.items()}, "slot", "value")

@@ -1,20 +1,21 @@
 """Many features in one array column.
 
-Every step over a table of several hundred columns costs seconds of planning and code generation, and runs
-outside whole-stage code generation. So features travel packed, and only become columns in a written table.
+Every step over a table of several hundred columns costs seconds of planning and compilation, and runs outside
+whole-stage code generation. So features travel packed, and only become columns in a written table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.reshape import join_blocks, with_expressions
-from riskloom.operators.wide import as_doubles, by_position, column_names
-from riskloom.schema import LABEL, USER
-from riskloom.sources.tables import InputError
+from riskloom.functions.numbers import finite
+from riskloom.functions.quoting import literal
+from riskloom.operators.reshape import aggregate, join_blocks, stack, with_expressions
+from riskloom.operators.wide import by_position, column_names
+from riskloom.schema import LABEL, USER, InputError
 
 VALUES = "feature_values"
 
@@ -30,28 +31,12 @@ class PackedFeatures:
     def of(cls, table: DataFrame) -> PackedFeatures:
         """Pack a table whose columns, apart from the user and the label, are numeric features."""
         plain, slots = by_position(table)
-        return cls(plain.selectExpr(*_keys(plain), f"{as_doubles(slots.values())} AS {VALUES}"), list(slots))
+        return cls(plain.selectExpr(*_keys(plain), f"{_doubles(slots.values())} AS {VALUES}"), list(slots))
 
     def value(self, feature: str) -> str:
         """SQL for one feature."""
         return f"{VALUES}[{self.features.index(feature)}]"
 
-    def attach(self, *blocks: PackedFeatures) -> PackedFeatures:
-        """Append the features of other blocks. A user who is absent from a block gets nulls."""
-        names = [f"_block_{position}" for position in range(len(blocks))]
-        sides = [block.rows.selectExpr(USER, f"{VALUES} AS {name}") for name, block in zip(names, blocks, strict=True)]
-        padded = [
-            f"coalesce({name}, array_repeat(double(NULL), {len(block.features)}))"
-            for name, block in zip(names, blocks, strict=True)
-        ]
-        joined = with_expressions(join_blocks(self.rows, *sides), {VALUES: f"concat({', '.join([VALUES, *padded])})"})
-        return PackedFeatures(joined.drop(*names), [f for block in (self, *blocks) for f in block.features])
-
-    def extend(self, expressions: Mapping[str, str]) -> PackedFeatures:
-        """Append features that are computed from the present ones; see :meth:`value`."""
-        values = f"concat({VALUES}, {as_doubles(expressions.values())})"
-        return PackedFeatures(with_expressions(self.rows, {VALUES: values}), [*self.features, *expressions])
-
     def positions(self, features: Sequence[str]) -> list[int]:
         """Where the given features are. The error for any that are absent names them all."""
         positions = {feature: position for position, feature in enumerate(self.features)}
@@ -60,12 +45,59 @@ class PackedFeatures:
             raise InputError(f"the feature table lacks the required columns: {', '.join(missing)}")
         return [positions[feature] for feature in features]
 
+    def with_values(self, values: str, features: Sequence[str] | None = None) -> PackedFeatures:
+        """Replace the array by the SQL expression ``values``, and its names if they change."""
+        return PackedFeatures(with_expressions(self.rows, {VALUES: values}), features or self.features)
+
+    def only_finite(self) -> PackedFeatures:
+        """Replace NaN and infinity by null."""
+        return self.with_values(f"transform({VALUES}, v -> {finite('v')})")
+
+    def attach(self, *blocks: PackedFeatures) -> PackedFeatures:
+        """Append the features of other blocks. A user who is absent from a block gets nulls."""
+        named = {f"_block_{position}": block for position, block in enumerate(blocks)}
+        sides = (block.rows.selectExpr(USER, f"{VALUES} AS {name}") for name, block in named.items())
+        padded = (f"coalesce({name}, array_repeat(double(NULL), {len(b.features)}))" for name, b in named.items())
+        joined = with_expressions(join_blocks(self.rows, *sides), {VALUES: f"concat({VALUES}, {', '.join(padded)})"})
+        return PackedFeatures(joined.drop(*named), [name for block in (self, *blocks) for name in block.features])
+
+    def extend(self, expressions: Mapping[str, str]) -> PackedFeatures:
+        """Append features that are computed from the present ones; see :meth:`value`."""
+        return self.with_values(f"concat({VALUES}, {_doubles(expressions.values())})", [*self.features, *expressions])
+
     def to_table(self) -> DataFrame:
         """The wide table, with one column of doubles per feature."""
         keys = _keys(self.rows)
         cells = [f"get({VALUES}, {position})" for position in range(len(self.features))]
         return self.rows.selectExpr(*keys, *cells).toDF(*keys, *column_names(self.features))
 
+    def to_cells(self) -> DataFrame:
+        """The non-null values as rows of user, feature and value."""
+        exploded = self.rows.selectExpr(USER, f"posexplode_outer({VALUES}) AS (position, value)")
+        return exploded.where("value IS NOT NULL").selectExpr(USER, self._feature_at_position, "value")
+
+    def describe(self) -> DataFrame:
+        """One row per feature, even if there are no users: users, nulls, least, greatest and mean value."""
+        values = self.rows.selectExpr("1 AS users", f"posexplode_outer({VALUES}) AS (position, value)")
+        positions = self.rows.sparkSession.range(len(self.features), numPartitions=1).selectExpr("int(id) AS position")
+        statistics = {
+            "users": "count(users)",
+            "null_count": "count(users) - count(value)",
+            "min_value": "min(value)",
+            "max_value": "max(value)",
+            "mean_value": "avg(value)",
+        }
+        described = aggregate(stack([values, positions]), ["position"], statistics)
+        return described.selectExpr(self._feature_at_position, *statistics)
+
+    @property
+    def _feature_at_position(self) -> str:
+        return f"array({', '.join(map(literal, self.features))})[position] AS feature"
+
 
 def _keys(rows: DataFrame) -> list[str]:
     return [column for column in (USER, LABEL) if column in rows.columns]
+
+
+def _doubles(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(f'double({sql})' for sql in expressions)})"

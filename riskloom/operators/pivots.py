@@ -6,7 +6,7 @@ The values are fitted once and then fixed, so that new users get the columns tha
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import recipe
 from riskloom.functions.categories import filled
@@ -16,10 +16,13 @@ from riskloom.operators.logs import SECONDS
 from riskloom.operators.measures import Aggregate
 from riskloom.operators.reshape import melt
 from riskloom.operators.wide import by_position
+from riskloom.runtime import storage
 from riskloom.schema import AMOUNT, CATEGORY_COLUMNS, USER
 
 Categories = Mapping[str, Sequence[str]]
 
+_MANIFEST = "pivot_categories.json"
+
 
 def fit_categories(transactions: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> Categories:
     """The sorted values of each column, "missing" included, found in one scan.
@@ -38,6 +41,16 @@ def fit_categories(transactions: DataFrame, columns: Sequence[str] = CATEGORY_CO
     return {column: sorted(row.category for row in found if row.column_name == column) for column in columns}
 
 
+def save_categories(spark: SparkSession, categories: Categories, folder: str) -> None:
+    """Write fitted values under ``folder``."""
+    storage.write_manifest(spark, storage.child(folder, _MANIFEST), dict(categories))
+
+
+def load_categories(spark: SparkSession, folder: str) -> Categories:
+    """Open the values saved under ``folder``."""
+    return storage.read_manifest(spark, storage.child(folder, _MANIFEST))
+
+
 @dataclass(frozen=True)
 class Pivot:
     """Statistics of ``source`` for each known value of some category columns. Empty cells are 0.

@@ -26,9 +26,9 @@ _GRAM_NOISE = 1e-13
 
 
 def factor_block(cells: pa.Table, idfs: Sequence[np.ndarray], weightings: Sequence[str]) -> pa.Table:
-    """One factor per weighting, from the cells (``row``, ``position``, ``count``) of one matrix and block."""
+    """One factor per weighting, from the cells (``row``, ``position``, ``token_count``) of one matrix and block."""
     matrix, block = cells["matrix"][0].as_py(), cells["block"][0].as_py()
-    idf, positions, counts = idfs[matrix], cells["position"].to_numpy(), cells["count"].to_numpy()
+    idf, positions, counts = idfs[matrix], cells["position"].to_numpy(), cells["token_count"].to_numpy()
     slabs, rows = np.divmod(cells["row"].combine_chunks().dictionary_encode().indices.to_numpy(), _SLAB_USERS)
 
     parts: dict[str, list[np.ndarray]] = {weighting: [] for weighting in weightings}

@@ -18,7 +18,6 @@ from riskloom.operators.reshape import aggregate, with_expressions
 from riskloom.operators.tokens import TERM
 from riskloom.runtime import limits
 from riskloom.runtime.measured import MeasuredTable
-from riskloom.runtime.parallel import map_in_parallel
 from riskloom.schema import USER
 
 cloudpickle.register_pickle_by_value(qr_factors)
@@ -61,8 +60,7 @@ def decompose(
     ``vocabularies`` holds ``token``, ``doc_freq`` and ``idf`` per column. Columns with few tokens share one
     pass over ``counts``; the others go to MLlib's iterative solver.
     """
-    spark = counts.sparkSession
-    widest = limits.DENSE_VOCABULARY.of(spark)
+    widest = limits.DENSE_VOCABULARY.of(counts.sparkSession)
     narrow = {column: tokens for column, tokens in vocabularies.items() if 0 < len(tokens) <= widest}
     wide = [(w, column) for column, tokens in vocabularies.items() if len(tokens) > widest for w in weightings]
 
@@ -70,8 +68,8 @@ def decompose(
     found = {(weighting, column): nothing for weighting in weightings for column in vocabularies}
     if narrow:
         found |= _by_qr_factors(counts, narrow, weightings, size)
-    solved = map_in_parallel(spark, lambda matrix: _by_lanczos(counts, matrix, vocabularies, size), wide)
-    return found | dict(zip(wide, solved, strict=True))
+    # One matrix at a time: the JVM's ARPACK keeps the state of its iteration in static fields.
+    return found | {matrix: _by_lanczos(counts, matrix, vocabularies, size) for matrix in wide}
 
 
 def _by_qr_factors(
@@ -84,7 +82,7 @@ def _by_qr_factors(
     blocks = tasks * ceil(most_cells / tasks / _CELLS_PER_BLOCK)
     columns, idfs = list(vocabularies), [tokens["idf"].to_numpy() for tokens in vocabularies.values()]
     cells = _numbered_cells(counts, vocabularies).selectExpr(
-        f"int(pmod(xxhash64({USER}), {blocks})) AS block", "matrix", f"{USER} AS row", "position", "token_count AS count"
+        f"int(pmod(xxhash64({USER}), {blocks})) AS block", "matrix", f"{USER} AS row", "position", "token_count"
     )
     factors = (
         cells.repartitionById(tasks, "block")

@@ -1,16 +1,14 @@
-"""Work with wide tables, whose columns are partly named after values in the data.
+"""Names of the columns of wide tables, which are partly made of values in the data.
 
 Such names can hold any character, so they never enter SQL text: features are addressed by position.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.quoting import literal
-from riskloom.operators.reshape import aggregate, stack
 from riskloom.schema import LABEL, USER
 
 _CLASH_SUFFIX = re.compile(r"#case[0-9]+\Z")
@@ -40,35 +38,3 @@ def by_position(table: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     plain = [c if c in (USER, LABEL) else f"_f{position}" for position, c in enumerate(table.columns)]
     slots = [column for column in plain if column not in (USER, LABEL)]
     return table.toDF(*plain), dict(zip(feature_names(table), slots, strict=True))
-
-
-def as_doubles(slots: Iterable[str]) -> str:
-    """SQL for one array that holds the given numeric columns."""
-    return f"array({', '.join(f'double({slot})' for slot in slots)})"
-
-
-def cells(table: DataFrame) -> DataFrame:
-    """The non-null cells of a wide table as rows of user, feature and value."""
-    plain, slots = by_position(table)
-    exploded = plain.selectExpr(USER, f"posexplode({as_doubles(slots.values())}) AS (position, value)")
-    return exploded.where("value IS NOT NULL").selectExpr(USER, _feature_at(list(slots)), "value")
-
-
-def describe_features(table: DataFrame) -> DataFrame:
-    """One row per feature, even of an empty table: users, nulls, least, greatest and mean value."""
-    plain, slots = by_position(table)
-    values = plain.selectExpr("1 AS users", f"posexplode({as_doubles(slots.values())}) AS (position, value)")
-    every_feature = table.sparkSession.range(len(slots), numPartitions=1).selectExpr("int(id) AS position")
-    statistics = {
-        "users": "count(users)",
-        "null_count": "count(users) - count(value)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "mean_value": "avg(value)",
-    }
-    described = aggregate(stack([values, every_feature]), ["position"], statistics)
-    return described.selectExpr(_feature_at(list(slots)), *statistics)
-
-
-def _feature_at(features: Sequence[str]) -> str:
-    return f"array({', '.join(map(literal, features))})[position] AS feature"

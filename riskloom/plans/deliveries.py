@@ -96,8 +96,9 @@ class SpendingStore:
 
     def initialize(self, transactions: DataFrame) -> None:
         """Store the features of the stacked logs, unless the table exists already."""
-        features = _mergeable_features(logs.drop_repeats(transactions))
-        self._users.upsert(features.selectExpr("*", "0L AS first_step", "0L AS last_step"), step=0)
+        if self._users.last_step() is None:
+            features = _mergeable_features(logs.drop_repeats(transactions))
+            self._users.upsert(features.selectExpr("*", "0L AS first_step", "0L AS last_step"), step=0)
 
     def merge(self, lines: DataFrame) -> None:
         """Update and insert the users of the accepted lines that were not merged before."""

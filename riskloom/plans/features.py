@@ -1,14 +1,13 @@
-"""Build the wide feature table: one all-numeric row per user, from the profile and both logs.
+"""Build all features: one all-numeric row per user, from the profile and both logs.
 
-The table is a handful of blocks, each with one row per user, joined once. The blocks are independent, so
-they are built side by side. Given a :class:`FeatureFit`, the same code builds the same columns for new users
-without learning anything.
+The features come in five blocks, each with one row per user. The blocks are independent, so they are built side
+by side and joined once. Given a :class:`FeatureFit`, the same code builds the same features for new users without
+learning anything.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, NumericType
@@ -22,23 +21,17 @@ from riskloom.operators.embeddings import Embeddings
 from riskloom.operators.logs import clean_transactions
 from riskloom.operators.measures import Measure, measure_packed
 from riskloom.operators.packed import PackedFeatures
-from riskloom.operators.reshape import named, stack
+from riskloom.operators.reshape import named
 from riskloom.operators.target_encoding import TargetMeans, cross_fit, encoded_name, profile_categories
 from riskloom.operators.tokens import TokenCounts, count_tokens
-from riskloom.operators.wide import as_doubles, by_position, describe_features
 from riskloom.plans.cohort import Cohort
-from riskloom.runtime import storage
 from riskloom.runtime.parallel import in_parallel
-from riskloom.runtime.workspace import materialize, scratch_scope
-from riskloom.schema import LABEL, TEST, TRAIN, UNUSED_PROFILE_COLUMNS, USER
-from riskloom.sources.tables import Inputs, require_columns
-
-Fitted = TypeVar("Fitted")
+from riskloom.runtime.workspace import materialize
+from riskloom.schema import UNUSED_PROFILE_COLUMNS, USER
+from riskloom.sources.tables import require_columns
 
 TARGET_ENCODINGS = tuple(map(encoded_name, profile_categories()))
 
-_CATEGORIES_FILE = "pivot_categories.json"
-
 
 @dataclass(frozen=True)
 class FeatureFit:
@@ -54,9 +47,9 @@ class FeatureFit:
         in_parallel(
             spark,
             lambda: self.dictionaries.save(folder),
+            lambda: pivots.save_categories(spark, self.categories, folder),
             lambda: self.embeddings.save(folder),
             lambda: self.target_means.save(folder),
-            lambda: save_categories(spark, self.categories, folder),
         )
 
     @classmethod
@@ -64,22 +57,12 @@ class FeatureFit:
         """Open the fit saved under ``folder``."""
         return cls(
             Dictionaries.load(spark, folder),
-            load_categories(spark, folder),
+            pivots.load_categories(spark, folder),
             Embeddings.load(spark, folder),
             TargetMeans.load(spark, folder),
         )
 
 
-def save_categories(spark: SparkSession, categories: pivots.Categories, folder: str) -> None:
-    """Write the pivot categories under ``folder``."""
-    storage.write_manifest(spark, storage.child(folder, _CATEGORIES_FILE), dict(categories))
-
-
-def load_categories(spark: SparkSession, folder: str) -> pivots.Categories:
-    """Open the pivot categories saved under ``folder``."""
-    return storage.read_manifest(spark, storage.child(folder, _CATEGORIES_FILE))
-
-
 def profile_block(users: DataFrame, dictionaries: Dictionaries | None = None) -> tuple[DataFrame, Dictionaries]:
     """The label and the profile as numbers, with its group sizes, products and ratios.
 
@@ -87,16 +70,11 @@ def profile_block(users: DataFrame, dictionaries: Dictionaries | None = None) ->
     """
     dictionaries = dictionaries or Dictionaries.fit(users, nominal_sentinels() | free_text_sentinels(users))
     require_columns(users, dictionaries.sentinels, "the profile table")
-    clean = profiles.decode_ordinals(profiles.null_non_finite(users.drop(*UNUSED_PROFILE_COLUMNS)))
-    encoded = dictionaries.encode(clean, recipe.FREQUENCY_COLUMNS)
-    columns = {}
-    for field in encoded.schema:
-        if isinstance(field.dataType, NumericType):
-            columns[field.name] = identifier(field.name)
-        elif isinstance(field.dataType, BooleanType):
-            columns[field.name] = f"int({identifier(field.name)})"
+    decoded = profiles.decode_ordinals(users.drop(*UNUSED_PROFILE_COLUMNS))
+    encoded = dictionaries.encode(decoded, recipe.FREQUENCY_COLUMNS)
+    numeric = [f.name for f in encoded.drop(USER).schema if isinstance(f.dataType, NumericType | BooleanType)]
     derived = profiles.products() | profiles.ratios(recipe.PROFILE_RATIOS)
-    return encoded.selectExpr(USER, *named(columns | derived)), dictionaries
+    return encoded.selectExpr(USER, *map(identifier, numeric), *named(derived)), dictionaries
 
 
 def transaction_measures(categories: pivots.Categories) -> list[Measure]:
@@ -148,75 +126,20 @@ def build_features(
     A user without rows in a log has null for all of that log's features, counts included.
     """
     fit = fit or FeatureFit()
-    steps = {
-        "profile": lambda: _stored(*profile_block(users.profiles, fit.dictionaries)),
-        "spending": lambda: _stored(*transaction_block(users.transactions, fit.categories)),
-        "activity": lambda: _stored(daily_activity(users.operations), None),
-        "habits": lambda: _stored(*embedding_block(users.operations, fit.embeddings)),
-    }
-    if target_encodings:
-        steps["risk_rates"] = lambda: _stored(*target_block(users.profiles, fit.target_means))
-    (profile, *others), parts = zip(*in_parallel(users.profiles.sparkSession, *steps.values()), strict=True)
-    fitted = dict(zip(steps, parts, strict=True))
-
-    joined = profile.attach(*others)
+    (profile, dictionaries), (amounts, categories), (activity, _), (habits, embeddings), (rates, means) = in_parallel(
+        users.profiles.sparkSession,
+        lambda: _stored(*profile_block(users.profiles, fit.dictionaries)),
+        lambda: _stored(*transaction_block(users.transactions, fit.categories)),
+        lambda: _stored(daily_activity(users.operations), None),
+        lambda: _stored(*embedding_block(users.operations, fit.embeddings)),
+        lambda: _stored(*target_block(users.profiles, fit.target_means)) if target_encodings else (None, None),
+    )
+    joined = profile.attach(*filter(None, [amounts, activity, habits, rates]))
     sides = {name: tuple(map(joined.value, pair)) for name, pair in recipe.ACTIVITY_RATIOS.items()}
-    learned = FeatureFit(fitted["profile"], fitted["spending"], fitted["habits"], fitted.get("risk_rates"))
-    return joined.extend(profiles.ratios(sides)), learned
+    return joined.extend(profiles.ratios(sides)), FeatureFit(dictionaries, categories, embeddings, means)
 
 
-def _stored(block: DataFrame | PackedFeatures, fitted: Fitted) -> tuple[PackedFeatures, Fitted]:
+def _stored(block: DataFrame | PackedFeatures, fitted: object) -> tuple[PackedFeatures, object]:
     """Pack a block and compute it now, so that the join of all blocks starts from a short lineage."""
-    packed = block if isinstance(block, PackedFeatures) else PackedFeatures.of(block)
+    packed = block if isinstance(block, PackedFeatures) else PackedFeatures.of(block).only_finite()
     return PackedFeatures(materialize(packed.rows, "block"), packed.features), fitted
-
-
-def write_feature_table(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write the table ``features``: every feature that needs no label, for train and test users."""
-    everyone = Cohort.everyone(Inputs(spark, input_dir))
-    with scratch_scope(spark):
-        packed, _ = build_features(everyone, target_encodings=False)
-        return storage.write_table(packed.to_table().drop(LABEL), output_dir, "features")
-
-
-@dataclass(frozen=True)
-class ModelInput:
-    """The written train and test tables. Their features are the same; only ``train`` has a label."""
-
-    train: DataFrame
-    test: DataFrame
-
-    @classmethod
-    def write(cls, spark: SparkSession, input_dir: str, output_dir: str) -> ModelInput:
-        """Write ``model_input/split=train`` and ``model_input/split=test`` in one pass.
-
-        Codes, group sizes, pivot columns and embeddings are learned from both splits together.
-        """
-        everyone = Cohort.everyone(Inputs(spark, input_dir))
-        with scratch_scope(spark):
-            packed, _ = build_features(everyone)
-            marked = packed.to_table().selectExpr("*", f"if({LABEL} IS NULL, '{TEST}', '{TRAIN}') AS split")
-            table = storage.write_table(marked, output_dir, "model_input", partition_by=["split"])
-        train, test = (table.where(f"split = '{split}'").drop("split") for split in (TRAIN, TEST))
-        return cls(train, test.drop(LABEL))
-
-    def describe_users(self) -> DataFrame:
-        """Per user, the split, the label, how many features there are and are null, and the encodings."""
-
-        def describe(split: str, table: DataFrame) -> DataFrame:
-            plain, slots = by_position(table)
-            return plain.selectExpr(
-                USER,
-                f"'{split}' AS split",
-                LABEL if split == TRAIN else f"int(NULL) AS {LABEL}",
-                f"{len(slots)} AS feature_count",
-                f"{len(slots)} - size(array_compact({as_doubles(slots.values())})) AS null_features",
-                *(f"{slots[feature]} AS {feature}" for feature in TARGET_ENCODINGS),
-            )
-
-        return stack([describe(TRAIN, self.train), describe(TEST, self.test)])
-
-    def describe_features(self) -> DataFrame:
-        """Per split and feature, its coverage and range, which shows dead or shifted features."""
-        splits = {TRAIN: self.train, TEST: self.test}
-        return stack(describe_features(table).selectExpr(f"'{name}' AS split", "*") for name, table in splits.items())

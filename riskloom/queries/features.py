@@ -6,9 +6,10 @@ from riskloom import recipe
 from riskloom.operators import activity, auc, logs, profiles, spending, wide
 from riskloom.operators.folds import FOLD, assign_folds
 from riskloom.operators.measures import combine_per_user, measure_users, pick
+from riskloom.operators.packed import PackedFeatures
 from riskloom.operators.reshape import join_blocks, named, stack
 from riskloom.plans import cohort
-from riskloom.plans.features import ModelInput, write_feature_table
+from riskloom.plans.feature_tables import ModelInput, write_feature_table
 from riskloom.runtime.workspace import new_folder
 from riskloom.schema import AMOUNT, LABEL, LOG_TABLES, NUMERIC_COLUMNS, USER
 from riskloom.sources.tables import Inputs
@@ -39,7 +40,7 @@ def activity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide feature table, and return its non-null cells, as its width depends on the data."""
-    return wide.cells(write_feature_table(spark, data_dir, new_folder(spark, "features")))
+    return PackedFeatures.of(write_feature_table(spark, data_dir, new_folder(spark, "features"))).to_cells()
 
 
 def model_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from riskloom import recipe
 from riskloom.operators import logs, pivots, spending
 from riskloom.operators.measures import Measure, combine_per_user, measure_users, pick
 from riskloom.plans import cohort
-from riskloom.plans.features import load_categories, save_categories
 from riskloom.runtime.storage import write_table
 from riskloom.runtime.workspace import new_folder
 from riskloom.sources.tables import Inputs
@@ -85,8 +84,8 @@ def pivot_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot the test users' amounts onto the values stored from the train log, counting what does not fit."""
     train, test = Inputs(spark, data_dir).tables("train_trans", "test_trans")
     folder = new_folder(spark, "pivot")
-    save_categories(spark, pivots.fit_categories(train), folder)
-    pivot = pivots.amount_pivot(load_categories(spark, folder))
+    pivots.save_categories(spark, pivots.fit_categories(train), folder)
+    pivot = pivots.amount_pivot(pivots.load_categories(spark, folder))
     block = measure_users(test, [*pivot.measures(), *pivot.unseen_measures()], logs.fill_categories)
     return pivot.to_rows(write_table(block, folder, "amount_pivot"))
 

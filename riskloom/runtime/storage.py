@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType
 
 
 def child(folder: str, *names: str) -> str:
@@ -42,7 +43,11 @@ def content_stamp(spark: SparkSession, path: str) -> list[int]:
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the Parquet table ``name`` under ``folder``, replacing its earlier content, and read it back."""
     path = child(folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    # Arrays mix the values of many features, so building dictionaries for them is wasted time.
+    arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    options = {f"parquet.enable.dictionary#{column}.list.element": False for column in arrays}
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = True
+    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

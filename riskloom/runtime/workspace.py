@@ -30,6 +30,13 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make sure that MLlib can cut the lineage of its iterations; without a folder it silently does not."""
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder with a fresh name under the shared root. It outlives the application."""
     folder = storage.child(shared_root(spark), f"riskloom-{purpose}-{uuid.uuid4().hex}")

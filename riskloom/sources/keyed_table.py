@@ -57,10 +57,16 @@ class KeyedTable:
         versions = storage.complete_tables(self.spark, self.folder)
         return int(versions[-1].partition("-")[0]) if versions else None
 
+    def is_repeat(self, step: int) -> bool:
+        """Whether ``step`` is the latest finished one. An earlier one means that the writer lost its place."""
+        last = self.last_step()
+        if last is not None and step < last:
+            raise RuntimeError(f"{self.folder} is at step {last} and cannot take step {step}; was a checkpoint lost?")
+        return step == last
+
     def upsert(self, changes: DataFrame, step: int) -> bool:
         """Replace or add the rows of ``changes``. If the step has finished before, do nothing and say so."""
-        last = self.last_step()
-        if last is not None and step <= last:
+        if self.is_repeat(step):
             return False
         current = self._current_versions()
         if 0 < len(current) < self.compact_every:

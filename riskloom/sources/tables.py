@@ -4,13 +4,9 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom import schema
 from riskloom.runtime import storage
 from riskloom.runtime.parallel import map_in_parallel
-
-
-class InputError(ValueError):
-    """An input table or one of its required columns is missing."""
+from riskloom.schema import InputError, required_columns
 
 
 def table_file(table: str) -> str:
@@ -63,7 +59,7 @@ class Inputs:
             if not storage.exists(self.spark, self.path(name)):
                 raise InputError(f"input table {name} is missing: {self.path(name)} does not exist")
             rows = self.spark.read.parquet(self.path(name))
-            self._opened[name] = require_columns(rows, schema.required_columns(name), name)
+            self._opened[name] = require_columns(rows, required_columns(name), name)
         return self._opened[name]
 
     def tables(self, *names: str) -> list[DataFrame]:

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom import schema
 from riskloom.runtime import storage
+from riskloom.schema import SCHEMAS, InputError
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.tables import InputError, table_file
+from riskloom.sources.tables import table_file
 
 # Used where the session has made no choice. State grows with the logs, so it belongs on disk, not the heap.
 _STATE_SETTINGS = {
@@ -21,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default a file source skips files that are a week older than its newest one.
+_ANY_AGE = "100000d"
+
 # Repeats are thinned out within pieces of a partition of about this size.
 _THINNING_BYTES = 64 * 1024 * 1024
 
@@ -62,7 +65,8 @@ def read_stream(spark: SparkSession, input_dir: str, table: str, pace: Pace) ->
         raise InputError(f"input table {table} is missing: {path} does not exist")
     # A stream insists on a folder unless its path is a pattern; in braces, the name may also be one file.
     pattern = storage.child(input_dir, "{" + table_file(table) + "}")
-    return spark.readStream.schema(schema.SCHEMAS[table]).option("maxBytesPerTrigger", pace.max_bytes).parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=pace.max_bytes, maxFileAge=_ANY_AGE)
+    return reader.schema(SCHEMAS[table]).parquet(pattern)
 
 
 def first_occurrences(stream: DataFrame, by_digest: bool = False) -> DataFrame:

@@ -74,11 +74,10 @@ class _Scorer:
     def take(self, events: DataFrame, batch_id: int) -> None:
         """Store a micro-batch and rescore the users in it. The first step scores all users, rows or none."""
         step = batch_id + 1
-        last_step = self.scores.last_step()
-        if last_step is not None and step <= last_step:
+        if self.scores.is_repeat(step):
             return
         arrived = self.history.append(events, step)
-        if last_step is None:
+        if self.scores.last_step() is None:
             self.score_everyone(step)
             return
         with scratch_scope(self.profiles.sparkSession):

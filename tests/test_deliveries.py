@@ -77,3 +77,5 @@ def test_a_keyed_table_compacts_and_ignores_unfinished_and_repeated_steps(spark,
         expected |= dict.fromkeys(range(step, step + 3), step)
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert len(table.superseded()) == 3
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.upsert(changes, step=0)

@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.model.settings import QUICK_SETTINGS
 from riskloom.plans import deployment
-from riskloom.sources.tables import InputError
+from riskloom.schema import InputError
 from riskloom.streaming.scoring import start_risk_scoring
 from tests.support import assert_same_rows, by_user, forget_last_commit, input_table, run_sql, write_inputs
 

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 
 from riskloom.operators import wide
-from riskloom.plans.features import TARGET_ENCODINGS, ModelInput, write_feature_table
+from riskloom.operators.packed import PackedFeatures
+from riskloom.plans.feature_tables import ModelInput, write_feature_table
+from riskloom.plans.features import TARGET_ENCODINGS
 from riskloom.queries import features, features_sql, operations_sql, preparation_sql, profiles_sql, transactions_sql
 from tests import awkward
+from tests.dense_svd import assert_embedded
 from tests.support import by_user, input_table, run_sql, write_inputs
-from tests.test_embeddings import assert_embedded
 
 WIDE_PARTS = [
     f"""SELECT * EXCLUDE (label, service3_level, signup_channel, device_model)
@@ -103,7 +105,7 @@ def test_model_input_adds_target_encodings_and_splits_by_label(model_input, awkw
     for sql in (profiles_sql.NEW_USER_RISK_RATES, profiles_sql.OUT_OF_FOLD_RISK_RATES):
         for row in run_sql(sql, awkward_dir).to_pylist():
             expected |= {(row["user_id"], name): row[name] for name in TARGET_ENCODINGS}
-    train, test = collect_cells(wide.cells(model_input.train)), collect_cells(wide.cells(model_input.test))
+    train, test = (collect_cells(PackedFeatures.of(t).to_cells()) for t in (model_input.train, model_input.test))
     assert {user for user, _ in train} == set(awkward.LABELLED)
     assert {user for user, _ in test} == set(awkward.UNLABELLED)
     assert_cells(train | test, expected)
@@ -130,5 +132,6 @@ def test_catalog_lists_every_feature_of_both_splits(model_input):
     for split, table in (("train", model_input.train), ("test", model_input.test)):
         for name, column in zip(names, table.drop("user_id", "label").toArrow().columns, strict=True):
             values = column.drop_null().to_pylist()
-            spread = (min(values), max(values), np.mean(values)) if values else (None, None, None)
-            assert catalog[split, name] == pytest.approx((len(column), column.null_count, *spread), 1e-12, 1e-9)
+            mean = pytest.approx(np.mean(values), rel=1e-12, abs=1e-9) if values else None
+            extremes = (min(values, default=None), max(values, default=None))
+            assert catalog[split, name] == (len(column), column.null_count, *extremes, mean)

@@ -10,9 +10,9 @@ from riskloom import cli
 from riskloom.functions.text import NULL_SPELLINGS
 from riskloom.plans import preparation, quality
 from riskloom.queries import preparation_sql
-from riskloom.schema import RUN_TABLES, SCHEMAS
+from riskloom.schema import RUN_TABLES, SCHEMAS, InputError
 from riskloom.sources.csv_files import CsvLayout, read_input_csv
-from riskloom.sources.tables import InputError, Inputs
+from riskloom.sources.tables import Inputs
 from tests import awkward
 from tests.support import assert_same_rows, input_table, run_sql
 

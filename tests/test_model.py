@@ -15,7 +15,7 @@ from riskloom.model.settings import BoostingSettings
 from riskloom.model.vectors import VectorTable, to_vectors
 from riskloom.operators.packed import PackedFeatures
 from riskloom.runtime.workspace import scratch_folder
-from riskloom.sources.tables import InputError
+from riskloom.schema import InputError
 from tests.support import assert_same_rows, pairwise_auc
 
 SETTINGS = BoostingSettings(learning_rate=0.5, max_depth=2, feature_fraction=1.0, round_budget=9, patience=2, folds=3)

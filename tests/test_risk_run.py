@@ -11,8 +11,7 @@ from riskloom.model.cross_validation import FoldModels
 from riskloom.model.settings import QUICK_SETTINGS
 from riskloom.plans import publishing, risk_run
 from riskloom.queries import scoring
-from riskloom.schema import RUN_TABLES
-from riskloom.sources.tables import InputError
+from riskloom.schema import RUN_TABLES, InputError
 from tests import awkward
 from tests.support import assert_same_rows, input_table, pairwise_auc, run_sql, write_inputs
 

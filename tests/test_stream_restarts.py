@@ -1,11 +1,14 @@
 """Streams that get their rows in several deliveries, are stopped in between, and crash once."""
 
+import os
+
 import pytest
 
 from riskloom.operators.target_encoding import TargetMeans, profile_categories
 from riskloom.plans import cohort
 from riskloom.queries import profiles_sql, streams_sql
-from riskloom.sources.tables import InputError, Inputs
+from riskloom.schema import InputError
+from riskloom.sources.tables import Inputs
 from riskloom.streaming import activity, scoring, transactions
 from riskloom.streaming.base import Pace
 from tests import awkward
@@ -76,6 +79,15 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
         job.query.stop()
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    row = {"user_id": "u", "op_type": "login", "tm_diff": "4 days 10:00:00"}
+    input_dir = write_inputs(tmp_path / "in", {"train_op": [row], "test_op": []})
+    activity.start_daily_activity(spark, input_dir, tmp_path / "out").result()
+    write_inputs(tmp_path / "in", {"train_op": [row]})
+    os.utime(tmp_path / "in" / "train_op.parquet" / "part-1.parquet", (0, 0))
+    assert activity.start_daily_activity(spark, input_dir, tmp_path / "out").result().first().day_ops == 2
+
+
 def test_a_missing_log_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="test_op"):
         activity.start_daily_activity(spark, write_inputs(tmp_path, {"train_op": []}), tmp_path / "out")
