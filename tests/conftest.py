@@ -18,8 +18,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .appName("riskloom-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
