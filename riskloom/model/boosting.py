@@ -1,6 +1,6 @@
 """One MLlib boosted-tree model: fitting it, cutting it short and scoring with it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -45,21 +45,20 @@ def with_probability(users: DataFrame, model: GBTClassificationModel, name: str)
     return scored.select(*users.columns, vector_to_array("probability")[1].alias(name))
 
 
-def staged_scores(users: DataFrame, model: GBTClassificationModel, rounds: range) -> DataFrame:
-    """The label and the model's margin, as ``score``, per user and each of some consecutive rounds."""
-    done = rounds.start - 1
-    terms = []
-    if done:
-        earlier = first_trees(users.sparkSession, model, done).transform(users)
-        users = earlier.select(LABEL, VECTOR, vector_to_array("rawPrediction")[1].alias("earlier"))
-        terms.append("earlier")
+def staged_scores(users: DataFrame, model: GBTClassificationModel, stages: Iterable[range]) -> Iterator[DataFrame]:
+    """For each range of consecutive rounds, the label and the margin, as ``score``, per user and round."""
     trees, weights = model.trees, model.treeWeights
-    margins = []
-    for number in rounds:
-        users = trees[number - 1].setPredictionCol(f"tree_{number}").transform(users)
-        terms.append(f"{weights[number - 1]!r}D * tree_{number}")
-        margins.append(f"{number}, {' + '.join(terms)}")
-    return users.selectExpr(LABEL, f"stack({len(rounds)}, {', '.join(margins)}) AS ({ROUND}, score)")
+    for rounds in stages:
+        scored, terms, margins = users, [], []
+        if rounds.start > 1:
+            earlier = first_trees(users.sparkSession, model, rounds.start - 1).transform(users)
+            scored = earlier.select(LABEL, VECTOR, vector_to_array("rawPrediction")[1].alias("earlier"))
+            terms.append("earlier")
+        for number in rounds:
+            scored = trees[number - 1].setPredictionCol(f"tree_{number}").transform(scored)
+            terms.append(f"{weights[number - 1]!r}D * tree_{number}")
+            margins.append(f"{number}, {' + '.join(terms)}")
+        yield scored.selectExpr(LABEL, f"stack({len(rounds)}, {', '.join(margins)}) AS ({ROUND}, score)")
 
 
 def gains(model: GBTClassificationModel, features: Sequence[str]) -> dict[str, float]:

@@ -176,30 +176,21 @@ def _trace_held_out(
     training: TrainingSet, models: Mapping[int, GBTClassificationModel], trees: int
 ) -> dict[int, AucTrace]:
     """The exact held-out AUC after each round, until a fold stops or its trees run out."""
-    settings = training.settings
+    spark, settings = training.users.sparkSession, training.settings
     traces = {fold: AucTrace(settings.round_budget, settings.patience) for fold in models}
-    for first in range(1, trees + 1, _ROUNDS_PER_JOB):
-        running = {fold: model for fold, model in models.items() if not traces[fold].is_finished}
+    stages = [range(1, trees + 1)[done : done + _ROUNDS_PER_JOB] for done in range(0, trees, _ROUNDS_PER_JOB)]
+    scores = {fold: boosting.staged_scores(training.held_out(fold), model, stages) for fold, model in models.items()}
+    for rounds in stages:
+        running = [fold for fold, trace in traces.items() if not trace.is_finished]
         if not running:
             break
-        rounds = range(first, min(first + _ROUNDS_PER_JOB, trees + 1))
-        aucs = _held_out_aucs(training, running, rounds)
+        scored = map_in_parallel(spark, lambda fold: next(scores[fold]).withColumn(FOLD, F.lit(fold)), running)
+        with scratch_scope(spark):
+            aucs = {(row[FOLD], row[ROUND]): row.auc for row in roc_auc(stack(scored), [FOLD, ROUND]).collect()}
         for fold in running:
             traces[fold].extend(aucs.get((fold, number)) for number in rounds)
     return traces
 
 
-def _held_out_aucs(
-    training: TrainingSet, models: Mapping[int, GBTClassificationModel], rounds: range
-) -> dict[tuple[int, int], float | None]:
-    def staged(fold: int) -> DataFrame:
-        return boosting.staged_scores(training.held_out(fold), models[fold], rounds).withColumn(FOLD, F.lit(fold))
-
-    spark = training.users.sparkSession
-    with scratch_scope(spark):
-        aucs = roc_auc(stack(map_in_parallel(spark, staged, models)), [FOLD, ROUND])
-        return {(row[FOLD], row[ROUND]): row.auc for row in aucs.collect()}
-
-
 def _model_path(folder: str, fold: int) -> str:
     return storage.child(folder, f"fold_{fold}")

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.runtime import storage
+from riskloom.runtime import storage, workspace
 from riskloom.schema import SCHEMAS, InputError
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.tables import table_file
+from riskloom.sources.tables import Inputs, table_file
 
 # Used where the session has made no choice. State grows with the logs, so it belongs on disk, not the heap.
 _STATE_SETTINGS = {
@@ -58,11 +58,21 @@ class StreamJob:
         return self.read()
 
 
+def has_files(inputs: Inputs, table: str) -> bool:
+    """Whether anything has arrived in a table's folder yet."""
+    if not storage.exists(inputs.spark, inputs.path(table)):
+        raise InputError(f"input table {table} is missing: {inputs.path(table)} does not exist")
+    return bool(inputs.spark.read.schema(SCHEMAS[table]).parquet(inputs.path(table)).inputFiles())
+
+
 def read_stream(spark: SparkSession, input_dir: str, table: str, pace: Pace) -> DataFrame:
-    """An input table as a stream with its declared schema. New files in its folder are new rows."""
-    path = storage.child(input_dir, table_file(table))
-    if not storage.exists(spark, path):
-        raise InputError(f"input table {table} is missing: {path} does not exist")
+    """An input table as a stream with its declared schema. New files in its folder are new rows.
+
+    Files that are there already are checked for the required columns, which would otherwise read as null.
+    """
+    inputs = Inputs(spark, input_dir)
+    if has_files(inputs, table):
+        inputs.table(table)
     # A stream insists on a folder unless its path is a pattern; in braces, the name may also be one file.
     pattern = storage.child(input_dir, "{" + table_file(table) + "}")
     reader = spark.readStream.options(maxBytesPerTrigger=pace.max_bytes, maxFileAge=_ANY_AGE)
@@ -103,7 +113,11 @@ def first_occurrences(stream: DataFrame, by_digest: bool = False) -> DataFrame:
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint under ``output_dir``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    defaults = dict(_STATE_SETTINGS)
+    if workspace.is_local(spark):
+        # Every partition is a store of its own, and a stream cannot merge them as a batch job would.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:

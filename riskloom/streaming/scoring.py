@@ -18,7 +18,7 @@ from riskloom.runtime.workspace import scratch_scope
 from riskloom.schema import USER
 from riskloom.sources.keyed_table import AppendTable, KeyedTable
 from riskloom.sources.tables import Inputs
-from riskloom.streaming.base import CATCH_UP, Pace, StreamJob, read_stream, start
+from riskloom.streaming.base import CATCH_UP, Pace, StreamJob, has_files, read_stream, start
 
 _LOGS = ("op", "trans")
 _SCORE_COLUMNS = f"{USER} string, op_rows long, trans_rows long, prob double"
@@ -52,8 +52,7 @@ def start_risk_scoring(
         AppendTable(spark, storage.child(output_dir, "history"), events.schema),
         KeyedTable(spark, storage.child(output_dir, "table"), StructType.fromDDL(_SCORE_COLUMNS), [USER]),
     )
-    waiting = spark.read.schema(f"{USER} string").parquet(*(inputs.path(f"test_{log}") for log in _LOGS))
-    if scorer.scores.last_step() is None and waiting.isEmpty():
+    if scorer.scores.last_step() is None and not any(has_files(inputs, f"test_{log}") for log in _LOGS):
         scorer.score_everyone(step=0)
     return StreamJob(start(spark, events.writeStream.foreachBatch(scorer.take), output_dir, pace), scorer.scores.read)
 

@@ -12,7 +12,7 @@ from riskloom.sources.tables import Inputs
 from riskloom.streaming import activity, scoring, transactions
 from riskloom.streaming.base import Pace
 from tests import awkward
-from tests.support import assert_same_rows, forget_last_commit, run_sql, settings, write_inputs
+from tests.support import assert_same_rows, forget_last_commit, input_table, run_sql, settings, write_inputs
 
 ONE_FILE_PER_BATCH = Pace(max_bytes=1)
 
@@ -88,6 +88,12 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
     assert activity.start_daily_activity(spark, input_dir, tmp_path / "out").result().first().day_ops == 2
 
 
+def test_a_missing_column_is_named(spark, tmp_path):
+    logs = {"train_op": input_table("train_op", []).drop_columns("op_type"), "test_op": []}
+    with pytest.raises(InputError, match="train_op lacks the required columns: op_type"):
+        activity.start_daily_activity(spark, write_inputs(tmp_path, logs), tmp_path / "out")
+
+
 def test_a_missing_log_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="test_op"):
         activity.start_daily_activity(spark, write_inputs(tmp_path, {"train_op": []}), tmp_path / "out")
