@@ -29,7 +29,7 @@ from riskloom.schema import LABEL, USER
 # Held-out users are scored for this many rounds per job, which bounds the job's rows and its plan.
 _ROUNDS_PER_JOB = 25
 
-# A training partition holds at least about this many feature values.
+# A training partition holds about this many feature values.
 _VALUES_PER_PARTITION = 16_000_000
 
 _MANIFEST = "models.json"
@@ -57,33 +57,33 @@ class TrainingSet:
 
     @contextmanager
     def cached(self) -> Iterator[TrainingSet]:
-        """The labelled users, kept decoded while in use: every fit and every evaluation reads them again."""
-        users = self.users.where(f"{FOLD} IS NOT NULL").drop(USER).persist()
+        """The labelled users, kept decoded while in use: every fit and every evaluation reads them again.
+
+        MLlib's thresholds and sums depend on the order and partitioning of the rows. Both are fixed here from the
+        users alone, so the same data gives the same model. The partitions are also no more than the data's size
+        warrants, because each costs a histogram per tree node, however few rows it has.
+        """
+        partitions = ceil(self.labelled_users * len(self.features) / _VALUES_PER_PARTITION)
+        arranged = self.users.where(f"{FOLD} IS NOT NULL").repartition(partitions, USER).sortWithinPartitions(USER)
+        users = arranged.drop(USER).persist()
         try:
+            users.count()
             yield replace(self, users=users)
         finally:
             users.unpersist()
 
     def held_out(self, fold: int) -> DataFrame:
         """The users of one fold."""
-        return self._gathered(f"{FOLD} = {fold}")
+        return self.users.where(f"{FOLD} = {fold}")
 
     def without(self, fold: int) -> DataFrame:
         """The users of all other folds."""
-        return self._gathered(f"{FOLD} != {fold}")
+        return self.users.where(f"{FOLD} != {fold}")
 
     def unlabelled(self) -> DataFrame:
         """The users who are in no fold."""
         return self.users.where(f"{FOLD} IS NULL")
 
-    def _gathered(self, condition: str) -> DataFrame:
-        """Some users, in no more partitions than the data's size warrants.
-
-        For every tree level, MLlib shuffles one histogram per partition and node, however few rows it has.
-        """
-        partitions = ceil(self.labelled_users * len(self.features) / _VALUES_PER_PARTITION)
-        return self.users.where(condition).coalesce(max(partitions, 1))
-
 
 @dataclass(frozen=True)
 class FoldModels:
@@ -103,12 +103,12 @@ class FoldModels:
         with twice the trees; the earlier attempts together cost about as much as the last one.
         """
         spark, settings = training.users.sparkSession, training.settings
+        if training.labelled_users < settings.folds:
+            raise ValueError(f"{training.labelled_users} labelled users are too few for {settings.folds} folds")
         traces = {fold: AucTrace(settings.round_budget, settings.patience) for fold in settings.fold_numbers}
         grown: dict[int, GBTClassificationModel] = {}
         trees = settings.patience
         with training.cached() as labelled:
-            if labelled.labelled_users < settings.folds:
-                raise ValueError(f"{labelled.labelled_users} labelled users are too few for {settings.folds} folds")
             while open_folds := [fold for fold, trace in traces.items() if not trace.is_finished]:
                 trees = min(2 * trees, settings.round_budget)
                 attempt = _fit_folds(labelled, open_folds, trees)

@@ -63,6 +63,19 @@ def test_the_planted_signal_is_found(models):
     np.testing.assert_allclose(importances.groupby("feature").importance.transform("mean"), importances.mean_importance)
 
 
+def test_the_same_users_give_the_same_model_in_any_layout(spark):
+    """With this many users, MLlib takes its thresholds from a sample of the rows."""
+    settings = BoostingSettings(round_budget=2, max_depth=2, folds=2)
+    users = spark.range(24_000).selectExpr("string(id) AS user_id", "int(id > 15000) AS label", "sqrt(id) AS x")
+
+    def scores(rows):
+        vectors = VectorTable.write(PackedFeatures.of(rows), rows, [settings.seed], 2, scratch_folder(spark))
+        training = TrainingSet.of(vectors, settings)
+        return FoldModels.fit(training).score_out_of_fold(training)
+
+    assert_same_rows(scores(users), scores(users.repartition(3)))
+
+
 def test_shuffled_labels_cannot_be_learned(spark):
     assert FoldModels.fit(training_set(spark, shuffle_labels=True)).mean_auc < 0.6
 
