@@ -12,7 +12,7 @@ from riskloom.functions.quoting import identifier
 from riskloom.operators.ranking import number_large_groups, number_small_groups
 from riskloom.operators.reshape import stack, with_expressions
 from riskloom.operators.skew import Job, for_each_user
-from riskloom.schema import CATEGORY_COLUMNS, TIME, TRAIN, USER
+from riskloom.schema import AMOUNT, CATEGORY_COLUMNS, TIME, TRAIN, USER
 
 SOURCE = "source"
 DAY = "days_diff"
@@ -71,6 +71,11 @@ def clean_transactions(stacked: DataFrame) -> DataFrame:
     return fill_and_time(drop_repeats(stacked))
 
 
+def clean_as_doubles(stacked: DataFrame) -> DataFrame:
+    """:func:`clean_transactions` for results that are doubles anyway, so that no sum of amounts can overflow."""
+    return with_expressions(clean_transactions(stacked), {AMOUNT: f"double({AMOUNT})"})
+
+
 def number_events(log: DataFrame, prepare: Job = with_times) -> DataFrame:
     """Apply ``prepare``, which must add the times, and number each user's rows in time order as ``seq``.
 

@@ -54,9 +54,12 @@ class PackedFeatures:
         return self.with_values(f"transform({VALUES}, v -> {finite('v')})")
 
     def attach(self, *blocks: PackedFeatures) -> PackedFeatures:
-        """Append the features of other blocks. A user who is absent from a block gets nulls."""
+        """Append the features of other blocks. A user who is absent from a block gets nulls.
+
+        Blocks are never broadcast: they compress so well that their file size says little about their memory.
+        """
         named = {f"_block_{position}": block for position, block in enumerate(blocks)}
-        sides = (block.rows.selectExpr(USER, f"{VALUES} AS {name}") for name, block in named.items())
+        sides = (block.rows.selectExpr(USER, f"{VALUES} AS {name}").hint("merge") for name, block in named.items())
         padded = (f"coalesce({name}, array_repeat(double(NULL), {len(b.features)}))" for name, b in named.items())
         joined = with_expressions(join_blocks(self.rows, *sides), {VALUES: f"concat({VALUES}, {', '.join(padded)})"})
         return PackedFeatures(joined.drop(*named), [name for block in (self, *blocks) for name in block.features])

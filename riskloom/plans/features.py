@@ -18,7 +18,7 @@ from riskloom.operators import pivots, profiles, spending
 from riskloom.operators.activity import daily_activity
 from riskloom.operators.dictionaries import Dictionaries, free_text_sentinels, nominal_sentinels
 from riskloom.operators.embeddings import Embeddings
-from riskloom.operators.logs import clean_transactions
+from riskloom.operators.logs import clean_as_doubles
 from riskloom.operators.measures import Measure, measure_packed
 from riskloom.operators.packed import PackedFeatures
 from riskloom.operators.reshape import named
@@ -96,7 +96,7 @@ def transaction_block(
 ) -> tuple[PackedFeatures, pivots.Categories]:
     """Several hundred features per user from one shuffle of the stacked transaction logs."""
     categories = categories or pivots.fit_categories(transactions)
-    return measure_packed(transactions, transaction_measures(categories), clean_transactions), categories
+    return measure_packed(transactions, transaction_measures(categories), clean_as_doubles), categories
 
 
 def embedding_block(operations: DataFrame, embeddings: Embeddings | None = None) -> tuple[DataFrame, Embeddings]:

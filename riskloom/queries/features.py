@@ -33,7 +33,7 @@ def activity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     users = cohort.Cohort.everyone(Inputs(spark, data_dir))
     totals = pick(spending.amount_statistics(), "user_amount_sum", "user_amount_cnt")
     active_days = spending.distinct_counts([logs.DAY])
-    amounts = measure_users(users.transactions, [*totals, *active_days], logs.clean_transactions)
+    amounts = measure_users(users.transactions, [*totals, *active_days], logs.clean_as_doubles)
     table = join_blocks(users.profiles, amounts, activity.operation_counts(users.operations))
     return table.selectExpr(USER, *named(profiles.ratios(recipe.ACTIVITY_RATIOS)))
 
@@ -73,6 +73,6 @@ def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     labels, *_ = inputs.tables("train_label", "train_trans", "test_trans")
     scores = ("user_amount_sum", "user_amount_mean", "user_amount_max")
-    paid = logs.drop_repeats(cohort.transaction_log(inputs).where(f"{AMOUNT} IS NOT NULL"))
+    paid = logs.clean_as_doubles(cohort.transaction_log(inputs).where(f"{AMOUNT} IS NOT NULL"))
     per_user = combine_per_user(paid, pick(spending.amount_statistics(), *scores))
     return auc.estimate_auc(per_user.join(labels, USER), scores)

@@ -79,9 +79,10 @@ def test_cells_on_the_route_for_large_data(spark, awkward_dir):
     assert_cells(collect_cells(features.feature_table(spark, awkward_dir)), expected_cells(awkward_dir))
 
 
-def test_undeclared_columns_become_features_and_embeddings_line_up(spark, tmp_path):
+def test_the_written_table_takes_undeclared_columns_and_huge_sums(spark, tmp_path):
     tables = awkward.tables()
     tables["train_label"] += [{"user_id": "only in logs", "label": 0}]
+    tables["test_trans"] += [{"user_id": "t13", "amount": 2**62, "tm_diff": awkward.GOOD_TIME}] * 4
     for name in ("train_base", "test_base"):
         size = len(tables[name])
         extras = {"shoe size": [4.5] * size, "is.vip": [True] * size, "nick`name": ["b", "a"] * size}
@@ -93,6 +94,7 @@ def test_undeclared_columns_become_features_and_embeddings_line_up(spark, tmp_pa
     found = by_user(write_feature_table(spark, data_dir, tmp_path / "out"))
     assert [found["u02"][column] for column in extras] == [4.5, 1, 2]
     assert [found["u01"][column] for column in extras] == [None, None, 0]
+    assert found["t13"]["user_amount_sum"] == found["t13"]["user_amount_sum_3w"] == 2.0**64
     assert all(row["user_amount_cnt_24h"] is None for row in found.values())
     active = {user: row for user, row in found.items() if row["op_count"] is not None}
     for weighting in ("tfidf", "countvec"):

@@ -8,7 +8,7 @@ import pytest
 
 from riskloom.model import reports
 from riskloom.model.cross_validation import FoldModels
-from riskloom.model.settings import QUICK_SETTINGS
+from riskloom.model.settings import QUICK_SETTINGS, BoostingSettings
 from riskloom.plans import publishing, risk_run
 from riskloom.queries import scoring
 from riskloom.schema import RUN_TABLES, InputError
@@ -76,7 +76,7 @@ def test_a_stopped_run_resumes_and_changed_inputs_are_worked_anew(spark, tmp_pat
     def stop(*_):
         raise KeyboardInterrupt
 
-    settings = risk_run.BoostingSettings(round_budget=2, folds=2, min_leaf_users=3, max_depth=2)
+    settings = BoostingSettings(round_budget=2, folds=2, min_leaf_users=3, max_depth=2)
     data_dir, output_dir = write_inputs(tmp_path / "in", awkward.tables()), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(risk_run, "publish_importances", stop)
@@ -94,6 +94,15 @@ def test_a_stopped_run_resumes_and_changed_inputs_are_worked_anew(spark, tmp_pat
         risk_run.run(spark, data_dir, output_dir, settings)
 
 
+def test_a_run_without_logs_test_users_or_risky_users_still_scores(spark, tmp_path):
+    tables = dict.fromkeys(RUN_TABLES, []) | {"train_base": awkward.tables()["train_base"]}
+    tables["train_label"] = [{"user_id": user, "label": 0} for user in awkward.LABELLED]
+    settings = BoostingSettings(round_budget=2, folds=2)
+    result = risk_run.run(spark, write_inputs(tmp_path / "in", tables), tmp_path / "out", settings)
+    assert result.scores.where("prob BETWEEN 0 AND 0.5").count() == len(awkward.LABELLED)
+    assert result.models.mean_auc is None
+
+
 def test_everything_that_is_missing_is_named_at_once(spark, tmp_path):
     tables = {name: input_table(name, []) for name in RUN_TABLES if name != "test_op"}
     tables["train_base"] = tables["train_base"].drop_columns(["city", "age"])
