@@ -97,8 +97,10 @@ CROSSES = {
 # Single profile columns that are target-encoded, besides all the crosses.
 TARGET_ENCODED_COLUMNS = ("province", "city", "agreement_total")
 
+# The number of dimensions of each operation embedding.
 EMBEDDING_SIZE = 10
 
+# The number of folds, and the seeds that draw them for the target encodings and for the models.
 FOLDS = 5
 ENCODING_SEED = 44
 MODEL_SEED = 2020

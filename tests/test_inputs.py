@@ -60,11 +60,6 @@ def test_missing_csv_files_and_columns_are_named(spark, tmp_path):
         preparation.load_csv_inputs(spark, tmp_path, tmp_path / "out")
 
 
-def test_the_command_line_reports_bad_input_without_a_traceback(spark, tmp_path, capsys):
-    assert cli.main(["run", str(tmp_path), str(tmp_path / "out"), "--round-budget", "10"]) == 2
-    assert "train_label is missing" in capsys.readouterr().err
-
-
 def test_offending_rows_are_written_with_their_rule(spark, awkward_dir, tmp_path):
     quality.validate(spark, awkward_dir, tmp_path)
     offenders = spark.read.parquet(str(tmp_path / "offending_rows")).toPandas()

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from riskloom.model import reports
-from riskloom.model.cross_validation import FoldModels
+from riskloom.model.cross_validation import FoldModels, TrainingSet
 from riskloom.model.settings import QUICK_SETTINGS, BoostingSettings
+from riskloom.model.vectors import VectorTable
 from riskloom.plans import publishing, risk_run
 from riskloom.queries import scoring
 from riskloom.schema import RUN_TABLES, InputError
@@ -72,6 +73,24 @@ def test_published_importances_are_the_top_of_the_ranking(finished, tmp_path):
     assert published == [(rank, *item) for rank, item in enumerate(expected, start=1)]
 
 
+def test_the_report_queries_agree_with_the_run(spark, finished, sample_dir, output_dir, monkeypatch):
+    (stage_dir,) = (output_dir / "stages").iterdir()
+    training = TrainingSet.of(VectorTable.load(spark, stage_dir), QUICK_SETTINGS)
+    monkeypatch.setattr(scoring, "_cross_validate", lambda *_: (training, finished.models))
+
+    folds = scoring.cv_train(spark, sample_dir).sort("fold").toPandas()
+    assert folds.held_out_users.sum() == folds.labelled_users[0] == len(run_sql("FROM train_label", sample_dir))
+    best = scoring.best_iteration(spark, sample_dir).where("is_best").sort("fold").toPandas()
+    assert (best.boost_round.tolist(), best.auc.tolist()) == (folds.best_round.tolist(), folds.auc.tolist())
+
+    members = scoring.ensemble_scores(spark, sample_dir)
+    test_scores = finished.scores.where("split = 'test'")
+    assert_same_rows(members.select("user_id", "prob"), test_scores.select("user_id", "prob"))
+    probabilities = members.toPandas().set_index("user_id")
+    np.testing.assert_allclose(probabilities.drop(columns="prob").mean(axis=1), probabilities.prob)
+    assert scoring.feature_importance(spark, sample_dir).count() == 5 * len(training.features)
+
+
 def test_a_stopped_run_resumes_and_changed_inputs_are_worked_anew(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
