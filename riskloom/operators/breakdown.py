@@ -132,11 +132,14 @@ def with_masks(rows: DataFrame, breakdowns: Mapping[str, Breakdown]) -> DataFram
 def break_down_hot_users(rows: DataFrame, breakdowns: Mapping[str, Breakdown]) -> DataFrame:
     """The value of each breakdown per user, from rows with masks, without gathering any user's rows."""
     cell = [USER, "breakdown", "slice"]
-    members = {key: _members(rows, key, breakdown) for key, breakdown in breakdowns.items()}
-    described = aggregate(stack(members.values()), cell, _FROM_ROWS)
-    ordered = [members[key] for key, breakdown in breakdowns.items() if "med" in breakdown.statistics]
-    if ordered:
-        described = described.join(_medians(stack(ordered), cell), cell, "left")
+    described = aggregate(stack(_members(rows, key, item) for key, item in breakdowns.items()), cell, _FROM_ROWS)
+    need_medians: dict[str, list[tuple[str, int]]] = {}
+    for key, breakdown in breakdowns.items():
+        if "med" in breakdown.statistics:
+            need_medians.setdefault(breakdown.column, []).extend((key, bit) for bit in range(len(breakdown.conditions)))
+    if need_medians:
+        medians = stack(_medians(rows, column, slices) for column, slices in need_medians.items())
+        described = described.join(medians, cell, "left")
 
     def value(key: str, breakdown: Breakdown) -> str:
         entry = f"if(breakdown = '{key}', struct(slice, struct({', '.join(breakdown.statistics)})), NULL)"
@@ -152,9 +155,19 @@ def _members(rows: DataFrame, key: str, breakdown: Breakdown) -> DataFrame:
     return exploded.where("bit_get(mask, slice) = 1")
 
 
-def _medians(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Count rows per value, then average the one or two values whose run covers a middle position."""
-    counts = aggregate(members, [*group, "value"], {"n": "count(value)"})
-    runs = running_totals(counts, group, ["value"], ["n"])
-    covers_middle = "n > 0 AND n_before <= n_total div 2 AND n_before + n > (n_total - 1) div 2"
-    return aggregate(runs, group, {"med": f"avg(if({covers_middle}, double(value), NULL))"})
+def _medians(rows: DataFrame, column: str, slices: Sequence[tuple[str, int]]) -> DataFrame:
+    """The median in each slice, given as its breakdown's key and its bit, from one sort of the distinct values.
+
+    Each value is counted per slice. The median averages the one or two values whose run covers a middle position.
+    """
+    counts = {f"{key}_{bit}": f"count_if(bit_get({mask_column(key)}, {bit}) = 1)" for key, bit in slices}
+    per_value = aggregate(rows.where(f"{column} IS NOT NULL"), [USER, column], counts)
+
+    def median(n: str) -> str:
+        covers_middle = f"{n} > 0 AND {n}_before <= {n}_total div 2 AND {n}_before + {n} > ({n}_total - 1) div 2"
+        return f"avg(if({covers_middle}, double({column}), NULL))"
+
+    runs = running_totals(per_value, [USER], [column], list(counts))
+    medians = aggregate(runs, [USER], {name: median(name) for name in counts})
+    cells = ", ".join(f"'{key}', {bit}, {key}_{bit}" for key, bit in slices)
+    return medians.selectExpr(USER, f"stack({len(slices)}, {cells}) AS (breakdown, slice, med)")

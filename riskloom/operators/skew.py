@@ -21,27 +21,44 @@ Job = Callable[[DataFrame], DataFrame]
 _SIGHTINGS_AT_LIMIT = 100
 
 
+class UserSet:
+    """Some users, fixed once, by which logs are divided.
+
+    A few are named in a filter, which reaches the file scan. More are stored as a measured table and joined.
+    """
+
+    def __init__(self, users: DataFrame):
+        most_listed = limits.LISTED_USERS.of(users.sparkSession)
+        self._listed = [row[USER] for row in users.take(most_listed + 1)]
+        self._table = MeasuredTable.materialize(users, "users") if len(self._listed) > most_listed else None
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def own_rows(self, log: DataFrame) -> DataFrame:
+        """The rows of these users."""
+        if self._table:
+            return log.join(self._table.join_side(), USER, "left_semi")
+        return log.where(F.col(USER).isin(self._listed))
+
+    def other_rows(self, log: DataFrame) -> DataFrame:
+        """All remaining rows."""
+        if self._table:
+            return log.join(self._table.join_side(), USER, "left_anti")
+        return log.where(~F.col(USER).isin(self._listed) | F.isnull(USER))
+
+
 def split_hot_users(log: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Divide a log into the rows of ordinary users and those of hot users, ``None`` if nobody is hot.
 
     User sizes are only estimated, which costs a scan of one column and next to no shuffle. The estimate
     picks a route and nothing else: every row is in exactly one of the two parts.
     """
-    spark = log.sparkSession
-    limit = limits.GROUP_ROWS.of(spark)
+    limit = limits.GROUP_ROWS.of(log.sparkSession)
     rate = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = log.select(USER).sample(fraction=rate, seed=0).groupBy(USER).count()
-    hot_users = sightings.where(f"count > {limit * rate} AND {USER} IS NOT NULL").select(USER)
-
-    most_listed = limits.LISTED_HOT_USERS.of(spark)
-    listed = [row[USER] for row in hot_users.take(most_listed + 1)]
-    if not listed:
-        return log, None
-    if len(listed) <= most_listed:
-        is_hot = F.col(USER).isin(listed)
-        return log.where(~is_hot | F.isnull(USER)), log.where(is_hot)
-    stored = MeasuredTable.materialize(hot_users, "hot_users").join_side()
-    return log.join(stored, USER, "left_anti"), log.join(stored, USER, "left_semi")
+    hot = UserSet(sightings.where(f"count > {limit * rate} AND {USER} IS NOT NULL").select(USER))
+    return (hot.other_rows(log), hot.own_rows(log)) if hot else (log, None)
 
 
 def for_each_user(log: DataFrame, job: Job, hot_job: Job | None = None) -> DataFrame:

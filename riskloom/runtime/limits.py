@@ -26,8 +26,8 @@ GROUP_ROWS = Limit("spark.riskloom.groupRows", 100_000)
 # The largest lookup table that is broadcast, in uncompressed bytes; larger ones are joined by a shuffle.
 BROADCAST_BYTES = Limit("spark.riskloom.broadcastBytes", 32 * 1024 * 1024)
 
-# The most hot users that are named in a filter; a longer list is stored as a table and joined.
-LISTED_HOT_USERS = Limit("spark.riskloom.listedHotUsers", 1_000)
+# The most users that are named in a filter; a longer list is stored as a table and joined.
+LISTED_USERS = Limit("spark.riskloom.listedUsers", 1_000)
 
 # The largest vocabulary that is decomposed through dense QR factors; larger ones use the sparse solver.
 DENSE_VOCABULARY = Limit("spark.riskloom.denseVocabulary", 600)

@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 from riskloom import schema
 from riskloom.operators.logs import SOURCE, stack_sources
 from riskloom.operators.reshape import aggregate, join_blocks
+from riskloom.operators.skew import UserSet
 from riskloom.operators.target_encoding import TargetMeans
 from riskloom.plans.cohort import Cohort
 from riskloom.plans.deployment import RiskModel
 from riskloom.plans.features import TARGET_ENCODINGS, target_block
 from riskloom.runtime import storage
-from riskloom.runtime.measured import MeasuredTable
-from riskloom.runtime.workspace import scratch_scope
+from riskloom.runtime.workspace import materialize, scratch_scope
 from riskloom.schema import USER
 from riskloom.sources.keyed_table import AppendTable, KeyedTable
 from riskloom.sources.tables import Inputs
@@ -63,6 +63,7 @@ class _Scorer:
 
     Exact medians and distinct counts need a user's history, and a very busy user's would not fit one entry of
     a state store. So history is a table, and the batch operators recompute the features of the users in hand.
+    Its files are sorted by user, so that for a small micro-batch Parquet's statistics skip most of them.
     """
 
     model: RiskModel
@@ -75,14 +76,14 @@ class _Scorer:
         step = batch_id + 1
         if self.scores.is_repeat(step):
             return
-        arrived = self.history.append(events, step)
+        arrived = self.history.append(events.sortWithinPartitions(USER), step)
         if self.scores.last_step() is None:
             self.score_everyone(step)
             return
         with scratch_scope(self.profiles.sparkSession):
-            active = MeasuredTable.materialize(arrived.select(USER).distinct(), "active_users").join_side()
-            profiles, history = (rows.join(active, USER, "left_semi") for rows in (self.profiles, self.history.read()))
-            self.scores.upsert(self._score(profiles, history), step)
+            active = UserSet(arrived.select(USER).distinct())
+            their_history = materialize(active.own_rows(self.history.read()), "active_history")
+            self.scores.upsert(self._score(active.own_rows(self.profiles), their_history), step)
 
     def score_everyone(self, step: int) -> None:
         """Give every profile a score."""

@@ -125,7 +125,7 @@ def test_exact_auc_over_several_ranges_matches_all_pairs(spark):
 def test_hot_users_are_split_off_without_losing_a_row(spark, most_listed):
     user = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 1000 = 1 THEN NULL ELSE string(id % 500) END"
     log = spark.range(60_000).selectExpr(f"{user} AS user_id", "id")
-    with settings(spark, {limits.GROUP_ROWS.setting: 2000, limits.LISTED_HOT_USERS.setting: most_listed}):
+    with settings(spark, {limits.GROUP_ROWS.setting: 2000, limits.LISTED_USERS.setting: most_listed}):
         ordinary, hot = split_hot_users(log)
     assert hot.groupBy("user_id").count().collect() == [("hot", 20_000)]
     assert_same_rows(ordinary.union(hot), log)
