@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from riskloom.functions.quoting import identifier
 from riskloom.runtime import limits, storage, workspace
@@ -69,12 +69,15 @@ class MeasuredTable:
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
-def _row_bytes(schema: StructType) -> str:
-    """SQL for the bytes that one row of numbers, text and arrays of numbers takes in memory."""
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the bytes that one row of numbers, text, bytes, arrays of numbers and structs of these takes."""
     terms = [f"{WORD_BYTES * (len(schema) + 1)}L"]
     for field in schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length({identifier(field.name)}), 0)")
+        value = prefix + identifier(field.name)
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            terms.append(f"coalesce(octet_length({value}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            terms.append(f"{WORD_BYTES} * (2 + coalesce(array_size({identifier(field.name)}), 0))")
+            terms.append(f"{WORD_BYTES} * (2 + coalesce(array_size({value}), 0))")
+        elif isinstance(field.dataType, StructType):
+            terms.append(_row_bytes(field.dataType, f"{value}."))
     return " + ".join(terms)
