@@ -1,0 +1,23 @@
+"""A many-to-one join that no hot key can send to a single task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.runtime.measured import MeasuredTable
+
+SALTS = 4096
+
+
+def lookup(rows: DataFrame, table: MeasuredTable, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to a table that has at most one row per key.
+
+    A table that was measured to be small is broadcast. Otherwise each key's rows are dealt over up to
+    :data:`SALTS` salts by the column ``spread_by``, and the table's row is copied for the salts that occur.
+    """
+    if table.fits_broadcast:
+        return rows.join(table.join_side(), list(keys), how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(*keys, "salt").distinct().join(table.rows, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
