@@ -1,14 +1,30 @@
 """Arrow and NumPy helpers for the work inside a task."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
 
 
+class SharedValue:
+    """A broadcast variable for a model of bounded size, which carries the library's classes along with it."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Any:
+        """The model, unpacked once per task."""
+        return cloudpickle.loads(self._pickled.value)
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to ``limit`` at most; a larger item is a range of its own."""
     edges = offsets_of(sizes)

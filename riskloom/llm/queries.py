@@ -1,13 +1,24 @@
 """Each corpus operator applied, with its production parameters, to a whole table of an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import block_naming, mixing, sharding, simhash
+from riskloom.llm import (
+    block_naming,
+    html_extraction,
+    language_id,
+    mixing,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_attribution,
+    word_bpe,
+)
 from riskloom.llm.columns import text_or_empty
 from riskloom.runtime import storage
 from riskloom.sources.tables import table_file
 
+LANGUAGE_FOLDS = 5
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
 TRAINING_MIXTURE = mixing.Mixture(weights=(3, 1, 2), total_ratio=1.5, max_epochs=2)
@@ -18,6 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(storage.child(data_dir, table_file(table)))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models that never saw the fifth of the documents that is ``held_out``."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LANGUAGE_FOLDS
+    docs = read_table(spark, data_dir).select("doc_id", "text", "lang", fold.eqNullSafe(0).alias("held_out"))
+    models = language_id.fit_language_models(docs.where("NOT held_out"))
+    return language_id.identify_languages(docs, models).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The byte-level BPE tokens of every sentence of every document; one that spans two goes where its middle is."""
+    return token_attribution.count_section_tokens(read_table(spark, data_dir))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its group of equal texts, ignoring ASCII case, and the copy that stays."""
     return block_naming.exact_duplicates(read_table(spark, data_dir))
@@ -48,3 +72,36 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of three-word shingles, in hex, and its group of fingerprints linked within 3 bits."""
     groups = simhash.near_duplicates(read_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is covered by 50-byte strings of earlier documents, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of word-level BPE tokens, with digests of their ids and of the text they decode to."""
+    tokenizer = word_bpe.WordBpe()
+    encoded = tokenizer.encode(read_table(spark, data_dir))
+    return tokenizer.decode(encoded).select("doc_id", *token_digests())
+
+
+def token_digests() -> list[Column]:
+    """The length and the SHA-256 digests by which the columns ``ids`` and ``decoded`` can be audited."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
