@@ -1,6 +1,7 @@
-"""Look up many columns of a profile in one fitted table."""
+"""Look rows up in a fitted table, without letting a common key send them all to one task."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +9,33 @@ from pyspark.sql import functions as F
 from riskloom.functions.categories import pair_key
 from riskloom.functions.quoting import identifier, literal
 from riskloom.operators.reshape import aggregate, join_blocks, melt
+from riskloom.runtime import limits
 from riskloom.runtime.measured import MeasuredTable
 from riskloom.schema import USER
 
+_SALTS = 4096
+
+
+def join_many_to_one(
+    rows: DataFrame, table: MeasuredTable, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a table that has at most one row per key.
+
+    A table that was measured to be small is broadcast. Otherwise each key's rows are dealt over many salts by the
+    column ``spread_by``, and the table's row is copied for the salts that occur.
+    """
+    if table.fits_broadcast:
+        return rows.join(table.join_side(), list(keys), how)
+    return _salted_join(rows, table.rows, keys, spread_by, how)
+
 
 def look_up(
     users: DataFrame, wanted: Mapping[str, str], table: MeasuredTable, on: tuple[str, str], entry: str
 ) -> tuple[DataFrame, dict[str, str]]:
     """Fetch one entry of ``table`` per user and item of ``wanted``; null where there is none.
 
+    The route is chosen per name: the smallest are broadcast, as many as fit the limit together.
+
     Args:
         users: one row per user.
         wanted: for each name, SQL for the text to look up under that name.
@@ -27,11 +46,23 @@ def look_up(
     Returns:
         ``users`` with a column for each entry fetched, and the names of those columns by wanted name.
     """
-    entries = table.rows.selectExpr(f"{pair_key(*on)} AS _key", f"{entry} AS _entry")
     columns = {name: f"_entry_{position}" for position, name in enumerate(wanted)}
-    keys = {columns[name]: pair_key(literal(name), text) for name, text in wanted.items()}
-    fetch = _by_broadcast if table.fits_broadcast else _by_shuffle
-    return fetch(users, keys, entries), columns
+    large = _too_large_to_broadcast(table, on[0])
+    for fetch, is_large in ((_by_shuffle, True), (_by_broadcast, False)):
+        if names := [name for name in wanted if (name in large) == is_large]:
+            keys = {columns[name]: pair_key(literal(name), wanted[name]) for name in names}
+            own_rows = table.rows.where(F.col(on[0]).isin(names))
+            users = fetch(users, keys, own_rows.selectExpr(f"{pair_key(*on)} AS _key", f"{entry} AS _entry"))
+    return users, columns
+
+
+def _too_large_to_broadcast(table: MeasuredTable, name_column: str) -> set[str]:
+    if table.fits_broadcast:
+        return set()
+    sizes = table.bytes_by(name_column)
+    names = sorted(sizes, key=sizes.get)
+    limit = limits.BROADCAST_BYTES.of(table.rows.sparkSession)
+    return {name for name, total in zip(names, accumulate(map(sizes.get, names)), strict=True) if total > limit}
 
 
 def _by_broadcast(users: DataFrame, keys: Mapping[str, str], entries: DataFrame) -> DataFrame:
@@ -43,7 +74,13 @@ def _by_broadcast(users: DataFrame, keys: Mapping[str, str], entries: DataFrame)
 
 
 def _by_shuffle(users: DataFrame, keys: Mapping[str, str], entries: DataFrame) -> DataFrame:
-    """One narrow join for all keys, in a shape whose hot keys adaptive execution can split."""
-    found = melt(users, [USER], keys, "_column", "_key").join(entries, "_key")
+    """One narrow, salted join for all keys."""
+    found = _salted_join(melt(users, [USER], keys, "_column", "_key"), entries, ["_key"], USER, "inner")
     per_user = aggregate(found, [USER], {c: f"max(if(_column = {literal(c)}, _entry, NULL))" for c in keys})
     return join_blocks(users, per_user).select(*map(identifier, [*users.columns, *keys]))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -64,6 +64,10 @@ class MeasuredTable:
         """Whether every executor can be sent a copy."""
         return self.size_bytes <= limits.BROADCAST_BYTES.of(self.rows.sparkSession)
 
+    def bytes_by(self, column: str) -> dict[str, int]:
+        """The size of the rows under each value of a column that has few values."""
+        return dict(self.rows.groupBy(column).agg(F.sum(F.expr(_row_bytes(self.rows.schema)))).collect())
+
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they fit and otherwise left to a shuffle join."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows

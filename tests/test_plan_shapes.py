@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from riskloom.operators.dictionaries import Dictionaries
 from riskloom.plans import cohort
 from riskloom.plans.features import transaction_block
 from riskloom.queries import features, operations, preparation, profiles, transactions
+from riskloom.runtime import limits
 from riskloom.sources.tables import Inputs
+from tests.support import assert_same_rows, settings
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition")
 
@@ -52,9 +55,24 @@ def test_tables_beyond_the_limit_are_not_broadcast(spark, awkward_dir, plan, que
         profiles.stratified_folds,
         transactions.amount_stats,
         operations.log_set_overlap,
+        operations.count_svd,
         features.fold_auc,
     ],
 )
 def test_no_cross_join_python_udf_or_single_partition(spark, awkward_dir, plan, query):
     text = plan(query(spark, awkward_dir))
     assert not [node for node in UNSCALABLE if node in text]
+
+
+def test_one_oversized_dictionary_leaves_the_others_broadcast(spark, plan):
+    users = spark.range(2_000).selectExpr(
+        "string(id) AS user_id", "string(id % 2) AS sex", "string(id % 30) AS city", "md5(string(id div 2)) AS device"
+    )
+    dictionaries = Dictionaries.fit(users, dict.fromkeys(["sex", "device", "city"], "-1"))
+    all_broadcast = dictionaries.encode(users).toArrow()
+    with settings(spark, {limits.BROADCAST_BYTES.setting: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        encoded = dictionaries.encode(users)
+        text = plan(encoded)
+        assert_same_rows(encoded, all_broadcast)
+    assert sorted(re.findall(r"BroadcastHashJoin .*?(sex|device|city)", text)) == ["city", "sex"]
+    assert "_salt" in text
