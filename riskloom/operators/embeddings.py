@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import recipe
 from riskloom.functions.quoting import literal
+from riskloom.operators.lookup import join_many_to_one
 from riskloom.operators.qr_factors import COUNTS, TFIDF
 from riskloom.operators.reshape import aggregate, melt
 from riskloom.operators.svd import decompose
@@ -21,9 +21,6 @@ from riskloom.schema import USER
 
 WEIGHTINGS = (TFIDF, COUNTS)
 
-# The solver holds a few dozen numbers per token in one process, which bounds the size of a model.
-_MOST_TOKENS = 2_000_000
-
 _TABLE = "token_loadings"
 _MANIFEST = "embeddings.json"
 
@@ -45,26 +42,12 @@ class Embeddings:
         cls, counts: TokenCounts, weightings: Sequence[str] = WEIGHTINGS, size: int = recipe.EMBEDDING_SIZE
     ) -> Embeddings:
         """Learn the vocabulary, the idf and ``size`` components for each weighting and column."""
-        vocabulary = counts.vocabulary()
-        if vocabulary.row_count > _MOST_TOKENS:
-            raise ValueError(
-                f"{', '.join(counts.columns)} hold {vocabulary.row_count:,} distinct tokens, and at most "
-                f"{_MOST_TOKENS:,} can be embedded; have identifiers leaked into these codes?"
-            )
-        terms = vocabulary.rows.toArrow().sort_by("token")
-        vocabularies = {column: terms.filter(pc.field("column_name") == column) for column in counts.columns}
-        found = decompose(counts.rows, vocabularies, weightings, size)
-
-        parts = []
-        for column, tokens in vocabularies.items():
-            for weighting in weightings:
-                loadings = pa.FixedSizeListArray.from_arrays(found[weighting, column].loadings.ravel(), size)
-                tokens = tokens.append_column(weighting, loadings.cast(pa.list_(pa.float64())))
-            parts.append(tokens)
-        return cls(
-            MeasuredTable.from_arrow(counts.rows.sparkSession, pa.concat_tables(parts)),
-            {w: {c: found[w, c].singular_values.tolist() for c in counts.columns} for w in weightings},
-        )
+        found = decompose(counts.rows, counts.vocabulary(), weightings, size)
+        values = {
+            weighting: {c: found.singular_values.get((weighting, c), np.zeros(size)).tolist() for c in counts.columns}
+            for weighting in weightings
+        }
+        return cls(found.loadings, values)
 
     def embed(self, counts: DataFrame) -> DataFrame:
         """One row per user of some token counts, with ``unseen_tokens`` and ``svd_WEIGHTING_COLUMN_I``.
@@ -81,7 +64,7 @@ class Embeddings:
                 for i in range(len(values)):
                     component = f"coalesce(sum({cell} * {weighting}[{i}]) / {length}, 0)"
                     features[f"svd_{weighting}_{column}_{i}"] = component
-        return aggregate(counts.join(self.table.join_side(), TERM, "left"), [USER], features)
+        return aggregate(join_many_to_one(counts, self.table, TERM, spread_by=USER), [USER], features)
 
     def report(self) -> DataFrame:
         """One row per weighting, column, component and token, with the singular value and the loading."""

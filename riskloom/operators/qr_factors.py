@@ -8,15 +8,23 @@ enormous counts drown the smaller components in rounding error.
 The module imports nothing from the package and is shipped by value, so executors need no installed copy.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 TFIDF = "tfidf"
 COUNTS = "countvec"
 
-FACTOR_SCHEMA = "matrix long, weighting string, block long, width long, factor binary"
+# A matrix is named by its weighting and its log column.
+Matrix = tuple[str, str]
+
+FACTOR_SCHEMA = "weighting string, column_name string, block long, width long, factor binary"
+VECTOR_SCHEMA = "weighting string, column_name string, token string, vector array<double>"
+
+# Singular values below this share of the largest are rounding noise, and so beyond the rank.
+_RANK_NOISE = 1e-12
 
 # Users are made dense this many at a time.
 _SLAB_USERS = 8192
@@ -25,10 +33,10 @@ _SLAB_USERS = 8192
 _GRAM_NOISE = 1e-13
 
 
-def factor_block(cells: pa.Table, idfs: Sequence[np.ndarray], weightings: Sequence[str]) -> pa.Table:
+def factor_block(cells: pa.Table, idfs: Mapping[str, np.ndarray], weightings: Sequence[str]) -> pa.Table:
     """One factor per weighting, from the cells (``row``, ``position``, ``token_count``) of one matrix and block."""
-    matrix, block = cells["matrix"][0].as_py(), cells["block"][0].as_py()
-    idf, positions, counts = idfs[matrix], cells["position"].to_numpy(), cells["token_count"].to_numpy()
+    column, block = cells["column_name"][0].as_py(), cells["block"][0].as_py()
+    idf, positions, counts = idfs[column], cells["position"].to_numpy(), cells["token_count"].to_numpy()
     slabs, rows = np.divmod(cells["row"].combine_chunks().dictionary_encode().indices.to_numpy(), _SLAB_USERS)
 
     parts: dict[str, list[np.ndarray]] = {weighting: [] for weighting in weightings}
@@ -38,7 +46,7 @@ def factor_block(cells: pa.Table, idfs: Sequence[np.ndarray], weightings: Sequen
         dense[rows[inside], positions[inside]] = counts[inside]
         for weighting in weightings:
             parts[weighting].append(_condensed(_unit_rows(dense * idf) if weighting == TFIDF else dense))
-    return pa.Table.from_pylist([_record(matrix, w, block, _triangle(parts[w])) for w in weightings])
+    return pa.Table.from_pylist([_record(w, column, block, _triangle(parts[w])) for w in weightings])
 
 
 def merge_factors(factors: pa.Table) -> pa.Table:
@@ -48,9 +56,54 @@ def merge_factors(factors: pa.Table) -> pa.Table:
 
 def leading_components(factors: pa.Table, size: int) -> pa.Table:
     """From all factors of a matrix, its first right singular vectors as rows, each times its singular value."""
-    whole = _triangle([factor_of(record) for record in factors.to_pylist()])
-    _, values, vectors = np.linalg.svd(whole, full_matrices=False)
-    return _in_place_of(factors, values[:size, None] * vectors[:size])
+    values, vectors = spectrum(_triangle([factor_of(record) for record in factors.to_pylist()]), size)
+    return _in_place_of(factors, (vectors * values).T)
+
+
+def spectrum(factor: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first singular values and, in columns, right singular vectors; beyond the rank both are 0."""
+    _, values, vectors = np.linalg.svd(factor, full_matrices=False)
+    rank = np.count_nonzero(values[:size] > values[0] * _RANK_NOISE)
+    return padded(values[:rank], size), padded(vectors[:rank].T, size)
+
+
+def factor_vectors(vectors: pa.Table) -> pa.Table:
+    """The factor of one block of token vectors."""
+    return _in_place_of(vectors, _triangle([_stacked(vectors)]))
+
+
+def factor_image(cells: pa.Table, vectors: pa.Table) -> pa.Table:
+    """The factor of one block of users, given as cells (``row``, ``token``, ``weight``), times its tokens' vectors."""
+    rows, tokens, weights = _sparse(cells, vectors)
+    return _in_place_of(cells, _triangle([_multiply(rows, tokens, weights, _stacked(vectors))]))
+
+
+def pull_back(cells: pa.Table, vectors: pa.Table, coefficients: Mapping[Matrix, np.ndarray]) -> pa.Table:
+    """One block's share of the transposed matrix times the left vectors, which are the image times ``coefficients``."""
+    rows, tokens, weights = _sparse(cells, vectors)
+    left = _multiply(rows, tokens, weights, _stacked(vectors) @ coefficients[_matrix_of(cells)])
+    return _with_vectors(vectors, _multiply(tokens, rows, weights, left))
+
+
+def combine_columns(
+    batches: Iterator[pa.RecordBatch], coefficients: Mapping[Matrix, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Multiply each token's vector by the coefficients of its matrix."""
+    for batch in batches:
+        for (weighting, column), own in coefficients.items():
+            vectors = pa.table(batch).filter((pc.field("weighting") == weighting) & (pc.field("column_name") == column))
+            if len(vectors):
+                yield from _with_vectors(vectors, _stacked(vectors) @ own).to_batches()
+
+
+def padded(values: np.ndarray, width: int) -> np.ndarray:
+    """Fill the last axis up to ``width`` with zeros."""
+    return np.pad(values, [*[(0, 0)] * (values.ndim - 1), (0, width - values.shape[-1])])
+
+
+def reciprocal(values: np.ndarray) -> np.ndarray:
+    """One over each value, and 0 for 0."""
+    return np.divide(1, values, out=np.zeros_like(values), where=values != 0)
 
 
 def factor_of(record: Mapping) -> np.ndarray:
@@ -78,11 +131,36 @@ def _unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _in_place_of(factors: pa.Table, factor: np.ndarray) -> pa.Table:
-    matrix, weighting, block = (factors[name][0].as_py() for name in ("matrix", "weighting", "block"))
-    return pa.Table.from_pylist([_record(matrix, weighting, block, factor)])
+def _sparse(cells: pa.Table, vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each cell's user number, position in ``vectors`` and final weight."""
+    rows = cells["row"].combine_chunks().dictionary_encode().indices.to_numpy()
+    weights = cells["weight"].to_numpy()
+    if cells["weighting"][0].as_py() == TFIDF:
+        weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+    return rows, pc.index_in(cells["token"], vectors["token"].combine_chunks()).to_numpy(), weights
+
+
+def _multiply(targets: np.ndarray, sources: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(targets, weights * column[sources]) for column in dense.T])
+
+
+def _stacked(vectors: pa.Table) -> np.ndarray:
+    return vectors["vector"].combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _with_vectors(tokens: pa.Table, numbers: np.ndarray) -> pa.Table:
+    vectors = pa.FixedSizeListArray.from_arrays(numbers.ravel(), numbers.shape[1]).cast(pa.list_(pa.float64()))
+    return tokens.select(["weighting", "column_name", "token"]).append_column("vector", vectors)
+
+
+def _matrix_of(rows: pa.Table) -> Matrix:
+    return rows["weighting"][0].as_py(), rows["column_name"][0].as_py()
+
+
+def _in_place_of(block: pa.Table, factor: np.ndarray) -> pa.Table:
+    return pa.Table.from_pylist([_record(*_matrix_of(block), block["block"][0].as_py(), factor)])
 
 
-def _record(matrix: int, weighting: str, block: int, factor: np.ndarray) -> dict:
+def _record(weighting: str, column: str, block: int, factor: np.ndarray) -> dict:
     width = factor.shape[1]
-    return {"matrix": matrix, "weighting": weighting, "block": block, "width": width, "factor": factor.tobytes()}
+    return {"weighting": weighting, "column_name": column, "block": block, "width": width, "factor": factor.tobytes()}

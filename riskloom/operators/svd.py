@@ -1,4 +1,4 @@
-"""Uncentred truncated SVD of the user-by-token matrices. Only token-sized results leave the cluster."""
+"""Uncentred truncated SVD of the user-by-token matrices. The loadings stay a table, however many tokens there are."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -6,137 +6,87 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.mllib.linalg import SparseVector, VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators import qr_factors
-from riskloom.operators.qr_factors import FACTOR_SCHEMA, TFIDF
-from riskloom.operators.reshape import aggregate, with_expressions
+from riskloom.operators import block_iteration, factor_tree, qr_factors
+from riskloom.operators.qr_factors import FACTOR_SCHEMA, Matrix
 from riskloom.operators.tokens import TERM
 from riskloom.runtime import limits
 from riskloom.runtime.measured import MeasuredTable
 from riskloom.schema import USER
 
-cloudpickle.register_pickle_by_value(qr_factors)
-
-# A matrix is named by its weighting and its log column.
-Matrix = tuple[str, str]
-
-_CELLS_PER_BLOCK = 250_000
 _FEWEST_CELLS_PER_TASK = 50_000
-_FACTORS_PER_MERGE = 24
-
-# Singular values below this share of the largest are rounding noise, and so beyond the rank. The sparse
-# solver works on squared values, which doubles the exponent of its noise.
-_DENSE_NOISE = 1e-12
-_SPARSE_NOISE = 1e-7
 
 
 @dataclass(frozen=True)
 class Decomposition:
-    """The largest singular values and, in the columns of ``loadings``, their right singular vectors."""
+    """The leading components of several matrices. Each vector's largest entry is positive; beyond the rank all is 0.
 
-    singular_values: np.ndarray
-    loadings: np.ndarray
+    Attributes:
+        loadings: the vocabulary, with each token's entries in the right singular vectors as one array per weighting.
+        singular_values: largest first, for each matrix that has a token.
+    """
 
-    @classmethod
-    def standardized(cls, values: np.ndarray, vectors: np.ndarray, size: int) -> "Decomposition":
-        """Make each vector's largest entry positive, and pad with zeros up to ``size`` components."""
-        singular_values, loadings = np.zeros(size), np.zeros((len(vectors), size))
-        for component, (value, vector) in enumerate(zip(values[:size], vectors.T, strict=False)):
-            singular_values[component] = value
-            loadings[:, component] = vector * np.sign(vector[np.abs(vector).argmax()])
-        return cls(singular_values, loadings)
+    loadings: MeasuredTable
+    singular_values: Mapping[Matrix, np.ndarray]
 
 
-def decompose(
-    counts: DataFrame, vocabularies: Mapping[str, pa.Table], weightings: Sequence[str], size: int
-) -> dict[Matrix, Decomposition]:
-    """Decompose each column's matrix under each weighting.
+def decompose(counts: DataFrame, vocabulary: MeasuredTable, weightings: Sequence[str], size: int) -> Decomposition:
+    """Find ``size`` components of each column's matrix under each weighting.
 
-    ``vocabularies`` holds ``token``, ``doc_freq`` and ``idf`` per column. Columns with few tokens share one
-    pass over ``counts``; the others go to MLlib's iterative solver.
+    Columns with few tokens are factored directly, in one pass over ``counts``; the others by iteration. Both work
+    on QR factors of the matrix itself and share one rule for the rank, so they give the same answer.
     """
     widest = limits.DENSE_VOCABULARY.of(counts.sparkSession)
-    narrow = {column: tokens for column, tokens in vocabularies.items() if 0 < len(tokens) <= widest}
-    wide = [(w, column) for column, tokens in vocabularies.items() if len(tokens) > widest for w in weightings]
-
-    nothing = Decomposition(np.zeros(size), np.zeros((0, size)))
-    found = {(weighting, column): nothing for weighting in weightings for column in vocabularies}
-    if narrow:
-        found |= _by_qr_factors(counts, narrow, weightings, size)
-    # One matrix at a time: the JVM's ARPACK keeps the state of its iteration in static fields.
-    return found | {matrix: _by_lanczos(counts, matrix, vocabularies, size) for matrix in wide}
-
-
-def _by_qr_factors(
+    widths = vocabulary.rows.groupBy("column_name").count().collect() if vocabulary.row_count > widest else []
+    wide = [column for column, tokens in widths if tokens > widest]
+    is_wide = F.col("column_name").isin(wide)
+    direct = _by_qr_factors(counts, vocabulary.rows.where(~is_wide).toArrow(), weightings, size)
+    if not wide:
+        return direct
+    loadings, values = block_iteration.leading_components(counts, vocabulary.rows.where(is_wide), weightings, size)
+    together = MeasuredTable.materialize(direct.loadings.rows.unionByName(loadings), "loadings")
+    return Decomposition(together, {**direct.singular_values, **values})
+
+
+def _by_qr_factors(counts: DataFrame, terms: pa.Table, weightings: Sequence[str], size: int) -> Decomposition:
+    terms = terms.sort_by([(key, "ascending") for key in TERM])
+    vocabularies = {c: terms.filter(pc.field("column_name") == c) for c in terms["column_name"].unique().to_pylist()}
+    scaled = _scaled_components(counts, vocabularies, weightings, size) if vocabularies else {}
+    values = {matrix: np.linalg.norm(components, axis=1) for matrix, components in scaled.items()}
+    for weighting in weightings:
+        entries = np.vstack([np.empty((0, size)), *(_unit_columns(scaled[weighting, c].T) for c in vocabularies)])
+        loadings = pa.FixedSizeListArray.from_arrays(entries.ravel(), size)
+        terms = terms.append_column(weighting, loadings.cast(pa.list_(pa.float64())))
+    return Decomposition(MeasuredTable.from_arrow(counts.sparkSession, terms), values)
+
+
+def _scaled_components(
     counts: DataFrame, vocabularies: Mapping[str, pa.Table], weightings: Sequence[str], size: int
-) -> dict[Matrix, Decomposition]:
+) -> dict[Matrix, np.ndarray]:
     """Factor blocks of users, and merge the factors in a tree. A user adds at most one cell per token."""
     spark = counts.sparkSession
     most_cells = max(tokens["doc_freq"].to_numpy().sum() for tokens in vocabularies.values())
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(most_cells / _FEWEST_CELLS_PER_TASK))
-    blocks = tasks * ceil(most_cells / tasks / _CELLS_PER_BLOCK)
-    columns, idfs = list(vocabularies), [tokens["idf"].to_numpy() for tokens in vocabularies.values()]
-    cells = _numbered_cells(counts, vocabularies).selectExpr(
-        f"int(pmod(xxhash64({USER}), {blocks})) AS block", "matrix", f"{USER} AS row", "position", "token_count"
+    blocks = tasks * ceil(most_cells / tasks / factor_tree.CELLS_PER_BLOCK)
+    idfs = {column: tokens["idf"].to_numpy() for column, tokens in vocabularies.items()}
+    positions = pa.concat_tables(
+        tokens.append_column("position", [np.arange(len(tokens), dtype="int32")]) for tokens in vocabularies.values()
+    )
+    cells = counts.join(MeasuredTable.from_arrow(spark, positions).join_side(), TERM).selectExpr(
+        f"int(pmod(xxhash64({USER}), {blocks})) AS block", "column_name", f"{USER} AS row", "position", "token_count"
     )
     factors = (
         cells.repartitionById(tasks, "block")
-        .groupBy("block", "matrix")
+        .groupBy("block", "column_name")
         .applyInArrow(lambda block: qr_factors.factor_block(block, idfs, weightings), FACTOR_SCHEMA)
     )
-    while blocks > _FACTORS_PER_MERGE:
-        blocks = ceil(blocks / _FACTORS_PER_MERGE)
-        factors = _neighbours(factors).applyInArrow(qr_factors.merge_factors, FACTOR_SCHEMA)
-    leading = _neighbours(factors).applyInArrow(lambda last: qr_factors.leading_components(last, size), FACTOR_SCHEMA)
-    return {(r.weighting, columns[r.matrix]): _unscaled(qr_factors.factor_of(r), size) for r in leading.collect()}
-
-
-def _numbered_cells(counts: DataFrame, vocabularies: Mapping[str, pa.Table]) -> DataFrame:
-    """The counts of these columns with the ``idf``, the column's number and the token's ``position`` in it."""
-    terms = pa.concat_tables(
-        tokens.append_column("matrix", [np.full(len(tokens), number, "int32")]).append_column(
-            "position", [np.arange(len(tokens), dtype="int32")]
-        )
-        for number, tokens in enumerate(vocabularies.values())
-    )
-    return counts.join(MeasuredTable.from_arrow(counts.sparkSession, terms).join_side(), TERM)
-
-
-def _neighbours(factors: DataFrame) -> GroupedData:
-    """Group the factors that are merged next."""
-    renumbered = with_expressions(factors, {"block": f"block div {_FACTORS_PER_MERGE}"})
-    return renumbered.groupBy("block", "matrix", "weighting")
+    return factor_tree.merge(factors, blocks, lambda last: qr_factors.leading_components(last, size))
 
 
-def _unscaled(components: np.ndarray, size: int) -> Decomposition:
-    values = np.linalg.norm(components, axis=1)
-    within_rank = values > values[0] * _DENSE_NOISE
-    return Decomposition.standardized(values[within_rank], components[within_rank].T / values[within_rank], size)
-
-
-def _by_lanczos(
-    counts: DataFrame, matrix: Matrix, vocabularies: Mapping[str, pa.Table], size: int
-) -> Decomposition:
-    """Hand MLlib one sparse vector per user; it multiplies them on the cluster, once per iteration."""
-    weighting, column = matrix
-    width = len(vocabularies[column])
-    cells = _numbered_cells(counts, {column: vocabularies[column]})
-
-    weight = "token_count * idf" if weighting == TFIDF else "double(token_count)"
-    length = f"sqrt(sum(pow({weight}, 2)))" if weighting == TFIDF else "1"
-    entries = f"sort_array(collect_list(struct(position, {weight} AS weight)))"
-    to_vector = F.udf(lambda at, values: SparseVector(width, at, values), VectorUDT(), useArrow=False)
-    rows = aggregate(cells, [USER], {"entries": entries, "length": length}).select(
-        to_vector("entries.position", F.expr("transform(entries.weight, weight -> weight / length)"))
-    )
-    rows.persist()
-    try:
-        svd = RowMatrix(rows, numCols=width).computeSVD(min(size, width), rCond=_SPARSE_NOISE)
-        return Decomposition.standardized(svd.s.toArray(), svd.V.toArray(), size)
-    finally:
-        rows.unpersist()
+def _unit_columns(vectors: np.ndarray) -> np.ndarray:
+    """Scale each column to length 1 with its largest entry positive; columns of zeros stay."""
+    largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=0, keepdims=True), axis=0)
+    return vectors * qr_factors.reciprocal(np.sign(largest) * np.linalg.norm(vectors, axis=0))

@@ -29,5 +29,5 @@ BROADCAST_BYTES = Limit("spark.riskloom.broadcastBytes", 32 * 1024 * 1024)
 # The most users that are named in a filter; a longer list is stored as a table and joined.
 LISTED_USERS = Limit("spark.riskloom.listedUsers", 1_000)
 
-# The largest vocabulary that is decomposed through dense QR factors; larger ones use the sparse solver.
+# The largest vocabulary that is decomposed in one pass; larger ones are solved by iteration.
 DENSE_VOCABULARY = Limit("spark.riskloom.denseVocabulary", 600)

@@ -1,9 +1,10 @@
 """The distributed embeddings, against a dense NumPy SVD of the same matrices."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskloom.operators import svd
+from riskloom.operators import factor_tree, svd
 from riskloom.operators.embeddings import Embeddings
 from riskloom.operators.tokens import TokenCounts
 from riskloom.queries import operations, operations_sql
@@ -29,9 +30,9 @@ def test_count_embeddings(spark, data_dir):
 
 
 def test_factors_merged_over_several_levels_give_the_same_block(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(svd, "_CELLS_PER_BLOCK", 30)
+    monkeypatch.setattr(factor_tree, "CELLS_PER_BLOCK", 30)
     monkeypatch.setattr(svd, "_FEWEST_CELLS_PER_TASK", 100)
-    monkeypatch.setattr(svd, "_FACTORS_PER_MERGE", 3)
+    monkeypatch.setattr(factor_tree, "FACTORS_PER_MERGE", 3)
     block = operations.operation_feature_block(spark, awkward_dir)
     for weighting in ("tfidf", "countvec"):
         assert_embedded(by_user(block), awkward_dir, weighting)
@@ -93,3 +94,27 @@ def test_a_user_with_enormous_counts_does_not_drown_the_small_components(spark):
     fit = Embeddings.fit(TokenCounts(rows, ["op_type"]), ["countvec"])
     expected = np.linalg.svd(counts.astype(float), compute_uv=False)[:10]
     np.testing.assert_allclose(fit.singular_values["countvec"]["op_type"], expected, rtol=1e-5)
+
+
+def test_an_enormous_user_gives_the_same_components_at_every_vocabulary_size(spark, monkeypatch):
+    monkeypatch.setattr(factor_tree, "CELLS_PER_BLOCK", 20_000)
+    random, matrices, cells = np.random.default_rng(5), {}, []
+    for width in (600, 601, 5_000):
+        counts = random.poisson(20 / np.arange(1, width + 1), size=(300, width))
+        counts[np.arange(width) % 300, np.arange(width)] += 1
+        counts[0] *= 10**9
+        matrices[f"column_{width}"] = counts
+        cells += [
+            {"user_id": f"u{u}", "column_name": f"column_{width}", "token": f"t{t:04d}", "token_count": counts[u, t]}
+            for u, t in np.argwhere(counts)
+        ]
+    fit = Embeddings.fit(TokenCounts(spark.createDataFrame(pa.Table.from_pylist(cells)), list(matrices)))
+
+    for column, counts in matrices.items():
+        weights = counts * (np.log(301 / (1 + np.count_nonzero(counts, axis=0))) + 1)
+        loadings = fit.table.rows.where(f"column_name = '{column}'").toArrow().sort_by("token")
+        for weighting, matrix in (("countvec", counts), ("tfidf", weights / np.linalg.norm(weights, axis=1)[:, None])):
+            _, values, vectors = np.linalg.svd(matrix.astype(float), full_matrices=False)
+            signed = [vector * np.sign(max(vector, key=abs)) for vector in vectors[:10]]
+            np.testing.assert_allclose(fit.singular_values[weighting][column], values[:10], rtol=1e-6)
+            np.testing.assert_allclose(loadings[weighting].to_pylist(), np.transpose(signed), rtol=0, atol=1e-6)
