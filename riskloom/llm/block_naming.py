@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.llm.batches import binary_array, bounded_batches, flat_bytes, positions_within
 from riskloom.llm.columns import document_key, keep_documents, text_or_empty
-from riskloom.llm.joins import lookup
+from riskloom.operators.lookup import join_many_to_one
 from riskloom.runtime import workspace
 from riskloom.runtime.measured import MeasuredTable
 
@@ -55,7 +55,7 @@ def exact_duplicates(
     groups = identified.groupBy("level", "name").agg(F.max("doc").alias("keeper"), F.count("*").alias("copies"))
     repeated = MeasuredTable.materialize(groups.where("copies > 1"), "groups")
     keeper = F.coalesce("keeper", "doc")
-    return lookup(identified, repeated, ["level", "name"], spread_by="doc").select(
+    return join_many_to_one(identified, repeated, ["level", "name"], spread_by="doc").select(
         F.col("doc.id").alias(id_col),
         keeper["id"].alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),

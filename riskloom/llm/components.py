@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.joins import lookup
+from riskloom.operators.lookup import join_many_to_one
 from riskloom.runtime import workspace
 from riskloom.runtime.measured import MeasuredTable
 
@@ -51,10 +51,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = workspace.materialize(links.distinct().mapInArrow(_merge_locally, LINK_SCHEMA), "links")
         lowest = MeasuredTable.materialize(links.groupBy("node").agg(F.min("parent").alias("lowest")), "lowest")
-        from_below = lookup(links, lowest, ["node"], spread_by="parent").selectExpr(
+        from_below = join_many_to_one(links, lowest, ["node"], spread_by="parent").selectExpr(
             "node AS child", "lowest AS child_lowest", "parent AS node"
         )
-        moves = lookup(from_below, lowest, ["node"], spread_by="child").selectExpr(
+        moves = join_many_to_one(from_below, lowest, ["node"], spread_by="child").selectExpr(
             "if(node = child_lowest, child, child_lowest) AS one_end",
             "coalesce(lowest, node) AS other_end",
             "node != child_lowest OR lowest IS NOT NULL AS moved",

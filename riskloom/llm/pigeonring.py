@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import bounded_ranges, positions_within
 from riskloom.llm.components import LINK_SCHEMA, Forest
-from riskloom.llm.joins import lookup
+from riskloom.operators.lookup import join_many_to_one
 from riskloom.runtime import workspace
 from riskloom.runtime.measured import MeasuredTable
 
@@ -87,8 +87,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, crowded_bucket: i
         if crowded is None or not crowded.row_count:
             settled.append(members)
             break
-        settled.append(lookup(members, crowded, bucket, spread_by="fingerprint", how="left_anti"))
-        moving_on = lookup(members, crowded, bucket, spread_by="fingerprint", how="left_semi")
+        settled.append(join_many_to_one(members, crowded, bucket, spread_by="fingerprint", how="left_anti"))
+        moving_on = join_many_to_one(members, crowded, bucket, spread_by="fingerprint", how="left_semi")
         pending = workspace.materialize(moving_on.select("fingerprint", "start").distinct(), "crowded_members")
     grouped = reduce(DataFrame.unionByName, settled).groupBy(*bucket)
     buckets = grouped.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.columns import document_key, keep_documents, text_or_empty
 from riskloom.llm.components import connected_components
-from riskloom.llm.joins import lookup
 from riskloom.llm.pigeonring import spanning_links
+from riskloom.operators.lookup import join_many_to_one
 from riskloom.runtime import workspace
 from riskloom.runtime.measured import MeasuredTable
 
@@ -58,9 +58,9 @@ def near_duplicates(
     nodes = _rooted_fingerprints(prints, max_distance)
     groups = nodes.groupBy("root").agg(F.min("doc")["id"].alias("first_id"), F.sum("copies").alias("members"))
     shared = MeasuredTable.materialize(groups.where("members > 1"), "groups")
-    grouped = lookup(nodes.select("fingerprint", "root"), shared, ["root"], spread_by="fingerprint", how="inner")
+    grouped = join_many_to_one(nodes.select("fingerprint", "root"), shared, ["root"], "fingerprint", how="inner")
     labels = MeasuredTable.materialize(grouped.drop("root"), "labels")
-    return lookup(prints, labels, ["fingerprint"], spread_by="doc").select(
+    return join_many_to_one(prints, labels, ["fingerprint"], spread_by="doc").select(
         F.col("doc.id").alias(id_col), "fingerprint", F.nvl2("members", "first_id", "doc.id").alias("component_id")
     )
 

@@ -11,7 +11,7 @@ from riskloom.llm import queries
 from riskloom.llm.components import connected_components
 from riskloom.llm.pigeonring import Ring, spanning_links
 from riskloom.llm.simhash import drop_near_duplicates, near_duplicates
-from tests.llm.corpus import frame, in_order, odd_rows, prose, sample_rows, tuples, words_of
+from tests.llm.corpus import frame, in_order, odd_rows, prose, sample_rows, tuples, words_of, write_documents
 
 ALL_BITS = (1 << 64) - 1
 
@@ -48,7 +48,15 @@ def brute_force(rows):
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     expected = in_order(brute_force([(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]))
     assert tuples(queries.near_duplicate_groups(spark, sample_dir), "*") == expected
-    assert len({row[2] for row in expected}) < len({row[1] for row in expected})
+
+
+def test_a_chain_of_small_edits_is_one_component(spark, tmp_path):
+    words = prose(9, 3_000).split()
+    rows = [(100 - step, " ".join(words[4 * step : 4 * step + 2_000])) for step in range(60)]
+    data_dir = write_documents(tmp_path, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    expected = in_order(brute_force(rows))
+    assert tuples(queries.near_duplicate_groups(spark, data_dir), "*") == expected
+    assert any(a[2] == b[2] and (int(a[1], 16) ^ int(b[1], 16)).bit_count() > 3 for a, b in combinations(expected, 2))
 
 
 def test_odd_rows(spark, as_if_large):
