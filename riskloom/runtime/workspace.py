@@ -80,3 +80,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
     return storage.write_table(rows, scratch_folder(rows.sparkSession), name, partition_by)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished jobs now, and not at its next half-hourly collection."""
+    spark._jvm.System.gc()
