@@ -14,7 +14,11 @@ from riskloom.schema import RUN_TABLES, SCHEMAS, InputError
 from riskloom.sources.csv_files import CsvLayout, read_input_csv
 from riskloom.sources.tables import Inputs
 from tests import awkward
-from tests.support import assert_same_rows, input_table, run_sql
+from tests.support import assert_same_rows, input_table, run_sql, settings
+
+
+def quoted(text):
+    return '"' + text.replace('"', '""') + '"'
 
 
 def as_loaded(value):
@@ -41,6 +45,41 @@ def test_csv_files_load_unchanged_but_for_spelled_nulls(spark, tmp_path, quoting
         assert_same_rows(Inputs(spark, tmp_path / "out").table(name), expected)
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_line_breaks_survive_in_every_column_and_across_tasks(spark, tmp_path, record_end):
+    values = ["a\r\nb", "a\rb", "a\nb", "ends\r", "\n\n", "nul\x00", '"\n,""\r\n', "long\n" * 200, " plain "]
+    rows = [(first, "1", middle, last) for first in values for middle in values[::2] for last in values]
+    records = (",".join(field if field in ("1", " plain ") else quoted(field) for field in row) for row in rows)
+    (tmp_path / "train_label.csv").write_bytes(record_end.join(["\ufeffuser,label,note,last", *records, ""]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 30_000}):
+        loaded = read_input_csv(spark, tmp_path, "train_label", CsvLayout()).collect()
+    assert sorted(loaded) == sorted((first, 1, middle, last) for first, _, middle, last in rows)
+
+
+def test_a_large_file_loads_in_several_tasks(spark, tmp_path):
+    (tmp_path / "train_label.csv").write_text("user,label\n" + "".join(f'"u,{n}",0\n' for n in range(20_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        table = read_input_csv(spark, tmp_path, "train_label", CsvLayout())
+        assert table.selectExpr("spark_partition_id()").distinct().count() >= 4
+        assert table.distinct().count() == 20_000
+
+
+@pytest.mark.parametrize(
+    ("files", "problem"),
+    [
+        (['user,label\n"u1,0\nu2,1\n'], "never closed"),
+        (["user,label\nu1,0,extra\n"], "malformed record: u1,0,extra"),
+        (["user,label\nu1,0\n", "label,user\n1,u2\n"], "different headers"),
+    ],
+)
+def test_broken_files_are_refused(spark, tmp_path, files, problem):
+    (tmp_path / "train_label.csv").mkdir()
+    for number, text in enumerate(files):
+        (tmp_path / "train_label.csv" / f"{number}.csv").write_text(text)
+    with pytest.raises(Exception, match=problem):
+        read_input_csv(spark, tmp_path, "train_label", CsvLayout()).collect()
+
+
 def test_undeclared_csv_columns_are_kept_and_typed(spark, tmp_path):
     (tmp_path / "train_label.csv").write_bytes(b"user,weight,label,note\r\nu1,2.5,1.0,7\r\nu2,NA,0,x\r\n")
     table = read_input_csv(spark, tmp_path, "train_label", CsvLayout())
@@ -51,7 +90,7 @@ def test_undeclared_csv_columns_are_kept_and_typed(spark, tmp_path):
 def test_a_number_that_does_not_parse_names_its_column(spark, tmp_path):
     (tmp_path / "train_label.csv").write_text("user,label\nu1,risky\n")
     with pytest.raises(Exception, match="train_label.label holds a value that is no int: risky"):
-        read_input_csv(spark, tmp_path, "train_label", CsvLayout(multi_line=False)).collect()
+        read_input_csv(spark, tmp_path, "train_label", CsvLayout()).collect()
 
 
 def test_missing_csv_files_and_columns_are_named(spark, tmp_path):
