@@ -5,4 +5,4 @@ probability per user come out. Start at :mod:`riskloom.plans` for whole jobs, or
 :mod:`riskloom.operators` to compose your own.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

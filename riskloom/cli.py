@@ -10,8 +10,9 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.settings import BoostingSettings
-from riskloom.plans import cohort, deliveries, deployment, preparation, publishing, quality, risk_run
-from riskloom.plans.feature_tables import ModelInput
+from riskloom.plans import cohort, deliveries, deployment, drift, preparation, publishing, quality, risk_run
+from riskloom.plans.feature_tables import ModelInput, write_feature_history
+from riskloom.runtime.storage import write_table
 from riskloom.schema import InputError
 from riskloom.sources.csv_files import CsvLayout
 from riskloom.sources.tables import Inputs
@@ -46,8 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the seven CSV inputs into the Parquet tables that the other jobs read."""
-    layout = CsvLayout(dict(options.file), dict(options.rename), multi_line=not options.single_line)
-    _show(preparation.describe_columns(preparation.load_csv_inputs(spark, options.input, options.output, layout)))
+    tables = preparation.load_csv_inputs(spark, options.input, options.output, _layout(options))
+    _show(preparation.describe_columns(tables))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -65,16 +66,25 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
     ModelInput.write(spark, options.input, options.output)
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each user's spending and activity features as of the end of every active day."""
+    write_feature_history(spark, options.input, options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the features, cross-validate the model and score every user; resumes after a stop."""
-    result = risk_run.run(spark, options.input, options.output, _settings(options))
+    how = _settings(options), options.seeds, options.strict_ordinals
+    if options.csv:
+        result, _ = risk_run.run_from_csv(spark, options.input, options.output, options.date, *how, _layout(options))
+    else:
+        result = risk_run.run(spark, options.input, options.output, *how)
     if options.publish:
         publishing.publish_scores(result.scores, result.models.mean_auc, options.publish, options.date)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit features and models on the train tables alone, and store them for later scoring."""
-    models = deployment.train(spark, options.input, options.output, _settings(options))
+    models = deployment.train(spark, options.input, options.output, _settings(options), options.seeds)
     print(f"mean held-out AUC {models.mean_auc}, deviation {models.std_auc}")
 
 
@@ -83,6 +93,19 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     deployment.score(spark, options.model, options.input, options.output)
 
 
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write how far each feature moved each test user's score under a stored model."""
+    deployment.explain(spark, options.model, options.input, options.output)
+
+
+def _unseen(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the values and tokens of the test tables, marking those that a stored model has never seen."""
+    batch = cohort.Cohort.new_users(Inputs(spark, options.input))
+    report = drift.report_unseen_values(spark, deployment.current_version(spark, options.model), batch)
+    written = write_table(report, options.output, "unseen_values")
+    _show(written.select("column_name", "unseen_share", "unseen_user_share").distinct().sort("column_name"))
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add delivered transaction lines to a typed table, and bad ones to a quarantine."""
     deliveries.ingest(Inputs(spark, options.input).table("trans_lines"), options.output)
@@ -118,26 +141,29 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(command=command)
         return job
 
-    load = add_job("load-csv", _load_csv)
+    load, run, train = add_job("load-csv", _load_csv), add_job("run", _run), add_job("train", _train)
     pairs = {"action": "append", "default": [], "type": _pair}
-    load.add_argument("--file", metavar="TABLE=NAME", help="a file that is not named TABLE.csv", **pairs)
-    load.add_argument("--rename", metavar="HEADER=COLUMN", help="a header that is not the column's name", **pairs)
-    load.add_argument("--single-line", action="store_true", help="no value holds a line break; splits large files")
+    for job in (load, run):
+        job.add_argument("--file", metavar="TABLE=NAME", help="a CSV file that is not named TABLE.csv", **pairs)
+        job.add_argument("--rename", metavar="HEADER=COLUMN", help="a header that is not the column's name", **pairs)
 
     add_job("validate", _validate)
     add_job("prepare", _prepare)
     add_job("features", _features)
+    add_job("history", _history)
 
-    run, train = add_job("run", _run), add_job("train", _train)
+    run.add_argument("--csv", action="store_true", help="the inputs are CSV files; also publishes under the output")
+    run.add_argument("--strict-ordinals", action="store_true", help="fail on an ordinal that cannot be decoded")
     run.add_argument("--publish", metavar="FOLDER", help="also write the scores there, named by AUC and date")
     run.add_argument("--date", type=datetime.date.fromisoformat, default=datetime.date.today(), help="YYYY-MM-DD")
     for job in (run, train):
+        job.add_argument("--seeds", type=int, nargs="+", help="cross-validate under each of these and average")
         for setting in fields(BoostingSettings):
             flag = "--" + setting.name.replace("_", "-")
             job.add_argument(flag, type=setting.type, default=setting.default, help="default %(default)s")
 
     score, stream_scores = add_job("score", _score), add_job("stream-scores", _stream_scores)
-    for job in (score, stream_scores):
+    for job in (score, stream_scores, add_job("explain", _explain), add_job("unseen", _unseen)):
         job.add_argument("--model", required=True, metavar="FOLDER", help="the output folder of train")
 
     add_job("ingest", _ingest)
@@ -157,6 +183,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _layout(options: argparse.Namespace) -> CsvLayout:
+    return CsvLayout(dict(options.file), dict(options.rename))
+
+
 def _settings(options: argparse.Namespace) -> BoostingSettings:
     return BoostingSettings(**{setting.name: getattr(options, setting.name) for setting in fields(BoostingSettings)})
 

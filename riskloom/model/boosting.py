@@ -1,9 +1,10 @@
 """One MLlib boosted-tree model: fitting it, cutting it short and scoring with it."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.model.settings import BoostingSettings
@@ -11,8 +12,6 @@ from riskloom.model.vectors import VECTOR
 from riskloom.runtime import workspace
 from riskloom.schema import LABEL
 
-ROUND = "boost_round"
-
 
 def fit_model(users: DataFrame, settings: BoostingSettings, trees: int, seed: int) -> GBTClassificationModel:
     """Fit ``trees`` trees with logistic loss on users that have a label and a vector."""
@@ -31,12 +30,19 @@ def fit_model(users: DataFrame, settings: BoostingSettings, trees: int, seed: in
 
 
 def first_trees(spark: SparkSession, model: GBTClassificationModel, trees: int) -> GBTClassificationModel:
-    """The model as it stood after ``trees`` rounds. MLlib's constructor for this has no Python wrapper."""
+    """The model, with its parameters, as it stood after ``trees`` rounds. The constructor has no Python wrapper."""
     if trees == model.getNumTrees:
         return model
     build = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
     whole = model._java_obj
-    return GBTClassificationModel(build(model.uid, whole.trees()[:trees], whole.treeWeights()[:trees]))
+    kept = whole.trees()[:trees], whole.treeWeights()[:trees]
+    return model._copyValues(GBTClassificationModel(build(model.uid, *kept, model.numFeatures, model.numClasses)))
+
+
+def begins_with(spark: SparkSession, model: GBTClassificationModel, shorter: GBTClassificationModel) -> bool:
+    """Whether the first trees of ``model`` are exactly those of ``shorter``."""
+    beginning = first_trees(spark, model, shorter.getNumTrees)
+    return beginning.toDebugString.partition("\n")[2] == shorter.toDebugString.partition("\n")[2]
 
 
 def with_probability(users: DataFrame, model: GBTClassificationModel, name: str) -> DataFrame:
@@ -45,23 +51,16 @@ def with_probability(users: DataFrame, model: GBTClassificationModel, name: str)
     return scored.select(*users.columns, vector_to_array("probability")[1].alias(name))
 
 
-def staged_scores(users: DataFrame, model: GBTClassificationModel, stages: Iterable[range]) -> Iterator[DataFrame]:
-    """For each range of consecutive rounds, the label and the margin, as ``score``, per user and round."""
-    trees, weights = model.trees, model.treeWeights
-    for rounds in stages:
-        scored, terms, margins = users, [], []
-        if rounds.start > 1:
-            earlier = first_trees(users.sparkSession, model, rounds.start - 1).transform(users)
-            scored = earlier.select(LABEL, VECTOR, vector_to_array("rawPrediction")[1].alias("earlier"))
-            terms.append("earlier")
-        for number in rounds:
-            scored = trees[number - 1].setPredictionCol(f"tree_{number}").transform(scored)
-            terms.append(f"{weights[number - 1]!r}D * tree_{number}")
-            margins.append(f"{number}, {' + '.join(terms)}")
-        yield scored.selectExpr(LABEL, f"stack({len(rounds)}, {', '.join(margins)}) AS ({ROUND}, score)")
+def margin_steps(users: DataFrame, model: GBTClassificationModel, rounds: range) -> DataFrame:
+    """Replace each user's vector by ``steps``: what the tree of each of these rounds, from 1, adds to the margin."""
+    trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
+    scored, steps = users, []
+    for number in rounds:
+        scored = DecisionTreeRegressionModel(trees[number - 1]).setPredictionCol(f"tree_{number}").transform(scored)
+        steps.append(f"{weights[number - 1]!r}D * tree_{number}")
+    return scored.selectExpr(*users.drop(VECTOR).columns, f"array({', '.join(steps)}) AS steps")
 
 
 def gains(model: GBTClassificationModel, features: Sequence[str]) -> dict[str, float]:
     """Each feature's share of the gain of all the model's splits; 0 if it is never split on."""
-    shares = model.featureImportances.toArray().tolist()
-    return dict.fromkeys(features, 0.0) | dict(zip(features, shares, strict=False))
+    return dict(zip(features, model.featureImportances.toArray().tolist(), strict=True))

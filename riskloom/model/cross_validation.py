@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -11,26 +12,21 @@ from statistics import fmean, pstdev
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.model import boosting
-from riskloom.model.boosting import ROUND
-from riskloom.model.early_stopping import AucTrace
+from riskloom.model.early_stopping import AucTrace, StoppedModel
 from riskloom.model.settings import BoostingSettings
 from riskloom.model.vectors import VECTOR, VectorTable, fold_column
-from riskloom.operators.auc import roc_auc
 from riskloom.operators.folds import FOLD
 from riskloom.operators.reshape import stack
 from riskloom.runtime import storage
 from riskloom.runtime.parallel import map_in_parallel
-from riskloom.runtime.workspace import scratch_scope
-from riskloom.schema import LABEL, USER
+from riskloom.schema import LABEL, TEST, TRAIN, USER
 
-# Held-out users are scored for this many rounds per job, which bounds the job's rows and its plan.
-_ROUNDS_PER_JOB = 25
-
-# A training partition holds about this many feature values.
-_VALUES_PER_PARTITION = 16_000_000
+# The feature values in a training partition. Each costs a histogram per tree node however few rows it has, so cores
+# are only given one that is worth it.
+_FEWEST_VALUES_PER_PARTITION = 4_000_000
+_MOST_VALUES_PER_PARTITION = 16_000_000
 
 _MANIFEST = "models.json"
 
@@ -55,17 +51,24 @@ class TrainingSet:
         """The number of users in all folds."""
         return self.users.where(f"{FOLD} IS NOT NULL").count()
 
+    def resolved_settings(self) -> BoostingSettings:
+        """The settings with the number of partitions filled in, if they leave it open."""
+        values = self.labelled_users * len(self.features)
+        cores = self.users.sparkSession.sparkContext.defaultParallelism
+        chosen = max(min(cores, values / _FEWEST_VALUES_PER_PARTITION), values / _MOST_VALUES_PER_PARTITION)
+        return replace(self.settings, partitions=self.settings.partitions or ceil(chosen))
+
     @contextmanager
     def cached(self) -> Iterator[TrainingSet]:
         """The labelled users, kept decoded while in use: every fit and every evaluation reads them again.
 
-        MLlib's thresholds and sums depend on the order and partitioning of the rows. Both are fixed here from the
-        users alone, so the same data gives the same model. The partitions are also no more than the data's size
-        warrants, because each costs a histogram per tree node, however few rows it has.
+        MLlib's thresholds and sums depend on the order and partitioning of the rows. Both are fixed here, so the
+        same users and settings give the same model.
         """
-        partitions = ceil(self.labelled_users * len(self.features) / _VALUES_PER_PARTITION)
-        arranged = self.users.where(f"{FOLD} IS NOT NULL").repartition(partitions, USER).sortWithinPartitions(USER)
-        users = arranged.drop(USER).persist()
+        if self.labelled_users < self.settings.folds:
+            raise ValueError(f"{self.labelled_users} labelled users are too few for {self.settings.folds} folds")
+        labelled = self.users.where(f"{FOLD} IS NOT NULL")
+        users = labelled.repartition(self.resolved_settings().partitions, USER).sortWithinPartitions(USER).persist()
         try:
             users.count()
             yield replace(self, users=users)
@@ -86,110 +89,110 @@ class TrainingSet:
 
 
 @dataclass(frozen=True)
-class FoldModels:
-    """One model per fold, each ending at its best round, with the ordered features that they take."""
+class ModelSet(ABC):
+    """Models that take the same ordered features and whose probabilities are averaged."""
 
     spark: SparkSession
-    models: Mapping[int, GBTClassificationModel]
-    traces: Mapping[int, AucTrace]
     features: Sequence[str]
-    settings: BoostingSettings
-
-    @classmethod
-    def fit(cls, training: TrainingSet) -> FoldModels:
-        """Fit the folds at the same time, each until its held-out AUC stops improving.
 
-        MLlib can neither watch AUC nor continue a fit. So a fold whose AUC was still rising is fitted again
-        with twice the trees; the earlier attempts together cost about as much as the last one.
-        """
-        spark, settings = training.users.sparkSession, training.settings
-        if training.labelled_users < settings.folds:
-            raise ValueError(f"{training.labelled_users} labelled users are too few for {settings.folds} folds")
-        traces = {fold: AucTrace(settings.round_budget, settings.patience) for fold in settings.fold_numbers}
-        grown: dict[int, GBTClassificationModel] = {}
-        trees = settings.patience
-        with training.cached() as labelled:
-            while open_folds := [fold for fold, trace in traces.items() if not trace.is_finished]:
-                trees = min(2 * trees, settings.round_budget)
-                attempt = _fit_folds(labelled, open_folds, trees)
-                grown |= attempt
-                traces |= _trace_held_out(labelled, attempt, trees)
-        best = {fold: boosting.first_trees(spark, grown[fold], t.best_round) for fold, t in traces.items()}
-        return cls(spark, best, traces, training.features, settings)
-
-    def score_out_of_fold(self, training: TrainingSet) -> DataFrame:
-        """Each labelled user's label, fold and ``prob`` from the model that did not train on them."""
-        scored = (boosting.with_probability(training.held_out(f), m, "prob") for f, m in self.models.items())
-        return stack(scored).select(USER, LABEL, FOLD, "prob")
+    @property
+    @abstractmethod
+    def members(self) -> list[StoppedModel]:
+        """The models in a fixed order."""
 
     def score(self, users: DataFrame) -> DataFrame:
-        """Replace each user's vector by ``prob_1``, ``prob_2``, ... from the folds, and ``prob``, their mean."""
-        members = [f"prob_{fold}" for fold in self.models]
-        for name, model in zip(members, self.models.values(), strict=True):
-            users = boosting.with_probability(users, model, name)
-        return users.drop(VECTOR).selectExpr("*", f"({' + '.join(members)}) / {len(members)} AS prob")
+        """Replace each user's vector by ``prob_1``, ``prob_2``, ... from the members, and ``prob``, their mean."""
+        names = [f"prob_{number}" for number in range(1, len(self.members) + 1)]
+        for name, member in zip(names, self.members, strict=True):
+            users = boosting.with_probability(users, member.model, name)
+        return users.drop(VECTOR).selectExpr("*", f"({' + '.join(names)}) / {len(names)} AS prob")
 
     @property
     def mean_auc(self) -> float | None:
-        """The mean of the folds' held-out AUCs; a little optimistic, as the same users chose the rounds."""
+        """The mean of the held-out AUCs; a little optimistic, as the same users chose the rounds."""
         return fmean(self._defined_aucs) if self._defined_aucs else None
 
     @property
     def std_auc(self) -> float | None:
-        """The population deviation of the folds' held-out AUCs."""
+        """The population deviation of the held-out AUCs."""
         return pstdev(self._defined_aucs) if self._defined_aucs else None
 
     @property
     def _defined_aucs(self) -> list[float]:
-        return [trace.best_auc for trace in self.traces.values() if trace.best_auc is not None]
+        return [member.trace.best_auc for member in self.members if member.trace.best_auc is not None]
+
+
+@dataclass(frozen=True)
+class FoldModels(ModelSet):
+    """One model per fold, each ending at its best round, with the settings that they were fitted with."""
+
+    by_fold: Mapping[int, StoppedModel]
+    settings: BoostingSettings
+
+    @property
+    def members(self) -> list[StoppedModel]:
+        """The models in the order of their folds."""
+        return list(self.by_fold.values())
+
+    @property
+    def models(self) -> dict[int, GBTClassificationModel]:
+        """MLlib's models by fold."""
+        return {fold: member.model for fold, member in self.by_fold.items()}
+
+    @property
+    def traces(self) -> dict[int, AucTrace]:
+        """The held-out AUC after each round, by fold."""
+        return {fold: member.trace for fold, member in self.by_fold.items()}
+
+    @classmethod
+    def fit(cls, training: TrainingSet, folder: str | None = None) -> FoldModels:
+        """Fit the folds at the same time, each until its held-out AUC stops improving.
+
+        With a ``folder``, which must belong to this training set alone, each fold is stored there as soon as it
+        ends, and folds that an earlier call finished are not fitted again.
+        """
+        spark, settings = training.users.sparkSession, training.resolved_settings()
+
+        def fit_fold(fold: int) -> StoppedModel:
+            if folder and (stored := storage.finished(StoppedModel.load, spark, _model_path(folder, fold))):
+                return stored
+            fitted = StoppedModel.fit(labelled.without(fold), labelled.held_out(fold), settings, settings.seed + fold)
+            return fitted.save(spark, _model_path(folder, fold)) if folder else fitted
+
+        with training.cached() as labelled:
+            members = map_in_parallel(spark, fit_fold, settings.fold_numbers)
+        models = cls(spark, training.features, dict(zip(settings.fold_numbers, members, strict=True)), settings)
+        if folder:
+            models._write_manifest(folder)
+        return models
+
+    def score_out_of_fold(self, training: TrainingSet) -> DataFrame:
+        """Each labelled user's label, fold and ``prob`` from the model that did not train on them."""
+        scored = (boosting.with_probability(training.held_out(f), m, "prob") for f, m in self.models.items())
+        return stack(scored).select(USER, LABEL, FOLD, "prob")
+
+    def score_everyone(self, training: TrainingSet) -> DataFrame:
+        """``prob`` per user: out of fold for labelled users, and the mean of all fold models for the others."""
+        splits = {TRAIN: self.score_out_of_fold(training), TEST: self.score(training.unlabelled())}
+        return stack(rows.selectExpr(USER, f"'{name}' AS split", LABEL, FOLD, "prob") for name, rows in splits.items())
 
     def save(self, folder: str) -> None:
-        """Write the models in MLlib's format, and then the feature names, the settings and the traces."""
-        map_in_parallel(
-            self.spark, lambda fold: self.models[fold].write().overwrite().save(_model_path(folder, fold)), self.models
-        )
-        manifest = {
-            "features": list(self.features),
-            "settings": asdict(self.settings),
-            "traces": {fold: asdict(trace) for fold, trace in self.traces.items()},
-        }
-        storage.write_manifest(self.spark, storage.child(folder, _MANIFEST), manifest)
+        """Write the models with their traces, and then the feature names and the settings."""
+        map_in_parallel(self.spark, lambda f: self.by_fold[f].save(self.spark, _model_path(folder, f)), self.by_fold)
+        self._write_manifest(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FoldModels:
         """Open the models saved under ``folder``."""
         manifest = storage.read_manifest(spark, storage.child(folder, _MANIFEST))
-        traces = {int(fold): AucTrace(**trace) for fold, trace in manifest["traces"].items()}
-        models = map_in_parallel(spark, lambda fold: GBTClassificationModel.load(_model_path(folder, fold)), traces)
         settings = BoostingSettings(**manifest["settings"])
-        return cls(spark, dict(zip(traces, models, strict=True)), traces, manifest["features"], settings)
-
-
-def _fit_folds(training: TrainingSet, folds: Sequence[int], trees: int) -> dict[int, GBTClassificationModel]:
-    def fit(fold: int) -> GBTClassificationModel:
-        return boosting.fit_model(training.without(fold), training.settings, trees, training.settings.seed + fold)
-
-    return dict(zip(folds, map_in_parallel(training.users.sparkSession, fit, folds), strict=True))
-
-
-def _trace_held_out(
-    training: TrainingSet, models: Mapping[int, GBTClassificationModel], trees: int
-) -> dict[int, AucTrace]:
-    """The exact held-out AUC after each round, until a fold stops or its trees run out."""
-    spark, settings = training.users.sparkSession, training.settings
-    traces = {fold: AucTrace(settings.round_budget, settings.patience) for fold in models}
-    stages = [range(1, trees + 1)[done : done + _ROUNDS_PER_JOB] for done in range(0, trees, _ROUNDS_PER_JOB)]
-    scores = {fold: boosting.staged_scores(training.held_out(fold), model, stages) for fold, model in models.items()}
-    for rounds in stages:
-        running = [fold for fold, trace in traces.items() if not trace.is_finished]
-        if not running:
-            break
-        scored = map_in_parallel(spark, lambda fold: next(scores[fold]).withColumn(FOLD, F.lit(fold)), running)
-        with scratch_scope(spark):
-            aucs = {(row[FOLD], row[ROUND]): row.auc for row in roc_auc(stack(scored), [FOLD, ROUND]).collect()}
-        for fold in running:
-            traces[fold].extend(aucs.get((fold, number)) for number in rounds)
-    return traces
+        folds = settings.fold_numbers
+        members = map_in_parallel(spark, lambda fold: StoppedModel.load(spark, _model_path(folder, fold)), folds)
+        return cls(spark, manifest["features"], dict(zip(folds, members, strict=True)), settings)
+
+    def _write_manifest(self, folder: str) -> None:
+        manifest = {"features": list(self.features), "settings": asdict(self.settings)}
+        storage.write_manifest(self.spark, storage.child(folder, _MANIFEST), manifest)
 
 
 def _model_path(folder: str, fold: int) -> str:

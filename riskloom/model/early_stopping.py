@@ -1,7 +1,26 @@
 """Follow a model's held-out AUC tree by tree, and decide when to stop."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.model import boosting
+from riskloom.model.settings import BoostingSettings
+from riskloom.operators.auc import roc_auc
+from riskloom.runtime import storage
+from riskloom.runtime.workspace import materialize, scratch_scope
+from riskloom.schema import LABEL, USER
+
+ROUND = "boost_round"
+
+# Held-out users are scored for this many rounds per job, which bounds the job's rows and its plan.
+_ROUNDS_PER_JOB = 50
+
+_MANIFEST = "trace.json"
 
 
 @dataclass
@@ -32,3 +51,67 @@ class AucTrace:
             self.aucs.append(auc)
             if auc is not None and (best is None or auc > best):
                 self.best_round = len(self.aucs)
+
+
+@dataclass(frozen=True)
+class StoppedModel:
+    """A model that ends at its best round, the trace that chose that round, and where it is stored if it is."""
+
+    model: GBTClassificationModel
+    trace: AucTrace
+    location: str | None = None
+
+    @classmethod
+    def fit(cls, users: DataFrame, held_out: DataFrame, settings: BoostingSettings, seed: int) -> StoppedModel:
+        """Boost on ``users`` until the exact AUC of ``held_out`` stops improving.
+
+        MLlib can neither watch AUC nor continue a fit. So a model whose AUC was still rising is fitted again with
+        twice the trees; the earlier attempts together cost about as much as the last one. A longer fit repeats
+        the shorter one's trees, so the trace carries on from the stored margins and each tree is evaluated once.
+        """
+        spark, trees, model, watch = users.sparkSession, settings.patience, None, None
+        with scratch_scope(spark):
+            while watch is None or not watch.trace.is_finished:
+                trees = min(2 * trees, settings.round_budget)
+                shorter, model = model, boosting.fit_model(users, settings, trees, seed)
+                if shorter is None or not boosting.begins_with(spark, model, shorter):
+                    watch = _Watch(held_out, AucTrace(settings.round_budget, settings.patience))
+                watch.follow(model)
+        return cls(boosting.first_trees(spark, model, watch.trace.best_round), watch.trace)
+
+    def save(self, spark: SparkSession, folder: str) -> StoppedModel:
+        """Write the model in MLlib's format, and then the trace, which marks it as complete."""
+        self.model.write().overwrite().save(folder)
+        storage.write_manifest(spark, storage.child(folder, _MANIFEST), asdict(self.trace))
+        return replace(self, location=folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> StoppedModel:
+        """Open the model saved under ``folder``."""
+        trace = AucTrace(**storage.read_manifest(spark, storage.child(folder, _MANIFEST)))
+        return cls(GBTClassificationModel.load(folder), trace, folder)
+
+
+@dataclass
+class _Watch:
+    """Held-out users, their trace, and each one's ``margin`` after its last round."""
+
+    users: DataFrame
+    trace: AucTrace
+    margins: DataFrame | None = None
+
+    def follow(self, model: GBTClassificationModel) -> None:
+        """Extend the trace until it is finished or the model's trees run out."""
+        while not self.trace.is_finished and len(self.trace.aucs) < model.getNumTrees:
+            rounds = range(len(self.trace.aucs) + 1, model.getNumTrees + 1)[:_ROUNDS_PER_JOB]
+            steps = boosting.margin_steps(self.users, model, rounds)
+            so_far = steps.selectExpr("*", "0D AS margin") if self.margins is None else steps.join(self.margins, USER)
+            running = "reduce(steps, array(margin), (sums, step) -> array_append(sums, element_at(sums, -1) + step))"
+            staged = so_far.selectExpr(USER, LABEL, f"slice({running}, 2, {len(rounds)}) AS margins")
+            if rounds[-1] < self.trace.budget:
+                staged = materialize(staged, "margins")
+                self.margins = staged.selectExpr(USER, "element_at(margins, -1) AS margin")
+            scored = staged.selectExpr(LABEL, f"posexplode_outer(margins) AS ({ROUND}, score)")
+            with scratch_scope(self.users.sparkSession):
+                aucs = dict(roc_auc(scored, [ROUND]).select(ROUND, "auc").collect())
+            self.trace.extend(map(aucs.get, range(len(rounds))))

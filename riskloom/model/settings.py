@@ -20,6 +20,8 @@ class BoostingSettings:
         patience: training stops after this many trees without a better held-out AUC.
         folds: the number of folds, and so of models.
         seed: draws the folds and the feature samples.
+        partitions: the tasks that one fit is spread over. MLlib samples its thresholds per partition, so this affects
+            the model. With 0 it is chosen from the data and the cluster, and the stored settings hold that choice.
     """
 
     learning_rate: float = 0.01
@@ -27,11 +29,12 @@ class BoostingSettings:
     max_leaves: int = 68
     min_leaf_users: int = 25
     feature_fraction: float = 0.4
-    max_bins: int = 32
+    max_bins: int = 255
     round_budget: int = 5000
     patience: int = 200
     folds: int = recipe.FOLDS
     seed: int = recipe.MODEL_SEED
+    partitions: int = 0
 
     def __post_init__(self) -> None:
         if self.folds < 2 or self.round_budget < 1 or self.patience < 1:

@@ -24,7 +24,7 @@ _MISSING = "-2E38"
 
 # The last bits of a floating-point aggregate depend on the order of summation. They are rounded away, so that
 # no tree learns to split on them and a user's score does not depend on how the data was partitioned.
-_STEADY_VALUES = f"""CAST(transform({VALUES}, v -> CASE
+STEADY_VALUES = f"""CAST(transform({VALUES}, v -> CASE
     WHEN v IS NULL THEN {_MISSING} WHEN v = 0D THEN 0D
     ELSE greatest(least(rint(v * 1E9) / 1E9, {_LARGEST}), -{_LARGEST})
 END) AS ARRAY<FLOAT>)"""
@@ -35,7 +35,7 @@ _MANIFEST = "vectors.json"
 
 def to_vectors(packed: PackedFeatures, features: Sequence[str]) -> DataFrame:
     """The rows with a vector of the given features, in that order, in place of their packed values."""
-    return VectorTable(packed.with_values(_STEADY_VALUES)).vectors(features)
+    return VectorTable(packed.with_values(STEADY_VALUES)).vectors(features)
 
 
 def fold_column(seed: int) -> str:
@@ -58,7 +58,7 @@ class VectorTable:
         Folds are drawn from the narrow ``labels``, so the features are computed a single time.
         """
         drawn = assign_folds(labels.select(USER, LABEL), {fold_column(seed): seed for seed in seeds}, folds)
-        rows = join_blocks(packed.with_values(_STEADY_VALUES).rows, drawn.drop(LABEL))
+        rows = join_blocks(packed.with_values(STEADY_VALUES).rows, drawn.drop(LABEL))
         stored = storage.write_table(rows, folder, _TABLE, partition_by=[fold_column(seeds[0])])
         manifest = {"features": list(packed.features), "schema": stored.schema.jsonValue()}
         storage.write_manifest(stored.sparkSession, storage.child(folder, _MANIFEST), manifest)

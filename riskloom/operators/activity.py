@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.operators.aggregates import Aggregate
 from riskloom.operators.logs import DAY, with_times
-from riskloom.operators.measures import Aggregate, measure_users
+from riskloom.operators.measures import measure_users
 from riskloom.operators.reshape import aggregate, melt, stack
 from riskloom.schema import ADDRESS_COLUMNS, USER
 
@@ -20,8 +21,13 @@ def daily_counts(operations: DataFrame) -> DataFrame:
 
 def daily_activity(operations: DataFrame) -> DataFrame:
     """Each user's operations in total, on the busiest day and per active day."""
+    return summarize_days(daily_counts(operations))
+
+
+def summarize_days(days: DataFrame) -> DataFrame:
+    """:func:`daily_activity` from the result of :func:`daily_counts`."""
     return aggregate(
-        daily_counts(operations),
+        days,
         [USER],
         {
             "op_count": "sum(day_ops)",
@@ -80,7 +86,7 @@ def estimate_distinct(log: DataFrame, columns: Sequence[str] = ADDRESS_COLUMNS)
     """
     hashed = log.selectExpr(USER, *(f"if({c} IS NULL, NULL, xxhash64({c})) AS {c}" for c in columns))
     estimates = [
-        Aggregate(f"{column}_nuniq", f"theta_sketch_estimate(theta_sketch_agg({column}, {_SKETCH_BITS}))")
+        Aggregate(f"{column}_nuniq", f"theta_sketch_estimate(theta_sketch_agg({column}, {_SKETCH_BITS}))", [column])
         for column in columns
     ]
-    return measure_users(hashed, [Aggregate("log_rows", "count(1)"), *estimates])
+    return measure_users(hashed, [Aggregate("log_rows", "count(1)", []), *estimates])

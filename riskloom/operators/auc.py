@@ -33,6 +33,29 @@ def roc_auc(scored: DataFrame, group: Sequence[str], order: Sequence[str] = ("sc
     return _share_of_ordered_pairs(running_totals(tallies, group, order, ["negatives"]), group)
 
 
+def cutoff_table(scores: DataFrame) -> DataFrame:
+    """For every distinct ``prob`` as a cut-off, highest first: who is flagged at or above it, and how well.
+
+    Users without a label are counted apart. Equal scores are tallied first and the running counts are split over
+    ranges, so there may be as many cut-offs as users. A rate whose divisor is 0 is null.
+    """
+    tallies = {
+        "cutoffs": "1L",
+        "positives": f"count_if({LABEL} = 1)",
+        "negatives": f"count_if({LABEL} = 0)",
+        "test": f"count_if({LABEL} IS NULL)",
+    }
+    per_score = aggregate(scores.selectExpr("0 AS everyone", "-prob AS place", LABEL), ["everyone", "place"], tallies)
+    return running_totals(per_score, ["everyone"], ["place"], list(tallies)).selectExpr(
+        "cutoffs_before + 1 AS cutoff_rank",
+        "0 - place AS cutoff",
+        *(f"{users}_before + {users} AS flagged_{users}" for users in ("positives", "negatives", "test")),
+        "try_divide(flagged_positives, flagged_positives + flagged_negatives) AS precision",
+        "try_divide(flagged_positives, positives_total) AS recall",
+        "try_divide(flagged_negatives, negatives_total) AS false_positive_rate",
+    )
+
+
 def fold_auc(users: DataFrame, scores: Sequence[str], folds: int) -> DataFrame:
     """Screen columns as risk scores: one row for every ``score_name`` and fold, even an empty one."""
     # Doubles cannot tell neighbouring integers above 2^53 apart, so the integer itself breaks their ties.

@@ -1,4 +1,4 @@
-"""Statistics of one column within many slices of a user's rows, such as "after day 15" or "on platform P".
+"""Statistics of one column within many slices of a user's rows, such as "after day 15".
 
 One conditional aggregate per slice and statistic would put hundreds of functions into a single aggregation,
 which is too wide for whole-stage code generation. Instead, each row gets a bit mask of the slices that it is
@@ -49,7 +49,6 @@ class Breakdown:
     conditions: Sequence[str]
     statistics: Sequence[str]
     features: Sequence[str]
-    zero_if_empty: bool
 
     @property
     def mask(self) -> str:
@@ -84,8 +83,7 @@ class Breakdown:
         return f"flatten(transform({result}, slice -> array({cells})))"
 
     def _cells(self, described: str) -> list[str]:
-        cells = [f"{described}.{statistic}" for statistic in self.statistics]
-        return [f"coalesce({cell}, 0)" for cell in cells] if self.zero_if_empty else cells
+        return [f"{described}.{statistic}" for statistic in self.statistics]
 
 
 def break_down(
@@ -93,17 +91,16 @@ def break_down(
     slices: Mapping[str, str],
     statistics: Sequence[str],
     feature_name: Callable[[str, str], str],
-    zero_if_empty: bool = False,
 ) -> list[Breakdown]:
     """Declare a feature for each slice and statistic.
 
+    All statistics of a slice without rows are null; a slice whose values are all null has a count and a sum of 0.
+
     Args:
         column: the numeric column that is described; its nulls are ignored.
         slices: a SQL condition by slice name. Slices may overlap.
         statistics: any of cnt, sum, min, max, mean, std (the sample form) and med (exact).
         feature_name: gives the name for a slice name and a statistic.
-        zero_if_empty: give 0 instead of null. Otherwise all statistics of a slice without rows are null, and
-            a slice whose values are all null has a count and a sum of 0.
     """
     names = list(slices)
     batches = [names[start : start + _SLICES_PER_MASK] for start in range(0, len(names), _SLICES_PER_MASK)]
@@ -113,7 +110,6 @@ def break_down(
             [slices[name] for name in batch],
             statistics,
             [feature_name(name, statistic) for name in batch for statistic in statistics],
-            zero_if_empty,
         )
         for batch in batches
     ]
@@ -142,32 +138,31 @@ def break_down_hot_users(rows: DataFrame, breakdowns: Mapping[str, Breakdown]) -
         described = described.join(medians, cell, "left")
 
     def value(key: str, breakdown: Breakdown) -> str:
-        entry = f"if(breakdown = '{key}', struct(slice, struct({', '.join(breakdown.statistics)})), NULL)"
+        figures = ", ".join(breakdown.statistics)
+        entry = f"if(breakdown = '{key}' AND slice >= 0, struct(slice, struct({figures})), NULL)"
         return f"transform({breakdown.slices}, bit -> map_from_entries(collect_list({entry}))[bit])"
 
     return aggregate(described, [USER], {key: value(key, breakdown) for key, breakdown in breakdowns.items()})
 
 
+def median_of_runs(value: str, n: str) -> str:
+    """An aggregate over distinct values with running totals of their count ``n``: the mean of the middle ones."""
+    covers_middle = f"{n} > 0 AND {n}_before <= {n}_total div 2 AND {n}_before + {n} > ({n}_total - 1) div 2"
+    return f"avg(if({covers_middle}, double({value}), NULL))"
+
+
 def _members(rows: DataFrame, key: str, breakdown: Breakdown) -> DataFrame:
-    """One row per row and slice that it is in."""
+    """One row per row and slice that it is in; with a null slice if it is in none, so that its user stays."""
     masked = rows.selectExpr(USER, f"{breakdown.column} AS value", f"{mask_column(key)} AS mask")
-    exploded = masked.selectExpr("*", f"'{key}' AS breakdown", f"explode({breakdown.slices}) AS slice")
-    return exploded.where("bit_get(mask, slice) = 1")
+    own_slices = f"filter({breakdown.slices}, bit -> bit_get(mask, bit) = 1)"
+    return masked.selectExpr(USER, "value", f"'{key}' AS breakdown", f"explode_outer({own_slices}) AS slice")
 
 
 def _medians(rows: DataFrame, column: str, slices: Sequence[tuple[str, int]]) -> DataFrame:
-    """The median in each slice, given as its breakdown's key and its bit, from one sort of the distinct values.
-
-    Each value is counted per slice. The median averages the one or two values whose run covers a middle position.
-    """
+    """The median in each slice, given as its breakdown's key and its bit, from one sort of the distinct values."""
     counts = {f"{key}_{bit}": f"count_if(bit_get({mask_column(key)}, {bit}) = 1)" for key, bit in slices}
     per_value = aggregate(rows.where(f"{column} IS NOT NULL"), [USER, column], counts)
-
-    def median(n: str) -> str:
-        covers_middle = f"{n} > 0 AND {n}_before <= {n}_total div 2 AND {n}_before + {n} > ({n}_total - 1) div 2"
-        return f"avg(if({covers_middle}, double({column}), NULL))"
-
     runs = running_totals(per_value, [USER], [column], list(counts))
-    medians = aggregate(runs, [USER], {name: median(name) for name in counts})
+    medians = aggregate(runs, [USER], {name: median_of_runs(column, name) for name in counts})
     cells = ", ".join(f"'{key}', {bit}, {key}_{bit}" for key, bit in slices)
     return medians.selectExpr(USER, f"stack({len(slices)}, {cells}) AS (breakdown, slice, med)")

@@ -6,57 +6,22 @@ the same exact result.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from riskloom.operators.aggregates import Aggregate, DistinctCount
 from riskloom.operators.breakdown import Breakdown, break_down_hot_users, mask_column, with_masks
 from riskloom.operators.packed import VALUES, PackedFeatures
-from riskloom.operators.reshape import aggregate, join_blocks, melt
+from riskloom.operators.pivots import Pivot, pivot_users
+from riskloom.operators.reshape import aggregate, join_blocks, melt, stack
 from riskloom.operators.skew import Job, for_each_user
 from riskloom.operators.wide import column_names
 from riskloom.runtime.workspace import materialize
 from riskloom.schema import USER
 
-
-@dataclass(frozen=True)
-class _SingleFeature:
-    name: str
-
-    @property
-    def features(self) -> list[str]:
-        """The names of the features that the measure yields."""
-        return [self.name]
-
-    def columns(self, result: str) -> list[str]:
-        """SQL for each feature, given the column that holds the measure's value."""
-        return [result]
-
-    def doubles(self, result: str) -> str:
-        """SQL for all features as one array of doubles."""
-        return f"array(double({result}))"
-
-
-@dataclass(frozen=True)
-class Aggregate(_SingleFeature):
-    """A feature computed by SQL aggregates whose state has a bounded size."""
-
-    sql: str
-
-
-@dataclass(frozen=True)
-class DistinctCount(_SingleFeature):
-    """The exact number of a column's distinct non-null values."""
-
-    column: str
-
-    @property
-    def sql(self) -> str:
-        """The aggregate for users who fit a task; ``count(DISTINCT)`` would copy each row per column."""
-        return f"bigint(size(array_distinct(collect_list({self.column}))))"
-
-
-Measure = Aggregate | DistinctCount | Breakdown
+Measure = Aggregate | DistinctCount | Breakdown | Pivot
+Kind = TypeVar("Kind", bound=Measure)
 
 
 def measure_users(log: DataFrame, measures: Sequence[Measure], prepare: Job = lambda rows: rows) -> DataFrame:
@@ -94,27 +59,46 @@ def _features(measures: Sequence[Measure]) -> list[str]:
 
 def _measure(log: DataFrame, measures: Sequence[Measure], prepare: Job) -> tuple[DataFrame, dict[str, Measure]]:
     slots = {f"_m{position}": measure for position, measure in enumerate(measures)}
-    breakdowns = {slot: m for slot, m in slots.items() if isinstance(m, Breakdown)}
-    at_once = {s: m.aggregate_over(mask_column(s)) if s in breakdowns else m.sql for s, m in slots.items()}
+    breakdowns = _of_kind(slots, Breakdown)
     measured = for_each_user(
         log,
-        lambda rows: aggregate(with_masks(prepare(rows), breakdowns), [USER], at_once),
+        lambda rows: _measure_ordinary_users(with_masks(prepare(rows), breakdowns), slots),
         lambda rows: _measure_hot_users(with_masks(prepare(rows), breakdowns), slots),
     )
     return measured, slots
 
 
+def _of_kind(slots: dict[str, Measure], kind: type[Kind]) -> dict[str, Kind]:
+    return {slot: measure for slot, measure in slots.items() if isinstance(measure, kind)}
+
+
+def _measure_ordinary_users(rows: DataFrame, slots: dict[str, Measure]) -> DataFrame:
+    """Pivots group by value before they group by user, so they are an aggregation of their own behind the shuffle."""
+    pivots = _of_kind(slots, Pivot)
+    at_once = {slot: m.aggregate_over(mask_column(slot)) for slot, m in _of_kind(slots, Breakdown).items()}
+    at_once |= {slot: m.sql for slot, m in slots.items() if isinstance(m, Aggregate | DistinctCount)}
+    if not pivots:
+        return aggregate(rows, [USER], at_once)
+    if not at_once:
+        return pivot_users(rows, pivots)
+    halves = stack([aggregate(rows, [USER], at_once), pivot_users(rows, pivots)])
+    return aggregate(halves, [USER], {slot: f"any_value({slot}, true)" for slot in slots})
+
+
 def _measure_hot_users(rows: DataFrame, slots: dict[str, Measure]) -> DataFrame:
-    aggregates = {slot: m.sql for slot, m in slots.items() if isinstance(m, Aggregate)}
-    distinct = {slot: m.column for slot, m in slots.items() if isinstance(m, DistinctCount)}
-    breakdowns = {slot: m for slot, m in slots.items() if isinstance(m, Breakdown)}
+    aggregates = {slot: m.sql for slot, m in _of_kind(slots, Aggregate).items()}
+    distinct = {slot: m.column for slot, m in _of_kind(slots, DistinctCount).items()}
+    breakdowns, pivots = _of_kind(slots, Breakdown), _of_kind(slots, Pivot)
     has_medians = any("med" in breakdown.statistics for breakdown in breakdowns.values())
-    if sum(map(bool, (aggregates, distinct, breakdowns, has_medians))) > 1:
-        rows = _store_needed_columns(rows, slots)
+    if sum(map(bool, (aggregates, distinct, breakdowns, pivots, has_medians))) > 1:
+        needed = dict.fromkeys(column for slot, measure in slots.items() for column in _inputs(slot, measure))
+        rows = materialize(rows.select(USER, *needed), "hot_rows")
 
     blocks = []
     if breakdowns:
         blocks.append(break_down_hot_users(rows, breakdowns))
+    if pivots:
+        blocks.append(pivot_users(rows, pivots))
     if distinct:
         blocks.append(_count_distinct_values(rows, distinct))
     if aggregates or not blocks:
@@ -122,11 +106,17 @@ def _measure_hot_users(rows: DataFrame, slots: dict[str, Measure]) -> DataFrame:
     return join_blocks(*blocks).selectExpr(USER, *slots)
 
 
-def _store_needed_columns(rows: DataFrame, slots: dict[str, Measure]) -> DataFrame:
-    """Clean the rows once for several aggregations, leaving out the columns that no measure mentions."""
-    mentions = " ".join(m.sql if isinstance(m, Aggregate) else f"{m.column} {mask_column(s)}" for s, m in slots.items())
-    unused = [column for column in rows.columns if column != USER and column.lower() not in mentions.lower()]
-    return materialize(rows.drop(*unused), "hot_rows")
+def _inputs(slot: str, measure: Measure) -> Sequence[str]:
+    """The columns that a measure reads."""
+    match measure:
+        case Aggregate():
+            return measure.inputs
+        case DistinctCount():
+            return [measure.column]
+        case Breakdown():
+            return [measure.column, mask_column(slot)]
+        case Pivot():
+            return [measure.source, *measure.categories]
 
 
 def _count_distinct_values(rows: DataFrame, columns: dict[str, str]) -> DataFrame:

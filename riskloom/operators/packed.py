@@ -64,6 +64,16 @@ class PackedFeatures:
         joined = with_expressions(join_blocks(self.rows, *sides), {VALUES: f"concat({VALUES}, {', '.join(padded)})"})
         return PackedFeatures(joined.drop(*named), [name for block in (self, *blocks) for name in block.features])
 
+    def overwrite(self, block: PackedFeatures) -> PackedFeatures:
+        """The users of ``block``, with its values in place of the run of features that has the same names."""
+        start, count = self.features.index(block.features[0]), len(block.features)
+        if list(self.features[start : start + count]) != list(block.features):
+            raise ValueError("the block's features are not consecutive features of this table")
+        joined = self.rows.join(block.rows.selectExpr(USER, f"{VALUES} AS _block").hint("merge"), USER)
+        after = f"slice({VALUES}, {start + count + 1}, {len(self.features)})"
+        spliced = {VALUES: f"concat(slice({VALUES}, 1, {start}), _block, {after})"}
+        return PackedFeatures(with_expressions(joined, spliced).drop("_block"), self.features)
+
     def extend(self, expressions: Mapping[str, str]) -> PackedFeatures:
         """Append features that are computed from the present ones; see :meth:`value`."""
         return self.with_values(f"concat({VALUES}, {_doubles(expressions.values())})", [*self.features, *expressions])

@@ -1,44 +1,50 @@
 """Spread a user's spending and last activity over the values of the transaction categories.
 
-The values are fitted once and then fixed, so that new users get the columns that the model was trained on.
+The values are fitted once and then fixed, so that new users get the columns that the model was trained on. Rows
+are grouped by the values they have, and the resulting cells are placed by their fitted position. So the work per
+row does not depend on how many values there are, and partial aggregation takes care of busy users.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import recipe
 from riskloom.functions.categories import filled
 from riskloom.functions.quoting import literal
-from riskloom.operators.breakdown import Breakdown, break_down
+from riskloom.operators.aggregates import Aggregate
 from riskloom.operators.logs import SECONDS
-from riskloom.operators.measures import Aggregate
-from riskloom.operators.reshape import melt
+from riskloom.operators.reshape import aggregate, melt
 from riskloom.operators.wide import by_position
 from riskloom.runtime import storage
+from riskloom.runtime.measured import MeasuredTable
 from riskloom.schema import AMOUNT, CATEGORY_COLUMNS, USER
 
 Categories = Mapping[str, Sequence[str]]
 
 _MANIFEST = "pivot_categories.json"
+_VALUE = ["column_name", "category"]
+_FUNCTIONS = {"cnt": "count", "sum": "sum", "max": "max", "min": "min"}
 
 
 def fit_categories(transactions: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> Categories:
     """The sorted values of each column, "missing" included, found in one scan.
 
-    Every value becomes table columns, so more than ``spark.sql.pivotMaxValues`` of them are an error, just
+    Every value becomes table columns, so more than ``spark.sql.pivotMaxValues`` in one column are an error, just
     as they are for Spark's own ``pivot``.
     """
     most = int(transactions.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     values = {column: filled(column, recipe.MISSING_CATEGORY) for column in columns}
-    found = melt(transactions, [], values, "column_name", "category").distinct().take(most + 1)
-    if len(found) > most:
+    found = melt(transactions, [], values, *_VALUE).distinct().take(len(columns) * most + 1)
+    categories = {column: sorted(row.category for row in found if row.column_name == column) for column in columns}
+    if too_wide := [column for column in columns if len(categories[column]) > most]:
         raise ValueError(
-            f"{', '.join(columns)} hold more than {most} values, which is too many to pivot; "
+            f"{', '.join(too_wide)}: more than {most} values, which is too many to pivot; "
             "raise spark.sql.pivotMaxValues if a table that wide is intended"
         )
-    return {column: sorted(row.category for row in found if row.column_name == column) for column in columns}
+    return categories
 
 
 def save_categories(spark: SparkSession, categories: Categories, folder: str) -> None:
@@ -55,30 +61,49 @@ def load_categories(spark: SparkSession, folder: str) -> Categories:
 class Pivot:
     """Statistics of ``source`` for each known value of some category columns. Empty cells are 0.
 
-    ``cells`` gives the name of each statistic's cell.
+    ``cells`` gives the name of each statistic's cell. As a measure, its value is the array of all cells.
     """
 
     categories: Categories
     source: str
     cells: Mapping[str, str]
 
-    def measures(self) -> list[Breakdown]:
-        """The features, to be computed alongside any other measures."""
-        slices = {
-            _prefix(column, value): f"{column} = {literal(value)}"
-            for column, values in self.categories.items()
-            for value in values
-        }
-        return break_down(
-            self.source, slices, list(self.cells), lambda prefix, name: prefix + self.cells[name], zero_if_empty=True
-        )
+    @property
+    def values(self) -> list[tuple[str, str]]:
+        """Each column and value, in the order of their cells."""
+        return [(column, value) for column, values in self.categories.items() for value in values]
+
+    @property
+    def features(self) -> list[str]:
+        """The names of the cells."""
+        return [_prefix(*value) + cell for value in self.values for cell in self.cells.values()]
+
+    def columns(self, result: str) -> list[str]:
+        """SQL for each feature, given the column that holds the array."""
+        return [f"{result}[{position}]" for position in range(len(self.features))]
+
+    def doubles(self, result: str) -> str:
+        """SQL for all features as one array of doubles."""
+        return f"CAST({result} AS ARRAY<DOUBLE>)"
+
+    def placed(self, position: str) -> str:
+        """An aggregate for the array, over a user's used values: their cells in order, with zeros between them."""
+        cells = ", ".join(f"coalesce({self.source}_{statistic}, 0)" for statistic in self.cells)
+        entry = f"if({position} IS NULL, NULL, struct({position} AS at, array({cells}) AS cells))"
+
+        def zeros(before: str, after: str) -> str:
+            return f"array_repeat(0L, {len(self.cells)} * ({before} - coalesce({after}.at, -1) - 1))"
+
+        each = f"transform(used, (value, i) -> concat({zeros('value.at', 'get(used, i - 1)')}, value.cells))"
+        whole = f"concat(flatten({each}), {zeros(str(len(self.values)), 'try_element_at(used, -1)')})"
+        return f"transform(array(sort_array(collect_list({entry}))), used -> {whole})[0]"
 
     def unseen_measures(self) -> list[Aggregate]:
         """Per column, how many rows hold a value that has no cells."""
         measures = []
         for column, values in self.categories.items():
             is_known = f"{column} IN ({', '.join(map(literal, values))})" if values else "false"
-            measures.append(Aggregate(_unseen_feature(column), f"count_if(NOT {is_known})"))
+            measures.append(Aggregate(_unseen_feature(column), f"count_if(NOT {is_known})", [column]))
         return measures
 
     def to_rows(self, block: DataFrame) -> DataFrame:
@@ -101,6 +126,26 @@ class Pivot:
         )
 
 
+def pivot_users(rows: DataFrame, pivots: Mapping[str, Pivot]) -> DataFrame:
+    """One row per user of some filled transactions, with each pivot's array under its name."""
+    columns = {column: column for pivot in pivots.values() for column in pivot.categories}
+    statistics = {f"{p.source}_{name}": f"{_FUNCTIONS[name]}({p.source})" for p in pivots.values() for name in p.cells}
+    uses = melt(rows, [USER, *dict.fromkeys(pivot.source for pivot in pivots.values())], columns, *_VALUE)
+    return place_cells(aggregate(uses, [USER, *_VALUE], statistics), pivots)
+
+
+def place_cells(cells: DataFrame, pivots: Mapping[str, Pivot]) -> DataFrame:
+    """The same from one row per user, ``column_name`` and ``category``, with columns named ``SOURCE_STATISTIC``."""
+    places: dict[tuple[str, str], dict] = {}
+    for name, pivot in pivots.items():
+        for position, value in enumerate(pivot.values):
+            places.setdefault(value, dict(zip(_VALUE, value, strict=True)))[name] = position
+    columns = pa.schema(dict.fromkeys(_VALUE, pa.string()) | dict.fromkeys(pivots, pa.int32()))
+    positions = MeasuredTable.from_arrow(cells.sparkSession, pa.Table.from_pylist(list(places.values()), columns))
+    placed = cells.join(positions.join_side(), _VALUE, "left")
+    return aggregate(placed, [USER], {name: pivot.placed(name) for name, pivot in pivots.items()})
+
+
 def amount_pivot(categories: Categories) -> Pivot:
     """Count, sum, maximum and minimum of the amounts under each value."""
     cells = {"cnt": "amount_count", "sum": "amount_sum", "max": "amount_max", "min": "amount_min"}

@@ -11,7 +11,7 @@ from riskloom.functions import numbers
 from riskloom.functions.categories import cross_key, ordinal
 from riskloom.functions.quoting import identifier, literal
 from riskloom.operators.reshape import stack, with_expressions
-from riskloom.schema import LABEL, ORDINAL_COLUMNS, USER
+from riskloom.schema import LABEL, ORDINAL_COLUMNS, USER, InputError
 
 ColumnPairs = Mapping[str, tuple[str, str]]
 
@@ -42,6 +42,14 @@ def decode_ordinals(profiles: DataFrame) -> DataFrame:
     return with_expressions(profiles, {column: decoded(column) for column in ORDINAL_COLUMNS})
 
 
+def require_decodable_ordinals(profiles: DataFrame) -> None:
+    """Raise an error that names every ordinal column with a value that is neither a band nor missing."""
+    missing = literal(recipe.MISSING_PROFILE_VALUE)
+    counts = profiles.selectExpr(*(f"count_if({c} != {missing} AND {decoded(c)} IS NULL)" for c in ORDINAL_COLUMNS))
+    if broken := [f"{column} ({n:,})" for column, n in zip(ORDINAL_COLUMNS, counts.first(), strict=True) if n]:
+        raise InputError(f"profiles hold ordinals that cannot be decoded: {', '.join(broken)}")
+
+
 def null_non_finite(profiles: DataFrame) -> DataFrame:
     """Replace NaN and infinity by null in every floating-point column."""
     columns = [f.name for f in profiles.schema if isinstance(f.dataType, DoubleType | FloatType)]

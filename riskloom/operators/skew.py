@@ -21,31 +21,32 @@ Job = Callable[[DataFrame], DataFrame]
 _SIGHTINGS_AT_LIMIT = 100
 
 
-class UserSet:
-    """Some users, fixed once, by which logs are divided.
+class KeySet:
+    """The distinct values of a one-column table, such as some users, fixed once, by which tables are divided.
 
     A few are named in a filter, which reaches the file scan. More are stored as a measured table and joined.
     """
 
-    def __init__(self, users: DataFrame):
-        most_listed = limits.LISTED_USERS.of(users.sparkSession)
-        self._listed = [row[USER] for row in users.take(most_listed + 1)]
-        self._table = MeasuredTable.materialize(users, "users") if len(self._listed) > most_listed else None
+    def __init__(self, keys: DataFrame):
+        most_listed = limits.LISTED_USERS.of(keys.sparkSession)
+        (self._column,) = keys.columns
+        self._listed = [key for (key,) in keys.take(most_listed + 1)]
+        self._table = MeasuredTable.materialize(keys, "keys") if len(self._listed) > most_listed else None
 
     def __bool__(self) -> bool:
         return bool(self._listed)
 
-    def own_rows(self, log: DataFrame) -> DataFrame:
-        """The rows of these users."""
+    def own_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of these keys."""
         if self._table:
-            return log.join(self._table.join_side(), USER, "left_semi")
-        return log.where(F.col(USER).isin(self._listed))
+            return rows.join(self._table.join_side(), self._column, "left_semi")
+        return rows.where(F.col(self._column).isin(self._listed))
 
-    def other_rows(self, log: DataFrame) -> DataFrame:
+    def other_rows(self, rows: DataFrame) -> DataFrame:
         """All remaining rows."""
         if self._table:
-            return log.join(self._table.join_side(), USER, "left_anti")
-        return log.where(~F.col(USER).isin(self._listed) | F.isnull(USER))
+            return rows.join(self._table.join_side(), self._column, "left_anti")
+        return rows.where(~F.col(self._column).isin(self._listed) | F.isnull(self._column))
 
 
 def split_hot_users(log: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -57,7 +58,7 @@ def split_hot_users(log: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     limit = limits.GROUP_ROWS.of(log.sparkSession)
     rate = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = log.select(USER).sample(fraction=rate, seed=0).groupBy(USER).count()
-    hot = UserSet(sightings.where(f"count > {limit * rate} AND {USER} IS NOT NULL").select(USER))
+    hot = KeySet(sightings.where(f"count > {limit * rate} AND {USER} IS NOT NULL").select(USER))
     return (hot.other_rows(log), hot.own_rows(log)) if hot else (log, None)
 
 

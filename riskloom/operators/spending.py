@@ -4,11 +4,14 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from riskloom import recipe
 from riskloom.functions.quoting import literal
+from riskloom.operators.aggregates import Aggregate, DistinctCount
 from riskloom.operators.breakdown import Breakdown, break_down
 from riskloom.operators.logs import DAY, DAYS_PER_WEEK, HOUR, SECONDS, WEEKDAY
-from riskloom.operators.measures import Aggregate, DistinctCount, Measure
+from riskloom.operators.measures import Measure
 from riskloom.schema import ADDRESS_COLUMNS, AMOUNT, CATEGORY_COLUMNS
 
+COUNTED_COLUMNS = (DAY, *CATEGORY_COLUMNS, *ADDRESS_COLUMNS)
+
 # The rank of an estimated median is off by at most one part in this many.
 _MEDIAN_ACCURACY = 1000
 
@@ -24,18 +27,34 @@ def amount_statistics() -> list[Measure]:
         f" ELSE skewness({AMOUNT}) * sqrt({n} * ({n} - 1D)) / ({n} - 2) END"
     )
     return [
-        Aggregate("user_amount_min", f"min({AMOUNT})"),
-        Aggregate("user_amount_max", f"max({AMOUNT})"),
-        Aggregate("user_amount_mean", f"try_divide(sum({AMOUNT}), {n})"),
-        Aggregate("user_amount_std", f"sqrt(var_samp({AMOUNT}))"),
+        Aggregate("user_amount_min", f"min({AMOUNT})", [AMOUNT]),
+        Aggregate("user_amount_max", f"max({AMOUNT})", [AMOUNT]),
+        Aggregate("user_amount_mean", f"try_divide(sum({AMOUNT}), {n})", [AMOUNT]),
+        Aggregate("user_amount_std", f"sqrt(var_samp({AMOUNT}))", [AMOUNT]),
         *break_down(AMOUNT, {"all": "true"}, ["med"], lambda *_: "user_amount_median"),
-        Aggregate("user_amount_skew", skew),
-        Aggregate("user_amount_var", f"var_samp({AMOUNT})"),
-        Aggregate("user_amount_sum", f"coalesce(sum({AMOUNT}), 0)"),
-        Aggregate("user_amount_cnt", n),
+        Aggregate("user_amount_skew", skew, [AMOUNT]),
+        Aggregate("user_amount_var", f"var_samp({AMOUNT})", [AMOUNT]),
+        Aggregate("user_amount_sum", f"coalesce(sum({AMOUNT}), 0)", [AMOUNT]),
+        Aggregate("user_amount_cnt", n, [AMOUNT]),
     ]
 
 
+def from_moments(n: str, total: str, least: str, greatest: str, squares: str, cubes: str) -> dict[str, str]:
+    """SQL for those statistics but the median, given the sums of the squared and cubed distances from the mean."""
+    variance = f"CASE WHEN {n} < 2 THEN NULL WHEN {least} = {greatest} THEN 0 ELSE {squares} / ({n} - 1) END"
+    skew = f"try_divide({cubes}, pow({squares}, 1.5)) * {n} * sqrt({n} - 1) / ({n} - 2)"
+    return {
+        "min": least,
+        "max": greatest,
+        "mean": f"try_divide(double({total}), {n})",
+        "std": f"sqrt({variance})",
+        "skew": f"CASE WHEN {n} < 3 THEN NULL WHEN {least} = {greatest} THEN 0 ELSE {skew} END",
+        "var": variance,
+        "sum": f"coalesce({total}, 0)",
+        "cnt": n,
+    }
+
+
 def after_days(cutoffs: Iterable[int] = recipe.DAY_CUTOFFS) -> dict[str, str]:
     """Slices of the transactions later than each day; "15d" means after day 15, not the last 15 days."""
     return {f"{day}d": f"{DAY} > {day}" for day in cutoffs}
@@ -51,6 +70,11 @@ def weekdays() -> dict[str, str]:
     return {f"{day}w": f"{WEEKDAY} = {day}" for day in range(DAYS_PER_WEEK)}
 
 
+def all_slices() -> dict[str, str]:
+    """The sixteen slices of the recipe."""
+    return after_days() | after_hours() | weekdays()
+
+
 def slice_statistics(
     slices: Mapping[str, str], statistics: Sequence[str] = ("mean", "std", "max", "min", "sum", "med", "cnt")
 ) -> list[Breakdown]:
@@ -63,20 +87,18 @@ def slice_statistics(
 
 
 def estimated_medians(slices: Mapping[str, str]) -> list[Aggregate]:
-    """The overall median amount and that of each slice, from quantile sketches of bounded size."""
+    """The overall median amount and that of each slice of time, from quantile sketches of bounded size."""
     conditions = {"user_amount_median": "true"} | {f"user_amount_med_{s}": c for s, c in slices.items()}
-    return [
-        Aggregate(name, f"percentile_approx(if({where}, double({AMOUNT}), NULL), 0.5, {_MEDIAN_ACCURACY})")
-        for name, where in conditions.items()
-    ]
+    estimate = f"percentile_approx(if({{}}, double({AMOUNT}), NULL), 0.5, {_MEDIAN_ACCURACY})"
+    return [Aggregate(name, estimate.format(test), [AMOUNT, DAY, HOUR, WEEKDAY]) for name, test in conditions.items()]
 
 
 def value_counts(columns: Iterable[str] = (AMOUNT, *CATEGORY_COLUMNS, *ADDRESS_COLUMNS)) -> list[Aggregate]:
     """How many transactions have a value in each column."""
-    return [Aggregate(f"user_{column}_count", f"count({column})") for column in columns]
+    return [Aggregate(f"user_{column}_count", f"count({column})", [column]) for column in columns]
 
 
-def distinct_counts(columns: Iterable[str] = (DAY, *CATEGORY_COLUMNS, *ADDRESS_COLUMNS)) -> list[Measure]:
+def distinct_counts(columns: Iterable[str] = COUNTED_COLUMNS) -> list[DistinctCount]:
     """How many different values each column takes."""
     return [DistinctCount(f"user_trans_{column}_nuniq", column) for column in columns]
 
@@ -85,16 +107,17 @@ def null_statistics(column: str = "ip") -> list[Aggregate]:
     """The number and the share of transactions without a value in ``column``."""
     nulls = f"count_if({column} IS NULL)"
     return [
-        Aggregate(f"user_trans_{column}_null_cnt", nulls),
-        Aggregate(f"user_trans_{column}_null_ratio", f"{nulls} / count(1)"),
+        Aggregate(f"user_trans_{column}_null_cnt", nulls, [column]),
+        Aggregate(f"user_trans_{column}_null_ratio", f"{nulls} / count(1)", [column]),
     ]
 
 
 def first_day_of(column: str = "type1", value: str = recipe.WATCHED_TYPE) -> Aggregate:
     """The first day on which ``column`` held ``value``; null if it never did."""
-    return Aggregate(f"user_{column}_{value}_min_day", f"min(if({column} = {literal(value)}, {DAY}, NULL))")
+    first_day = f"min(if({column} = {literal(value)}, {DAY}, NULL))"
+    return Aggregate(f"user_{column}_{value}_min_day", first_day, [column, DAY])
 
 
 def last_time() -> Aggregate:
     """The elapsed seconds of the latest transaction."""
-    return Aggregate("user_max_time", f"max({SECONDS})")
+    return Aggregate("user_max_time", f"max({SECONDS})", [SECONDS])

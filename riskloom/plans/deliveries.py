@@ -9,12 +9,13 @@ from riskloom import schema
 from riskloom.operators import logs, spending
 from riskloom.operators.measures import combine_per_user, pick
 from riskloom.operators.reshape import aggregate, stack, with_expressions
+from riskloom.operators.skew import KeySet
 from riskloom.runtime import storage
-from riskloom.runtime.parallel import in_parallel
-from riskloom.runtime.workspace import materialize, scratch_scope
+from riskloom.runtime.workspace import scratch_scope
 from riskloom.schema import AMOUNT, USER
 from riskloom.sources.delivered_lines import ACCEPTED, POSITION, REJECTIONS, accepted, parse_lines, rejected
 from riskloom.sources.keyed_table import AppendTable, KeyedTable
+from riskloom.sources.line_ledger import LineLedger
 
 
 @dataclass(frozen=True)
@@ -28,27 +29,21 @@ class IngestedLines:
 def ingest(lines: DataFrame, output_dir: str) -> IngestedLines:
     """Add delivered lines to the tables ``transactions`` and ``quarantine``.
 
-    Each table only takes positions that it does not hold yet. So a file may be delivered again, in part or
-    whole, and a stopped run may simply be repeated.
+    A ledger says which positions are stored already, so a file may be delivered again, in part or whole, without
+    the tables being read. The transactions are written last and commit the step, so a stopped run may be repeated.
     """
     spark = lines.sparkSession
     with scratch_scope(spark):
         text_if_rejected = {"line": f"if(status = '{ACCEPTED}', NULL, line)"}
-        parsed = materialize(with_expressions(parse_lines(lines), text_if_rejected), "lines")
-        tables = in_parallel(
-            spark,
-            lambda: _append_new_lines(accepted(parsed), storage.child(output_dir, "transactions")),
-            lambda: _append_new_lines(rejected(parsed), storage.child(output_dir, "quarantine")),
-        )
-    return IngestedLines(*tables)
-
-
-def _append_new_lines(rows: DataFrame, path: str) -> DataFrame:
-    spark, columns = rows.sparkSession, rows.schema
-    if storage.exists(spark, path):
-        rows = rows.join(spark.read.schema(columns).parquet(path), POSITION, "left_anti")
-    rows.write.parquet(path, mode="append")
-    return spark.read.schema(columns).parquet(path)
+        parsed = with_expressions(parse_lines(lines), text_if_rejected)
+        transactions = AppendTable(spark, storage.child(output_dir, "transactions"), accepted(parsed).schema)
+        quarantine = AppendTable(spark, storage.child(output_dir, "quarantine"), rejected(parsed).schema)
+        step = max(transactions.steps(), default=0) + 1
+        fresh = LineLedger(spark, storage.child(output_dir, "ingested_lines")).claim(parsed, step)
+        if fresh is not None:
+            quarantine.append(rejected(fresh), step)
+            transactions.append(accepted(fresh), step)
+    return IngestedLines(transactions.read(), quarantine.read())
 
 
 def audit(lines: DataFrame) -> DataFrame:
@@ -61,7 +56,7 @@ def audit(lines: DataFrame) -> DataFrame:
             "redelivered_lines": "sum(copies - 1)",
             "accepted": f"count_if(status = '{ACCEPTED}')",
             **{f"bad_{reason}": f"count_if(status = '{reason}')" for reason in REJECTIONS},
-            "amount_sum": f"coalesce(sum(if(status = '{ACCEPTED}', {AMOUNT}, NULL)), 0)",
+            "amount_sum": f"coalesce(sum(if(status = '{ACCEPTED}', CAST({AMOUNT} AS DECIMAL(38, 0)), NULL)), 0)",
         },
     )
 
@@ -90,8 +85,7 @@ class SpendingStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        positions = StructType([schema.DELIVERED_LINES[column] for column in POSITION])
-        self._ledger = AppendTable(spark, storage.child(folder, "merged_lines"), positions)
+        self._ledger = LineLedger(spark, storage.child(folder, "merged_lines"))
         self._users = KeyedTable(spark, storage.child(folder, "users"), StructType.fromDDL(_STORED_COLUMNS), [USER])
 
     def initialize(self, transactions: DataFrame) -> None:
@@ -107,13 +101,10 @@ class SpendingStore:
             raise FileNotFoundError(f"{self._users.folder} holds no feature table to merge into")
         step = previous + 1
         with scratch_scope(lines.sparkSession):
-            unseen = accepted(parse_lines(lines)).join(self._ledger.read(up_to=previous), POSITION, "left_anti")
-            fresh = materialize(unseen.select(*POSITION, USER, AMOUNT, schema.TIME), "new_lines")
-            if fresh.isEmpty():
+            fresh = self._ledger.claim(accepted(parse_lines(lines)).select(*POSITION, USER, AMOUNT, schema.TIME), step)
+            if fresh is None:
                 return
-            self._ledger.append(fresh.select(*POSITION), step)
-            delivered = _mergeable_features(fresh)
-            known = self._users.read().join(delivered.select(USER), USER, "left_semi")
+            known, delivered = self._users.rows_of(KeySet(fresh.select(USER).distinct())), _mergeable_features(fresh)
             steps = {"first_step": f"coalesce(min(first_step), {step})", "last_step": f"{step}L"}
             self._users.upsert(aggregate(stack([known, delivered]), [USER], _MERGES | steps), step)
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.model.cross_validation import FoldModels, TrainingSet
+from riskloom.model import explanations
+from riskloom.model.ensemble import Ensemble, seed_list
 from riskloom.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskloom.model.vectors import VectorTable, to_vectors
 from riskloom.operators.reshape import with_expressions
@@ -27,14 +29,13 @@ class RiskModel:
     """The fitted features and the fold models that take them."""
 
     fit: FeatureFit
-    models: FoldModels
+    models: Ensemble
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> RiskModel:
         """Open the latest model that :func:`train` finished under ``model_dir``."""
-        version = storage.read_manifest(spark, storage.child(model_dir, _POINTER))["version"]
-        folder = storage.child(model_dir, version)
-        return cls(*in_parallel(spark, lambda: FeatureFit.load(spark, folder), lambda: FoldModels.load(spark, folder)))
+        folder = current_version(spark, model_dir)
+        return cls(*in_parallel(spark, lambda: FeatureFit.load(spark, folder), lambda: Ensemble.load(spark, folder)))
 
     def score(self, users: Cohort) -> DataFrame:
         """Each user's ``prob``, and whether they have rows in each log. Users never affect one another."""
@@ -47,15 +48,24 @@ class RiskModel:
         return self.models.score(to_vectors(flagged, self.models.features)).select(USER, *presence, "prob")
 
 
+def current_version(spark: SparkSession, model_dir: str) -> str:
+    """The folder of the latest model that :func:`train` finished under ``model_dir``."""
+    return storage.child(model_dir, storage.read_manifest(spark, storage.child(model_dir, _POINTER))["version"])
+
+
 def train(
-    spark: SparkSession, input_dir: str, model_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS
-) -> FoldModels:
-    """Fit features and models on the four train tables, and store them under ``model_dir``.
+    spark: SparkSession,
+    input_dir: str,
+    model_dir: str,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+    seeds: Sequence[int] | None = None,
+) -> Ensemble:
+    """Fit the features and each seed's fold models on the four train tables, and store them under ``model_dir``.
 
     Each training writes a folder of its own and switches to it last, so that scoring never sees the features
     of one training with the models of another.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs, seeds = Inputs(spark, input_dir), seed_list(settings, seeds)
     version = f"model-{uuid.uuid4().hex}"
     folder = storage.child(model_dir, version)
     with scratch_scope(spark):
@@ -63,11 +73,10 @@ def train(
         labels = inputs.table("train_label")
         vectors, _ = in_parallel(
             spark,
-            lambda: VectorTable.write(packed, labels, [settings.seed], settings.folds, scratch_folder(spark)),
+            lambda: VectorTable.write(packed, labels, seeds, settings.folds, scratch_folder(spark)),
             lambda: fit.save(spark, folder),
         )
-        models = FoldModels.fit(TrainingSet.of(vectors, settings))
-        models.save(folder)
+        models = Ensemble.fit(vectors, settings, seeds, folder)
     storage.write_manifest(spark, storage.child(model_dir, _POINTER), {"version": version})
     return models
 
@@ -77,3 +86,11 @@ def score(spark: SparkSession, model_dir: str, input_dir: str, output_dir: str)
     users = Cohort.new_users(Inputs(spark, input_dir))
     with scratch_scope(spark):
         return storage.write_table(RiskModel.load(spark, model_dir).score(users), output_dir, "scores")
+
+
+def explain(spark: SparkSession, model_dir: str, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the table ``explanations``: how far each feature moved each test user's score under a stored model."""
+    model = RiskModel.load(spark, model_dir)
+    with scratch_scope(spark):
+        packed, _ = build_features(Cohort.new_users(Inputs(spark, input_dir)), model.fit)
+        return storage.write_table(explanations.explain(model.models, packed), output_dir, "explanations")

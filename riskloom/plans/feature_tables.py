@@ -6,13 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.history import feature_history
 from riskloom.operators.packed import VALUES, PackedFeatures
 from riskloom.operators.reshape import stack
-from riskloom.plans.cohort import Cohort
+from riskloom.plans.cohort import Cohort, operation_log, transaction_log
 from riskloom.plans.features import TARGET_ENCODINGS, build_features
 from riskloom.runtime.storage import write_table
 from riskloom.runtime.workspace import scratch_scope
-from riskloom.schema import LABEL, SPLITS, TEST, TRAIN, USER
+from riskloom.schema import LABEL, LOG_TABLES, SPLITS, TEST, TRAIN, USER
 from riskloom.sources.tables import Inputs
 
 
@@ -24,6 +25,15 @@ def write_feature_table(spark: SparkSession, input_dir: str, output_dir: str) ->
         return write_table(packed.to_table().drop(LABEL), output_dir, "features")
 
 
+def write_feature_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the table ``feature_history``: each user's spending and activity as of the end of every active day."""
+    inputs = Inputs(spark, input_dir)
+    inputs.tables(*LOG_TABLES)
+    with scratch_scope(spark):
+        history = feature_history(operation_log(inputs), transaction_log(inputs))
+        return write_table(history, output_dir, "feature_history")
+
+
 @dataclass(frozen=True)
 class ModelInput:
     """The written train and test tables. Their features are the same; only ``train`` has a label."""

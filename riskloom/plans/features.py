@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from riskloom import recipe
 from riskloom.functions.quoting import identifier
-from riskloom.operators import pivots, profiles, spending
+from riskloom.operators import pivots, profiles, spending, tallies
 from riskloom.operators.activity import daily_activity
 from riskloom.operators.dictionaries import Dictionaries, free_text_sentinels, nominal_sentinels
 from riskloom.operators.embeddings import Embeddings
@@ -83,9 +83,9 @@ def transaction_measures(categories: pivots.Categories) -> list[Measure]:
         *spending.amount_statistics(),
         *spending.distinct_counts(),
         *spending.null_statistics(),
-        *spending.slice_statistics(spending.after_days() | spending.after_hours() | spending.weekdays()),
-        *pivots.amount_pivot(categories).measures(),
-        *pivots.last_time_pivot(categories).measures(),
+        *spending.slice_statistics(spending.all_slices()),
+        pivots.amount_pivot(categories),
+        pivots.last_time_pivot(categories),
         spending.first_day_of(),
         spending.last_time(),
     ]
@@ -130,16 +130,36 @@ def build_features(
         users.profiles.sparkSession,
         lambda: _stored(*profile_block(users.profiles, fit.dictionaries)),
         lambda: _stored(*transaction_block(users.transactions, fit.categories)),
-        lambda: _stored(daily_activity(users.operations), None),
+        lambda: _stored(daily_activity(users.operations)),
         lambda: _stored(*embedding_block(users.operations, fit.embeddings)),
         lambda: _stored(*target_block(users.profiles, fit.target_means)) if target_encodings else (None, None),
     )
     joined = profile.attach(*filter(None, [amounts, activity, habits, rates]))
+    return _with_activity_ratios(joined), FeatureFit(dictionaries, categories, embeddings, means)
+
+
+def features_from_tallies(users: DataFrame, counted: DataFrame, fit: FeatureFit) -> PackedFeatures:
+    """The features of :func:`build_features`, in another order, from raw profiles and the tallies of their logs."""
+    both_pivots = [pivots.amount_pivot(fit.categories), pivots.last_time_pivot(fit.categories)]
+    (profile, _), *blocks = in_parallel(
+        users.sparkSession,
+        lambda: _stored(*profile_block(users, fit.dictionaries)),
+        lambda: _stored(*target_block(users, fit.target_means)),
+        lambda: _stored(tallies.amount_features(counted)),
+        lambda: _stored(tallies.value_features(counted)),
+        lambda: _stored(tallies.pivot_features(counted, both_pivots)),
+        lambda: _stored(tallies.daily_activity(counted)),
+        lambda: _stored(fit.embeddings.embed(tallies.token_counts(counted)).drop("unseen_tokens")),
+    )
+    return _with_activity_ratios(profile.attach(*(block for block, _ in blocks)))
+
+
+def _with_activity_ratios(joined: PackedFeatures) -> PackedFeatures:
     sides = {name: tuple(map(joined.value, pair)) for name, pair in recipe.ACTIVITY_RATIOS.items()}
-    return joined.extend(profiles.ratios(sides)), FeatureFit(dictionaries, categories, embeddings, means)
+    return joined.extend(profiles.ratios(sides))
 
 
-def _stored(block: DataFrame | PackedFeatures, fitted: object) -> tuple[PackedFeatures, object]:
+def _stored(block: DataFrame | PackedFeatures, fitted: object = None) -> tuple[PackedFeatures, object]:
     """Pack a block and compute it now, so that the join of all blocks starts from a short lineage."""
     packed = block if isinstance(block, PackedFeatures) else PackedFeatures.of(block).only_finite()
     return PackedFeatures(materialize(packed.rows, "block"), packed.features), fitted

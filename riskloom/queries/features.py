@@ -8,8 +8,8 @@ from riskloom.operators.folds import FOLD, assign_folds
 from riskloom.operators.measures import combine_per_user, measure_users, pick
 from riskloom.operators.packed import PackedFeatures
 from riskloom.operators.reshape import join_blocks, named, stack
-from riskloom.plans import cohort
-from riskloom.plans.feature_tables import ModelInput, write_feature_table
+from riskloom.plans import cohort, drift
+from riskloom.plans.feature_tables import ModelInput, write_feature_history, write_feature_table
 from riskloom.runtime.workspace import new_folder
 from riskloom.schema import AMOUNT, LABEL, LOG_TABLES, NUMERIC_COLUMNS, USER
 from riskloom.sources.tables import Inputs
@@ -53,6 +53,18 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelInput.write(spark, data_dir, new_folder(spark, "model-input")).describe_features()
 
 
+def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's spending and activity features as they stood at the end of every active day."""
+    return write_feature_history(spark, data_dir, new_folder(spark, "history"))
+
+
+def unseen_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the values and tokens of the train tables, and report from them what is new in the test tables."""
+    inputs, fit_dir = Inputs(spark, data_dir), new_folder(spark, "known-values")
+    drift.store_known_values(cohort.Cohort.training(inputs), fit_dir)
+    return drift.report_unseen_values(spark, fit_dir, cohort.Cohort.new_users(inputs))
+
+
 def fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of each numeric profile column as a risk score, in each model fold."""
     users = assign_folds(cohort.labelled_users(Inputs(spark, data_dir)), {FOLD: recipe.MODEL_SEED})

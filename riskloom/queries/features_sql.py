@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from riskloom.queries.shared_sql import CLEANED_INPUTS, dealt_fold, each, quotient
 from riskloom.queries.transactions_sql import DISTINCT_COLUMNS, DISTINCT_COUNTS
-from riskloom.schema import NUMERIC_COLUMNS
+from riskloom.schema import CATEGORY_COLUMNS, NOMINAL_COLUMNS, NUMERIC_COLUMNS, OPERATION_COLUMNS
 
 _USER_ACTIVITY = f"""{CLEANED_INPUTS},
 user_activity AS (
@@ -59,3 +59,68 @@ DISTINCT_COUNT_AUC_SUMMARY = f"""
 SELECT score_name, count(auc)::INT AS folds, avg(auc) AS mean_auc, stddev_pop(auc) AS std_auc
 FROM ({_fold_aucs(f"({DISTINCT_COUNTS})", [f"user_trans_{column}_nuniq" for column in DISTINCT_COLUMNS])})
 GROUP BY score_name"""
+
+_COUNTED = ("days_diff", *CATEGORY_COLUMNS, "ip", "ip_3")
+
+FEATURES_BY_DAY = f"""{CLEANED_INPUTS},
+active_days AS (
+    SELECT user_id, days_diff AS day FROM transactions UNION SELECT user_id, days_diff FROM operations
+),
+paid_so_far AS (
+    SELECT *, amount - avg(amount) OVER (PARTITION BY user_id, day) AS gap
+    FROM active_days JOIN filled_transactions USING (user_id) WHERE days_diff <= day
+),
+spending AS (
+    SELECT user_id, day, min(amount) AS user_amount_min, max(amount) AS user_amount_max,
+        avg(amount) AS user_amount_mean, stddev_samp(amount) AS user_amount_std,
+        median(amount::DOUBLE) AS user_amount_median,
+        CASE WHEN count(amount) < 3 THEN NULL WHEN min(amount) = max(amount) THEN 0
+            ELSE sqrt(count(amount) * (count(amount) - 1)) / (count(amount) - 2) * avg(gap ** 3) / avg(gap ** 2) ** 1.5
+        END AS user_amount_skew,
+        var_samp(amount) AS user_amount_var, coalesce(sum(amount), 0)::DECIMAL(38, 0) AS user_amount_sum,
+        count(amount) AS user_amount_cnt, {each("count(DISTINCT @) AS user_trans_@_nuniq", _COUNTED)},
+        count(*) - count(ip) AS user_trans_ip_null_cnt, 1 - count(ip) / count(*) AS user_trans_ip_null_ratio,
+        max(elapsed_seconds) AS user_max_time
+    FROM paid_so_far GROUP BY user_id, day
+),
+activity AS (
+    SELECT user_id, day, sum(ops)::BIGINT AS op_count, max(ops) AS click_day_max, avg(ops) AS click_day_count
+    FROM active_days JOIN (SELECT user_id, days_diff, count(op_type) AS ops FROM operations GROUP BY ALL)
+    USING (user_id) WHERE days_diff <= day GROUP BY user_id, day
+)
+SELECT user_id, day AS days_diff, * EXCLUDE (user_id, day) FROM spending FULL JOIN activity USING (user_id, day)"""
+
+
+def _value_uses(profiles: str, split: str) -> str:
+    def values(source: str, value: str, table: str, columns: tuple[str, ...]) -> str:
+        uses = f"SELECT '{source}' AS source, '@' AS column_name, user_id, {value} AS value FROM {table}"
+        return each(uses, columns, " UNION ALL ")
+
+    tokens = r"unnest(list_append(regexp_extract_all(lower(coalesce(@, 'nan')), '[\pL\pN_]{2,}'), NULL))"
+    return " UNION ALL ".join(
+        [
+            values("profile", r"coalesce(@, '\N')", profiles, NOMINAL_COLUMNS),
+            values("profile", "coalesce(@, '-1')", profiles, ("signup_channel", "device_model")),
+            values("category", "coalesce(@, '-999')", f"{split}_trans", CATEGORY_COLUMNS),
+            values("token", tokens, f"{split}_op", OPERATION_COLUMNS),
+        ]
+    )
+
+
+UNSEEN_VALUES = f"""
+WITH fitted AS (
+    SELECT DISTINCT column_name, value, true AS known
+    FROM ({_value_uses("train_label LEFT JOIN train_base USING (user_id)", "train")})
+),
+batch AS (
+    SELECT *, value IS NOT NULL AND known IS NULL AS unseen
+    FROM ({_value_uses("test_base", "test")}) LEFT JOIN fitted USING (column_name, value)
+),
+shares AS (
+    SELECT column_name, count(*) FILTER (unseen) / count(value) AS unseen_share,
+        count(DISTINCT user_id) FILTER (unseen) / count(DISTINCT user_id) AS unseen_user_share
+    FROM batch GROUP BY column_name
+)
+SELECT source, column_name, value, unseen, count(*) AS occurrences, count(DISTINCT user_id) AS users,
+    unseen_share, unseen_user_share
+FROM batch JOIN shares USING (column_name) WHERE value IS NOT NULL GROUP BY ALL"""

@@ -91,7 +91,7 @@ FILE_AUDIT = f"""WITH {JUDGED_LINES}
 SELECT file_name, sum(copies)::BIGINT AS received_lines, sum(copies - 1)::BIGINT AS redelivered_lines,
     count(*) FILTER (status = 'accepted') AS accepted,
     {each("count(*) FILTER (status = '@') AS bad_@", ("shape", "user", "amount", "time"))},
-    coalesce(sum(amount) FILTER (status = 'accepted'), 0)::BIGINT AS amount_sum
+    coalesce(sum(amount) FILTER (status = 'accepted'), 0)::DECIMAL(38, 0) AS amount_sum
 FROM judged_lines GROUP BY file_name"""
 
 MERGED_SPENDING = f"""{CLEANED_INPUTS}, {JUDGED_LINES}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.model.settings import QUICK_SETTINGS, BoostingSettings
+from riskloom.model.settings import DEFAULT_SETTINGS, BoostingSettings
 from riskloom.operators.target_encoding import TargetMeans, profile_categories
 from riskloom.plans import cohort, deployment
 from riskloom.runtime.parallel import in_parallel
@@ -44,7 +44,7 @@ def stream_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.start_target_encoding(spark, fit_dir, data_dir, new_folder(spark, "stream")).result()
 
 
-def stream_risk_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS) -> DataFrame:
+def stream_risk_scoring(spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train and store a model, and keep the test users' scores current with it as their rows arrive.
 
     ``batch_prob`` is the same model's score over the complete tables, which the stream must agree with.

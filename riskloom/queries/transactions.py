@@ -68,7 +68,7 @@ def amount_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each user's amounts per category value as a wide block, and return its cells as rows."""
     log = _log(spark, data_dir)
     pivot = pivots.amount_pivot(pivots.fit_categories(log))
-    block = measure_users(log, pivot.measures(), logs.clean_transactions)
+    block = measure_users(log, [pivot], logs.clean_transactions)
     return pivot.to_rows(write_table(block, new_folder(spark, "pivot"), "amount_pivot"))
 
 
@@ -76,7 +76,7 @@ def last_time_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write when each user last used each kind and sub-kind as a wide block, and return its cells as rows."""
     log = _log(spark, data_dir)
     pivot = pivots.last_time_pivot(pivots.fit_categories(log, recipe.LAST_TIME_COLUMNS))
-    block = measure_users(log, pivot.measures(), logs.fill_and_time)
+    block = measure_users(log, [pivot], logs.fill_and_time)
     return pivot.to_rows(write_table(block, new_folder(spark, "pivot"), "last_time_pivot"))
 
 
@@ -86,7 +86,7 @@ def pivot_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "pivot")
     pivots.save_categories(spark, pivots.fit_categories(train), folder)
     pivot = pivots.amount_pivot(pivots.load_categories(spark, folder))
-    block = measure_users(test, [*pivot.measures(), *pivot.unseen_measures()], logs.fill_categories)
+    block = measure_users(test, [pivot, *pivot.unseen_measures()], logs.fill_categories)
     return pivot.to_rows(write_table(block, folder, "amount_pivot"))
 
 

@@ -26,7 +26,7 @@ GROUP_ROWS = Limit("spark.riskloom.groupRows", 100_000)
 # The largest lookup table that is broadcast, in uncompressed bytes; larger ones are joined by a shuffle.
 BROADCAST_BYTES = Limit("spark.riskloom.broadcastBytes", 32 * 1024 * 1024)
 
-# The most users that are named in a filter; a longer list is stored as a table and joined.
+# The most users or files that are named in a filter; a longer list is stored as a table and joined.
 LISTED_USERS = Limit("spark.riskloom.listedUsers", 1_000)
 
 # The largest vocabulary that is decomposed in one pass; larger ones are solved by iteration.

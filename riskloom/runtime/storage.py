@@ -2,12 +2,14 @@
 
 import json
 import posixpath
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
+Stage = TypeVar("Stage")
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` under ``folder``, which may be a URI."""
@@ -32,12 +34,18 @@ def complete_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(markers) or ())
 
 
-def content_stamp(spark: SparkSession, path: str) -> list[int]:
-    """File count, bytes and modification time: enough to notice that a table was replaced or added to."""
-    file_system, location = hadoop_path(spark, path)
-    summary = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return [summary.getFileCount(), summary.getLength(), modified]
+def content_stamp(spark: SparkSession, paths: Sequence[str]) -> list[int | None]:
+    """Changes whenever a file under ``paths`` comes, goes or is written: a hash of every name, length and time."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return list(files.selectExpr("count(1)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
+
+def finished(load: Callable[[SparkSession, str], Stage], spark: SparkSession, path: str) -> Stage | None:
+    """What ``load`` finds at ``path``, if an earlier run got as far as its manifest."""
+    try:
+        return load(spark, path)
+    except FileNotFoundError:
+        return None
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

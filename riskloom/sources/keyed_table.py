@@ -13,15 +13,18 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.ranking import number_small_groups
 from riskloom.operators.reshape import stack
+from riskloom.operators.skew import KeySet
 from riskloom.runtime import storage
+from riskloom.runtime.workspace import materialize, scratch_scope
 
+_PARTITION = "step="
 _FULL = "full"
 _CHANGES = "changes"
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by one folder per step. Repeating a step replaces that step's rows."""
+    """A table that grows by one partition per step. Repeating a step replaces that step's rows."""
 
     spark: SparkSession
     folder: str
@@ -29,13 +32,16 @@ class AppendTable:
 
     def append(self, rows: DataFrame, step: int) -> DataFrame:
         """Store the rows of a step and return them as stored."""
-        return storage.write_table(rows, self.folder, f"{step:012d}")
+        return storage.write_table(rows, self.folder, f"{_PARTITION}{step:012d}")
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The rows of all finished steps, or of those numbered at most ``up_to``."""
-        steps = storage.complete_tables(self.spark, self.folder)
-        paths = [storage.child(self.folder, name) for name in steps if up_to is None or int(name) <= up_to]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def steps(self) -> list[int]:
+        """The numbers of the finished steps, in order."""
+        return [int(name.removeprefix(_PARTITION)) for name in storage.complete_tables(self.spark, self.folder)]
+
+    def read(self) -> DataFrame:
+        """The rows of all finished steps."""
+        finished = storage.complete_tables(self.spark, self.folder)
+        return self.spark.read.schema(self.schema).parquet(*(storage.child(self.folder, name) for name in finished))
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,8 @@ class KeyedTable:
     """A table with one current row per key.
 
     A step writes only the rows that it changes. Every ``compact_every`` steps the whole table is written
-    instead, so a reader combines one full version with a bounded number of small ones.
+    instead, so a reader combines one full version with a bounded number of small ones. Versions are ranged and
+    sorted by key, so Parquet's statistics let a reader of a few keys skip the rest.
     """
 
     spark: SparkSession
@@ -68,14 +75,25 @@ class KeyedTable:
         """Replace or add the rows of ``changes``. If the step has finished before, do nothing and say so."""
         if self.is_repeat(step):
             return False
-        current = self._current_versions()
-        if 0 < len(current) < self.compact_every:
-            storage.write_table(changes, self.folder, f"{step:012d}-{_CHANGES}")
-        else:
-            everything = self._latest([changes, *map(self._scan, reversed(current))])
-            storage.write_table(everything, self.folder, f"{step:012d}-{_FULL}")
+        self.put(changes, step)
         return True
 
+    def put(self, changes: DataFrame, step: int) -> None:
+        """Write ``step`` as the steps before it with ``changes`` applied, in place of any earlier attempt at it."""
+        current = self._current_versions(before=step)
+        kind = _CHANGES if 0 < len(current) < self.compact_every else _FULL
+        with scratch_scope(self.spark):
+            if current and kind == _FULL:
+                # Ranging samples its input first, and a stream's changes must only be computed once.
+                everything = self._latest([materialize(changes, "changes"), *map(self._scan, reversed(current))])
+                changes = everything.repartitionByRange(*self.keys)
+            storage.write_table(changes.sortWithinPartitions(*self.keys), self.folder, f"{step:012d}-{kind}")
+
+    def rows_of(self, keys: KeySet, before: int | None = None) -> DataFrame:
+        """The rows whose first key column is in ``keys``: the current ones, or those of the steps ``before`` one."""
+        scans = [self._scan(version) for version in reversed(self._current_versions(before))] or [self._scan()]
+        return self._latest(list(map(keys.own_rows, scans)))
+
     def read(self) -> DataFrame:
         """The current rows."""
         current = self._current_versions()
@@ -90,8 +108,9 @@ class KeyedTable:
         versions = storage.complete_tables(self.spark, self.folder)
         return [storage.child(self.folder, name) for name in versions[: _last_full(versions)]]
 
-    def _current_versions(self) -> list[str]:
-        versions = storage.complete_tables(self.spark, self.folder)
+    def _current_versions(self, before: int | None = None) -> list[str]:
+        finished = storage.complete_tables(self.spark, self.folder)
+        versions = [name for name in finished if before is None or int(name.partition("-")[0]) < before]
         return versions[_last_full(versions) :]
 
     def _scan(self, *versions: str) -> DataFrame:

@@ -6,7 +6,7 @@ from riskloom.operators.activity import daily_counts, set_sizes
 from riskloom.operators.logs import DAY
 from riskloom.operators.reshape import aggregate, stack, with_expressions
 from riskloom.schema import SPLITS, USER
-from riskloom.streaming.base import CATCH_UP, Pace, StreamJob, first_occurrences, keep_current, read_stream
+from riskloom.streaming.base import CATCH_UP, Pace, StreamJob, keep_current, read_stream, stateful_session, thin_out
 
 
 def start_daily_activity(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamJob:
@@ -15,8 +15,9 @@ def start_daily_activity(spark: SparkSession, input_dir: str, output_dir: str, p
     The busiest day and the number of active days are derived when the table is read, so a late row rewrites
     one count and not all of the user's days.
     """
-    operations = stack(read_stream(spark, input_dir, f"{split}_op", pace) for split in SPLITS)
-    counts = keep_current(daily_counts(operations).where(f"{DAY} IS NOT NULL"), [USER, DAY], output_dir, pace)
+    session = stateful_session(spark)
+    days = daily_counts(stack(read_stream(session, input_dir, f"{split}_op", pace) for split in SPLITS))
+    counts = keep_current(spark, days.where(f"{DAY} IS NOT NULL"), [USER, DAY], output_dir, pace)
     per_user = {
         "click_day_max": f"max(day_ops) OVER (PARTITION BY {USER})",
         "active_days": f"count(1) OVER (PARTITION BY {USER})",
@@ -31,12 +32,12 @@ def start_address_overlap(spark: SparkSession, input_dir: str, output_dir: str,
     sizes that only ever grow, and the others follow from them. So the state has a row per entry, and no task
     holds a user's whole set.
     """
-    entries = stack(
-        read_stream(spark, input_dir, f"{split}_{log}", pace).selectExpr(
-            USER, "ip", f"explode(array('{log}', 'union')) AS address_set"
-        )
+    session = stateful_session(spark)
+    sightings = stack(
+        read_stream(session, input_dir, f"{split}_{log}", pace).selectExpr(USER, "ip", f"'{log}' AS log")
         for split in SPLITS
         for log in ("op", "trans")
     )
+    entries = thin_out(sightings).selectExpr(USER, "ip", "explode(array(log, 'union')) AS address_set")
     sizes = set_sizes(*(f"count(if(address_set = '{name}', ip, NULL))" for name in ("op", "trans", "union")))
-    return keep_current(aggregate(first_occurrences(entries), [USER], sizes), [USER], output_dir, pace)
+    return keep_current(spark, aggregate(entries.dropDuplicates(), [USER], sizes), [USER], output_dir, pace)

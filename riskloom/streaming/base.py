@@ -79,16 +79,14 @@ def read_stream(spark: SparkSession, input_dir: str, table: str, pace: Pace) ->
     return reader.schema(SCHEMAS[table]).parquet(pattern)
 
 
-def first_occurrences(stream: DataFrame, by_digest: bool = False) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
+def thin_out(stream: DataFrame) -> DataFrame:
+    """Drop the repeats within each input task.
 
-    A streaming ``dropDuplicates`` sends all copies of a row to one task without combining them first. So each
-    input task drops its own repeats beforehand, which keeps a flood of identical rows off that task.
-
-    With ``by_digest``, the state holds each row's SHA-256 and not the row, which for wide rows is far smaller.
+    A streaming ``dropDuplicates`` sends all copies of a row to one task without combining them first. Thinning
+    beforehand keeps a flood of identical rows off that task.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def distinct(piece: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
             table = pa.Table.from_batches(piece)
             return table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches(10_000)
@@ -103,33 +101,37 @@ def first_occurrences(stream: DataFrame, by_digest: bool = False) -> DataFrame:
         if piece:
             yield from distinct(piece)
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if not by_digest:
-        return thinned.dropDuplicates()
-    digested = thinned.selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS _digest")
+    return stream.mapInArrow(without_repeats, stream.schema)
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive. The state holds a SHA-256 per row, not the row."""
+    digested = thin_out(stream).selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS _digest")
     return digested.dropDuplicates(["_digest"]).drop("_digest")
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
-    """Start a query, or resume it from the checkpoint under ``output_dir``."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session for one stateful stream: the caller's settings, which stay as they are, over our defaults."""
     defaults = dict(_STATE_SETTINGS)
     if workspace.is_local(spark):
         # Every partition is a store of its own, and a stream cannot merge them as a batch job would.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        return writer.trigger(**trigger).start(checkpointLocation=storage.child(output_dir, "checkpoint"))
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def keep_current(aggregation: DataFrame, keys: Sequence[str], output_dir: str, pace: Pace) -> StreamJob:
-    """Mirror a streaming aggregation in a table. A micro-batch writes only the keys that it changed."""
-    spark = aggregation.sparkSession
+    session = spark.newSession()
+    for name, value in (defaults | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
+    """Start a query, or resume it from the checkpoint under ``output_dir``."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=storage.child(output_dir, "checkpoint"))
+
+
+def keep_current(
+    spark: SparkSession, aggregation: DataFrame, keys: Sequence[str], output_dir: str, pace: Pace
+) -> StreamJob:
+    """Mirror a streaming aggregation in a table that ``spark`` reads. A micro-batch writes only the changed keys."""
     table = KeyedTable(spark, storage.child(output_dir, "table"), aggregation.schema, keys)
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
@@ -138,4 +140,4 @@ def keep_current(aggregation: DataFrame, keys: Sequence[str], output_dir: str, p
             changes.write.format("noop").mode("append").save()
 
     writer = aggregation.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(start(spark, writer, output_dir, pace), table.read)
+    return StreamJob(start(writer, output_dir, pace), table.read)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom import schema
+from riskloom.model.vectors import to_vectors
+from riskloom.operators import tallies
 from riskloom.operators.logs import SOURCE, stack_sources
-from riskloom.operators.reshape import aggregate, join_blocks
-from riskloom.operators.skew import UserSet
+from riskloom.operators.reshape import join_blocks
+from riskloom.operators.skew import KeySet
 from riskloom.operators.target_encoding import TargetMeans
-from riskloom.plans.cohort import Cohort
 from riskloom.plans.deployment import RiskModel
-from riskloom.plans.features import TARGET_ENCODINGS, target_block
+from riskloom.plans.features import TARGET_ENCODINGS, features_from_tallies, target_block
 from riskloom.runtime import storage
 from riskloom.runtime.workspace import materialize, scratch_scope
 from riskloom.schema import USER
@@ -37,7 +38,7 @@ def start_target_encoding(
         table.append(encoded, batch_id)
 
     writer = read_stream(spark, input_dir, "test_base", pace).writeStream.foreachBatch(encode)
-    return StreamJob(start(spark, writer, output_dir, pace), table.read)
+    return StreamJob(start(writer, output_dir, pace), table.read)
 
 
 def start_risk_scoring(
@@ -49,50 +50,50 @@ def start_risk_scoring(
     scorer = _Scorer(
         model,
         inputs.table("test_base"),
-        AppendTable(spark, storage.child(output_dir, "history"), events.schema),
+        KeyedTable(spark, storage.child(output_dir, "tallies"), StructType.fromDDL(tallies.SCHEMA), tallies.KEYS),
         KeyedTable(spark, storage.child(output_dir, "table"), StructType.fromDDL(_SCORE_COLUMNS), [USER]),
     )
     if scorer.scores.last_step() is None and not any(has_files(inputs, f"test_{log}") for log in _LOGS):
-        scorer.score_everyone(step=0)
-    return StreamJob(start(spark, events.writeStream.foreachBatch(scorer.take), output_dir, pace), scorer.scores.read)
+        with scratch_scope(spark):
+            scorer.rescore(scorer.profiles, scorer.counted.read(), step=0)
+    return StreamJob(start(events.writeStream.foreachBatch(scorer.take), output_dir, pace), scorer.scores.read)
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Rescores users from their profile and all their rows so far.
+    """Rescores users from their profile and the tallies of all their rows so far.
 
-    Exact medians and distinct counts need a user's history, and a very busy user's would not fit one entry of
-    a state store. So history is a table, and the batch operators recompute the features of the users in hand.
-    Its files are sorted by user, so that for a small micro-batch Parquet's statistics skip most of them.
+    No raw row is kept. A very busy user's tallies would not fit one entry of a state store, so they are a keyed
+    table, of which a micro-batch reads the users in hand and rewrites the tallies that it changes.
     """
 
     model: RiskModel
     profiles: DataFrame
-    history: AppendTable
+    counted: KeyedTable
     scores: KeyedTable
 
     def take(self, events: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch and rescore the users in it. The first step scores all users, rows or none."""
+        """Tally a micro-batch and rescore the users in it. The first step scores all users, rows or none.
+
+        The scores are written last and commit the step; until then a replay starts from the same tallies.
+        """
         step = batch_id + 1
         if self.scores.is_repeat(step):
             return
-        arrived = self.history.append(events.sortWithinPartitions(USER), step)
-        if self.scores.last_step() is None:
-            self.score_everyone(step)
-            return
-        with scratch_scope(self.profiles.sparkSession):
-            active = UserSet(arrived.select(USER).distinct())
-            their_history = materialize(active.own_rows(self.history.read()), "active_history")
-            self.scores.upsert(self._score(active.own_rows(self.profiles), their_history), step)
-
-    def score_everyone(self, step: int) -> None:
-        """Give every profile a score."""
         with scratch_scope(self.profiles.sparkSession):
-            self.scores.upsert(self._score(self.profiles, self.history.read()), step)
-
-    def _score(self, profiles: DataFrame, events: DataFrame) -> DataFrame:
-        operations = events.where(f"{SOURCE} = 'op'").select(*schema.OPERATIONS.names)
-        transactions = events.where(f"{SOURCE} = 'trans'").select(*schema.TRANSACTIONS.names)
-        scored = self.model.score(Cohort.unlabelled(profiles, operations, transactions))
-        counts = aggregate(events, [USER], {f"{log}_rows": f"count_if({SOURCE} = '{log}')" for log in _LOGS})
-        return join_blocks(scored, counts).fillna(0, counts.columns[1:]).select(*self.scores.schema.names)
+            operations = events.where(f"{SOURCE} = 'op'").select(*schema.OPERATIONS.names)
+            transactions = events.where(f"{SOURCE} = 'trans'").select(*schema.TRANSACTIONS.names)
+            arrived = materialize(tallies.tally(operations, transactions), "arrived")
+            active = KeySet(arrived.select(USER).distinct())
+            merged = materialize(tallies.update(self.counted.rows_of(active, before=step), arrived), "tallies")
+            self.counted.put(merged.where("changed").drop("changed"), step)
+            is_first = self.scores.last_step() is None
+            self.rescore(self.profiles if is_first else active.own_rows(self.profiles), merged, step)
+
+    def rescore(self, profiles: DataFrame, counted: DataFrame, step: int) -> None:
+        """Store the scores of these profiles as ``step``."""
+        models = self.model.models
+        scored = models.score(to_vectors(features_from_tallies(profiles, counted, self.model.fit), models.features))
+        counts = tallies.row_counts(counted)
+        current = join_blocks(scored, counts).fillna(0, counts.columns[1:])
+        self.scores.upsert(current.select(*self.scores.schema.names), step)

@@ -7,7 +7,8 @@ from riskloom.operators.measures import combine_per_user, pick
 from riskloom.operators.reshape import aggregate, melt
 from riskloom.runtime import storage
 from riskloom.schema import AMOUNT, CATEGORY_COLUMNS, TEST, TRAIN, USER
-from riskloom.streaming.base import CATCH_UP, Pace, StreamJob, first_occurrences, keep_current, read_stream, start
+from riskloom.streaming import base
+from riskloom.streaming.base import CATCH_UP, Pace, StreamJob, keep_current, read_stream
 
 _RUNNING_STATISTICS = (
     "user_amount_cnt",
@@ -23,8 +24,9 @@ _RUNNING_STATISTICS = (
 
 def clean_transaction_stream(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
     """Both logs as one stream: train repeats dropped, categories filled and time columns added."""
-    train = first_occurrences(read_stream(spark, input_dir, "train_trans", pace), by_digest=True)
-    stacked = logs.stack_sources({TRAIN: train, TEST: read_stream(spark, input_dir, "test_trans", pace)})
+    session = base.stateful_session(spark)
+    train = base.first_occurrences(read_stream(session, input_dir, "train_trans", pace))
+    stacked = logs.stack_sources({TRAIN: train, TEST: read_stream(session, input_dir, "test_trans", pace)})
     return logs.fill_and_time(stacked.select(logs.SOURCE, *train.columns))
 
 
@@ -32,15 +34,15 @@ def start_cleaning(spark: SparkSession, input_dir: str, output_dir: str, pace: P
     """Append every cleaned transaction to a table, exactly once."""
     cleaned = clean_transaction_stream(spark, input_dir, pace)
     path = storage.child(output_dir, "table")
-    query = start(spark, cleaned.writeStream.format("parquet").option("path", path), output_dir, pace)
+    query = base.start(cleaned.writeStream.format("parquet").option("path", path), output_dir, pace)
     return StreamJob(query, lambda: spark.read.schema(cleaned.schema).parquet(path))
 
 
 def start_amount_statistics(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamJob:
     """Keep each user's running spending statistics current, by the same definitions as the batch features."""
     measures = [*spending.amount_statistics(), *spending.null_statistics(), spending.last_time()]
-    cleaned = clean_transaction_stream(spark, input_dir, pace)
-    return keep_current(combine_per_user(cleaned, pick(measures, *_RUNNING_STATISTICS)), [USER], output_dir, pace)
+    running = combine_per_user(clean_transaction_stream(spark, input_dir, pace), pick(measures, *_RUNNING_STATISTICS))
+    return keep_current(spark, running, [USER], output_dir, pace)
 
 
 def start_category_features(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamJob:
@@ -53,4 +55,4 @@ def start_category_features(spark: SparkSession, input_dir: str, output_dir: str
         "timestamp_max": f"coalesce(max({logs.SECONDS}), 0)",
     }
     keys = [USER, "column_name", "category"]
-    return keep_current(aggregate(uses, keys, cells), keys, output_dir, pace)
+    return keep_current(spark, aggregate(uses, keys, cells), keys, output_dir, pace)

@@ -13,6 +13,7 @@ TEST_USERS = len(awkward.UNLABELLED) + 1
     [
         (["validate"], "offending_rows"),
         (["prepare"], "population"),
+        (["history"], "feature_history"),
         (["ingest"], "quarantine"),
         (["merge", "--initialize"], "users/*1-changes"),
         (["stream", "--table", "cleaning"], "table"),
@@ -25,10 +26,13 @@ def test_a_job_writes_its_table(spark, awkward_dir, tmp_path, arguments, table):
 
 def test_train_and_then_score(spark, awkward_dir, tmp_path):
     model = str(tmp_path / "model")
-    assert cli.main(["train", awkward_dir, model, "--round-budget", "1", "--folds", "2"]) == 0
+    assert cli.main(["train", awkward_dir, model, "--round-budget", "1", "--folds", "2", "--seeds", "1", "2"]) == 0
     for job, table in (("score", "scores"), ("stream-scores", "table/*")):
         assert cli.main([job, awkward_dir, str(tmp_path / job), "--model", model]) == 0
         assert spark.read.parquet(str(tmp_path / job / table)).count() == TEST_USERS
+    for job, table in (("explain", "explanations"), ("unseen", "unseen_values")):
+        assert cli.main([job, awkward_dir, str(tmp_path / job), "--model", model]) == 0
+        assert not spark.read.parquet(str(tmp_path / job / table)).isEmpty()
 
 
 def test_bad_input_is_reported_without_a_traceback(spark, awkward_dir, tmp_path, capsys):

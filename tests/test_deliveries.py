@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.plans import cohort, deliveries
 from riskloom.queries import preparation_sql
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.keyed_table import AppendTable, KeyedTable
 from riskloom.sources.tables import Inputs
 from tests import awkward
 from tests.support import assert_same_rows, by_user, run_sql
@@ -36,6 +36,42 @@ def test_redelivered_lines_are_stored_once(lines, awkward_dir, tmp_path):
     assert (newcomer.amount, newcomer.platform, newcomer.remark) == (-7, None, 'a "b", c\\')
 
 
+def test_later_deliveries_do_not_read_the_stored_lines(lines, tmp_path):
+    def delivery(number):
+        return lines.selectExpr(f"'day_{number}.csv' AS file_name", "line_no + 60 AS line_no", "line")
+
+    one_file = lines.where("line_no = 3").first().file_name
+    lines = lines.where(f"file_name = '{one_file}' AND line_no > 1")
+    for number in range(4):
+        deliveries.ingest(delivery(number).union(delivery(0)), tmp_path)
+        newest = lines.sparkSession.read.parquet(str(tmp_path / "transactions" / f"step={number + 1:012d}"))
+        assert {row.file_name for row in newest.collect()} == {f"day_{number}.csv"}
+        for stored in [*tmp_path.glob("transactions/*/*.parquet"), *tmp_path.glob("quarantine/*/*.parquet")]:
+            stored.write_text("made unreadable for the test")
+
+
+def test_an_ingest_that_stopped_before_its_transactions_is_done_again(lines, awkward_dir, tmp_path, monkeypatch):
+    append = AppendTable.append
+
+    def stop_at_transactions(table, rows, step):
+        if table.folder.endswith("transactions"):
+            raise KeyboardInterrupt
+        return append(table, rows, step)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(AppendTable, "append", stop_at_transactions)
+        deliveries.ingest(lines, tmp_path)
+    stored = deliveries.ingest(lines, tmp_path)
+    assert_same_rows(stored.transactions, run_sql(preparation_sql.ACCEPTED_LINES, awkward_dir))
+    assert stored.quarantine.count() == len(awkward.LINES[5:])
+
+
+def test_the_control_total_is_exact_beyond_64_bits(spark):
+    line = f"u,{'9' * 18},,,,,,,,,{awkward.GOOD_TIME}"
+    lines = spark.range(2, 22).selectExpr("'big.csv' AS file_name", "id AS line_no", f"'{line}' AS line")
+    assert deliveries.audit(lines).first().amount_sum == 20 * (10**18 - 1)
+
+
 def test_merging_the_same_files_again_changes_nothing(store, lines, awkward_dir):
     assert {row["merge_action"] for row in by_user(store.read()).values()} == {"unchanged"}
     for _ in range(2):

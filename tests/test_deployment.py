@@ -1,12 +1,19 @@
 """Scoring from a stored model, in batch and on a stream."""
 
+import shutil
+from urllib.parse import urlparse
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
+from riskloom.model import reports
 from riskloom.model.settings import QUICK_SETTINGS
 from riskloom.plans import deployment
-from riskloom.schema import InputError
+from riskloom.queries import trials
+from riskloom.schema import NUMERIC_COLUMNS, InputError
 from riskloom.streaming.scoring import start_risk_scoring
 from tests.support import assert_same_rows, by_user, forget_last_commit, input_table, run_sql, write_inputs
 
@@ -38,6 +45,44 @@ def batch_scores(spark, model_dir, new_users, tmp_path_factory):
     return deployment.score(spark, model_dir, data_dir, tmp_path_factory.mktemp("scores"))
 
 
+@pytest.fixture
+def reuse_stored_model(model_dir, monkeypatch):
+    """Spares the queries a training each."""
+
+    def copy_model(spark, input_dir, folder, settings):
+        shutil.copytree(model_dir, urlparse(folder).path, dirs_exist_ok=True)
+
+    monkeypatch.setattr(deployment, "train", copy_model)
+
+
+@pytest.mark.usefixtures("reuse_stored_model")
+def test_the_batch_and_the_stream_query_give_the_scores_of_the_stored_model(spark, sample_dir, batch_scores):
+    expected = batch_scores.where("user_id != 'stranger'")
+    assert_same_rows(trials.saved_model_scoring(spark, sample_dir), expected)
+    streamed = trials.stream_risk_scoring(spark, sample_dir).select("user_id", "prob", "batch_prob")
+    assert_same_rows(streamed, expected.selectExpr("user_id", "prob", "prob AS batch_prob"))
+
+
+@pytest.mark.usefixtures("reuse_stored_model")
+def test_contributions_add_up_to_the_mean_log_odds(spark, sample_dir, model_dir, new_users):
+    rows = trials.score_explanations(spark, sample_dir).toPandas()
+    assert not rows.duplicated(["user_id", "feature"]).any() and (rows.contribution != 0).all()
+    probabilities = rows.groupby("user_id").first().filter(like="prob_")
+    assert probabilities.shape == (len(new_users["test_base"]) - 1, 5)
+    log_odds = np.log(probabilities / (1 - probabilities)).mean(axis=1)
+    np.testing.assert_allclose(rows.groupby("user_id").contribution.sum(), log_odds, rtol=0, atol=1e-9)
+
+    base = rows[rows.feature == "(base)"]
+    assert (len(base), base.contribution.nunique(), base.feature_value.count()) == (len(probabilities), 1, 0)
+    used = {name for name, gain in reports.ranked_features(deployment.RiskModel.load(spark, model_dir).models) if gain}
+    assert set(rows.feature) - {"(base)"} <= used
+    profiles = new_users["test_base"].to_pandas().set_index("user_id")
+    given = rows[rows.feature.isin(NUMERIC_COLUMNS)]
+    np.testing.assert_array_equal(given.feature_value, [profiles.at[key] for key in zip(given.user_id, given.feature)])
+    failures = rows[rows.feature.str.contains("product7_fail")].groupby("user_id").contribution.sum()
+    assert len(given) and failures.rank().corr(profiles.product7_fail_cnt.rank()) > 0.3
+
+
 def test_every_new_user_gets_a_sensible_score(batch_scores, new_users):
     scores = batch_scores.toPandas().merge(new_users["test_base"].to_pandas(), how="outer", validate="1:1")
     assert len(scores) == len(new_users["test_base"]) and scores.prob.between(0, 1).all()
@@ -77,6 +122,9 @@ def test_streamed_scores_match_batch_scores_across_restarts(spark, model_dir, ne
     write_inputs(input_dir, {"test_op": operations[40:], "test_trans": transactions[20:]})
     catch_up()
     forget_last_commit(output_dir)
+    catch_up()
+    for taken_in in [*input_dir.glob("test_op.parquet/*"), *input_dir.glob("test_trans.parquet/*")]:
+        pq.write_table(pq.read_table(taken_in)[:0], taken_in)
     write_inputs(input_dir, {"test_op": operations[:40], "test_trans": transactions[:20]})
     streamed = catch_up()
 
@@ -86,3 +134,5 @@ def test_streamed_scores_match_batch_scores_across_restarts(spark, model_dir, ne
         assert all(row[column] == rows.get(user, 0) for user, row in by_user(streamed).items())
     (changes,) = (output_dir / "table").glob("*2-changes")
     assert 0 < spark.read.parquet(str(changes)).count() <= 60
+    (tallies,) = (output_dir / "tallies").glob("*2-changes")
+    assert 0 < spark.read.parquet(str(tallies)).count() <= 60 * 9

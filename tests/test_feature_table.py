@@ -6,11 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.operators import wide
+from riskloom.operators import tallies, wide
 from riskloom.operators.packed import PackedFeatures
+from riskloom.plans.cohort import Cohort
 from riskloom.plans.feature_tables import ModelInput, write_feature_table
-from riskloom.plans.features import TARGET_ENCODINGS
+from riskloom.plans.features import TARGET_ENCODINGS, build_features, features_from_tallies
 from riskloom.queries import features, features_sql, operations_sql, preparation_sql, profiles_sql, transactions_sql
+from riskloom.runtime.workspace import materialize
+from riskloom.sources.tables import Inputs
 from tests import awkward
 from tests.dense_svd import assert_embedded
 from tests.support import by_user, input_table, run_sql, write_inputs
@@ -113,11 +116,12 @@ def test_model_input_adds_target_encodings_and_splits_by_label(model_input, awkw
     assert_cells(train | test, expected)
 
 
-def test_users_are_described_from_the_written_tables(model_input, awkward_dir):
+def test_users_are_described_from_the_written_tables(spark, model_input, awkward_dir, monkeypatch):
+    monkeypatch.setattr(ModelInput, "write", lambda *_: model_input)
     pivots = (transactions_sql.AMOUNTS_BY_CATEGORY, transactions_sql.LAST_TIMES_BY_CATEGORY)
     amounts, times = (len(run_sql(f"SELECT DISTINCT column_name, category FROM ({s})", awkward_dir)) for s in pivots)
     written = by_user(model_input.train) | by_user(model_input.test)
-    described = by_user(model_input.describe_users())
+    described = by_user(features.model_input_tables(spark, awkward_dir))
     assert described.keys() == written.keys()
     for user, row in described.items():
         assert row["split"] == ("train" if user in awkward.LABELLED else "test")
@@ -127,8 +131,9 @@ def test_users_are_described_from_the_written_tables(model_input, awkward_dir):
         assert all(row[name] == written[user][name] for name in TARGET_ENCODINGS)
 
 
-def test_catalog_lists_every_feature_of_both_splits(model_input):
-    catalog = {(row.split, row.feature): row[2:] for row in model_input.describe_features().collect()}
+def test_catalog_lists_every_feature_of_both_splits(spark, model_input, awkward_dir, monkeypatch):
+    monkeypatch.setattr(ModelInput, "write", lambda *_: model_input)
+    catalog = {(row.split, row.feature): row[2:] for row in features.feature_catalog(spark, awkward_dir).collect()}
     names = wide.feature_names(model_input.test)
     assert len(catalog) == 2 * len(names)
     for split, table in (("train", model_input.train), ("test", model_input.test)):
@@ -137,3 +142,14 @@ def test_catalog_lists_every_feature_of_both_splits(model_input):
             mean = pytest.approx(np.mean(values), rel=1e-12, abs=1e-9) if values else None
             extremes = (min(values, default=None), max(values, default=None))
             assert catalog[split, name] == (len(column), column.null_count, *extremes, mean)
+
+
+def test_tallies_of_two_deliveries_give_the_features_of_the_raw_rows(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    _, fit = build_features(Cohort.training(inputs))
+    users, *both_logs = inputs.tables("train_base", "train_op", "train_trans")
+    expected, _ = build_features(Cohort.unlabelled(users, *both_logs), fit)
+    halves = [tallies.tally(*(log.where(f"pmod(hash(tm_diff), 2) = {half}") for log in both_logs)) for half in (0, 1)]
+    found = features_from_tallies(users, materialize(tallies.update(*halves), "tallies"), fit)
+    assert sorted(found.features) == sorted(expected.features)
+    assert collect_cells(found.to_cells()) == pytest.approx(collect_cells(expected.to_cells()), rel=1e-9, abs=1e-7)

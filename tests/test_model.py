@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.model import boosting, cross_validation, reports
+from riskloom.model import boosting, early_stopping, reports
 from riskloom.model.cross_validation import FoldModels, TrainingSet
-from riskloom.model.early_stopping import AucTrace
+from riskloom.model.early_stopping import AucTrace, StoppedModel
 from riskloom.model.settings import BoostingSettings
 from riskloom.model.vectors import VectorTable, to_vectors
 from riskloom.operators.packed import PackedFeatures
@@ -50,7 +50,7 @@ def training(spark):
 @pytest.fixture(scope="module")
 def models(training):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(cross_validation, "_ROUNDS_PER_JOB", 3)
+        patch.setattr(early_stopping, "_ROUNDS_PER_JOB", 3)
         return FoldModels.fit(training)
 
 
@@ -106,11 +106,45 @@ def test_the_trace_is_the_auc_of_the_model_cut_at_each_round(spark, models, trai
 def test_saved_models_score_as_before(spark, models, training, tmp_path):
     models.save(tmp_path)
     loaded = FoldModels.load(spark, tmp_path)
-    assert (loaded.features, loaded.settings, loaded.traces) == (models.features, SETTINGS, models.traces)
+    assert (loaded.features, loaded.traces) == (models.features, models.traces)
+    assert loaded.settings == replace(SETTINGS, partitions=1)
     assert_same_rows(loaded.score(training.unlabelled()), models.score(training.unlabelled()))
     assert_same_rows(reports.importances(loaded), reports.importances(models))
 
 
+def test_a_shortened_model_is_stored_with_its_true_settings(spark, training, tmp_path):
+    settings = BoostingSettings(max_depth=2)
+    shortened = boosting.first_trees(spark, boosting.fit_model(training.without(1), settings, 3, seed=7), 2)
+    StoppedModel(shortened, AucTrace(3, 200)).save(spark, str(tmp_path))
+    model = StoppedModel.load(spark, str(tmp_path)).model
+    assert (model.getNumTrees, model.numFeatures, model.getStepSize(), model.getMaxBins()) == (2, 4, 0.01, 255)
+    assert (model.getMaxDepth(), model.getMinInstancesPerNode(), model.getFeatureSubsetStrategy()) == (2, 25, "0.4")
+
+
+def test_each_tree_is_evaluated_once_however_often_the_fit_is_lengthened(training, monkeypatch):
+    evaluated, margin_steps = [], boosting.margin_steps
+    monkeypatch.setattr(boosting, "margin_steps", lambda *call: evaluated.extend(call[-1]) or margin_steps(*call))
+    fitted = StoppedModel.fit(training.without(1), training.without(1), SETTINGS, seed=1)
+    assert len(fitted.trace.aucs) > 4 * SETTINGS.patience
+    assert evaluated == list(range(1, SETTINGS.round_budget + 1))
+
+
+def test_a_stopped_training_keeps_its_finished_folds(training, tmp_path, monkeypatch):
+    short, fit_model, fitted = replace(training, settings=replace(SETTINGS, round_budget=2)), boosting.fit_model, []
+
+    def fail_once_in_fold_two(users, settings, trees, seed):
+        fitted.append(seed - settings.seed)
+        if seed == settings.seed + 2 and fitted.count(2) == 1:
+            raise KeyboardInterrupt
+        return fit_model(users, settings, trees, seed)
+
+    monkeypatch.setattr(boosting, "fit_model", fail_once_in_fold_two)
+    with pytest.raises(KeyboardInterrupt):
+        FoldModels.fit(short, str(tmp_path))
+    assert list(FoldModels.fit(short, str(tmp_path)).models) == [1, 2, 3]
+    assert sorted(fitted) == [1, 2, 2, 3]
+
+
 def test_features_are_matched_by_name_and_freed_of_rounding_noise(spark):
     rows = [("u1", 0.1 + 0.2, 1e-17, 5.0), ("u2", 0.3, -1e-17, 6.0)]
     packed = PackedFeatures.of(spark.createDataFrame(rows, "user_id string, a double, b double, unused double"))

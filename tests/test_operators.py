@@ -6,10 +6,10 @@ import pytest
 
 from riskloom import schema
 from riskloom.operators import logs, pivots, ranking, spending
-from riskloom.operators.auc import roc_auc
+from riskloom.operators.auc import cutoff_table, roc_auc
 from riskloom.operators.breakdown import break_down
 from riskloom.operators.folds import assign_folds
-from riskloom.operators.measures import measure_users
+from riskloom.operators.measures import measure_packed, measure_users
 from riskloom.operators.skew import split_hot_users
 from riskloom.operators.target_encoding import TargetMeans
 from riskloom.runtime import limits, workspace
@@ -33,8 +33,8 @@ def test_transaction_features_by_hand(spark):
         *spending.distinct_counts(),
         *spending.null_statistics(),
         *spending.slice_statistics(spending.after_days() | spending.after_hours() | spending.weekdays()),
-        *pivots.amount_pivot(categories).measures(),
-        *pivots.last_time_pivot(categories, ["platform"]).measures(),
+        pivots.amount_pivot(categories),
+        pivots.last_time_pivot(categories, ["platform"]),
         spending.first_day_of("platform", "pb"),
         spending.last_time(),
     ]
@@ -139,3 +139,38 @@ def test_a_mass_of_identical_rows_is_numbered_by_several_tasks(spark, monkeypatc
     numbered = ranking.number_large_groups(copies, ["user_id"], ["moment"], "seq")
     assert sorted(numbered.toArrow()["seq"].to_pylist()) == list(range(1, 9001))
     assert max(row["count"] for row in written["ranges"].groupBy("_range").count().collect()) <= 4000
+
+
+def test_a_pivot_over_thousands_of_values_for_ordinary_and_hot_users(spark):
+    rows = spark.range(6_000).selectExpr(
+        "if(id % 2 = 0, 'hot', string(id % 7)) AS user_id",
+        "id - 90 AS amount",
+        "format_string('%04d', id * id % 2003 % 1000 + id div 3000 * 1000) AS kind",
+        "format_string('%04d', id % 2000) AS channel",
+    )
+    with settings(spark, {"spark.sql.pivotMaxValues": 2_000, limits.GROUP_ROWS.setting: 1_000}):
+        pivot = pivots.amount_pivot(pivots.fit_categories(rows, ["kind", "channel"]))
+        assert split_hot_users(rows)[1].count() == 3_000
+        found = by_user(measure_packed(rows, [pivot], lambda prepared: prepared).rows)
+    amounts = {}
+    for row in rows.collect():
+        for column in ("kind", "channel"):
+            amounts.setdefault((row.user_id, column, row[column]), []).append(row.amount)
+    assert len(pivot.categories["channel"]) == 2_000 and len(found) == 8
+    for user, row in found.items():
+        paid = (amounts.get((user, *value)) for value in pivot.values)
+        assert row["feature_values"] == [f(x) if x else 0 for x in paid for f in (len, sum, max, min)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_cutoffs_count_everyone_at_or_above_each_score(spark):
+    random = np.random.default_rng(2)
+    users = [([0, 1, None][random.integers(3)], int(random.integers(30)) / 40) for _ in range(200)] + [(None, 0.9)]
+    found = cutoff_table(spark.createDataFrame(users, "label int, prob double")).sort("cutoff_rank").collect()
+    assert [row[:2] for row in found] == list(enumerate(sorted({prob for _, prob in users}, reverse=True), start=1))
+    labels = [label for label, _ in users]
+    for row in found:
+        flagged = [label for label, prob in users if prob >= row.cutoff]
+        risky, safe, new = map(flagged.count, (1, 0, None))
+        precision = risky / (risky + safe) if risky + safe else None
+        assert row[2:] == (risky, safe, new, precision, risky / labels.count(1), safe / labels.count(0))

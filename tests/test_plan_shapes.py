@@ -4,14 +4,18 @@ import re
 
 import pytest
 
+from riskloom.operators import logs, pivots
 from riskloom.operators.dictionaries import Dictionaries
+from riskloom.operators.measures import measure_packed
 from riskloom.plans import cohort
-from riskloom.plans.features import transaction_block
+from riskloom.plans.features import transaction_block, transaction_measures
 from riskloom.queries import features, operations, preparation, profiles, transactions
 from riskloom.runtime import limits
+from riskloom.schema import CATEGORY_COLUMNS
 from riskloom.sources.tables import Inputs
 from tests.support import assert_same_rows, settings
 
+NO_CATEGORIES = dict.fromkeys(CATEGORY_COLUMNS, ())
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition")
 
 
@@ -24,13 +28,22 @@ def plan(capsys):
     return explained
 
 
-def test_all_transaction_features_take_one_scan_and_one_shuffle_per_log(spark, sample_dir, plan):
-    block, _ = transaction_block(cohort.transaction_log(Inputs(spark, sample_dir)))
+def test_all_transaction_features_but_the_pivots_take_one_scan_and_one_shuffle_per_log(spark, sample_dir, plan):
+    measures = [measure for measure in transaction_measures(NO_CATEGORIES) if not isinstance(measure, pivots.Pivot)]
+    block = measure_packed(cohort.transaction_log(Inputs(spark, sample_dir)), measures, logs.clean_as_doubles)
     text = plan(block.rows)
-    assert len(block.features) > 300
     assert text.count("FileScan") == text.count("Exchange") == 2
 
 
+def test_the_pivots_need_no_shuffle_but_that_by_user_and_share_the_train_log(spark, sample_dir, plan):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        block, _ = transaction_block(cohort.transaction_log(Inputs(spark, sample_dir)))
+        text = plan(block.rows)
+    assert len(block.features) > 300
+    assert "ENSURE_REQUIREMENTS" not in text
+    assert text.count("train_trans") == 1
+
+
 def test_scans_read_only_the_columns_that_are_needed(spark, sample_dir, plan):
     scans = re.findall(r"ReadSchema: (\S+)", plan(transactions.last_event_time(spark, sample_dir)))
     assert scans == ["struct<user_id:string,tm_diff:string>"] * 2

@@ -73,6 +73,8 @@ TWO_ROUTES = {
     operations.token_counts: operations_sql.TOKEN_COUNTS,
     operations.tfidf_weights: operations_sql.TFIDF_WEIGHTS,
     features.activity_ratios: features_sql.ACTIVITY_QUOTIENTS,
+    features.feature_history: features_sql.FEATURES_BY_DAY,
+    features.unseen_value_report: features_sql.UNSEEN_VALUES,
     features.fold_auc: features_sql.PROFILE_COLUMN_AUCS,
     features.auc_summary: features_sql.DISTINCT_COUNT_AUC_SUMMARY,
     streams.stream_target_encode: profiles_sql.NEW_USER_RISK_RATES,

@@ -1,24 +1,32 @@
 """The whole run and its variations, judged by held-out accuracy on the sample data."""
 
 import datetime
+import os
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from riskloom.model import reports
-from riskloom.model.cross_validation import FoldModels, TrainingSet
+from riskloom import recipe
+from riskloom.model import boosting
+from riskloom.model.cross_validation import TrainingSet
 from riskloom.model.settings import QUICK_SETTINGS, BoostingSettings
-from riskloom.model.vectors import VectorTable
-from riskloom.plans import publishing, risk_run
-from riskloom.queries import scoring
+from riskloom.plans import experiments, publishing, risk_run
+from riskloom.queries import scoring, trials
 from riskloom.schema import RUN_TABLES, InputError
+from riskloom.sources.csv_files import write_csv
+from riskloom.sources.tables import Inputs
 from tests import awkward
 from tests.support import assert_same_rows, input_table, pairwise_auc, run_sql, write_inputs
 
 LEAST_AUC = 0.65
 
 
+def stop(*_):
+    raise KeyboardInterrupt
+
+
 def read_csv(folder):
     parts = [pd.read_csv(file, float_precision="round_trip", keep_default_na=False) for file in folder.glob("*.csv")]
     return pd.concat(part for part in parts if len(part))
@@ -41,6 +49,22 @@ def finished(spark, sample_dir, output_dir):
     return risk_run.run(spark, sample_dir, output_dir, QUICK_SETTINGS)
 
 
+@pytest.fixture
+def reuse_finished_models(finished, monkeypatch):
+    """Spares the report queries a training each."""
+    training = TrainingSet.of(finished.vectors, QUICK_SETTINGS)
+    monkeypatch.setattr(scoring, "_cross_validate", lambda *_: (training, finished.models.by_seed[QUICK_SETTINGS.seed]))
+
+
+@pytest.fixture(scope="module")
+def shuffled_dir(sample_dir, tmp_path_factory):
+    """The sample with its labels dealt at random, so that any signal found in it is a leak."""
+    tables = {name: run_sql(f"FROM {name}", sample_dir) for name in RUN_TABLES}
+    labels = np.random.default_rng(0).permutation(tables["train_label"]["label"].to_numpy())
+    tables["train_label"] = tables["train_label"].drop_columns("label").append_column("label", [labels])
+    return write_inputs(tmp_path_factory.mktemp("shuffled"), tables)
+
+
 def test_every_user_is_scored_and_every_output_written(finished, sample_dir, output_dir):
     scores = finished.scores.toPandas()
     everyone = run_sql("SELECT user_id FROM train_label UNION SELECT user_id FROM test_base", sample_dir)
@@ -65,36 +89,51 @@ def test_published_scores_carry_the_auc_and_the_date(finished, tmp_path):
     assert sorted(published.drop("output_name").collect()) == sorted(kinds.collect())
 
 
-def test_published_importances_are_the_top_of_the_ranking(finished, tmp_path):
-    means = reports.importances(finished.models).toPandas().groupby("feature").mean_importance.first()
+@pytest.mark.usefixtures("reuse_finished_models")
+def test_published_importances_are_the_top_of_the_ranking(spark, sample_dir):
+    means = trials.feature_importance(spark, sample_dir).toPandas().groupby("feature").mean_importance.first()
     expected = sorted(means.items(), key=lambda item: (-item[1], item[0]))[:457]
     assert len(means) > 457 and expected[0][1] > 0
-    published = publishing.publish_importances(finished.models, tmp_path).collect()
+    published = trials.importance_csv_sink(spark, sample_dir).collect()
     assert published == [(rank, *item) for rank, item in enumerate(expected, start=1)]
 
 
-def test_the_report_queries_agree_with_the_run(spark, finished, sample_dir, output_dir, monkeypatch):
-    (stage_dir,) = (output_dir / "stages").iterdir()
-    training = TrainingSet.of(VectorTable.load(spark, stage_dir), QUICK_SETTINGS)
-    monkeypatch.setattr(scoring, "_cross_validate", lambda *_: (training, finished.models))
+@pytest.mark.usefixtures("reuse_finished_models")
+def test_the_score_sink_is_named_after_the_real_auc(spark, finished, sample_dir):
+    auc = np.mean(fold_aucs(finished.scores.toPandas()))
+    published = trials.score_csv_sink(spark, sample_dir)
+    assert {name[:8] + name[13:] for name in published.toPandas().output_name} == {
+        f"{auc:.5f}_sub.csv",
+        f"{auc:.5f}_subVal.csv",
+    }
+    assert_same_rows(published.select("user_id", "prob"), finished.scores.select("user_id", "prob"))
 
-    folds = scoring.cv_train(spark, sample_dir).sort("fold").toPandas()
+
+@pytest.mark.usefixtures("reuse_finished_models")
+def test_the_cutoffs_trace_the_roc_curve_of_the_run(spark, finished, sample_dir):
+    cutoffs, scores = trials.score_cutoffs(spark, sample_dir).sort("cutoff_rank").toPandas(), finished.scores.toPandas()
+    assert cutoffs.cutoff.tolist() == sorted(set(scores.prob), reverse=True)
+    assert cutoffs.filter(like="flagged").iloc[-1].sum() == len(scores)
+    area = np.trapezoid([0, *cutoffs.recall], [0, *cutoffs.false_positive_rate])
+    assert area == pytest.approx(pairwise_auc(scores.label, scores.prob))
+
+
+@pytest.mark.usefixtures("reuse_finished_models")
+def test_the_report_queries_agree_with_the_run(spark, finished, sample_dir):
+    folds = trials.cv_train(spark, sample_dir).sort("fold").toPandas()
     assert folds.held_out_users.sum() == folds.labelled_users[0] == len(run_sql("FROM train_label", sample_dir))
-    best = scoring.best_iteration(spark, sample_dir).where("is_best").sort("fold").toPandas()
+    best = trials.best_iteration(spark, sample_dir).where("is_best").sort("fold").toPandas()
     assert (best.boost_round.tolist(), best.auc.tolist()) == (folds.best_round.tolist(), folds.auc.tolist())
 
-    members = scoring.ensemble_scores(spark, sample_dir)
+    members = trials.ensemble_scores(spark, sample_dir)
     test_scores = finished.scores.where("split = 'test'")
     assert_same_rows(members.select("user_id", "prob"), test_scores.select("user_id", "prob"))
     probabilities = members.toPandas().set_index("user_id")
     np.testing.assert_allclose(probabilities.drop(columns="prob").mean(axis=1), probabilities.prob)
-    assert scoring.feature_importance(spark, sample_dir).count() == 5 * len(training.features)
+    assert trials.feature_importance(spark, sample_dir).count() == 5 * len(finished.models.features)
 
 
 def test_a_stopped_run_resumes_and_changed_inputs_are_worked_anew(spark, tmp_path, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
-
     settings = BoostingSettings(round_budget=2, folds=2, min_leaf_users=3, max_depth=2)
     data_dir, output_dir = write_inputs(tmp_path / "in", awkward.tables()), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -103,16 +142,55 @@ def test_a_stopped_run_resumes_and_changed_inputs_are_worked_anew(spark, tmp_pat
     before = spark.read.parquet(str(output_dir / "scores")).toArrow()
 
     monkeypatch.setattr(risk_run, "build_features", stop)
-    monkeypatch.setattr(FoldModels, "fit", stop)
+    monkeypatch.setattr(boosting, "fit_model", stop)
     assert_same_rows(risk_run.run(spark, data_dir, output_dir, settings).scores, before)
     assert sorted(read_csv(output_dir / "oof_scores.csv").user) == sorted(awkward.LABELLED)
     assert read_csv(output_dir / "importance.csv").feature.is_unique
 
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(recipe, "DAY_CUTOFFS", (3,))
+        risk_run.run(spark, data_dir, output_dir, settings)
     write_inputs(tmp_path / "in", {"test_base": [{"user_id": "latecomer"}]})
     with pytest.raises(KeyboardInterrupt):
         risk_run.run(spark, data_dir, output_dir, settings)
 
 
+def test_labels_rewritten_in_place_are_read_again(spark, tmp_path):
+    tables = dict.fromkeys(RUN_TABLES, []) | {"train_base": awkward.tables()["train_base"]}
+    data_dir, settings = write_inputs(tmp_path / "in", tables), BoostingSettings(round_budget=1, folds=2)
+    part, sizes = tmp_path / "in" / "train_label.parquet" / "part-0.parquet", set()
+    for flip in (0, 1):
+        labels = [{"user_id": user, "label": (number + flip) % 2} for number, user in enumerate(awkward.LABELLED)]
+        pq.write_table(input_table("train_label", labels), part, compression="none")
+        os.utime(part.parent, (0, 0))
+        sizes.add(part.stat().st_size)
+        scores = risk_run.run(spark, data_dir, tmp_path / "out", settings).scores
+        assert_same_rows(scores.select("user_id", "label"), input_table("train_label", labels))
+    assert len(sizes) == 1
+
+
+def test_one_call_takes_csv_files_to_published_scores_over_two_seeds(spark, awkward_dir, tmp_path, monkeypatch):
+    for name in RUN_TABLES:
+        write_csv(Inputs(spark, awkward_dir).table(name), tmp_path / "csv", f"{name}.csv")
+    settings = BoostingSettings(round_budget=2, folds=2, min_leaf_users=3, max_depth=2)
+    arguments = (spark, tmp_path / "csv", tmp_path / "out", datetime.date(2031, 8, 5), settings, [5, 6])
+    with pytest.raises(InputError, match="ordinals that cannot be decoded: level"):
+        risk_run.run_from_csv(*arguments, strict_ordinals=True)
+    run, published = risk_run.run_from_csv(*arguments)
+
+    per_seed = run.models.score_per_seed(run.vectors).toPandas()
+    aucs = [pairwise_auc(users.label, users.seed_prob) for _, users in per_seed.groupby(["seed", "fold"])]
+    report, first = read_csv(tmp_path / "out" / "fold_auc.csv"), published.toArrow()
+    assert [*report.auc, *report.std_auc] == pytest.approx(aucs + [np.std(aucs)] * 4)
+    assert set(first["output_name"].to_pylist()) == {f"{np.mean(aucs):.5f}_08-05{end}.csv" for end in ("sub", "subVal")}
+    means = per_seed.groupby("user_id").seed_prob.mean()
+    assert first.sort_by("user_id")["prob"].to_pylist() == pytest.approx(means.tolist())
+
+    for module, step in ((risk_run, "load_csv_inputs"), (risk_run, "build_features"), (boosting, "fit_model")):
+        monkeypatch.setattr(module, step, stop)
+    assert_same_rows(risk_run.run_from_csv(*arguments)[1], first)
+
+
 def test_a_run_without_logs_test_users_or_risky_users_still_scores(spark, tmp_path):
     tables = dict.fromkeys(RUN_TABLES, []) | {"train_base": awkward.tables()["train_base"]}
     tables["train_label"] = [{"user_id": user, "label": 0} for user in awkward.LABELLED]
@@ -131,13 +209,13 @@ def test_everything_that_is_missing_is_named_at_once(spark, tmp_path):
 
 
 def test_profiles_alone_carry_signal(spark, sample_dir):
-    scores = scoring.oof_scores(spark, sample_dir).toPandas()
+    scores = trials.oof_scores(spark, sample_dir).toPandas()
     assert len(scores) == len(run_sql("FROM train_label", sample_dir))
     assert np.mean(fold_aucs(scores)) >= LEAST_AUC
 
 
 def test_seeds_draw_their_own_folds_and_are_averaged(spark, sample_dir):
-    scores = scoring.multi_seed_scores(spark, sample_dir).toPandas()
+    scores = trials.multi_seed_scores(spark, sample_dir).toPandas()
     np.testing.assert_allclose(scores.groupby("user_id").seed_prob.transform("mean"), scores.prob)
     first, second = (rows.set_index("user_id").sort_index() for _, rows in scores.groupby("seed"))
     assert first.index.is_unique and first.index.equals(second.index)
@@ -147,7 +225,38 @@ def test_seeds_draw_their_own_folds_and_are_averaged(spark, sample_dir):
     assert pairwise_auc(first.label, first.prob) >= LEAST_AUC
 
 
-def test_a_slim_model_keeps_the_signal(spark, sample_dir):
-    scores = scoring.top_feature_retrain(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("query", [trials.risk_scores, trials.oof_scores])
+def test_shuffled_labels_cannot_be_learned_through_any_feature(spark, shuffled_dir, query):
+    assert np.mean(fold_aucs(query(spark, shuffled_dir).toPandas())) < 0.6
+
+
+def test_nested_validation_hides_each_fold_from_its_own_encodings(spark, finished, sample_dir, tmp_path, monkeypatch):
+    hidden, target_block = [], experiments.target_block
+
+    def record_hidden_users(users):
+        hidden.append(sorted(row.user_id for row in users.where("label IS NULL").collect()))
+        return target_block(users)
+
+    monkeypatch.setattr(experiments, "target_block", record_hidden_users)
+    monkeypatch.setattr(experiments, "write_vectors", lambda *_: finished.vectors)
+    monkeypatch.setattr(scoring, "new_folder", lambda *_: tmp_path)
+    result = trials.nested_cv_auc(spark, sample_dir)
+    usual = finished.scores.where("split = 'train'").selectExpr("user_id", "label", "fold", "prob AS reported_prob")
+    assert_same_rows(result.select(usual.columns), usual)
+
+    scores, report = result.toPandas(), read_csv(tmp_path / "nested_auc.csv")
+    assert sorted(hidden) == sorted(sorted(users.user_id) for _, users in scores.groupby("fold"))
+    nested, reported = (np.array(fold_aucs(scores, f"{kind}_prob")) for kind in ("nested", "reported"))
+    assert nested.mean() >= LEAST_AUC and (nested != reported).any() and scores.best_round.between(1, 10).all()
+    for by_fold in (report, scores.groupby("fold").first()):
+        figures = by_fold[["nested_auc", "reported_auc", "optimism"]].T
+        np.testing.assert_allclose(figures, [nested, reported, reported - nested], atol=1e-12)
+    assert (report.mean_nested_auc[0], report.std_nested_auc[0]) == pytest.approx((nested.mean(), nested.std()))
+
+
+def test_a_slim_model_keeps_the_signal(spark, finished, sample_dir, output_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "new_folder", lambda *_: tmp_path)
+    scores = trials.top_feature_retrain(spark, sample_dir).toPandas()
     assert set(scores.kept_features) == {310}
+    assert read_csv(tmp_path / "kept_features.csv").equals(read_csv(output_dir / "importance.csv")[:310])
     assert min(np.mean(fold_aucs(scores, column)) for column in ("full_prob", "slim_prob")) >= LEAST_AUC
