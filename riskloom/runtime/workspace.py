@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.runtime import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -82,6 +83,16 @@ def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     return storage.write_table(rows, scratch_folder(rows.sparkSession), name, partition_by)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark remove the shuffle files of finished jobs now, and not at its next half-hourly collection."""
-    spark._jvm.System.gc()
+def materialize_and_release(rows: DataFrame, name: str) -> DataFrame:
+    """:func:`materialize`, after which Spark drops the job's shuffle files at once and not at some later collection.
+
+    Spark offers this only as a session setting. It changes no result, and a session's own choice is respected.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return materialize(rows, name)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        return materialize(rows, name)
+    finally:
+        conf.unset(_SHUFFLE_CLEANUP_SETTING)

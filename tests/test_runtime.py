@@ -55,3 +55,15 @@ def test_a_manifest_that_was_cut_off_counts_as_absent(spark, tmp_path):
 def test_any_text_survives_as_a_sql_literal(spark):
     texts = ["", "plain", "it's", "\\N", "${spark.app.name}", "a\nb", "-- /*", "🎉", "\0"]
     assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
+
+
+def test_a_released_table_leaves_no_shuffle_and_no_setting_behind(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for folder in blocks.localDirs() for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    stored = workspace.materialize_and_release(spark.range(1_000).repartition(3), "numbers")
+    assert shuffle_files() <= before and stored.count() == 1_000
+    assert not [name for name in spark.conf.getAll if "fileCleanup" in name]
