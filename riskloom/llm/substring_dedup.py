@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import binary_array, flat_bytes, offsets_of, positions_within
@@ -41,7 +41,7 @@ _CHUNKS_PER_COLLECTION = 2
 _PRIVATE, _SHARED, _CROWDED = range(3)
 _ID_RANGE = np.iinfo(np.int64)
 
-_ENVELOPE = "chunk long, address long"
+_ENVELOPE = "chunk long, address int"
 _RESULT = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -75,13 +75,13 @@ def remove_repeated_passages(
     anchors = chunked.groupBy("chunk").applyInArrow(
         lambda rows: search.list_anchors(rows), f"{_ENVELOPE}, tags array<int>, tallies array<int>"
     )
-    verdicts = anchors.groupBy("address").applyInArrow(
+    verdicts = _delivered(anchors).applyInArrow(
         lambda parcels: search.judge_anchors(parcels), f"{_ENVELOPE}, answers array<byte>"
     )
     excerpts = chunked.groupBy("chunk").cogroup(verdicts.groupBy("chunk")).applyInArrow(
         lambda rows, replies: search.list_excerpts(rows, replies), f"{_ENVELOPE}, excerpts binary, owners array<long>"
     )
-    repeats = excerpts.groupBy("address").applyInArrow(
+    repeats = _delivered(excerpts).applyInArrow(
         lambda parcels: search.find_repeats(parcels), f"{_ENVELOPE}, masks array<int>"
     )
     answers = verdicts.unionByName(repeats, allowMissingColumns=True)
@@ -91,6 +91,12 @@ def remove_repeated_passages(
     return cleaned.withColumnRenamed("id", id_col)
 
 
+def _delivered(parcels: DataFrame) -> GroupedData:
+    """Group parcels by address. Addresses are few and heavy, so they are dealt to tasks in turn and not by hash."""
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(tasks, "address").groupBy("address")
+
+
 class _Questions(NamedTuple):
     """A chunk's excerpts that may repeat, and the distinct pieces of them that it sends out, by address.
 
@@ -139,7 +145,7 @@ class _Chunk:
         """One parcel for each run of the sorted ``address``, and the offsets of those runs."""
         addresses, counts = np.unique(address, return_counts=True)
         sender = pa.repeat(self.rows["chunk"][0], len(addresses))
-        return {"chunk": sender, "address": pa.array(addresses, pa.int64())}, offsets_of(counts)
+        return {"chunk": sender, "address": pa.array(addresses, pa.int32())}, offsets_of(counts)
 
     def _padded(self, start: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """A row per excerpt: its bytes, zeros, and its number of windows."""
@@ -192,24 +198,10 @@ class _Search:
         rows = flat_bytes(parcels["excerpts"].combine_chunks())[0].reshape(-1, self.window + MAX_EXCERPT_WINDOWS)
         owners = _items(parcels, "owners").to_numpy()
         distinct, sample = _distinct_rows(rows)
-        longest_first = np.argsort(rows[sample, -1], kind="stable")[::-1]
-        texts, text_of_row = rows[sample[longest_first]], np.argsort(longest_first)[distinct]
-        windows, first_owner = texts[:, -1].astype(np.int64), _smallest(owners, text_of_row, len(texts))
-
-        index = build_index(texts, windows + self.window - 1, self.folder)
-        string_of_entry = np.cumsum(index.common < self.window, dtype=np.int32)
-        strings = {
-            column: string_of_entry[entries[: np.count_nonzero(windows > column)]]
-            for column, entries in index.suffix_entries()
-            if column < windows[0]
-        }
-        earliest = np.full(string_of_entry[-1] + 1, _ID_RANGE.max)
-        for string in strings.values():
-            np.minimum.at(earliest, string, first_owner[: len(string)])
+        earliest = _earliest_owners(rows[sample], _smallest(owners, distinct, len(sample)), self.window, self.folder)
         masks = np.zeros(len(rows), np.int32)
-        for column, string in strings.items():
-            first_seen = np.append(earliest[string], _ID_RANGE.max).take(text_of_row, mode="clip")
-            masks |= (first_seen < owners).astype(np.int32) << column
+        for column, first_seen in enumerate(earliest):
+            masks |= ((first_seen[distinct] < owners) & (column < rows[:, -1])).astype(np.int32) << column
         return _reply(parcels, "owners", "masks", masks)
 
     def cut(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
@@ -225,6 +217,35 @@ class _Search:
         return _without_windows(chunk, excerpts.start[bits >> 5] + (bits & 31), excerpts.text[bits >> 5], self.window)
 
 
+def _earliest_owners(excerpts: np.ndarray, owners: np.ndarray, window: int, folder: str) -> np.ndarray:
+    """For each column of some distinct excerpts, the smallest owner of any excerpt that has the window starting there.
+
+    An excerpt that is alone under its anchor could only match itself, so it is left out of the index.
+    """
+    earliest = np.tile(owners, (MAX_EXCERPT_WINDOWS, 1))
+    anchors = cut_excerpts(excerpts[:, :window].ravel(), window * np.arange(len(excerpts) + 1), window).anchor
+    _, anchor, company = np.unique(anchors, return_inverse=True, return_counts=True)
+    longest_first = np.argsort(excerpts[:, -1], kind="stable")[::-1]
+    indexed = longest_first[company[anchor[longest_first]] > 1]
+    if not len(indexed):
+        return earliest
+
+    windows = excerpts[indexed, -1].astype(np.int64)
+    index = build_index(excerpts[indexed], windows + window - 1, folder)
+    string_of_entry = np.cumsum(index.common < window, dtype=np.int32)
+    strings = {
+        column: string_of_entry[entries[: np.count_nonzero(windows > column)]]
+        for column, entries in index.suffix_entries()
+        if column < windows[0]
+    }
+    first_seen = np.full(string_of_entry[-1] + 1, _ID_RANGE.max)
+    for string in strings.values():
+        np.minimum.at(first_seen, string, owners[indexed[: len(string)]])
+    for column, string in strings.items():
+        earliest[column, indexed[: len(string)]] = first_seen[string]
+    return earliest
+
+
 def _without_windows(chunk: _Chunk, start: np.ndarray, text: np.ndarray, window: int) -> pa.Table:
     """Merge windows, given in text order, into spans, and keep the bytes outside them."""
     opens = (np.diff(start, prepend=0) > window) | (np.diff(text, prepend=-1) != 0)
