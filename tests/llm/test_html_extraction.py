@@ -14,6 +14,7 @@ from tests.llm.corpus import frame, in_order, prose, records, sample_rows, tuple
 ONE, TWO, THREE, NOISE = (" ".join(prose(seed, 70).split()) for seed in range(4))
 STORY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "".join(f'<li><a href="/{number}">{NOISE[:60]}</a></li>' for number in range(30))
+SOUP = "<p>|</p>|<div>|</div>|<li>|<td>|<a href>|</a>|<br>|<h1>|</h2>|<nav>|<svg>|<article>|<|&|x".split("|")
 
 LAYOUTS = {
     "unnamed containers": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><p>{NOISE[:70]}</p></div>",
@@ -62,7 +63,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a href> </a> <br> <h1> </h2> <nav> <svg> < & x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))
     assert not text or all(block == " ".join(block.split()) != "" for block in text.split("\n\n"))

@@ -82,7 +82,8 @@ def test_odd_rows(spark):
 
 def test_only_whole_windows_of_earlier_documents_go(spark):
     passage = prose(5, 40)[:50]
-    rows = [(1, f"A{passage}B{passage}"), (2, f"C{passage[:49]}D"), (3, passage[:25]), (4, passage[25:]), (5, f"E{passage}F")]
+    texts = [f"A{passage}B{passage}", f"C{passage[:49]}D", passage[:25], passage[25:], f"E{passage}F"]
+    rows = enumerate(texts, start=1)
     result = remove_repeated_passages(frame(spark, rows)).where("size(removed) > 0")
     assert tuples(result, "doc_id", "kept") == [(5, b"EF")]
 
