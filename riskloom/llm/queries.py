@@ -93,9 +93,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of word-level BPE tokens, with digests of their ids and of the text they decode to."""
-    tokenizer = word_bpe.WordBpe()
-    encoded = tokenizer.encode(read_table(spark, data_dir))
-    return tokenizer.decode(encoded).select("doc_id", *token_digests())
+    return word_bpe.WordBpe().round_trip(read_table(spark, data_dir)).select("doc_id", *token_digests())
 
 
 def token_digests() -> list[Column]:

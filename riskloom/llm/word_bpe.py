@@ -1,14 +1,16 @@
 """BPE encoding and decoding through a table of distinct words, for vocabularies with word ends.
 
-Spark splits the texts into words, each distinct word is encoded once, and the ids are joined back by position. Word
-frequencies are very skewed, so the join has two halves. The most frequent words, as many as may be broadcast, are
-joined where the documents lie. Only occurrences of the others are shuffled, and none of those is a hot key.
-Decoding joins ids to the vocabulary, whose size is fixed.
+Tasks split the texts into words, Spark gathers the distinct ones, each is encoded once, and the ids are joined back
+by position. Word frequencies are very skewed, so the join has two halves. The most frequent words, as many as may
+be broadcast, are joined where the documents lie. Only occurrences of the others are shuffled, and none of those is
+a hot key. Decoding joins the ids to the broadcast table of pieces, whose size is fixed.
+
+The broadcast joins work on whole Arrow columns: a Spark row for every word and token costs several times as much.
 """
 
 import json
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +22,57 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from riskloom.llm import vocabularies
-from riskloom.llm.batches import SharedValue, offsets_of, positions_within
-from riskloom.llm.columns import WORD, carried, document_key, named, restored, text_or_empty
+from riskloom.llm.batches import SharedValue, bounded_batches, bounded_ranges, offsets_of, positions_within
+from riskloom.llm.columns import carried, document_key, named, restored, text_or_empty
 from riskloom.runtime import limits, workspace
 
-# Latin and Cyrillic letters, common punctuation and currency signs: no composition changes them, and Spark and the
-# tokenizer agree on their classes and lower case. The dotted capital I is left out.
-PLAIN_CHARACTERS = r"\x00-įı-ɏЀ-ҁ‐-‧‰-⁞₠-₿"
+# Latin and Cyrillic letters, common punctuation and currency signs: no composition changes them, and Arrow and the
+# tokenizer agree on their classes and lower case. White space beyond ASCII and the dotted capital I are left out.
+PLAIN_CHARACTERS = "!-~¡-įı-ɏЀ-ҁ‐-‧‰-⁞₠-₿"
 
 # The text preparation of the supported tokenizers: compose, collapse white space, lower-case, and split like this.
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _TOKENIZER_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# The same split for plain characters, in Java's dialect and with the commonest case first.
-_PLAIN_WORD = r"\p{L}++|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\x85\xA0\p{L}\p{N}]++"
+_WORD_ROW_BYTES = "32 + octet_length(word) + 4 * size(ids)"
+_TEXT_BYTES_AT_ONCE = 6 << 20
+_TOKENS_AT_ONCE = 1 << 20
+_IDS = pa.list_(pa.int32())
+
 
-_WORD_ROW_BYTES = "48 + octet_length(word) + 4 * size(ids)"
-_BATCHES_AT_ONCE = 16
+class _Words(NamedTuple):
+    """The words of some texts: the ``distinct`` ones, each occurrence's ``number`` among them, and texts' offsets."""
+
+    distinct: pa.Array
+    number: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, special_tokens: Sequence[str]) -> "_Words":
+        """Split into pieces that encode alone as they do in the text.
+
+        The tokenizer always splits at ASCII white space. Plain runs between it are also lower-cased and split just
+        as the tokenizer would, which halves the table; any other run is left to the tokenizer as it is.
+        """
+        split = pc.ascii_split_whitespace(texts)
+        runs = split.flatten().dictionary_encode()
+        unusual = pc.match_substring_regex(runs.dictionary, f"[^{PLAIN_CHARACTERS}]")
+        for token in special_tokens:
+            unusual = pc.or_(unusual, pc.match_substring(runs.dictionary, token))
+        lowered = pc.if_else(unusual, runs.dictionary, pc.utf8_lower(runs.dictionary))
+        mixed = pc.if_else(pc.or_(unusual, pc.utf8_is_alpha(lowered)), None, lowered)
+        spaced = pc.ascii_rtrim(pc.replace_substring_regex(mixed, _TOKENIZER_WORD, r"\0 "), " ")
+        parts = pc.ascii_split_whitespace(pc.coalesce(spaced, lowered))
+        words = parts.flatten().dictionary_encode()
+        numbers = pa.ListArray.from_arrays(parts.offsets, words.indices).take(runs.indices)
+        return cls(words.dictionary, numbers.flatten().to_numpy(), numbers.offsets.take(split.offsets).to_numpy())
+
+    def rows_in(self, table: pa.RecordBatch) -> np.ndarray:
+        """For each occurrence, the row of its word in a word table; -1 if it has none."""
+        own_number = pc.index_in(table["word"], self.distinct).fill_null(-1).to_numpy()
+        row = np.full(len(self.distinct), -1, np.int32)
+        row[own_number[own_number >= 0]] = np.flatnonzero(own_number >= 0)
+        return row[self.number]
 
 
 class WordBpe:
@@ -47,34 +83,18 @@ class WordBpe:
         described = json.loads(self._definition)
         _require_word_level(described)
         self._special = [token["content"] for token in described["added_tokens"]]
-        self._ids = described["model"]["vocab"] | {token["content"]: token["id"] for token in described["added_tokens"]}
-
-    def split_words(self, text: Column) -> Column:
-        """Pieces of a text that encode alone as they do in it.
-
-        Plain text is split just as the tokenizer would. Any other is only split at ASCII white space, where the
-        tokenizer always splits too, and normalising it is left to the tokenizer.
-        """
-        unusual = text.rlike(f"[^{PLAIN_CHARACTERS}]")
-        for token in self._special:
-            unusual |= text.contains(token)
-        plain_words = F.regexp_extract_all(F.lower(text), F.lit(_PLAIN_WORD), 0)
-        return F.when(unusual, F.regexp_extract_all(text, F.lit(WORD), 0)).otherwise(plain_words)
-
-    def word_table(self, occurrences: DataFrame) -> DataFrame:
-        """Each distinct ``word`` with its ``count`` and its ``ids``."""
-        definition = SharedValue(occurrences.sparkSession, self._definition)
-
-        def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = Tokenizer.from_str(definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            for batch in batches:
-                ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-                yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
-
-        counts = occurrences.groupBy("word").count().where("word IS NOT NULL")
-        return counts.mapInArrow(encode_words, "word string, count long, ids array<int>")
+        ids = described["model"]["vocab"] | {token["content"]: token["id"] for token in described["added_tokens"]}
+        self._pieces = pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
+
+    def word_table(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Each distinct ``word`` of the texts with its ``count`` and its ``ids``."""
+        definition, special = SharedValue(docs.sparkSession, self._definition), self._special
+        partial = docs.select(_valid_text(text_col)).mapInArrow(
+            lambda batches: _count_words(batches, special), "word string, count long"
+        )
+        counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
+        schema = "word string, count long, ids array<int>"
+        return counts.mapInArrow(lambda batches: _encode_words(batches, definition.value), schema)
 
     def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: its id and ``ids``, the tokens of its whole text.
@@ -82,42 +102,51 @@ class WordBpe:
         A null, empty or blank text has no tokens. Ids may be null or repeated, and repeated rows are all returned.
         Other columns are ignored, and an empty table gives no rows.
         """
-        words = self.split_words(F.make_valid_utf8(text_or_empty(text_col)))
-        occurrences = docs.select(document_key(id_col, text_col), words.alias("words")).select(
-            "doc", F.posexplode_outer("words").alias("position", "word")
-        )
-        frequent, rare = _split_by_frequency(workspace.materialize(self.word_table(occurrences), "words"))
-        id_type = np.min_scalar_type(max(self._ids.values()))
-
-        looked_up = occurrences.join(F.broadcast(frequent), "word", "left")
-        found = looked_up.select(_head("doc"), "position", F.expr("if(word IS NULL, array(), ids) AS ids"))
-        outline_schema = StructType([found.schema["head"], *StructType.fromDDL("known binary, gaps array<int>")])
-        outlines = found.mapInArrow(lambda batches: _outline(batches, id_type), outline_schema)
-
-        missed = looked_up.where("ids IS NULL").drop("ids")
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        fillings = missed.join(rare, "word").groupBy(F.col("doc").alias("head")).agg(in_order.alias("fillings"))
-
-        @F.arrow_udf("array<int>")
-        def fill(known: pa.Array, gaps: pa.Array, missing: pa.Array) -> pa.Array:
-            return _fill_gaps(known, gaps, missing, id_type)
-
-        joined = outlines.join(fillings, "head", "left")
-        return joined.select(F.col("head.id").alias(id_col), fill("known", "gaps", "fillings").alias("ids"))
+        return self._encode(docs, id_col, text_col, pieces=None)
 
     def decode(self, rows: DataFrame, ids_col: str = "ids") -> DataFrame:
         """Add ``decoded`` to every row, replacing a column of that name: its pieces, one space apart.
 
         Word ends and special tokens are spelled out. Unknown and null ids are skipped, and no ids give the empty text.
         """
-        vocabulary = pa.table({"id": pa.array(self._ids.values(), pa.int32()), "piece": list(self._ids)})
-        pieces = F.broadcast(rows.sparkSession.createDataFrame(vocabulary))
-        packed = rows.select(F.struct(*carried(rows)).alias("row"), named(ids_col).alias("ids"))
-        tokens = packed.select("row", F.posexplode_outer("ids").alias("position", "id"))
-        spelled = tokens.join(pieces, "id", "left").select(_head("row"), "position", "piece")
-        schema = StructType([spelled.schema["head"], *StructType.fromDDL("decoded string")])
-        decoded = spelled.mapInArrow(_join_pieces, schema).select("head.*", "decoded")
-        return decoded.select(*restored(rows, "decoded"))
+        pieces = SharedValue(rows.sparkSession, self._pieces)
+
+        @F.arrow_udf("string")
+        def spell(ids: pa.Array) -> pa.Array:
+            ranges = bounded_ranges(ids.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE)
+            return pa.concat_arrays([_join_pieces(ids[some], pieces.value) for some in ranges])
+
+        return rows.select(*carried(rows), spell(named(ids_col)).alias("decoded")).select(*restored(rows, "decoded"))
+
+    def round_trip(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, with one Python worker per task where they would take two."""
+        return self._encode(docs, id_col, text_col, SharedValue(docs.sparkSession, self._pieces))
+
+    def _encode(self, docs: DataFrame, id_col: str, text_col: str, pieces: SharedValue | None) -> DataFrame:
+        texts, special = docs.select(document_key(id_col, text_col), _valid_text(text_col)), self._special
+        table = workspace.materialize_and_release(self.word_table(texts), "words")
+        frequent_words, rare_words = _split_by_frequency(table)
+        frequent = SharedValue(docs.sparkSession, frequent_words)
+
+        schema = StructType([texts.schema["doc"], *StructType.fromDDL("position long, word string")])
+        missed = texts.mapInArrow(lambda batches: _missed_words(batches, frequent.value, special), schema)
+        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids")
+        by_document = missed.join(rare_words, "word").repartition("doc").groupBy("doc").agg(in_order)
+        rare_ids = workspace.materialize_and_release(by_document, "rare_ids")
+
+        @F.arrow_udf("binary")
+        def compress(values: pa.Array) -> pa.Array:
+            compressor = zstandard.ZstdCompressor(level=1)
+            return pa.array([compressor.compress(value.as_buffer()) for value in values], pa.binary())
+
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _assemble(batches, frequent.value, special):
+                yield rows.append_column("decoded", _join_pieces(rows["ids"], pieces.value)) if pieces else rows
+
+        packed = texts.select("doc", compress("text").alias("packed"))
+        joined = packed.join(rare_ids.hint("merge"), "doc", "left").select("doc.id", "packed", "rare_ids")
+        results = StructType.fromDDL("ids array<int>, decoded string" if pieces else "ids array<int>")
+        return joined.mapInArrow(assemble, StructType([joined.schema["id"], *results])).withColumnRenamed("id", id_col)
 
 
 def _require_word_level(described: dict) -> None:
@@ -127,65 +156,67 @@ def _require_word_level(described: dict) -> None:
         raise ValueError("only lower-casing BPE tokenizers with word ends and no decoder are supported")
 
 
-def _split_by_frequency(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _valid_text(text_col: str) -> Column:
+    return F.make_valid_utf8(text_or_empty(text_col)).alias("text")
+
+
+def _split_by_frequency(table: DataFrame) -> tuple[pa.RecordBatch, DataFrame]:
     """The most frequent words, measured to fit the broadcast limit together, and all the others."""
     tiered = table.withColumn("tier", F.floor(8 * F.log2("count")))
     tiers = sorted(tiered.groupBy("tier").agg(F.sum(F.expr(_WORD_ROW_BYTES))).collect(), reverse=True)
     too_large = np.cumsum([size for _, size in tiers]) > limits.BROADCAST_BYTES.of(table.sparkSession)
     is_frequent = F.col("tier") > (tiers[too_large.argmax()].tier if too_large.any() else -1)
-    return tiered.where(is_frequent).select("word", "ids"), tiered.where(~is_frequent).select("word", "ids")
-
-
-def _head(column: str) -> Column:
-    """What belongs to a whole document, on the first of its exploded rows only."""
-    return F.when(F.coalesce("position", F.lit(0)) == 0, F.col(column)).alias("head")
-
-
-def _regroup(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    """Undo an explode that no shuffle has followed: the documents' heads, and their values by position."""
-    unfinished: list[pa.RecordBatch] = []
-    while (arrived := list(islice(batches, _BATCHES_AT_ONCE))) or unfinished:
-        rows = pa.concat_batches(unfinished + arrived)
-        position = rows["position"].fill_null(0).to_numpy()
-        edges = np.append(np.flatnonzero(position == 0), len(rows)).astype(np.int32)
-        if not np.array_equal(position, positions_within(np.diff(edges))):
-            raise RuntimeError("the rows of a document did not arrive in order")
-        if arrived:
-            edges = edges[:-1]
-        unfinished = [rows[edges[-1] :]] if arrived else []
-        yield rows["head"].take(edges[:-1]), pa.ListArray.from_arrays(edges, rows[column])
-
-
-def _outline(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
-    """Per document: the ids found so far, compressed for the shuffle, and where among them each missing word goes."""
-    compressor = zstandard.ZstdCompressor()
-    for heads, documents in _regroup(batches, "ids"):
-        words, word_edges = documents.flatten(), documents.offsets.to_numpy()
-        ids = words.flatten().to_numpy().astype(id_type)
-        ids_before = offsets_of(words.value_lengths().fill_null(0).to_numpy())
-        id_edges = ids_before[word_edges]
-        known = pa.array([compressor.compress(ids[a:b].tobytes()) for a, b in zip(id_edges, id_edges[1:])], pa.binary())
-        missing = np.flatnonzero(words.is_null().to_numpy(zero_copy_only=False))
-        gap_edges = np.searchsorted(missing, word_edges).astype(np.int32)
-        gaps = (ids_before[missing] - np.repeat(id_edges[:-1], np.diff(gap_edges))).astype(np.int32)
-        yield pa.record_batch({"head": heads, "known": known, "gaps": pa.ListArray.from_arrays(gap_edges, gaps)})
-
-
-def _fill_gaps(known: pa.Array, gaps: pa.ListArray, fillings: pa.ListArray, id_type: np.dtype) -> pa.ListArray:
+    frequent = tiered.where(is_frequent).select("word", "ids").toArrow()
+    columns = {"word": frequent["word"].combine_chunks(), "ids": frequent["ids"].combine_chunks().cast(_IDS)}
+    return pa.record_batch(columns), tiered.where(~is_frequent).select("word", "ids")
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], special: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
+        words = _Words.of(batch["text"], special)
+        yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.number)})
+
+
+def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    for batch in batches:
+        ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
+        yield batch.append_column("ids", pa.array(ids, _IDS))
+
+
+def _missed_words(
+    batches: Iterator[pa.RecordBatch], frequent: pa.RecordBatch, special: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The occurrences of words that the broadcast half of the table lacks, numbered within their document."""
+    for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
+        words = _Words.of(batch["text"], special)
+        missed = np.flatnonzero(words.rows_in(frequent) < 0)
+        counts = np.diff(np.searchsorted(missed, words.offsets))
+        doc = batch["doc"].take(np.repeat(np.arange(len(batch)), counts))
+        word = words.distinct.take(words.number[missed])
+        yield pa.record_batch({"doc": doc, "position": positions_within(counts), "word": word})
+
+
+def _assemble(
+    batches: Iterator[pa.RecordBatch], frequent: pa.RecordBatch, special: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Put each word's ids at its position: from the broadcast table, or else the document's next rare ones."""
     decompressor = zstandard.ZstdDecompressor()
-    parts = [np.frombuffer(decompressor.decompress(packed), id_type) for packed in known.to_pylist()]
-    known_edges, gap_counts = offsets_of([len(part) for part in parts]), gaps.value_lengths().to_numpy()
-    words = fillings.flatten()
-    lengths = words.value_lengths().to_numpy()
-    places = np.repeat(gaps.flatten().to_numpy() + np.repeat(known_edges[:-1], gap_counts), lengths)
-    ids = np.insert(np.concatenate(parts), places, words.flatten().to_numpy())
-    edges = known_edges + offsets_of(lengths)[offsets_of(gap_counts)]
-    return pa.ListArray.from_arrays(edges.astype(np.int32), ids.astype(np.int32))
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for heads, documents in _regroup(batches, "piece"):
-        pieces = documents.flatten()
-        edges = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[documents.offsets.to_numpy()]
-        spelled = pa.ListArray.from_arrays(edges.astype(np.int32), pieces.drop_null())
-        yield pa.record_batch({"head": heads, "decoded": pc.binary_join(spelled, " ")})
+    for batch in batches:
+        frames = batch["packed"].to_pylist()
+        for rows in bounded_ranges(np.array(list(map(zstandard.frame_content_size, frames))), _TEXT_BYTES_AT_ONCE):
+            words = _Words.of(pa.array(map(decompressor.decompress, frames[rows]), pa.string()), special)
+            row, rare_ids = words.rows_in(frequent), batch["rare_ids"][rows].flatten().cast(_IDS)
+            row[row < 0] = len(frequent) + np.arange(len(rare_ids))
+            ids = pa.concat_arrays([frequent["ids"], rare_ids]).take(row)
+            by_document = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+            yield pa.record_batch({"id": batch["id"][rows], "ids": by_document})
+
+
+def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
+    row = pc.index_in(ids.flatten(), pieces["id"])
+    found_before = offsets_of(row.is_valid().to_numpy(zero_copy_only=False))
+    edges = found_before[offsets_of(ids.value_lengths().fill_null(0).to_numpy())].astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(edges, pieces["piece"].take(row.drop_null())), " ")
