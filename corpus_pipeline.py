@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per row of the mix: its token ids, their number, and digests of them and of the text they decode to."""
-    tokenizer = word_bpe.WordBpe()
-    return tokenizer.decode(tokenizer.encode(docs)).select("doc_id", *queries.token_digests(), "ids")
+    return word_bpe.WordBpe().round_trip(docs).select("doc_id", *queries.token_digests(), "ids")
 
 
 STAGES = [
