@@ -38,10 +38,14 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most ``limit`` bytes of ``column``, or a single row."""
+    """The same rows in batches that hold at most ``limit`` bytes of ``column``, or a single row.
+
+    Memory that the work on one has freed goes back to the system, since the worker lives on for other tasks.
+    """
     for batch in batches:
         for rows in bounded_ranges(byte_lengths(batch[column]), limit):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:

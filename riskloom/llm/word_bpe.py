@@ -35,8 +35,8 @@ _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 _TOKENIZER_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _WORD_ROW_BYTES = "32 + octet_length(word) + 4 * size(ids)"
-_TEXT_BYTES_AT_ONCE = 6 << 20
-_TOKENS_AT_ONCE = 1 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_TOKENS_AT_ONCE = 1 << 18
 _IDS = pa.list_(pa.int32())
 
 
@@ -113,8 +113,7 @@ class WordBpe:
 
         @F.arrow_udf("string")
         def spell(ids: pa.Array) -> pa.Array:
-            ranges = bounded_ranges(ids.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE)
-            return pa.concat_arrays([_join_pieces(ids[some], pieces.value) for some in ranges])
+            return pa.concat_arrays([_join_pieces(ids[some], pieces.value) for some in _token_ranges(ids)])
 
         return rows.select(*carried(rows), spell(named(ids_col)).alias("decoded")).select(*restored(rows, "decoded"))
 
@@ -181,6 +180,8 @@ def _encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterato
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # No word comes twice, and the cache of every task's tokenizer would stay behind in the reused worker.
+    tokenizer.model._resize_cache(0)
     for batch in batches:
         ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
         yield batch.append_column("ids", pa.array(ids, _IDS))
@@ -212,7 +213,13 @@ def _assemble(
             row[row < 0] = len(frequent) + np.arange(len(rare_ids))
             ids = pa.concat_arrays([frequent["ids"], rare_ids]).take(row)
             by_document = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-            yield pa.record_batch({"id": batch["id"][rows], "ids": by_document})
+            encoded = pa.record_batch({"id": batch["id"][rows], "ids": by_document})
+            yield from (encoded[some] for some in _token_ranges(by_document))
+            pa.default_memory_pool().release_unused()
+
+
+def _token_ranges(ids: pa.ListArray) -> Iterator[slice]:
+    return bounded_ranges(ids.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE)
 
 
 def _join_pieces(ids: pa.ListArray, pieces: pa.RecordBatch) -> pa.Array:
