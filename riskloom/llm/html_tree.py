@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -21,6 +22,9 @@ UNRENDERED_TAGS = frozenset(
 )
 _SKELETON_TAGS = frozenset({"html", "head", "body"})
 
+# Far beyond any character, and longer than Python converts to an integer. It decodes to the replacement character.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
+
 # For a start tag: the open elements whose end it implies, and the elements at which the search for them stops.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -64,7 +68,7 @@ class Page:
 def read_page(html: str) -> Page:
     """Parse a page, decoding character references. Missing end tags are implied and stray ones ignored."""
     reader = _PageReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_NUMBER.sub("&#0", html))
     reader.close()
     reader.end_block()
     return reader.page

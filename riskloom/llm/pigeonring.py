@@ -92,7 +92,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, crowded_bucket: i
         pending = workspace.materialize(moving_on.select("fingerprint", "start").distinct(), "crowded_members")
     grouped = reduce(DataFrame.unionByName, settled).groupBy(*bucket)
     buckets = grouped.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1")
-    return buckets.select("start", "members").mapInArrow(lambda batches: _link_buckets(batches, ring), LINK_SCHEMA)
+    links = buckets.select("start", "members").mapInArrow(lambda batches: _link_buckets(batches, ring), LINK_SCHEMA)
+    # A retried task may find another spanning forest, and a shuffle could mix parts of the two.
+    return workspace.materialize(links, "bucket_links")
 
 
 def _signed(bits: int) -> int:

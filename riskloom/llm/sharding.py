@@ -91,10 +91,12 @@ def shuffle_into_shards(
     blocks = np.array([even_parts(size, math.ceil(n_sources / n_shards)) for size in even_parts(total, n_shards)])
     matrix = CommunicationMatrix(source_rows, blocks.ravel(), seed)
 
-    permuted = keyed.repartition("source").sortWithinPartitions("source", "sending_order")
+    # Rows with equal keys must keep their order in a retried task, or one could be sent twice and another never.
+    content = F.xxhash64(*(name for name, kind in keyed.dtypes if "map<" not in kind and "variant" not in kind))
+    permuted = keyed.repartition("source").sortWithinPartitions("source", "sending_order", content)
     schema = StructType([*permuted.schema, *StructType.fromDDL("shard int, first_slot long")])
     addressed = permuted.mapInArrow(lambda batches: _address(batches, matrix, blocks), schema)
-    in_block = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("receiving_order"))
+    in_block = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("receiving_order", content))
     return addressed.withColumn("slot", F.col("first_slot") + in_block - 1).select(*restored(rows, "shard", "slot"))
 
 

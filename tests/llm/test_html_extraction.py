@@ -52,6 +52,7 @@ def test_the_story_is_found(layout):
         ("<article><header><h1>Title</h1></header><p><b>open<p>next</i></span>", "Title\n\nopen\n\nnext"),
         ('<p>See <a href="/x">this long and detailed report</a>.</p>', "See this long and detailed report."),
         ("plain text", "plain text"),
+        (f"<p>a&#{'9' * 5_000};b", "a\ufffdb"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("<![oddity]><p>after", "after"),
         ("<div>" * 20_000 + "deep", "deep"),

@@ -61,6 +61,12 @@ def test_every_row_gets_a_place_of_its_own(spark, rows, n_shards):
     assert_exact_shards(tuples(sharded, "shard", "slot"), n_shards)
 
 
+def test_rows_with_equal_keys_get_the_same_places_in_any_order(spark):
+    rows = spark.range(300).selectExpr("id", "id % 2 AS doc_id", "map(id, id) AS unhashable")
+    forwards, backwards = (shuffle_into_shards(rows.sort("id", ascending=up), 3) for up in (True, False))
+    assert tuples(forwards, "id", "shard", "slot") == tuples(backwards, "id", "shard", "slot")
+
+
 def test_written_shards_read_back(spark, tmp_path):
     sharded = shuffle_into_shards(spark.range(100), 3, ["id"])
     write_shards(sharded, str(tmp_path / "shards"))
