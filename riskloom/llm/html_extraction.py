@@ -6,7 +6,6 @@ siblings that score nearly as well, or are plain prose, belong to it. Page furni
 away (menus, footers, adverts, comments) earns nothing and is left out even inside the article.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -16,20 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import carried, restored, text_or_empty
+from riskloom.llm.html_furniture import CONTENT_TAGS, find_furniture, is_content
 from riskloom.llm.html_tree import CONTAINER_TAGS, HEADINGS, TEXT_TAGS, Element, Page, read_page
 
-# What pages commonly call their furniture and their content: tags, ARIA roles, and words in classes and ids.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-COMMENT_WORDS = frozenset("comment comments discussion replies reply".split())
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-CONTENT_TAGS = frozenset({"article", "main"})
-
 # The part of a paragraph's points that goes to its container, to that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CHARS_PER_POINT = 100
@@ -42,9 +30,6 @@ PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.5
 
 _GROUPING_TAGS = frozenset("blockquote dl figure ol section table tbody thead tr ul".split())
-_HEADER_NAMES = frozenset({"banner", "header", "masthead"})
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -94,7 +79,7 @@ class _ScoredPage:
 
     def __init__(self, page: Page):
         self._elements = page.elements
-        self.paragraphs = list(_paragraphs(page, _furniture(page)))
+        self.paragraphs = list(_paragraphs(page, find_furniture(page)))
         self._chars = self._totals(lambda paragraph: len(paragraph.text))
         self._link_chars = self._totals(lambda paragraph: paragraph.link_chars)
         self._prose = self._totals(lambda paragraph: paragraph.is_prose)
@@ -104,7 +89,7 @@ class _ScoredPage:
             for share, ancestor in zip(ANCESTOR_SHARES, _upwards(self._container(paragraph))):
                 points[ancestor] += share * earned
         self._scores = {
-            element: (earned + CONTENT_POINTS * _is_content(element)) * (1 - self._link_density(element))
+            element: (earned + CONTENT_POINTS * is_content(element)) * (1 - self._link_density(element))
             for element, earned in points.items()
         }
 
@@ -139,7 +124,7 @@ class _ScoredPage:
     def _container(self, paragraph: _Paragraph) -> Element:
         """The first element to get a paragraph's points. A division that holds nothing else is the paragraph."""
         owner = paragraph.owner
-        alone = self._chars[owner] == len(paragraph.text) and not _is_content(owner)
+        alone = self._chars[owner] == len(paragraph.text) and not is_content(owner)
         return owner.parent if owner.parent and (owner.tag in TEXT_TAGS or alone) else owner
 
     def _whole_article(self, top: Element) -> Element:
@@ -159,6 +144,9 @@ class _ScoredPage:
             return False
         if sibling.attributes.get("class") and sibling.attributes["class"] == best.attributes.get("class"):
             return True
+        if sibling.tag == "article":
+            # Teasers are articles too, so the points that a sibling has for its tag do not count.
+            enough += CONTENT_POINTS * (1 - self._link_density(sibling))
         return self._prose[sibling] > 0 and (sibling.tag in TEXT_TAGS or self._scores.get(sibling, 0) >= enough)
 
     def _is_link_list(self, element: Element) -> bool:
@@ -185,66 +173,3 @@ def _paragraphs(page: Page, furniture: set[Element]) -> Iterator[_Paragraph]:
 
 def _one_line(text: str) -> str:
     return " ".join(text.split())
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are no part of an article, with all inside them.
-
-    A wrapper of the main content is spared whatever it is called, as in ``<div class="with-sidebar"><main>``. An
-    article inside one that has text of its own is, by the standard's convention, a comment on it.
-    """
-    around_content, around_article = _around(page, {"main", "h1"}), _around(page, {"article"})
-    article_of: dict[Element | None, Element | None] = {None: None}
-    for element in page.elements:
-        article_of[element] = element if element.tag == "article" else article_of[element.parent]
-    written = {article_of[block.owner] for block in page.blocks if block.owner.tag not in HEADINGS} - {None}
-
-    furniture = set()
-    for element in page.elements:
-        enclosing = article_of[element.parent]
-        if element.parent in furniture or _is_hidden(element):
-            unwanted = True
-        elif element in around_content or (element.tag == "form" and element in around_article):
-            is_site_header = not enclosing and bool({element.tag, *_name_words(element)} & _HEADER_NAMES)
-            unwanted = element.tag in ("aside", "footer", "nav") or (is_site_header and element not in around_article)
-        else:
-            unwanted = _is_named_as_furniture(element) or (element.tag == "article" and enclosing in written)
-        if unwanted:
-            furniture.add(element)
-    return furniture
-
-
-def _around(page: Page, tags: set[str]) -> set[Element | None]:
-    """The ancestors of the elements that have one of these tags."""
-    ancestors = set()
-    for element in reversed(page.elements):
-        if element in ancestors or element.tag in tags:
-            ancestors.add(element.parent)
-    return ancestors
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    return bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-
-
-def _is_named_as_furniture(element: Element) -> bool:
-    if element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES:
-        return True
-    words = _name_words(element)
-    return bool(words & COMMENT_WORDS) or (bool(words & FURNITURE_WORDS) and element.tag not in CONTENT_TAGS)
-
-
-def _is_content(element: Element) -> bool:
-    if element.tag in CONTENT_TAGS or element.attributes.get("role") in CONTENT_TAGS:
-        return True
-    return bool(_name_words(element) & CONTENT_WORDS)
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "itemprop"))
-    return {word.lower() for word in _NAME_WORD.findall(names)}

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -24,6 +25,7 @@ _SKELETON_TAGS = frozenset({"html", "head", "body"})
 
 # Far beyond any character, and longer than Python converts to an integer. It decodes to the replacement character.
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 # For a start tag: the open elements whose end it implies, and the elements at which the search for them stops.
 _IMPLIED_ENDS = {
@@ -66,10 +68,15 @@ class Page:
 
 
 def read_page(html: str) -> Page:
-    """Parse a page, decoding character references. Missing end tags are implied and stray ones ignored."""
+    """Parse a page, decoding character references. Missing end tags are implied and stray ones ignored.
+
+    As in a browser, a tag or comment that never ends takes the rest of the page with it.
+    """
     reader = _PageReader()
     reader.feed(_ENDLESS_NUMBER.sub("&#0", html))
-    reader.close()
+    # Closing would turn unfinished markup into text, and search the rest of the page anew from every "<" in it.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.page
 
@@ -80,7 +87,7 @@ class _PageReader(HTMLParser):
         root = Element("body", {}, None)
         self.page = Page([root], [])
         self._open = [root]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[tuple[Element, str]] = []
         self._after_line_break = False
 
@@ -100,8 +107,8 @@ class _PageReader(HTMLParser):
         element.in_link = parent.in_link or (tag == "a" and "href" in element.attributes)
         element.rendered = parent.rendered and tag not in UNRENDERED_TAGS
         self.page.elements.append(element)
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS and self._open[-1].rendered:
@@ -139,15 +146,21 @@ class _PageReader(HTMLParser):
 
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, and all that are open inside it."""
-        still_open = self._open_tags[tag] - 1
-        while self._open_tags[tag] > still_open >= 0:
+        if depths := self._depths.get(tag):
+            self._close_from(depths[-1])
+
+    def _close_implied(self, tags: Iterable[str], limits: Iterable[str]) -> None:
+        depth = self._innermost(tags)
+        if depth and depth > self._innermost(limits):
+            self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
             closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
+            self._depths[closed.tag].pop()
             if closed.block is None and closed.rendered:
                 self.end_block()
 
-    def _close_implied(self, tags: set[str] | frozenset[str], limits: set[str] | frozenset[str]) -> None:
-        if any(self._open_tags[tag] for tag in tags):
-            nearest = next(element.tag for element in reversed(self._open) if element.tag in tags | limits)
-            if nearest in tags:
-                self._close(nearest)
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of these tags; 0 if there is none."""
+        return max((depths[-1] for depths in map(self._depths.get, tags) if depths), default=0)

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +35,17 @@ LAYOUTS = {
     "a misleading wrapper": f'<div class="has-sidebar"><main>{STORY}</main><div class="sidebar">{NOISE}</div></div>',
     "a form around the page": f'<form><div class="cookie-notice">{NOISE}</div><article>{STORY}</article></form>',
     "a site header": f"<header><h1>Site</h1><p>{NOISE}</p></header><div>{STORY}</div><footer><p>{NOISE}</p></footer>",
+    "a wrapper with a property": f'<div class="with-sidebar"><div>{STORY}</div><div id="sidebar">{NOISE}</div></div>',
+    "a wrapper named for both": f'<div class="content-sidebar"><div>{STORY}</div><div id="sidebar">{NOISE}</div></div>',
+    "a post that allows comments": f'<article class="post has-comments comments-open">{STORY}</article>',
+    "a post with topics": f'<div class="post category-social tag-cookies">{STORY}</div>',
+    "comments with a title": f'<div>{STORY}</div><div id="comments"><h1>Yours</h1>{f"<p>{NOISE}</p>" * 9}</div>',
+    "a sidebar with a title": f'<div>{STORY}</div><div class="sidebar"><h1>About</h1><p>{NOISE}<p>{NOISE}</div>',
+    "a dialog with a title": f'<article>{STORY}<div role="dialog"><h1>Join</h1><p>{NOISE}</p></div></article>',
+    "a list of comments": f'<div>{STORY}</div><ol class="commentlist">{f"<li><p>{NOISE}" * 20}</ol>',
+    "counted comments": f"<div>{STORY}</div><div><h3>12 Comments</h3>{f'<p>{NOISE}</p>' * 12}</div>",
+    "a teaser": f'<article>{STORY}</article><article><h2><a href="/x">Next</a></h2><p>{NOISE[:100]}</p></article>',
+    "a longer notice": f'<div class="cookie-text">{f"<p>{NOISE}</p>" * 9}</div><article>{STORY}</article>',
 }
 
 
@@ -55,6 +67,12 @@ def test_the_story_is_found(layout):
         (f"<p>a&#{'9' * 5_000};b", "a\ufffdb"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("<![oddity]><p>after", "after"),
+        ('<article><h2 id="related-work">Others</h2><h2 class="section-header">Ours</h2>', "Others\n\nOurs"),
+        ('<div><div class="post-header"><h1>Title</h1></div><p>Text.</p></div>', "Title\n\nText."),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<p>cut off <a href="/x', "cut off"),
+        ("<p>shown<!-- never <b>closed</b>", "shown"),
+        ("<p>1 < 2 <", "1 < 2 <"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:25],
@@ -63,6 +81,17 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("opening", "nested", "repeated"),
+    [("", "", "<a "), ("", "", "<!-- >"), ("<h1><div>", "<b>", "</h2>"), ("<li><ul>", "<div>", "<li></li>")],
+)
+def test_hostile_markup_does_not_stall_a_task(opening, nested, repeated):
+    # Deliberately broken pages, made up for the test. Searching back or ahead at every tag would take minutes.
+    started = time.process_time()
+    assert main_text("<p>x</p>" + opening + nested * 30_000 + repeated * 30_000) == "x"
+    assert time.process_time() - started < 10
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_gives_trimmed_blocks(parts):
