@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm.batches import offsets_of
 from riskloom.llm.columns import carried, named, restored
+from riskloom.operators.ranking import number_large_groups
 
 MIN_SOURCES = 256
 
@@ -59,6 +60,12 @@ class CommunicationMatrix:
             low, high, places = (low, middle, lower) if source < middle else (middle, high, places - lower)
         return places
 
+    def destinations(self, source: int) -> tuple[np.ndarray, np.ndarray]:
+        """Both local permutations for the rows of one source: the block that each goes to, and its sort key there."""
+        random = np.random.default_rng([self.seed, source, source + 1])
+        block = random.permutation(np.repeat(np.arange(len(self.block_rows)), self.row(source)))
+        return block, random.integers(np.iinfo(np.int64).max, size=len(block))
+
 
 def shuffle_into_shards(
     rows: DataFrame,
@@ -69,55 +76,75 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard from 0 without gaps; they replace their namesakes.
 
-    Shard sizes are at most one row apart, the first shards being the larger. The order is drawn from ``seed`` and
-    hashes of ``key_cols``, so reruns and retried tasks agree however the input is partitioned. Keys may be null or
-    repeated: every row gets a place of its own. With fewer rows than shards the last shards are empty, and an empty
-    table stays empty.
+    Shard sizes are at most one row apart, the first shards being the larger. Hashes of ``key_cols`` line the rows up
+    and ``seed`` permutes them, so reruns and retried tasks agree however the input is partitioned. Keys may be null,
+    and keys or whole rows repeated any number of times: every row gets a random place of its own. With fewer rows
+    than shards the last shards are empty, and an empty table stays empty.
     """
     if n_shards < 1 or rows_per_task < 1 or seed < 0:
         raise ValueError("n_shards and rows_per_task must be positive, and the seed must not be negative")
     total = rows.count()
     n_sources = max(MIN_SOURCES, math.ceil(total / rows_per_task))
-    placing, sending, receiving = (F.xxhash64(F.lit(seed), F.lit(step), *map(named, key_cols)) for step in range(3))
-    keyed = rows.select(
-        *carried(rows),
-        F.pmod(placing, F.lit(n_sources)).alias("source"),
-        sending.alias("sending_order"),
-        receiving.alias("receiving_order"),
-    )
-    source_rows = np.zeros(n_sources, np.int64)
-    for source, count in keyed.groupBy("source").count().collect():
-        source_rows[source] = count
+    keyed = rows.select(*carried(rows), F.xxhash64(*map(named, key_cols)).alias("key"))
+    sourced, source_rows = deal_to_sources(keyed, n_sources, rows_per_task)
     blocks = np.array([even_parts(size, math.ceil(n_sources / n_shards)) for size in even_parts(total, n_shards)])
     matrix = CommunicationMatrix(source_rows, blocks.ravel(), seed)
 
-    # Rows with equal keys must keep their order in a retried task, or one could be sent twice and another never.
-    content = F.xxhash64(*(name for name, kind in keyed.dtypes if "map<" not in kind and "variant" not in kind))
-    permuted = keyed.repartition("source").sortWithinPartitions("source", "sending_order", content)
-    schema = StructType([*permuted.schema, *StructType.fromDDL("shard int, first_slot long")])
-    addressed = permuted.mapInArrow(lambda batches: _address(batches, matrix, blocks), schema)
-    in_block = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("receiving_order", content))
+    lined_up = sourced.repartition("source").sortWithinPartitions("source", "key", "content")
+    schema = StructType([*lined_up.schema, *StructType.fromDDL("shard int, first_slot long, draw long")])
+    addressed = lined_up.mapInArrow(lambda batches: _address(batches, matrix, blocks), schema)
+    in_block = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("draw", "content"))
     return addressed.withColumn("slot", F.col("first_slot") + in_block - 1).select(*restored(rows, "shard", "slot"))
 
 
+def deal_to_sources(keyed: DataFrame, n_sources: int, rows_per_task: int) -> tuple[DataFrame, np.ndarray]:
+    """Add ``source`` and the tie-breaker ``content`` to rows with a hashed ``key``, and count each source's rows.
+
+    No source gets more than twice ``rows_per_task``. Those that a hot key would overfill are emptied: their rows are
+    numbered over ranges and cut into further sources.
+    """
+    sourced = keyed.withColumns({"content": _content(keyed), "source": F.pmod("key", F.lit(n_sources))})
+    source_rows = np.zeros(n_sources, np.int64)
+    for source, count in sourced.groupBy("source").count().collect():
+        source_rows[source] = count
+    crowded = np.flatnonzero(source_rows > 2 * rows_per_task)
+    if not len(crowded):
+        return sourced, source_rows
+
+    n_moved, is_crowded = int(source_rows[crowded].sum()), F.col("source").isin(crowded.tolist())
+    further = even_parts(n_moved, math.ceil(n_moved / rows_per_task))
+    together = sourced.where(is_crowded).withColumn("source", F.lit(n_sources))
+    numbered = number_large_groups(together, ["source"], ["key", "content"], "number")
+    moved = numbered.withColumn("source", n_sources + (F.col("number") - 1) % len(further)).drop("number")
+    source_rows[crowded] = 0
+    return sourced.where(~is_crowded).unionByName(moved), np.append(source_rows, further)
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new folder with one subfolder of Parquet files per shard, each file in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _content(rows: DataFrame) -> Column:
+    """Rows with equal keys must keep their order in a retried task, or one could be sent twice and another never."""
+    return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def _address(
     batches: Iterator[pa.RecordBatch], matrix: CommunicationMatrix, blocks: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Cut each source's permuted rows by its row of the matrix. ``blocks`` has a row of block sizes per shard."""
+    """Give the lined-up rows of each source their destinations. ``blocks`` has a row of block sizes per shard."""
     first_slots = (np.cumsum(blocks, axis=1) - blocks).ravel()
-    current, cuts, sent = None, None, 0
+    current, unsent = None, None
     for batch in batches:
         sources, counts = np.unique(batch["source"].to_numpy(), return_counts=True)
-        block = np.empty(batch.num_rows, np.int64)
+        places = np.empty((2, batch.num_rows), np.int64)
         for source, start, count in zip(sources, offsets_of(counts), counts):
             if source != current:
-                current, cuts, sent = source, np.cumsum(matrix.row(source)), 0
-            block[start : start + count] = np.searchsorted(cuts, np.arange(sent, sent + count), side="right")
-            sent += count
+                current, unsent = source, np.stack(matrix.destinations(source))
+            places[:, start : start + count], unsent = unsent[:, :count], unsent[:, count:]
+        block, draw = places
         shard = pa.array(block // blocks.shape[1], pa.int32())
-        yield batch.append_column("shard", shard).append_column("first_slot", pa.array(first_slots[block]))
+        yield pa.record_batch(
+            [*batch.columns, shard, first_slots[block], draw], [*batch.column_names, "shard", "first_slot", "draw"]
+        )

@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.sharding import CommunicationMatrix, draw_without_replacement, shuffle_into_shards, write_shards
+from riskloom.llm.sharding import (
+    CommunicationMatrix,
+    deal_to_sources,
+    draw_without_replacement,
+    shuffle_into_shards,
+    write_shards,
+)
 from tests.llm.corpus import frame, in_order, odd_rows, sample_rows, tuples
 from tests.support import settings
 
@@ -67,6 +73,31 @@ def test_rows_with_equal_keys_get_the_same_places_in_any_order(spark):
     assert tuples(forwards, "id", "shard", "slot") == tuples(backwards, "id", "shard", "slot")
 
 
+def test_repeats_of_a_row_are_placed_independently(spark):
+    twice = spark.range(400_000).selectExpr("id div 2 AS doc_id")
+    places = shuffle_into_shards(twice, 4).toPandas().sort_values("doc_id")
+    shard, slot = (places[name].to_numpy().reshape(-1, 2) for name in ("shard", "slot"))
+    assert 0.24 < (shard[:, 0] == shard[:, 1]).mean() < 0.26
+    assert abs(np.corrcoef(slot.T)[0, 1]) < 0.01
+
+
+def test_a_hot_key_overfills_no_source(spark):
+    sourced, source_rows = deal_to_sources(spark.range(3_000).selectExpr("if(id < 1000, 7, id) AS key"), 60, 50)
+    assert source_rows.max() <= 100
+    assert np.bincount([source for (source,) in tuples(sourced, "source")]).tolist() == source_rows.tolist()
+
+
+def test_rows_of_a_hot_key_get_the_same_exact_places_in_any_layout(spark):
+    def shuffled(partitions):
+        rows = spark.range(0, 3_000, 1, partitions).selectExpr("if(id < 1500, NULL, id) AS doc_id", "id % 3 AS kind")
+        return tuples(shuffle_into_shards(rows, 7, rows_per_task=40), "doc_id", "kind", "shard", "slot")
+
+    places = shuffled(2)
+    assert places == shuffled(9)
+    assert Counter(row[0] for row in places) == Counter([None] * 1_500 + list(range(1_500, 3_000)))
+    assert_exact_shards([row[2:] for row in places], 7)
+
+
 def test_written_shards_read_back(spark, tmp_path):
     sharded = shuffle_into_shards(spark.range(100), 3, ["id"])
     write_shards(sharded, str(tmp_path / "shards"))
