@@ -4,6 +4,8 @@ Every language has its own probabilities for the pieces of one fixed, public voc
 is the sum over all ways to spell it with those pieces, which the forward algorithm computes. No piece spans two
 words, so the sum factorises, and each distinct word of a batch is scored once. The probabilities are fitted by
 expectation-maximisation over a table of word counts.
+
+One more model, in which all pieces are equally likely, stands for every language that was not learned.
 """
 
 import string
@@ -29,6 +31,9 @@ MAX_LANGUAGES = 500
 # The share of each language's probability that follows all languages together, so that no piece is impossible.
 POOLED_SHARE = 0.02
 
+# The prior of an unlearned language is small, so that one odd word does not make a short text foreign.
+UNLEARNED_PRIOR = 1e-9
+
 _NEUTRAL_CHARACTERS = string.punctuation + string.digits
 _TEXT_BYTES_AT_ONCE = 16 << 20
 _LATTICE_CELLS = 1 << 19
@@ -86,29 +91,33 @@ def fit_language_models(
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its posterior probability; they replace columns of those names.
+    """Add ``lang_pred``, ``score`` and ``familiarity``; they replace columns of those names.
+
+    ``familiarity`` is the probability that the text is in any of the learned languages, and ``score`` the probability
+    of ``lang_pred`` among those.
 
     Only the whole text is looked at, so equal texts get equal answers; ties go to the first language by name. A text
-    that is null or has no letter is ``und`` with score 0, as is every text if the models know no language. Case,
+    that is null or has no letter is ``und`` with both figures 0, as is every text if the models know no language. Case,
     and digits and punctuation at the ends of a word, are ignored. An empty table stays empty.
     """
     shared = SharedValue(docs.sparkSession, models)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiarity double")
     def classify(texts: pa.Array) -> pa.Array:
         ranges = bounded_ranges(byte_lengths(texts), _TEXT_BYTES_AT_ONCE)
         return pa.concat_arrays([_classify(texts[rows], shared.value) for rows in ranges])
 
     verdicts = docs.select(*carried(docs), classify(F.make_valid_utf8(text_or_empty(text_col))).alias("verdict"))
-    return verdicts.select("*", "verdict.*").select(*restored(docs, "lang_pred", "score"))
+    return verdicts.select("*", "verdict.*").select(*restored(docs, "lang_pred", "score", "familiarity"))
 
 
 def keep_identified(
     docs: DataFrame, models: LanguageModels, text_col: str = "text", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, to which :func:`identify_languages` gives a language with at least ``min_score``."""
+    """The rows, unchanged, that get a language with a ``score`` times ``familiarity`` of at least ``min_score``."""
     scored = identify_languages(docs.select(*carried(docs), named(text_col).alias("text")), models)
-    return scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select(*restored(docs))
+    is_likely = F.col("score") * F.col("familiarity") >= min_score
+    return scored.where((F.col("lang_pred") != UNDETERMINED) & is_likely).select(*restored(docs))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -154,19 +163,26 @@ def _reestimate(words: DataFrame, models: LanguageModels) -> LanguageModels:
 
 
 def _classify(texts: pa.Array, models: LanguageModels) -> pa.StructArray:
-    language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    language = np.full(len(texts), UNDETERMINED, object)
+    score, familiarity = np.zeros((2, len(texts)))
     if models.languages:
-        joint = models.log_priors + _log_likelihoods(texts, models)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        language[lettered] = np.array(models.languages, object)[joint.argmax(axis=1)][lettered]
-        score[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)[lettered]
-    return pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(score)], ["lang_pred", "score"])
+        joint = np.append(models.log_priors, np.log(UNLEARNED_PRIOR)) + _log_likelihoods(texts, models)[lettered]
+        learned, unlearned = joint[:, :-1], joint[:, -1]
+        any_learned = np.logaddexp.reduce(learned, axis=1)
+        language[lettered] = np.array(models.languages, object)[learned.argmax(axis=1)]
+        score[lettered] = 1 / np.exp(learned - learned.max(axis=1, keepdims=True)).sum(axis=1)
+        familiarity[lettered] = np.exp(any_learned - np.logaddexp(any_learned, unlearned))
+    fields = {"lang_pred": pa.array(language, pa.string()), "score": score, "familiarity": familiarity}
+    return pa.record_batch(fields).to_struct_array()
 
 
 def _log_likelihoods(texts: pa.Array, models: LanguageModels) -> np.ndarray:
-    """A row per text and a column per language."""
+    """A row per text, a column per language, and a last column for the unlearned ones."""
     words, text, word = _words(texts)
-    by_word = np.empty((len(models.languages), len(words)), np.float32)
-    for some in bounded_ranges(byte_lengths(words), _LATTICE_CELLS // len(models.languages)):
-        by_word[:, some] = Lattice(models.trie, words[some]).log_likelihoods(models.log_probabilities).T
+    n_pieces = len(models.log_probabilities)
+    weights = np.column_stack([models.log_probabilities, np.full(n_pieces, -np.log(n_pieces))])
+    by_word = np.empty((weights.shape[1], len(words)), np.float32)
+    for some in bounded_ranges(byte_lengths(words), _LATTICE_CELLS // len(by_word)):
+        by_word[:, some] = Lattice(models.trie, words[some]).log_likelihoods(weights).T
     return np.column_stack([np.bincount(text, scores[word], len(texts)) for scores in by_word])

@@ -1,6 +1,7 @@
 """The lattice against enumerating all segmentations, and the models against held-out labels."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,13 @@ def test_filtering_drops_only_what_is_not_identified(spark, models):
     assert tuples(kept, "doc_id") == [(1,), (4,)]
 
 
+def test_filtering_drops_languages_that_were_never_learned(spark, models):
+    foreign = ["日本語のテキスト、空白なし。" * 9, "Это предложение написано по-русски. " * 9]
+    docs = frame(spark, enumerate([f"{prose(302, 200)} {foreign[1][:35]}", "the", *foreign]))
+    mostly_english = replace(models, log_priors=np.log([0.1, 0.8, 0.1]))
+    assert tuples(keep_identified(docs, mostly_english), "doc_id") == [(0,), (1,)]
+
+
 def test_without_labels_or_rows(spark, models):
     unlearned = fit_language_models(frame(spark, [], LABELLED))
     assert tuples(identify_languages(frame(spark, [(1, "words")]), unlearned), "lang_pred") == [("und",)]
