@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import binary_array, flat_bytes, offsets_of, positions_within
@@ -38,11 +38,12 @@ CROWDED_ANCHOR = 20_000
 
 _CHUNKS_PER_TALLY = 8
 _CHUNKS_PER_COLLECTION = 2
+_COPIES_AT_ONCE = 10_000
 _PRIVATE, _SHARED, _CROWDED = range(3)
 _ID_RANGE = np.iinfo(np.int64)
 
 _ENVELOPE = "chunk long, address int"
-_RESULT = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_RESULT = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, copies long"
 
 
 def remove_repeated_passages(
@@ -60,18 +61,46 @@ def remove_repeated_passages(
     bytes, ends excluded. They can end inside a character, so ``kept`` is binary.
 
     A null text is empty, and a null id is smaller than any other. Rows with the same id remove nothing from each
-    other. Other columns are ignored, and an empty table gives no rows. ``chunk_bytes`` and ``crowded_anchor`` size
-    the tasks and never change the result.
+    other, and a row whose repeats would overfill a chunk is searched once. Other columns are ignored, and an empty
+    table gives no rows. ``chunk_bytes`` and ``crowded_anchor`` size the tasks and never change the result.
     """
     longest = MAX_TEXT_BYTES - MAX_EXCERPT_WINDOWS + 1
     if not MIN_WINDOW_BYTES <= min_match_bytes <= longest:
         raise ValueError(f"min_match_bytes must be between {MIN_WINDOW_BYTES} and {longest}")
     texts = docs.select(named(id_col).cast("long").alias("id"), text_or_empty(text_col).cast("binary").alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    n_chunks = math.ceil(total_bytes / chunk_bytes)
+    sizes = _measure(texts)
+    has_hot_row = sizes.most_repeated_bytes > chunk_bytes
+    n_chunks = math.ceil((sizes.distinct_bytes if has_hot_row else sizes.total_bytes) / chunk_bytes) or 1
     search = _Search(min_match_bytes, n_chunks, crowded_anchor, workspace.scratch_folder(docs.sparkSession))
-
-    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(n_chunks)))
+    if has_hot_row:
+        counted = texts.groupBy("id", "text").agg(F.count("*").alias("copies"))
+        cleaned = _each_copy(_cleaned(workspace.materialize(counted, "distinct_rows"), search))
+    else:
+        cleaned = _cleaned(texts.withColumn("copies", F.lit(1).cast("long")), search)
+    return cleaned.select(F.col("id").alias(id_col), "n_bytes", "removed", "kept")
+
+
+def _measure(texts: DataFrame) -> Row:
+    """The bytes of all rows, of the distinct rows, and of the repeats of the row where those weigh most."""
+    size = F.octet_length("text").cast("long") + 8
+    by_row = texts.groupBy(F.xxhash64("id", "text")).agg(F.sum(size).alias("in_all"), F.max(size).alias("once"))
+    return by_row.selectExpr(
+        "coalesce(sum(in_all), 0) AS total_bytes",
+        "coalesce(sum(once), 0) AS distinct_bytes",
+        "coalesce(max(in_all - once), 0) AS most_repeated_bytes",
+    ).first()
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Every row ``copies`` times, in lots that are spread over the tasks."""
+    lots = rows.withColumn("to_come", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE))))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copy = F.explode(F.sequence(F.lit(1), F.least("to_come", F.lit(_COPIES_AT_ONCE))))
+    return lots.repartition(tasks, "id", "to_come").withColumn("copy", copy)
+
+
+def _cleaned(texts: DataFrame, search: "_Search") -> DataFrame:
+    chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(search.n_chunks)))
     anchors = chunked.groupBy("chunk").applyInArrow(
         lambda rows: search.list_anchors(rows), f"{_ENVELOPE}, tags array<int>, tallies array<int>"
     )
@@ -85,10 +114,9 @@ def remove_repeated_passages(
         lambda parcels: search.find_repeats(parcels), f"{_ENVELOPE}, masks array<int>"
     )
     answers = verdicts.unionByName(repeats, allowMissingColumns=True)
-    cleaned = chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda rows, replies: search.cut(rows, replies), _RESULT
     )
-    return cleaned.withColumnRenamed("id", id_col)
 
 
 def _delivered(parcels: DataFrame) -> GroupedData:
@@ -260,6 +288,7 @@ def _without_windows(chunk: _Chunk, start: np.ndarray, text: np.ndarray, window:
             "n_bytes": np.diff(chunk.offsets),
             "removed": _lists(span_offsets, spans),
             "kept": binary_array(kept, chunk.offsets - offsets_of(high - low)[span_offsets]),
+            "copies": chunk.rows["copies"],
         }
     )
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm import queries
+from riskloom.llm import queries, substring_dedup
 from riskloom.llm.batches import offsets_of
 from riskloom.llm.collection_bwt import build_index
 from riskloom.llm.minimizers import cut_excerpts
@@ -96,6 +96,20 @@ def test_many_chunks_and_crowded_anchors_change_nothing(spark, as_if_large, wind
     assert_matches_brute_force(spark, rows, window, chunk_bytes=2_000, crowded_anchor=crowded_anchor)
 
 
+def test_a_row_that_fills_the_table_is_searched_once_and_returned_every_time(spark, monkeypatch):
+    searched, clean = [], substring_dedup._cleaned
+
+    def count_and_clean(texts, search):
+        searched.append(texts.count())
+        return clean(texts, search)
+
+    monkeypatch.setattr(substring_dedup, "_cleaned", count_and_clean)
+    passage = prose(7, 20)
+    rows = [(1, passage[:70]), *[(2, passage)] * 20_001, (3, passage[30:]), (None, None), (None, None)]
+    assert_matches_brute_force(spark, rows, chunk_bytes=2_000)
+    assert searched == [4]
+
+
 def test_an_empty_table_and_a_window_out_of_range(spark):
     assert_matches_brute_force(spark, [])
     with pytest.raises(ValueError, match="min_match_bytes"):
