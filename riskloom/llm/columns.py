@@ -25,6 +25,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many items of a sorted, non-empty array are smaller than ``value``, by binary search."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        more = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, more - 1) < value, more).otherwise(count)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(F.size(ordered))).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """``doc``: the id and a checksum of the text. It sorts by id, joins on null ids and tells reused ids apart."""
     return F.struct(named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("checksum")).alias("doc")

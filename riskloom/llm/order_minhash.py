@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import carried, restored, text_or_empty
+from riskloom.llm.columns import carried, count_below, restored, text_or_empty
 
 # Thai and Lao, Myanmar, Khmer, and the Chinese and Japanese blocks: written without spaces, so each sign is a word.
 _UNSPACED = r"฀-໿က-႟ក-៿⺀-鿿"
@@ -93,7 +93,7 @@ class OrderMinHash:
             by_position = [F.shiftleft(entry, _HALF).bitwiseOR(_hash(entry)) for entry in minimal]
             return F.hash(F.transform(F.sort_array(F.array(*by_position)), lambda kmer: kmer.bitwiseAND(_LOW_HALF)))
 
-        return _once(_count_below(ring, origin), hash_tuple)
+        return _once(count_below(ring, origin), hash_tuple)
 
 
 def fingerprint_documents(docs: DataFrame, family: OrderMinHash = OrderMinHash(), text_col: str = "text") -> DataFrame:
@@ -129,13 +129,3 @@ def _hash(entry: Column) -> Column:
 
 def _position(entry: Column) -> Column:
     return entry.bitwiseAND(_LOW_HALF)
-
-
-def _count_below(ordered: Column, value: Column) -> Column:
-    """Binary search in a sorted, non-empty array."""
-
-    def advance(count: Column, bit: Column) -> Column:
-        more = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ordered, more - 1) < value, more).otherwise(count)
-
-    return F.aggregate(F.sequence(F.ceil(F.log2(F.size(ordered))).cast("int"), F.lit(0)), F.lit(0), advance)
