@@ -59,6 +59,11 @@ def score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_cutoffs(spark, data_dir, QUICK_SETTINGS)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of the calibration bands."""
+    return scoring.score_calibration(spark, data_dir, QUICK_SETTINGS)
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial of scoring from a stored model."""
     return scoring.saved_model_scoring(spark, data_dir, QUICK_SETTINGS)

@@ -118,6 +118,15 @@ def test_the_cutoffs_trace_the_roc_curve_of_the_run(spark, finished, sample_dir)
     assert area == pytest.approx(pairwise_auc(scores.label, scores.prob))
 
 
+@pytest.mark.usefixtures("reuse_finished_models")
+def test_the_calibration_bands_summarise_the_scores_of_the_run(spark, finished, sample_dir):
+    bands, scores = trials.score_calibration(spark, sample_dir).sort("band").toPandas(), finished.scores.toPandas()
+    by_band = scores.groupby((scores.prob * 20).astype(int) + 1)
+    assert bands.band.tolist() == list(by_band.groups)
+    assert (bands.labelled_users + bands.test_users).tolist() == by_band.size().tolist()
+    np.testing.assert_allclose(bands.risky_share, by_band.label.mean())
+
+
 @pytest.mark.usefixtures("reuse_finished_models")
 def test_the_report_queries_agree_with_the_run(spark, finished, sample_dir):
     folds = trials.cv_train(spark, sample_dir).sort("fold").toPandas()
