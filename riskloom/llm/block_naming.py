@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm.batches import binary_array, bounded_batches, flat_bytes, positions_within
-from riskloom.llm.columns import document_key, keep_documents, text_or_empty
+from riskloom.llm.columns import document_key, text_or_empty
+from riskloom.llm.repeats import each_copy, keep_documents
 from riskloom.operators.lookup import join_many_to_one
 from riskloom.runtime import workspace
 from riskloom.runtime.measured import MeasuredTable
@@ -49,16 +50,17 @@ def exact_duplicates(
         data, offsets = flat_bytes(pc.ascii_lower(values) if fold_case else values)
         return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])], pa.string())
 
-    rows = texts.select("doc", digest("text").alias("text_sha256"))
+    digests = texts.select("doc", digest("text").alias("digest"))
+    rows = digests.groupBy("doc").agg(F.max("digest").alias("text_sha256"), F.count("*").alias("copies"))
     named_rows = rows.join(document_identities(texts, fold_case, block_bytes), "doc")
     identified = workspace.materialize(named_rows, "identities")
-    groups = identified.groupBy("level", "name").agg(F.max("doc").alias("keeper"), F.count("*").alias("copies"))
-    repeated = MeasuredTable.materialize(groups.where("copies > 1"), "groups")
+    groups = identified.groupBy("level", "name").agg(F.max("doc").alias("keeper"), F.sum("copies").alias("members"))
+    repeated = MeasuredTable.materialize(groups.where("members > 1"), "groups")
     keeper = F.coalesce("keeper", "doc")
-    return join_many_to_one(identified, repeated, ["level", "name"], spread_by="doc").select(
+    return each_copy(join_many_to_one(identified, repeated, ["level", "name"], spread_by="doc"), "doc").select(
         F.col("doc.id").alias(id_col),
         keeper["id"].alias("keep_id"),
-        F.coalesce("copies", F.lit(1)).alias("group_size"),
+        F.coalesce("members", F.lit(1)).alias("group_size"),
         (keeper == F.col("doc")).alias("kept"),
         "text_sha256",
     )
@@ -93,12 +95,14 @@ def name_by_sorting(items: DataFrame) -> DataFrame:
     """Replace the binary column ``value`` by an integer ``name`` that is equal exactly where the values are.
 
     Values are sorted by a short hash and then by their bytes, which keeps the range bounds small. The other columns
-    break ties, so a value that fills much of the table spans several ranges. Each range names its runs alone, and
-    names for the same value are then reconciled: about one alias per range, which bounds the broadcast.
+    and the partition of origin break ties, so a value, or even a row, that fills much of the table spans several
+    ranges. Each range names its runs alone, and names for the same value are then reconciled: about one alias per
+    range, which bounds the broadcast.
     """
     others = [name for name in items.columns if name != "value"]
-    hashed = items.withColumn("hash", F.xxhash64("value"))
-    ordered = hashed.repartitionByRange("hash", F.xxhash64(*others)).sortWithinPartitions("hash", "value")
+    hashed = items.withColumns({"hash": F.xxhash64("value"), "origin": F.spark_partition_id()})
+    ranged = hashed.repartitionByRange("hash", F.xxhash64(*others), "origin")
+    ordered = ranged.sortWithinPartitions("hash", "value").drop("origin")
     schema = StructType([*items.select(*others).schema, *StructType.fromDDL("name long, edge_value binary")])
     runs = workspace.materialize(ordered.mapInArrow(_name_runs, schema), "names")
     edges = runs.where("edge_value IS NOT NULL").select("edge_value", "name").distinct()

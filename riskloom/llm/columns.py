@@ -1,6 +1,6 @@
 """How operators read a caller's columns and hand them back, whatever those columns are called."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.quoting import identifier
@@ -40,6 +40,11 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("checksum")).alias("doc")
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash. As a tie-breaker, it lets a retried task decide as the first did."""
+    return F.xxhash64(*(named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def carried(rows: DataFrame) -> list[Column]:
     """The columns of ``rows`` under positional names, so that none can clash with an operator's own."""
     return [named(name).alias(alias) for name, alias in zip(rows.columns, carried_names(rows))]
@@ -58,10 +63,3 @@ def restored(rows: DataFrame, *results: str) -> list[Column]:
         if name.lower() not in results
     ]
     return [*own, *map(F.col, results)]
-
-
-def keep_documents(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row of ``docs`` for each :func:`document_key` that occurs in the column ``doc`` of ``keys``."""
-    wanted = docs.select(*carried(docs), document_key(id_col, text_col)).join(keys.select("doc"), "doc", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    return wanted.withColumn("copy", copy).where("copy = 1").select(*restored(docs))

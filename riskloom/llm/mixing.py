@@ -3,7 +3,7 @@
 Every document gets a hash-random key. Within a source, documents are ordered by that key and the source's budget
 is cut out of their running word count, after as many whole epochs as fit. The keys are uniform, so their leading
 bits split a source of any size into even ranges: a range is sorted in one task, and a small table of range totals
-supplies the words before it.
+supplies the words before it. Only repeats of one row can crowd a range; such a range is itself sorted over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import NON_SPACE, SPACE, carried, carried_names, named, restored, word_count
-from riskloom.operators.ranking import running_totals
-from riskloom.runtime import workspace
+from riskloom.operators.ranking import number_large_groups, running_totals
+from riskloom.runtime import limits, workspace
 from riskloom.runtime.measured import MeasuredTable
 
 RANGES_PER_PARTITION = 8
 
+# A range is crowded if it has more rows than a task should sort, and this many times its even share of the source.
+CROWDED_SHARES = 4
+
+_RANGE = ["origin", "key_range"]
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -111,18 +116,39 @@ def _planned_rows(docs: DataFrame, mixture: Mixture, id_col: str, text_col: str,
         key.alias("key"),
     ).withColumn("key_range", F.shiftright("key", 64 - range_bits))
 
-    ranges = workspace.materialize(keyed.groupBy("origin", "key_range").agg(F.sum("size").alias("size")), "key_ranges")
-    sources = ranges.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, mixture).select(F.struct("source").alias("origin"), "source_size", "target")
-    starts = ranges.select("origin", "key_range", _words_before(["origin"], ["key_range"]).alias("range_start"))
-    range_plans = MeasuredTable.materialize(starts.join(targets, "origin"), "range_plans")
+    totals = keyed.groupBy(*_RANGE).agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+    placed = _with_prefix_sums(keyed, _range_plans(workspace.materialize(totals, "key_ranges"), mixture, range_bits))
 
     budget = F.round("target").cast("long")
     epoch_words = F.greatest("source_size", F.lit(1))
-    start = F.col("range_start") + _words_before(["origin", "key_range"], ["key", "size"])
+    start = F.col("range_start") + F.col("size_before")
     in_last_epoch = F.greatest(F.least(budget % epoch_words - start, "size"), F.lit(0))
-    taken = F.call_function("div", budget, epoch_words) * F.col("size") + in_last_epoch
-    return keyed.join(range_plans.join_side(), ["origin", "key_range"]).withColumn("taken", taken)
+    return placed.withColumn("taken", F.call_function("div", budget, epoch_words) * F.col("size") + in_last_epoch)
+
+
+def _range_plans(ranges: DataFrame, mixture: Mixture, range_bits: int) -> MeasuredTable:
+    """Per key range: the words before it, whether it is ``crowded``, and its source's size and target."""
+    sources = ranges.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sources, mixture).select(F.struct("source").alias("origin"), "source_size", "target")
+    even_share = F.sum("n_rows").over(Window.partitionBy("origin")) / (1 << range_bits)
+    most_rows = F.greatest(CROWDED_SHARES * even_share, F.lit(limits.GROUP_ROWS.of(ranges.sparkSession)))
+    start = _words_before(["origin"], ["key_range"])
+    starts = ranges.select(*_RANGE, start.alias("range_start"), (F.col("n_rows") > most_rows).alias("crowded"))
+    return MeasuredTable.materialize(starts.join(targets, "origin"), "range_plans")
+
+
+def _with_prefix_sums(keyed: DataFrame, plans: MeasuredTable) -> DataFrame:
+    """Give every row the plan of its range and ``size_before``, the words of the rows before it in that range."""
+
+    def sorted_by_one_task(rows: DataFrame) -> DataFrame:
+        return rows.join(plans.join_side(), _RANGE).withColumn("size_before", _words_before(_RANGE, ["key", "size"]))
+
+    if plans.rows.where("crowded").isEmpty():
+        return sorted_by_one_task(keyed)
+    crowded = MeasuredTable.materialize(plans.rows.where("crowded"), "crowded_ranges").join_side()
+    numbered = number_large_groups(keyed.join(crowded, _RANGE), _RANGE, ["key", "size"], "place")
+    spread = running_totals(numbered, _RANGE, ["place"], ["size"]).drop("place", "size_total")
+    return sorted_by_one_task(keyed.join(crowded, _RANGE, "left_anti")).unionByName(spread)
 
 
 def _words_before(group: Sequence[str], order: Sequence[str]) -> Column:

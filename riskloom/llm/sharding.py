@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.llm.batches import offsets_of
-from riskloom.llm.columns import carried, named, restored
+from riskloom.llm.columns import carried, content_hash, named, restored
 from riskloom.operators.ranking import number_large_groups
 
 MIN_SOURCES = 256
@@ -103,7 +103,7 @@ def deal_to_sources(keyed: DataFrame, n_sources: int, rows_per_task: int) -> tup
     No source gets more than twice ``rows_per_task``. Those that a hot key would overfill are emptied: their rows are
     numbered over ranges and cut into further sources.
     """
-    sourced = keyed.withColumns({"content": _content(keyed), "source": F.pmod("key", F.lit(n_sources))})
+    sourced = keyed.withColumns({"content": content_hash(keyed), "source": F.pmod("key", F.lit(n_sources))})
     source_rows = np.zeros(n_sources, np.int64)
     for source, count in sourced.groupBy("source").count().collect():
         source_rows[source] = count
@@ -125,11 +125,6 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _content(rows: DataFrame) -> Column:
-    """Rows with equal keys must keep their order in a retried task, or one could be sent twice and another never."""
-    return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
-
-
 def _address(
     batches: Iterator[pa.RecordBatch], matrix: CommunicationMatrix, blocks: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

@@ -12,9 +12,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import document_key, keep_documents, text_or_empty
+from riskloom.llm.columns import document_key, text_or_empty
 from riskloom.llm.components import connected_components
 from riskloom.llm.pigeonring import spanning_links
+from riskloom.llm.repeats import keep_documents
 from riskloom.operators.lookup import join_many_to_one
 from riskloom.runtime import workspace
 from riskloom.runtime.measured import MeasuredTable
@@ -60,7 +61,7 @@ def near_duplicates(
     shared = MeasuredTable.materialize(groups.where("members > 1"), "groups")
     grouped = join_many_to_one(nodes.select("fingerprint", "root"), shared, ["root"], "fingerprint", how="inner")
     labels = MeasuredTable.materialize(grouped.drop("root"), "labels")
-    return join_many_to_one(prints, labels, ["fingerprint"], spread_by="doc").select(
+    return join_many_to_one(prints, labels, ["fingerprint"], spread_by="serial").select(
         F.col("doc.id").alias(id_col), "fingerprint", F.nvl2("members", "first_id", "doc.id").alias("component_id")
     )
 
@@ -78,8 +79,10 @@ def drop_near_duplicates(
 
 
 def _fingerprinted(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """Each row's ``doc`` and ``fingerprint``, and a ``serial`` that tells repeats apart and is fixed once written."""
     fingerprint = simhash(text_or_empty(text_col), shingle_words).alias("fingerprint")
-    return workspace.materialize(docs.select(document_key(id_col, text_col), fingerprint), "fingerprints")
+    prints = docs.select(document_key(id_col, text_col), fingerprint)
+    return workspace.materialize(prints.withColumn("serial", F.monotonically_increasing_id()), "fingerprints")
 
 
 def _rooted_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -30,6 +30,7 @@ from riskloom.llm.batches import binary_array, flat_bytes, offsets_of, positions
 from riskloom.llm.collection_bwt import MAX_TEXT_BYTES, build_index
 from riskloom.llm.columns import named, text_or_empty
 from riskloom.llm.minimizers import MAX_EXCERPT_WINDOWS, MIN_WINDOW_BYTES, Excerpts, cut_excerpts, scramble
+from riskloom.llm.repeats import each_copy
 from riskloom.runtime import workspace
 
 MIN_MATCH_BYTES = 50
@@ -38,7 +39,6 @@ CROWDED_ANCHOR = 20_000
 
 _CHUNKS_PER_TALLY = 8
 _CHUNKS_PER_COLLECTION = 2
-_COPIES_AT_ONCE = 10_000
 _PRIVATE, _SHARED, _CROWDED = range(3)
 _ID_RANGE = np.iinfo(np.int64)
 
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     search = _Search(min_match_bytes, n_chunks, crowded_anchor, workspace.scratch_folder(docs.sparkSession))
     if has_hot_row:
         counted = texts.groupBy("id", "text").agg(F.count("*").alias("copies"))
-        cleaned = _each_copy(_cleaned(workspace.materialize(counted, "distinct_rows"), search))
+        cleaned = each_copy(_cleaned(workspace.materialize(counted, "distinct_rows"), search), "id")
     else:
         cleaned = _cleaned(texts.withColumn("copies", F.lit(1).cast("long")), search)
     return cleaned.select(F.col("id").alias(id_col), "n_bytes", "removed", "kept")
@@ -91,14 +91,6 @@ def _measure(texts: DataFrame) -> Row:
     ).first()
 
 
-def _each_copy(rows: DataFrame) -> DataFrame:
-    """Every row ``copies`` times, in lots that are spread over the tasks."""
-    lots = rows.withColumn("to_come", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE))))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copy = F.explode(F.sequence(F.lit(1), F.least("to_come", F.lit(_COPIES_AT_ONCE))))
-    return lots.repartition(tasks, "id", "to_come").withColumn("copy", copy)
-
-
 def _cleaned(texts: DataFrame, search: "_Search") -> DataFrame:
     chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(search.n_chunks)))
     anchors = chunked.groupBy("chunk").applyInArrow(
