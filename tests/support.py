@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -103,3 +104,19 @@ def forget_last_commit(output_dir: Path) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def counting_overlap(step: Callable, together: list[int]) -> Callable:
+    """``step``, noting in ``together`` how many of its calls are under way during each one."""
+    running = []
+
+    def counted(*arguments):
+        running.append(None)
+        try:
+            time.sleep(0.2)
+            together.append(len(running))
+            return step(*arguments)
+        finally:
+            running.pop()
+
+    return counted

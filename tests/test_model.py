@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.model import boosting, early_stopping, reports
+from riskloom.model import boosting, cross_validation, early_stopping, reports
 from riskloom.model.cross_validation import FoldModels, TrainingSet
 from riskloom.model.early_stopping import AucTrace, StoppedModel
 from riskloom.model.settings import BoostingSettings
@@ -16,7 +16,7 @@ from riskloom.model.vectors import VectorTable, to_vectors
 from riskloom.operators.packed import PackedFeatures
 from riskloom.runtime.workspace import scratch_folder
 from riskloom.schema import InputError
-from tests.support import assert_same_rows, pairwise_auc
+from tests.support import assert_same_rows, counting_overlap, pairwise_auc
 
 SETTINGS = BoostingSettings(learning_rate=0.5, max_depth=2, feature_fraction=1.0, round_budget=9, patience=2, folds=3)
 
@@ -173,3 +173,12 @@ def test_a_trace_stops_at_the_first_round_that_exhausts_its_patience(aucs, patie
     length = since_best.index(patience) + 1 if patience in since_best else len(aucs)
     assert trace.is_finished
     assert (trace.aucs, trace.best_round) == (aucs[:length], np.argmax(aucs[:length]) + 1)
+
+
+def test_folds_take_turns_when_memory_is_short_and_give_the_same_scores(training, monkeypatch):
+    short, together = replace(training, settings=replace(SETTINGS, round_budget=2)), []
+    expected = FoldModels.fit(short).score_everyone(short)
+    monkeypatch.setattr(cross_validation, "_CACHED_VALUES_PER_CORE", 1)
+    monkeypatch.setattr(boosting, "fit_model", counting_overlap(boosting.fit_model, together))
+    assert_same_rows(FoldModels.fit(short).score_everyone(short), expected)
+    assert together == [1, 1, 1]
