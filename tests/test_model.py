@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from riskloom.model import boosting, cross_validation, early_stopping, reports
 from riskloom.model.cross_validation import FoldModels, TrainingSet
 from riskloom.model.early_stopping import AucTrace, StoppedModel
+from riskloom.model.ensemble import Ensemble
 from riskloom.model.settings import BoostingSettings
 from riskloom.model.vectors import VectorTable, to_vectors
 from riskloom.operators.packed import PackedFeatures
@@ -182,3 +183,16 @@ def test_folds_take_turns_when_memory_is_short_and_give_the_same_scores(training
     monkeypatch.setattr(boosting, "fit_model", counting_overlap(boosting.fit_model, together))
     assert_same_rows(FoldModels.fit(short).score_everyone(short), expected)
     assert together == [1, 1, 1]
+
+
+def small_vectors(spark, seeds):
+    users = spark.range(60).selectExpr("string(id) AS user_id", "int(id % 2) AS label", "sqrt(id) AS x")
+    return VectorTable.write(PackedFeatures.of(users), users, seeds, SETTINGS.folds, scratch_folder(spark))
+
+
+def test_seeds_take_turns_when_memory_is_short(spark, monkeypatch):
+    together = []
+    monkeypatch.setattr(cross_validation, "_CACHED_VALUES_PER_CORE", 1)
+    monkeypatch.setattr(FoldModels, "fit", counting_overlap(lambda training, _: training.settings.seed, together))
+    assert Ensemble.fit(small_vectors(spark, [7, 8]), SETTINGS, [7, 8]).by_seed == {7: 7, 8: 8}
+    assert together == [1, 1]
