@@ -10,7 +10,7 @@ import pytest
 
 from riskloom import recipe
 from riskloom.model import boosting
-from riskloom.model.cross_validation import TrainingSet
+from riskloom.model.cross_validation import FoldModels, TrainingSet
 from riskloom.model.settings import QUICK_SETTINGS, BoostingSettings
 from riskloom.plans import experiments, publishing, risk_run
 from riskloom.queries import scoring, trials
@@ -18,7 +18,7 @@ from riskloom.schema import RUN_TABLES, InputError
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.tables import Inputs
 from tests import awkward
-from tests.support import assert_same_rows, input_table, pairwise_auc, run_sql, write_inputs
+from tests.support import assert_same_rows, counting_overlap, input_table, pairwise_auc, run_sql, write_inputs
 
 LEAST_AUC = 0.65
 
@@ -263,6 +263,17 @@ def test_nested_validation_hides_each_fold_from_its_own_encodings(spark, finishe
     assert (report.mean_nested_auc[0], report.std_nested_auc[0]) == pytest.approx((nested.mean(), nested.std()))
 
 
+def test_nested_folds_take_turns_when_memory_is_short(spark, finished, sample_dir, monkeypatch):
+    together = []
+    monkeypatch.setattr(TrainingSet, "fits_at_once", lambda _: 1)
+    monkeypatch.setattr(FoldModels, "fit", lambda _: finished.models.by_seed[recipe.MODEL_SEED])
+    monkeypatch.setattr(experiments, "write_vectors", lambda *_: finished.vectors)
+    monkeypatch.setattr(experiments, "_score_nested", counting_overlap(stop, together))
+    with pytest.raises(KeyboardInterrupt):
+        trials.nested_cv_auc(spark, sample_dir)
+    assert together == [1] * recipe.FOLDS
+
+
 def test_a_slim_model_keeps_the_signal(spark, finished, sample_dir, output_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(scoring, "new_folder", lambda *_: tmp_path)
     scores = trials.top_feature_retrain(spark, sample_dir).toPandas()
