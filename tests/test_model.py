@@ -196,3 +196,10 @@ def test_seeds_take_turns_when_memory_is_short(spark, monkeypatch):
     monkeypatch.setattr(FoldModels, "fit", counting_overlap(lambda training, _: training.settings.seed, together))
     assert Ensemble.fit(small_vectors(spark, [7, 8]), SETTINGS, [7, 8]).by_seed == {7: 7, 8: 8}
     assert together == [1, 1]
+
+
+def test_cached_users_keep_their_values_and_leave_the_memory_to_the_fits(training):
+    with training.cached() as labelled:
+        level = labelled.users.storageLevel
+        assert level.useDisk and not level.useMemory
+        assert labelled.users.collect() == training.users.where("fold IS NOT NULL").sort("user_id").collect()
