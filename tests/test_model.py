@@ -203,3 +203,13 @@ def test_cached_users_keep_their_values_and_leave_the_memory_to_the_fits(trainin
         level = labelled.users.storageLevel
         assert level.useDisk and not level.useMemory
         assert labelled.users.collect() == training.users.where("fold IS NOT NULL").sort("user_id").collect()
+
+
+def test_partitions_and_so_shuffled_histograms_do_not_grow_with_the_users(spark):
+    cores, features = spark.sparkContext.defaultParallelism, [f"f{i}" for i in range(500)]
+
+    def partitions(users_per_core):
+        users = spark.range(cores * users_per_core).selectExpr("int(id % 5 + 1) AS fold")
+        return TrainingSet(users, features, BoostingSettings()).resolved_settings().partitions
+
+    assert list(map(partitions, [10_000, 100_000, 600_000])) == [np.ceil(cores / 5), np.ceil(cores / 3), cores]
