@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -213,3 +214,8 @@ def test_partitions_and_so_shuffled_histograms_do_not_grow_with_the_users(spark)
         return TrainingSet(users, features, BoostingSettings()).resolved_settings().partitions
 
     assert list(map(partitions, [10_000, 100_000, 600_000])) == [np.ceil(cores / 5), np.ceil(cores / 3), cores]
+
+
+def test_vectors_are_stored_tightly_compressed(spark):
+    files = small_vectors(spark, [7]).packed.rows.inputFiles()
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
