@@ -10,7 +10,7 @@ from riskloom.queries import profiles_sql, streams_sql
 from riskloom.schema import InputError
 from riskloom.sources.tables import Inputs
 from riskloom.streaming import activity, scoring, transactions
-from riskloom.streaming.base import Pace
+from riskloom.streaming.base import Pace, first_occurrences, thin_out
 from tests import awkward
 from tests.support import assert_same_rows, forget_last_commit, input_table, run_sql, settings, write_inputs
 
@@ -97,3 +97,10 @@ def test_a_missing_column_is_named(spark, tmp_path):
 def test_a_missing_log_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="test_op"):
         activity.start_daily_activity(spark, write_inputs(tmp_path, {"train_op": []}), tmp_path / "out")
+
+
+def test_thinning_holds_one_batch_at_a_time_and_leaves_the_rest_to_the_state(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("'u1' AS user_id", "nullif(id % 2, 0) AS amount")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        assert dict(thin_out(rows).groupBy("amount").count().collect()) == {None: 10, 1: 10}
+        assert_same_rows(first_occurrences(rows), rows.distinct())
