@@ -8,7 +8,7 @@ from riskloom.operators import logs, pivots
 from riskloom.operators.dictionaries import Dictionaries
 from riskloom.operators.measures import measure_packed
 from riskloom.plans import cohort
-from riskloom.plans.features import transaction_block, transaction_measures
+from riskloom.plans.features import build_features, transaction_block, transaction_measures
 from riskloom.queries import features, operations, preparation, profiles, transactions
 from riskloom.runtime import limits
 from riskloom.schema import CATEGORY_COLUMNS
@@ -89,3 +89,10 @@ def test_one_oversized_dictionary_leaves_the_others_broadcast(spark, plan):
         assert_same_rows(encoded, all_broadcast)
     assert sorted(re.findall(r"BroadcastHashJoin .*?(sex|device|city)", text)) == ["city", "sex"]
     assert "_salt" in text
+
+
+def test_the_logs_features_are_joined_without_being_stored_or_shuffled_again(spark, sample_dir, plan):
+    packed, _ = build_features(cohort.Cohort.everyone(Inputs(spark, sample_dir)), target_encodings=False)
+    text = plan(packed.rows)
+    assert len(re.findall(r"FileScan parquet \[[^]]*feature_values", text)) == 1
+    assert not re.search(r"Exchange hashpartitioning.*\n.* AS _block_", text)
