@@ -6,12 +6,12 @@ import pytest
 
 from riskloom.operators import factor_tree, svd
 from riskloom.operators.embeddings import Embeddings
-from riskloom.operators.tokens import TokenCounts
+from riskloom.operators.tokens import TokenCounts, count_tokens
 from riskloom.queries import operations, operations_sql
 from riskloom.runtime import limits
 from riskloom.schema import OPERATION_COLUMNS
 from tests.dense_svd import assert_embedded, dense_fit, token_bags
-from tests.support import assert_same_rows, by_user, run_sql, write_inputs
+from tests.support import assert_same_rows, by_user, run_sql, settings, write_inputs
 
 
 @pytest.fixture(params=["sample", "awkward", "large route"])
@@ -118,3 +118,12 @@ def test_an_enormous_user_gives_the_same_components_at_every_vocabulary_size(spa
             signed = [vector * np.sign(max(vector, key=abs)) for vector in vectors[:10]]
             np.testing.assert_allclose(fit.singular_values[weighting][column], values[:10], rtol=1e-6)
             np.testing.assert_allclose(loadings[weighting].to_pylist(), np.transpose(signed), rtol=0, atol=1e-6)
+
+
+@pytest.mark.parametrize("users", [1_000, 4_000])
+def test_a_task_counts_the_tokens_of_a_bounded_number_of_rows(spark, users):
+    log = spark.range(10 * users).selectExpr("string(id div 10) AS user_id", "concat('op', id % 5) AS op_type")
+    with settings(spark, {"spark.riskloom.tokenTaskRows": 1_000}):
+        counts = count_tokens(log, ["op_type"]).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert counts.token_count.tolist() == [2] * (5 * users)
+    assert counts.groupby("task").token_count.sum().max() <= 1_500
