@@ -6,8 +6,9 @@ import pytest
 
 from riskloom.plans.cohort import Cohort
 from riskloom.plans.features import build_features
+from riskloom.runtime import limits
 from riskloom.sources.tables import Inputs
-from tests.support import settings, write_inputs
+from tests.support import assert_same_rows, settings, write_inputs
 
 USERS = 400
 
@@ -41,6 +42,11 @@ def everyone(spark, data_dir):
     return Cohort.everyone(Inputs(spark, data_dir))
 
 
+@pytest.fixture(scope="module")
+def built(everyone):
+    return build_features(everyone)
+
+
 def most_users_in_a_task(rows):
     placed = rows.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert placed.user_id.nunique() == USERS
@@ -62,3 +68,10 @@ def test_a_task_builds_the_features_of_a_bounded_number_of_users(spark, everyone
         packed, _ = build_features(everyone, target_encodings=False)
         assert most_users_in_a_task(packed.rows) <= 35
     assert not shuffled_log_blocks(plan(packed.rows, capsys))
+
+
+def test_a_hot_user_does_not_cause_a_shuffle_of_everyones_features(spark, everyone, built, capsys):
+    with settings(spark, {limits.GROUP_ROWS.setting: 50}):
+        packed, _ = build_features(everyone)
+    assert not shuffled_log_blocks(plan(packed.rows, capsys))
+    assert_same_rows(packed.to_cells(), built[0].to_cells())
