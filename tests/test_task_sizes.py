@@ -1,6 +1,7 @@
 """Tasks stay small as the logs grow, and rows partitioned by user are not moved again. All rows are made up."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -75,3 +76,15 @@ def test_a_hot_user_does_not_cause_a_shuffle_of_everyones_features(spark, everyo
         packed, _ = build_features(everyone)
     assert not shuffled_log_blocks(plan(packed.rows, capsys))
     assert_same_rows(packed.to_cells(), built[0].to_cells())
+
+
+def test_the_labelled_profiles_are_put_together_once(spark, everyone):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    build_features(replace(everyone, profiles=everyone.profiles.mapInArrow(counted, everyone.profiles.schema)))
+    assert seen.value == USERS
