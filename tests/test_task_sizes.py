@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.plans.cohort import Cohort
@@ -88,3 +89,9 @@ def test_the_labelled_profiles_are_put_together_once(spark, everyone):
 
     build_features(replace(everyone, profiles=everyone.profiles.mapInArrow(counted, everyone.profiles.schema)))
     assert seen.value == USERS
+
+
+@pytest.mark.parametrize("table", ["block", "token_counts"])
+def test_the_large_scratch_tables_are_tightly_compressed(built, table):
+    files = [file for file in built[0].rows.inputFiles() if f"/{table}/" in file]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
