@@ -95,3 +95,7 @@ def test_the_labelled_profiles_are_put_together_once(spark, everyone):
 def test_the_large_scratch_tables_are_tightly_compressed(built, table):
     files = [file for file in built[0].rows.inputFiles() if f"/{table}/" in file]
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_the_target_encodings_are_joined_without_being_stored(built, capsys):
+    assert len(re.findall(r"FileScan parquet \[[^]]*feature_values", plan(built[0].rows, capsys))) == 1
