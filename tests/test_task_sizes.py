@@ -3,13 +3,18 @@
 import re
 from dataclasses import replace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.operators import factor_tree, svd
+from riskloom.operators.embeddings import Embeddings
+from riskloom.operators.tokens import TokenCounts
 from riskloom.plans.cohort import Cohort
 from riskloom.plans.features import build_features
 from riskloom.runtime import limits
 from riskloom.sources.tables import Inputs
+from tests.dense_svd import dense_fit, token_bags
 from tests.support import assert_same_rows, settings, write_inputs
 
 USERS = 400
@@ -99,3 +104,17 @@ def test_the_large_scratch_tables_are_tightly_compressed(built, table):
 
 def test_the_target_encodings_are_joined_without_being_stored(built, capsys):
     assert len(re.findall(r"FileScan parquet \[[^]]*feature_values", plan(built[0].rows, capsys))) == 1
+
+
+def test_token_counts_are_factored_where_they_lie(spark, everyone, data_dir, capsys, monkeypatch):
+    merged, merge = [], factor_tree.merge
+    monkeypatch.setattr(factor_tree, "merge", lambda *call: merged.append(call[0]) or merge(*call))
+    monkeypatch.setattr(factor_tree, "FACTORS_PER_MERGE", 3)
+    monkeypatch.setattr(svd, "_FEWEST_CELLS_PER_TASK", 300)
+    with settings(spark, {limits.TOKEN_TASK_ROWS.setting: 200, "spark.sql.execution.arrow.maxRecordsPerBatch": 15}):
+        fit = Embeddings.fit(TokenCounts.of(everyone.operations))
+    assert not re.search(r"\bExchange", plan(merged[0], capsys))
+    for weighting, columns in fit.singular_values.items():
+        for column, values in columns.items():
+            expected = dense_fit(token_bags(data_dir, column), weighting).singular_values
+            np.testing.assert_allclose(values, expected, rtol=0, atol=1e-9)
