@@ -7,11 +7,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.model.cross_validation import TrainingSet
+from riskloom.model.settings import BoostingSettings
+from riskloom.model.vectors import VectorTable
 from riskloom.operators import factor_tree, svd
 from riskloom.operators.embeddings import Embeddings
 from riskloom.operators.tokens import TokenCounts
 from riskloom.plans.cohort import Cohort
 from riskloom.plans.features import build_features
+from riskloom.plans.risk_run import write_vectors
 from riskloom.runtime import limits
 from riskloom.sources.tables import Inputs
 from tests.dense_svd import dense_fit, token_bags
@@ -118,3 +122,19 @@ def test_token_counts_are_factored_where_they_lie(spark, everyone, data_dir, cap
         for column, values in columns.items():
             expected = dense_fit(token_bags(data_dir, column), weighting).singular_values
             np.testing.assert_allclose(values, expected, rtol=0, atol=1e-9)
+
+
+def test_fits_get_the_same_partitions_of_users_without_a_shuffle(spark, data_dir, tmp_path, capsys):
+    chosen = BoostingSettings(partitions=spark.sparkContext.defaultParallelism)
+    with settings(spark, {"spark.riskloom.featureTaskUsers": USERS // chosen.partitions - 1}):
+        written = write_vectors(Inputs(spark, data_dir), str(tmp_path), chosen)
+
+    def placed(table):
+        with TrainingSet.of(table, chosen).cached() as labelled:
+            return plan(labelled.users, capsys), labelled.users.selectExpr("*", "spark_partition_id()").collect()
+
+    (text, users), (_, shuffled_users) = placed(written), placed(VectorTable.load(spark, str(tmp_path)))
+    assert "Exchange" not in text
+    assert len(users) == USERS
+    assert users == shuffled_users
+    assert not spark.catalog.listTables(pattern="riskloom_*")
