@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.model import boosting
 from riskloom.model.cross_validation import TrainingSet
 from riskloom.model.settings import BoostingSettings
 from riskloom.model.vectors import VectorTable
 from riskloom.operators import factor_tree, svd
 from riskloom.operators.embeddings import Embeddings
 from riskloom.operators.tokens import TokenCounts
+from riskloom.plans import deployment
 from riskloom.plans.cohort import Cohort
 from riskloom.plans.features import build_features
 from riskloom.plans.risk_run import write_vectors
@@ -138,3 +140,12 @@ def test_fits_get_the_same_partitions_of_users_without_a_shuffle(spark, data_dir
     assert len(users) == USERS
     assert users == shuffled_users
     assert not spark.catalog.listTables(pattern="riskloom_*")
+
+
+def test_a_model_for_later_scoring_is_trained_without_a_shuffle(spark, data_dir, tmp_path, capsys, monkeypatch):
+    fit_model = boosting.fit_model
+    monkeypatch.setattr(boosting, "fit_model", lambda users, *rest: users.explain() or fit_model(users, *rest))
+    deployment.train(spark, data_dir, str(tmp_path), BoostingSettings(round_budget=1, max_depth=1, folds=2))
+    text = capsys.readouterr().out
+    assert "FileScan" in text
+    assert "Exchange" not in text
