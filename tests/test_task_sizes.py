@@ -149,3 +149,10 @@ def test_a_model_for_later_scoring_is_trained_without_a_shuffle(spark, data_dir,
     text = capsys.readouterr().out
     assert "FileScan" in text
     assert "Exchange" not in text
+
+
+def test_features_under_a_stored_fit_are_built_in_bounded_tasks_too(spark, everyone, built, capsys):
+    with settings(spark, {limits.TOKEN_TASK_ROWS.setting: 200}):
+        packed, _ = build_features(everyone, built[1])
+        assert most_users_in_a_task(packed.rows) <= 35
+    assert not shuffled_log_blocks(plan(packed.rows, capsys))
