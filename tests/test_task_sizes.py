@@ -18,6 +18,7 @@ from riskloom.plans import deployment
 from riskloom.plans.cohort import Cohort
 from riskloom.plans.features import build_features
 from riskloom.plans.risk_run import write_vectors
+from riskloom.queries import operations
 from riskloom.runtime import limits
 from riskloom.sources.tables import Inputs
 from tests.dense_svd import dense_fit, token_bags
@@ -156,3 +157,12 @@ def test_features_under_a_stored_fit_are_built_in_bounded_tasks_too(spark, every
         packed, _ = build_features(everyone, built[1])
         assert most_users_in_a_task(packed.rows) <= 35
     assert not shuffled_log_blocks(plan(packed.rows, capsys))
+
+
+def test_the_tasks_of_a_decomposition_are_not_limited_to_the_shuffle_partitions(spark, data_dir, monkeypatch):
+    merged, merge = [], factor_tree.merge
+    monkeypatch.setattr(factor_tree, "merge", lambda *call: merged.append(call[0]) or merge(*call))
+    monkeypatch.setattr(svd, "_FEWEST_CELLS_PER_TASK", 100)
+    with settings(spark, {limits.TOKEN_TASK_ROWS.setting: 200, "spark.sql.shuffle.partitions": 2}):
+        operations.svd_loadings(spark, data_dir)
+        assert merged[0].selectExpr("spark_partition_id()").distinct().count() == 21
