@@ -166,3 +166,8 @@ def test_the_tasks_of_a_decomposition_are_not_limited_to_the_shuffle_partitions(
     with settings(spark, {limits.TOKEN_TASK_ROWS.setting: 200, "spark.sql.shuffle.partitions": 2}):
         operations.svd_loadings(spark, data_dir)
         assert merged[0].selectExpr("spark_partition_id()").distinct().count() == 21
+
+
+def test_a_task_embeds_a_bounded_number_of_users(spark, data_dir):
+    with settings(spark, {limits.TOKEN_TASK_ROWS.setting: 200}):
+        assert most_users_in_a_task(operations.tfidf_svd(spark, data_dir)) <= 35
