@@ -171,3 +171,8 @@ def test_the_tasks_of_a_decomposition_are_not_limited_to_the_shuffle_partitions(
 def test_a_task_embeds_a_bounded_number_of_users(spark, data_dir):
     with settings(spark, {limits.TOKEN_TASK_ROWS.setting: 200}):
         assert most_users_in_a_task(operations.tfidf_svd(spark, data_dir)) <= 35
+
+
+def test_a_task_weights_the_tokens_of_a_bounded_number_of_users(spark, data_dir):
+    with settings(spark, {limits.TOKEN_TASK_ROWS.setting: 200}):
+        assert most_users_in_a_task(operations.tfidf_weights(spark, data_dir)) <= 35
