@@ -176,3 +176,15 @@ def test_a_task_embeds_a_bounded_number_of_users(spark, data_dir):
 def test_a_task_weights_the_tokens_of_a_bounded_number_of_users(spark, data_dir):
     with settings(spark, {limits.TOKEN_TASK_ROWS.setting: 200}):
         assert most_users_in_a_task(operations.tfidf_weights(spark, data_dir)) <= 35
+
+
+@pytest.mark.parametrize("select", [Cohort.everyone, Cohort.training])
+def test_a_large_cohorts_profiles_are_shuffled_once_for_labels_and_features(spark, awkward_dir, select, capsys):
+    expected, _ = build_features(select(Inputs(spark, awkward_dir)))
+    with settings(spark, {limits.FEATURE_TASK_USERS.setting: 1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        users = select(Inputs(spark, awkward_dir))
+        packed, _ = build_features(users)
+        assert not re.search(r"Exchange hashpartitioning.*\n.*FileScan.*feature_values", plan(packed.rows, capsys))
+        assert "ENSURE_REQUIREMENTS" not in plan(users.profiles, capsys)
+        cells = packed.to_cells().toArrow()
+    assert_same_rows(cells, expected.to_cells())
