@@ -96,3 +96,10 @@ def test_the_logs_features_are_joined_without_being_stored_or_shuffled_again(spa
     text = plan(packed.rows)
     assert len(re.findall(r"FileScan parquet \[[^]]*feature_values", text)) == 1
     assert not re.search(r"Exchange hashpartitioning.*\n.* AS _block_", text)
+
+
+def test_the_transactions_of_new_users_are_read_and_shuffled_once(spark, awkward_dir, plan):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        block, _ = transaction_block(cohort.Cohort.new_users(Inputs(spark, awkward_dir)).transactions, tasks=3)
+        text = plan(block.rows)
+    assert text.count("FileScan") == len(re.findall(r"- Exchange", text)) == 1
